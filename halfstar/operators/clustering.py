@@ -1,17 +1,33 @@
-"""K-means segments with MLlib, made dependable by restarts."""
+"""K-means segments that do not hinge on a lucky start.
+
+A single k-means run can end well above the best grouping, and MLlib's DataFrame API can only try
+again by running over all the data again. Here the many restarts are made on bounded samples, one per
+task, and their winners compete on the whole data, where the best is refined until it settles
+(Bradley and Fayyad, "Refining Initial Points for K-Means Clustering", 1998). The samples only
+propose starting centres; every row counts in the clusters.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.session import run_together
+from halfstar.functions.hashing import uniform
+from halfstar.operators.dense import as_matrix, sum_over_rows
+from halfstar.session import small_frame
 from halfstar.sources.scratch import materialize, materialize_with
 
+# The number of samples, the distinct points in each, and how many points a sample's restarts may
+# cover together, so that smaller samples get more of them.
+SAMPLES = 8
+SAMPLE_SIZE = 4000
+RESTART_BUDGET = 16_000
+
 
 class Clustering(NamedTuple):
     """The rows with `cluster_id` and `distance`, and per cluster its `size` and mean `centre`."""
@@ -20,45 +36,120 @@ class Clustering(NamedTuple):
     clusters: DataFrame
 
 
-def _best_model(points: DataFrame, k: int, restarts: int, tolerance: float) -> KMeansModel:
-    """Of several runs, the one that uses most clusters and among those has the lowest cost."""
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    offsets = points[:, None] - centres
+    return np.einsum("pcd,pcd->pc", offsets, offsets)
+
+
+def _tally(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre, for the points nearest to it: their weight, their cost, and their sum."""
+    squares = _squared_distances(points, centres)
+    shares = weights * (squares.argmin(1) == np.arange(len(centres))[:, None])
+    return shares @ np.column_stack([np.ones(len(points)), squares.min(1), points])
+
+
+def _means(tally: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The mean of each cluster; one without points keeps its centre."""
+    sizes = tally[:, :1]
+    return np.divide(tally[:, 2:], sizes, out=centres.copy(), where=sizes > 0)
 
-    def run(seed: int) -> tuple[tuple[int, float], KMeansModel]:
-        # The first run starts from k different points, so it uses all clusters even on tiny input.
-        start = "k-means||" if seed else "random"
-        means = KMeans(k=k, seed=seed, initMode=start, maxIter=200, tol=tolerance, weightCol="_n")
-        model = means.fit(points)
-        unused = k - sum(size > 0 for size in model.summary.clusterSizes)
-        return (unused, model.summary.trainingCost), model
 
-    runs = run_together(points.sparkSession, [lambda s=s: run(s) for s in range(restarts)])
-    return min(runs, key=lambda scored: scored[0])[1]
+def _local_run(
+    points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """The cost and centres of one k-means++ run on distinct weighted points."""
+    centres = rng.choice(points, 1, p=weights / weights.sum())
+    while len(centres) < k:
+        gaps = weights * _squared_distances(points, centres).min(1)
+        odds = gaps / gaps.sum() if gaps.any() else None
+        centres = np.vstack([centres, rng.choice(points, p=odds)])
+    cost = np.inf
+    while True:
+        tally = _tally(points, weights, centres)
+        before, cost = cost, tally[:, 1].sum()
+        if cost >= before * (1 - 1e-4):
+            return cost, centres
+        centres = _means(tally, centres)
+
+
+def _starts(rows: DataFrame, vector: str, k: int) -> np.ndarray:
+    """For each sample of the distinct vectors, the best centres of many runs."""
+    distinct = rows.groupBy(F.col(vector).alias("point")).agg(F.count("*").alias("weight"))
+    points, whole = materialize_with(distinct, points=F.count("*"), rows=F.sum("weight"))
+    if not whole["points"]:
+        return np.empty(0)
+    k = min(k, whole["points"])
+
+    def best_run(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("draw")
+        rng = np.random.default_rng(sample["sample"][0].as_py())
+        drawn = as_matrix(sample["point"]), sample["weight"].to_numpy()
+        restarts = np.clip(RESTART_BUDGET // len(sample), 1, 100)
+        _, centres = min((_local_run(*drawn, k, rng) for _ in range(restarts)), key=lambda r: r[0])
+        return pa.table({"centres": pa.array([centres.ravel()], pa.list_(pa.float64()))})
+
+    share = F.greatest(F.lit(1 / whole["points"]), F.col("weight") / whole["rows"])
+    chance = F.least(SAMPLE_SIZE * share, F.lit(1.0))
+    samples = (
+        points.withColumn("sample", F.explode(F.sequence(F.lit(1), F.lit(SAMPLES))))
+        .withColumn("draw", uniform(["point", "sample"], seed=0))
+        .where(F.col("draw") <= chance)
+        .withColumn("weight", F.col("weight") / chance)
+        .repartition(2 * SAMPLES, "sample")
+    )
+    found = sorted(samples.groupBy("sample").applyInArrow(best_run, "centres array<double>").collect())
+    return np.array([np.split(np.array(row.centres), k) for row in found])
+
+
+def _settle(
+    rows: DataFrame, vector: str, starts: np.ndarray, misplaced: float, max_iterations: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Centres and their tally over all rows, from the start that fits all rows best."""
+
+    def tally_all(points: np.ndarray) -> np.ndarray:
+        return np.array([_tally(points, np.ones(len(points)), start) for start in starts])
+
+    tallies = sum_over_rows(rows, vector, tally_all).reshape(*starts.shape[:2], -1)
+    best = tallies[:, :, 1].sum(1).argmin()
+    centres, tally = starts[best], tallies[best]
+    for _ in range(max_iterations):
+        means = _means(tally, centres)
+
+        def step(points: np.ndarray, old: np.ndarray = centres, new: np.ndarray = means):
+            before, after = (_squared_distances(points, each).argmin(1) for each in (old, new))
+            return np.append(_tally(points, np.ones(len(points)), new), np.sum(before != after))
+
+        sums = sum_over_rows(rows, vector, step)
+        if sums[-1] <= misplaced * tally[:, 0].sum():
+            return centres, tally
+        centres, tally = means, sums[:-1].reshape(tally.shape)
+    raise RuntimeError(f"The clusters did not settle in {max_iterations} iterations.")
 
 
 def cluster(
-    rows: DataFrame, features: list[str], k: int = 8, restarts: int = 4, tolerance: float = 0.02
+    rows: DataFrame, vector: str, k: int = 8, misplaced: float = 0.01, max_iterations: int = 300
 ) -> Clustering:
-    """Group the rows into up to `k` clusters, numbered from 1, by the numeric `features`.
+    """Group the rows by an array column into `k` clusters, or as many as it has distinct values.
 
-    Equal vectors are fitted as one weighted point. A run stops when no centre moves further than
-    `tolerance` times the spread of the data. `distance` is to the actual mean of the row's cluster.
+    Clusters are numbered from 1, and `distance` is to the mean of the row's cluster. At most the
+    share `misplaced` of the rows lies nearer to the mean of another cluster.
     """
-    rows, overall = materialize_with(rows, spread=F.sqrt(sum(map(F.var_pop, features), F.lit(0.0))))
-    if overall["spread"]:
-        assembler = VectorAssembler(inputCols=features, outputCol="features")
-        points = materialize(rows.groupBy(*features).agg(F.count("*").alias("_n")))
-        model = _best_model(assembler.transform(points), k, restarts, tolerance * overall["spread"])
-        predicted = model.transform(assembler.transform(rows))
-        assigned = predicted.select(*rows.columns, (F.col("prediction") + 1).alias("cluster_id"))
-    else:
-        assigned = rows.withColumn("cluster_id", F.lit(1))
-    centre = F.array(*map(F.avg, features)).cast("array<double>")
-    clusters = materialize(
-        assigned.groupBy("cluster_id").agg(F.count("*").alias("size"), centre.alias("centre"))
-    )
-    squares = ((F.col(name) - F.col("centre")[i]) ** 2 for i, name in enumerate(features))
-    members = assigned.join(F.broadcast(clusters), "cluster_id").select(
-        *(name for name in assigned.columns if name not in features),
-        F.sqrt(sum(squares, F.lit(0.0))).alias("distance"),
-    )
-    return Clustering(members, clusters)
+    spark, rows = rows.sparkSession, materialize(rows)
+    members = f"{rows.drop(vector).schema.toDDL()}, cluster_id int, distance double"
+    clusters = "cluster_id int, size long, centre array<double>"
+    starts = _starts(rows, vector, k)
+    if not len(starts):
+        return Clustering(small_frame(spark, [], members), small_frame(spark, [], clusters))
+    centres, tally = _settle(rows, vector, starts, misplaced, max_iterations)
+    means = _means(tally, centres)
+
+    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = as_matrix(batch[vector])
+            nearest = _squared_distances(points, centres).argmin(1)
+            distances = np.linalg.norm(points - means[nearest], axis=1)
+            batch = batch.append_column("cluster_id", pa.array(nearest + 1, pa.int32()))
+            yield batch.append_column("distance", pa.array(distances)).drop_columns(vector)
+
+    summary = [(i + 1, int(tally[i, 0]), mean.tolist()) for i, mean in enumerate(means)]
+    return Clustering(rows.mapInArrow(assign, members), small_frame(spark, summary, clusters))

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from halfstar.session import shuffle_partitions
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """An Arrow column of equally long arrays as a matrix with a row for each."""
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty Arrow column of equally long arrays as a matrix with a row for each."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(vectors), len(values) // len(vectors))
 
 
 def apply_to_tiles(
@@ -39,23 +40,29 @@ def apply_to_tiles(
     return one.cogroup(other).applyInArrow(function, schema)
 
 
+def sum_over_rows(
+    rows: DataFrame, vector: Column | str, statistic: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Add up a small array that `statistic` computes from each block of vectors.
+
+    Each task contributes one array, and Spark sums them. The result is flat, and empty without rows.
+    """
+
+    def partial_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(statistic(as_matrix(batch.column(0))) for batch in batches)
+        if isinstance(total, np.ndarray):
+            yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+
+    partial = rows.select(vector).mapInArrow(partial_sum, "cell long, value double")
+    return np.array([value for _, value in sorted(partial.groupBy("cell").sum("value").collect())])
+
+
 def gram_matrix(rows: DataFrame, columns: Sequence[Column | str]) -> np.ndarray:
-    """The sums of the products of every two columns. Each task contributes one small matrix."""
-    width = len(columns)
-
-    def products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
-        for batch in batches:
-            block = as_matrix(batch.column(0), width)
-            total += block.T @ block
-        yield pa.record_batch({"cell": np.arange(total.size), "product": total.ravel()})
-
-    vectors = rows.select(F.array(*columns).cast("array<double>").alias("vector"))
-    cells = vectors.mapInArrow(products, "cell long, product double").groupBy("cell").sum("product")
-    gram = np.zeros(width * width)
-    for cell, product in cells.collect():
-        gram[cell] = product
-    return gram.reshape(width, width)
+    """The sums of the products of every two columns."""
+    vector = F.array(*columns).cast("array<double>").alias("vector")
+    sums = sum_over_rows(rows, vector, lambda block: block.T @ block)
+    shape = len(columns), len(columns)
+    return sums.reshape(shape) if len(sums) else np.zeros(shape)
 
 
 def least_squares(

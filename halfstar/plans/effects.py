@@ -120,7 +120,7 @@ def predict_new_movie_effect(
 
     terms = [(None, intercept), *zip(labels, weights)]
     learnt = small_frame(spark, terms, "genre string, weight double")
-    Store(spark, output_dir).write("label_weights", learnt.coalesce(1))
+    Store(spark, output_dir).write("label_weights", learnt)
     estimate = sum((weight * has for weight, has in zip(weights, features)), F.lit(intercept))
     return movies.select(
         "movie_id", or_zero("n_movie").alias("n"), "b_movie", estimate.alias("b_predicted")

@@ -46,7 +46,7 @@ def publish_tuned(
     """Make a model that was tuned in the store current, and write its curves and its errors."""
 
     def results() -> list[DataFrame]:
-        curves = curve_table(store.spark, tuned.curves).coalesce(1)
+        curves = curve_table(store.spark, tuned.curves)
         return [curves, warm_errors(tuned.model, validation, catalogue)]
 
     commit_model(tuned.model, store)

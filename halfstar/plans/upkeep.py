@@ -18,12 +18,12 @@ from halfstar.sources.dataset import RATING_COLUMNS, Dataset
 from halfstar.sources.delimited import parse_movies
 from halfstar.sources.models import commit_model, correct_effect, load_model, model_version
 from halfstar.sources.scratch import materialize
-from halfstar.sources.store import KeyedTable, Store
+from halfstar.sources.store import Store, Table
 
 
-def _seeded(store: Store, name: str, rows: DataFrame, keys: list[str]) -> KeyedTable:
-    """The keyed table, written from `rows` first if the store does not have it yet."""
-    table = store.keyed_table(name, rows.schema, keys)
+def _seeded(store: Store, name: str, rows: DataFrame) -> Table:
+    """The table, written from `rows` first if the store does not have it yet."""
+    table = store.table(name, rows.schema)
     if table.newest() is None:
         table.write(rows)
     return table
@@ -45,13 +45,14 @@ def merge_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None =
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     movies, lines = data.table("movies"), data.table("movie_lines")
     rejected = parse_movies(lines, lines.columns).where(F.isnull("movie_id")).select(*lines.columns)
-    store.keyed_table("rejected_movie_lines", rejected.schema, ["line_id"]).upsert(rejected)
+    store.table("rejected_movie_lines").upsert(rejected, ["line_id"])
 
     undelivered = movies.withColumn("line_id", F.lit(None).cast("long"))
-    catalogue = _seeded(store, "catalogue", undelivered, ["movie_id"])
+    catalogue = _seeded(store, "catalogue", undelivered)
     applied = catalogue.read().select("movie_id", F.col("line_id").alias("applied"))
     entries = _latest_entries(lines).join(applied, "movie_id", "left")
-    catalogue.upsert(entries.where(F.isnull("applied") | (F.col("line_id") > F.col("applied"))))
+    newer = entries.where(F.isnull("applied") | (F.col("line_id") > F.col("applied")))
+    catalogue.upsert(newer.select(*undelivered.columns), ["movie_id"])
 
     entry, before = F.struct("title", "genres"), F.col("before")
     outcome = F.when(before.isNull(), "inserted").when(entry == before, "unchanged")
@@ -72,13 +73,14 @@ def merge_rating_feed(
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     feed = data.table("rating_feed")
     rejected = feed.withColumn("reason", event_fault()).where(F.isnotnull("reason")).distinct()
-    store.keyed_table("rejected_events", rejected.schema, ["event_id"]).upsert(rejected)
+    store.table("rejected_events").upsert(rejected, ["event_id"])
 
     loaded = standings(loaded_entries(data.valid())).drop("n_events")
-    current = _seeded(store, "current_ratings", loaded, PAIR)
+    current = _seeded(store, "current_ratings", loaded)
     held = current.read().select(*PAIR, precedence().alias("held"))
     offered = standings(event_entries(feed)).join(held, PAIR, "left")
-    current.upsert(offered.where(F.isnull("held") | (precedence() > F.col("held"))))
+    winners = offered.where(F.isnull("held") | (precedence() > F.col("held")))
+    current.upsert(winners.select(*loaded.columns), PAIR)
     return current.read().where(~F.col("retracted")).select(*RATING_COLUMNS, "event_id")
 
 
@@ -96,7 +98,7 @@ def fold_in_users(spark: SparkSession, data_dir: str, output_dir: str | None = N
     model = load_model(store, corrected=False)
 
     events = data.table("rating_feed").where(is_new_rating()).select("event_id", *PAIR, "rating")
-    folded = store.append_table(f"folded_events/model-{model_version(store)}", events.schema)
+    folded = store.table(f"folded_events/model-{model_version(store)}", events.schema)
     folded.append(without_keys(events.distinct(), folded.read(), ["event_id"]))
 
     residuals = model.up_to("movie").residualize(folded.read())

@@ -42,7 +42,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     rows = list(rows)
     columns = {name: [row[i] for row in rows] for i, name in enumerate(struct.names)}
-    return spark.createDataFrame(pa.table(columns), struct)
+    return spark.createDataFrame(pa.table(columns), struct).coalesce(1)
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

@@ -37,7 +37,7 @@ def commit_model(model: Model, store: Store) -> None:
         described = (position, stage.name, list(stage.keys), list(stage.nullable), stage.lam)
         rows.append((*described, model.mu, model.n, location, effect.table.schema.toDDL()))
         locations.append(location)
-    manifest = small_frame(store.spark, rows, _MANIFEST_SCHEMA).coalesce(1)
+    manifest = small_frame(store.spark, rows, _MANIFEST_SCHEMA)
     store.step(_MANIFEST, lambda: manifest, settings=locations)
 
 

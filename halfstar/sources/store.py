@@ -1,6 +1,6 @@
 """A job's output folder: Parquet tables that can be replaced, extended and resumed safely.
 
-Every write goes to a new folder `<table>/<number>-<tag>/`, which counts only once Spark has put its
+Every write goes to a new folder `<table>/<number>-<kind>/`, which counts only once Spark has put its
 `_SUCCESS` marker there. A stopped write therefore leaves the table as it was, a job may read a
 table while it writes the next version, and work whose tag is already present need not be done
 again. Nothing is ever deleted; old versions are left to the storage's retention rules. A table
@@ -30,7 +30,10 @@ log = logging.getLogger(__name__)
 # In the changes to a keyed table, this flag removes the row's key.
 DELETED = "deleted"
 
-_VERSION_NAME = re.compile(r"([0-9]{8})-(.+)")
+# What a version holds: the whole table, rows to add to it, or changes by key.
+_FULL, _ROWS, _CHANGES = "full", "rows", "changes"
+
+_VERSION_NAME = re.compile(rf"([0-9]{{8}})-({_FULL}|{_ROWS}|{_CHANGES})(?:-(.+))?")
 
 
 @dataclass(frozen=True)
@@ -38,31 +41,31 @@ class Version:
     """One write to a table. Its `path` is a plain Parquet folder."""
 
     number: int
-    tag: str
+    kind: str
+    tag: str | None
     path: str
 
 
 class Table:
-    """A table whose content is its newest complete version.
+    """A table: its newest full version, with either the appends or the upserts made since.
 
     With a declared schema, a table that was never written reads as empty.
     """
 
+    # After this many upserts, they are folded into a new full version.
+    max_changes = 32
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def _started(self) -> list[Version]:
-        names = map(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
-        return [Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name]
-
     def versions(self, tag: str | None = None) -> Iterator[Version]:
         """The complete versions, newest first; with a tag, only those that carry it."""
         for version in reversed(self._started()):
-            if tag in (None, version.tag):
-                if filesystem.exists(self.spark, f"{version.path}/_SUCCESS"):
-                    yield version
+            wanted = tag in (None, version.tag)
+            if wanted and filesystem.exists(self.spark, f"{version.path}/_SUCCESS"):
+                yield version
 
     def newest(self) -> Version | None:
         return next(self.versions(), None)
@@ -76,24 +79,26 @@ class Table:
         newest = self.newest()
         return newest is not None and newest.tag == tag
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        if versions:
-            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.parquet(*(version.path for version in versions))
-        if self.schema:
-            return small_frame(self.spark, [], self.schema.toDDL())
-        raise FileNotFoundError(f"There is no complete table at {self.path}.")
-
     def read(self) -> DataFrame:
-        newest = self.newest()
-        return self._scan([newest] if newest else [])
+        live = self._live_versions()
+        changes = [version for version in live if version.kind == _CHANGES]
+        if not changes:
+            return self._scan(live)
+        changed = self.spark.read.parquet(*(version.path for version in changes))
+        keys = [field.name for field in changed.schema if field.metadata.get("key")]
+        if len(changes) > 1:
+            # Version numbers have a fixed width, so the newest change has the largest path.
+            last = F.max_by(F.struct(*changed.columns), "_metadata.file_path")
+            changed = changed.groupBy(*keys).agg(last.alias("last")).select("last.*")
+        present = changed.where(~F.col(DELETED)).drop(DELETED)
+        unchanged = live[len(changes) :]
+        if not unchanged:
+            return present
+        return without_keys(self._scan(unchanged), changed, keys).unionByName(present)
 
-    def write(self, rows: DataFrame, tag: str = "full") -> DataFrame:
-        """Write a new version and return its rows as read back."""
-        number = max((version.number for version in self._started()), default=0) + 1
-        path = f"{self.path}/{number:08d}-{tag}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def write(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Replace the table's content and return it as read back."""
+        return self.spark.read.schema(rows.schema).parquet(self._commit(rows, _FULL, tag))
 
     def write_once(self, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Write what `build` returns, unless the newest version already has this tag."""
@@ -102,73 +107,53 @@ class Table:
             return self.read()
         return self.write(build(), tag)
 
-
-class AppendTable(Table):
-    """A table whose content is all of its complete versions together."""
-
-    def read(self) -> DataFrame:
-        return self._scan(list(self.versions()))
-
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add the rows. Rows offered again under the same tag are not added twice."""
         if tag is None or not self.has(tag):
-            self.write(rows, tag or "rows")
-
-
-class KeyedTable(Table):
-    """A table with one row per key, which takes inserts, updates and deletes.
-
-    An upsert writes only the changed rows, and a read lays them over the last full version. After
-    `max_changes` upserts the two are folded into a new full version.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        max_changes: int = 32,
-    ):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-        self.max_changes = max_changes
+            self._commit(rows, _ROWS, tag)
 
-    def _live_versions(self) -> tuple[list[Version], list[Version]]:
-        """The last full version, if there is one, and the changes made since."""
-        changes = []
-        for version in self.versions():
-            if version.tag == "full":
-                return [version], changes
-            changes.append(version)
-        return [], changes
-
-    def read(self) -> DataFrame:
-        full, changes = self._live_versions()
-        if not changes:
-            return self._scan(full)
-        changed = self.spark.read.schema(f"{self.schema.toDDL()}, {DELETED} boolean").parquet(
-            *(version.path for version in changes)
-        )
-        if len(changes) > 1:
-            # Version numbers have a fixed width, so the newest change has the largest path.
-            last = F.max_by(F.struct(*changed.columns), "_metadata.file_path")
-            changed = changed.groupBy(*self.keys).agg(last.alias("last")).select("last.*")
-        present = changed.where(~F.col(DELETED)).drop(DELETED)
-        if not full:
-            return present
-        return without_keys(self._scan(full), changed, self.keys).unionByName(present)
+    def upsert(self, changes: DataFrame, keys: Sequence[str], tag: str | None = None) -> None:
+        """Insert or replace one row per key, or delete it if the row has the flag `DELETED`.
 
-    def upsert(self, changes: DataFrame, tag: str | None = None) -> None:
-        """Apply one change per key. Changes offered again under the same tag are skipped."""
+        Only the changes are written. Changes offered again under the same tag are skipped.
+        """
         if tag is not None and self.has(tag):
             return
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        self.write(changes.select(*self.schema.names, DELETED), tag or "changes")
-        if len(self._live_versions()[1]) >= self.max_changes:
+        for key in keys:
+            changes = changes.withMetadata(key, {"key": True})
+        self._commit(changes, _CHANGES, tag)
+        if len(self._live_versions()) > self.max_changes:
             self.write(self.read())
 
+    def _started(self) -> list[Version]:
+        names = map(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
+        return [Version(int(n[1]), n[2], n[3], f"{self.path}/{n[0]}") for n in names if n]
+
+    def _live_versions(self) -> list[Version]:
+        """The versions that make up the content, newest first."""
+        live = []
+        for version in self.versions():
+            live.append(version)
+            if version.kind == _FULL:
+                break
+        return live
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        if versions:
+            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+            return reader.parquet(*(version.path for version in versions))
+        if self.schema:
+            return small_frame(self.spark, [], self.schema.toDDL())
+        raise FileNotFoundError(f"There is no complete table at {self.path}.")
+
+    def _commit(self, rows: DataFrame, kind: str, tag: str | None) -> str:
+        number = max((version.number for version in self._started()), default=0) + 1
+        path = f"{self.path}/{number:08d}-{kind}" + (f"-{tag}" if tag else "")
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        return path
+
 
 class Store:
     """The tables in one output folder.
@@ -201,12 +186,6 @@ class Store:
     def table(self, name: str, schema: StructType | str | None = None) -> Table:
         return Table(self.spark, self.path(name), schema)
 
-    def append_table(self, name: str, schema: StructType | str | None = None) -> AppendTable:
-        return AppendTable(self.spark, self.path(name), schema)
-
-    def keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, keys)
-
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 

@@ -35,8 +35,12 @@ def stream_current_ratings(
     store = Store(spark, output_dir)
     feed = Dataset(spark, data_dir).stream("rating_feed", options.files_per_batch)
     pairs = standings(event_entries(distinct_events(feed.where(event_fault().isNull()), options)))
-    table = store.keyed_table("standing_ratings", pairs.schema, PAIR)
-    for_each_batch(pairs, table.upsert, store, "current_ratings", options, mode="update")
+    table = store.table("standing_ratings", pairs.schema)
+
+    def update(touched: DataFrame, tag: str) -> None:
+        table.upsert(touched, PAIR, tag)
+
+    for_each_batch(pairs, update, store, "current_ratings", options, mode="update")
     return table.read().select(*PAIR, "event_id", "rated_at", "rating", "retracted", "n_events")
 
 
@@ -52,7 +56,7 @@ def stream_rating_sessions(
     an event that fills a pause joins two of them, and the later one's row is deleted.
     """
     store, key = Store(spark, output_dir), ["user_id", "started_at"]
-    sittings = store.keyed_table("sittings", SITTING_SCHEMA, key)
+    sittings = store.table("sittings", SITTING_SCHEMA)
 
     def update(events: DataFrame, tag: str) -> None:
         users = events.select("user_id").distinct()
@@ -60,8 +64,8 @@ def stream_rating_sessions(
         merged = merge_sittings(stored.unionByName(single_sittings(events)))
         # A sitting only ever gains ratings, so one with the same start and count is unchanged.
         compared = merged.join(stored.select(*key, F.col("n").alias("n_stored")), key, "full")
-        changed = compared.where(~F.col("n").eqNullSafe(F.col("n_stored")))
-        sittings.upsert(changed.withColumn(DELETED, F.isnull("n")), tag)
+        changed = compared.where(~F.col("n").eqNullSafe(F.col("n_stored"))).drop("n_stored")
+        sittings.upsert(changed.withColumn(DELETED, F.isnull("n")), key, tag)
 
     events = _timely_ratings(Dataset(spark, data_dir), options)
     for_each_batch(events, update, store, "rating_sessions", options)

@@ -48,8 +48,8 @@ def stream_rating_files(
     name. Files must appear whole, for instance by being moved into the folder.
     """
     store = Store(spark, output_dir)
-    ledger = store.append_table("ledger", _LEDGER)
-    tables = [store.append_table("loaded_ratings"), store.append_table("quarantined_lines"), ledger]
+    ledger = store.table("ledger", _LEDGER)
+    tables = [store.table("loaded_ratings"), store.table("quarantined_lines"), ledger]
 
     def load(lines: DataFrame, tag: str) -> None:
         good, bad = delimited.parse_ratings(lines, ["file_name"]), delimited.reject_ratings(lines)

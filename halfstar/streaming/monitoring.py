@@ -91,8 +91,7 @@ def stream_score_feed(
     data = Dataset(spark, data_dir)
     store = Store(spark, output_dir, data.paths("ratings", "movies"))
     model = stored_model(data, store)
-    scored = store.append_table("scored_events", _SCORED)
-    invalid = store.append_table("invalid_events")
+    scored, invalid = store.table("scored_events", _SCORED), store.table("invalid_events")
 
     def score(events: DataFrame, tag: str) -> None:
         predicted = model.predict(events.where(is_new_rating()), data.genres())
@@ -117,7 +116,7 @@ def stream_daily_error(
     data = Dataset(spark, data_dir)
     store = Store(spark, output_dir, data.paths("ratings", "movies"))
     model = stored_model(data, store)
-    daily, late = store.table("daily_errors", _DAILY), store.append_table("late_events")
+    daily, late = store.table("daily_errors", _DAILY), store.table("late_events")
 
     def update(events: DataFrame, tag: str) -> None:
         late.append(events.where(is_late()), tag)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,6 +20,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,7 @@ def run_stream(writer: DataStreamWriter, store: Store, name: str, options: Strea
         writer = writer.trigger(processingTime=options.interval)
     else:
         writer = writer.trigger(availableNow=True)
-    with _state_on_disk(store.spark):
+    with _starting, _state_on_disk(store.spark):
         query = writer.start()
     try:
         query.awaitTermination()
