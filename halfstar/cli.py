@@ -1,4 +1,4 @@
-"""The command line: `python -m halfstar JOB FOLDER [options]`. A job's options are its arguments."""
+"""The command line: `python -m halfstar JOB FOLDER`, with a job's arguments as options."""
 
 from __future__ import annotations
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # to add up floating-point numbers cannot reorder a list.
 RANKING_DECIMALS = 9
 
+# Scores that are further apart than this cannot rank as equal.
+TIE_MARGIN = 2 * 10.0**-RANKING_DECIMALS
+
 
 def rmse(error: Column) -> Column:
     """Aggregate: the root of the mean squared error. Null errors are skipped."""

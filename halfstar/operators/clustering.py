@@ -1,8 +1,8 @@
 """K-means segments that do not hinge on a lucky start.
 
 A single k-means run can end well above the best grouping, and MLlib's DataFrame API can only try
-again by running over all the data again. Here the many restarts are made on bounded samples, one per
-task, and their winners compete on the whole data, where the best is refined until it settles
+again by running over all the data again. Here the many restarts are made on bounded samples, one
+per task, and their winners compete on the whole data, where the best is refined until it settles
 (Bradley and Fayyad, "Refining Initial Points for K-Means Clustering", 1998). The samples only
 propose starting centres; every row counts in the clusters.
 """
@@ -97,8 +97,8 @@ def _starts(rows: DataFrame, vector: str, k: int) -> np.ndarray:
         .withColumn("weight", F.col("weight") / chance)
         .repartition(2 * SAMPLES, "sample")
     )
-    found = sorted(samples.groupBy("sample").applyInArrow(best_run, "centres array<double>").collect())
-    return np.array([np.split(np.array(row.centres), k) for row in found])
+    found = samples.groupBy("sample").applyInArrow(best_run, "centres array<double>")
+    return np.array([np.split(np.array(row.centres), k) for row in sorted(found.collect())])
 
 
 def _settle(

@@ -45,7 +45,8 @@ def sum_over_rows(
 ) -> np.ndarray:
     """Add up a small array that `statistic` computes from each block of vectors.
 
-    Each task contributes one array, and Spark sums them. The result is flat, and empty without rows.
+    Each task contributes one array, and Spark sums them. The result is flat, and empty without
+    rows.
     """
 
     def partial_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -79,7 +79,8 @@ def _sum_by(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _squared_error(effect: Column) -> Column:
     """The sum of (residual - effect) ** 2 over a key's tuning rows."""
-    return F.col("tuning_squares") + effect * (effect * F.col("tuning_n") - 2 * F.col("tuning_total"))
+    n, total, squares = F.col("tuning_n"), F.col("tuning_total"), F.col("tuning_squares")
+    return squares + effect * (effect * n - 2 * total)
 
 
 def _subtract(sums: DataFrame, effect: Column) -> DataFrame:
@@ -133,7 +134,7 @@ class _Fit:
 
     def run(self) -> TunedModel:
         first = self.stages[0]
-        totals = self._keep(f"{first.name}_sums", lambda: _sum_by(self.sums, first.keys))
+        totals = self._keep(f"{first.name}_totals", lambda: _sum_by(self.sums, first.keys))
         n, mu = totals.agg(or_zero(F.sum("n")), F.try_divide(F.sum("total"), F.sum("n"))).first()
         mean = F.lit(mu).cast("double")
         self.sums = _subtract(self.sums, mean)
@@ -163,6 +164,9 @@ class _Fit:
         self.summed_by, self.unjoined = set(keys), []
         if set(stage.keys) == self.summed_by:
             self._estimate(stage, self.sums, is_written=coarser)
+        elif stage.grid:
+            totals = self._keep(f"{stage.name}_totals", lambda: _sum_by(self.sums, stage.keys))
+            self._estimate(stage, totals, is_written=True)
         else:
             self._estimate(stage, _sum_by(self.sums, stage.keys), is_written=False)
 

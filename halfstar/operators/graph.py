@@ -69,7 +69,7 @@ def _choose(links: DataFrame, chooser: str, chosen: str, seed: int) -> DataFrame
 
 
 def _roots(edges: DataFrame) -> DataFrame:
-    """`vertex` and a `root` that exactly the vertices of its component share, by contraction.
+    """`vertex` and a `root` that exactly the vertices of its component share.
 
     Every vertex merges into itself or a neighbour, and the edges between merged vertices vanish.
     The graph shrinks geometrically, so the iterations grow with the logarithm of its size rather
@@ -86,9 +86,9 @@ def _roots(edges: DataFrame) -> DataFrame:
         links = edges.select(F.explode(ends).alias("vertex"), "a", "b")
         links = links.select("vertex", F.explode(ends).alias("neighbour"))
         levels.append(_choose(links, "vertex", "neighbour", iteration))
-        contracted, left = materialize_with(_relabel(edges, levels[-1]), edges=F.count("*"))
+        fewer, left = materialize_with(_relabel(edges, levels[-1]), edges=F.count("*"))
         release(edges)
-        edges = contracted
+        edges = fewer
     if levels:
         roots = levels.pop().toDF("vertex", "root")
     for parents in reversed(levels):

@@ -89,7 +89,7 @@ def stack(*frames: DataFrame) -> DataFrame:
 
 
 def side_by_side(*frames: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Combine summaries that have at most one row per key, and different other columns, into one."""
+    """Combine summaries that each have at most one row per key, and columns of their own."""
     rows = stack(*frames)
     values = [F.max(name).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*values)

@@ -11,6 +11,7 @@ from halfstar.functions.catalogue import genre_labels
 from halfstar.functions.metrics import or_zero, shrunk_mean
 from halfstar.operators.joins import lookup
 from halfstar.operators.model import Effect
+from halfstar.operators.skew import HotKeys
 
 
 def label_effects(cells: Effect, labels: Sequence[str]) -> DataFrame:
@@ -37,12 +38,14 @@ def label_vectors(cells: Effect, labels: Sequence[str]) -> DataFrame:
     return users.agg(F.sum("n").alias("n"), tastes.alias("tastes"))
 
 
-def attach_label_sum(rows: DataFrame, vectors: DataFrame, labels: Sequence[str]) -> DataFrame:
+def attach_label_sum(
+    rows: DataFrame, vectors: DataFrame, labels: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """Add `b_labels`: the sum of the user's `tastes` over the labels in the row's `genres`."""
     terms = (
         or_zero(F.when(F.array_contains("labels", label), F.col("tastes")[i]))
         for i, label in enumerate(labels)
     )
-    known = lookup(rows, ["user_id"], vectors.select("user_id", "tastes"))
+    known = lookup(rows, ["user_id"], vectors.select("user_id", "tastes"), hot=hot)
     labelled = known.withColumn("labels", genre_labels(labels))
     return labelled.withColumn("b_labels", sum(terms, F.lit(0.0))).drop("labels", "tastes")

@@ -91,14 +91,10 @@ class Effect:
         n = F.col(f"n_{self.name}")
         return F.col(f"b_{self.name}") * ((n + self.stage.lam) / n)
 
-    def attach(self, rows: DataFrame, *also: DataFrame, like: DataFrame | None = None) -> DataFrame:
-        """Add the columns of `named`, and of further tables with the same keys; null if unseen.
-
-        `like` is a cheaper frame with the same keys as `rows`, in which to look for hot keys.
-        """
-        keys = self.stage.keys
-        hot = HotKeys(like if like is not None and set(keys) <= set(like.columns) else rows, keys)
-        return lookup(rows, keys, self.named(), *also, nullable=self.stage.nullable, hot=hot)
+    def attach(self, rows: DataFrame, *also: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """Add the columns of `named`, and of further tables with the same keys; null if unseen."""
+        stage = self.stage
+        return lookup(rows, stage.keys, self.named(), *also, nullable=stage.nullable, hot=hot)
 
 
 @dataclass(frozen=True)
@@ -121,16 +117,25 @@ class Model:
         """`mu` as a constant column; null for a model fitted on nothing."""
         return F.lit(self.mu).cast("double")
 
-    def attach(self, rows: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, catalogue: DataFrame | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
         """Add `n_<stage>` and `b_<stage>` for every stage, null where the row's key is unseen.
 
         `catalogue` has the keys of the first stage and supplies columns that later stages need and
         the rows lack, such as `genres`. It is joined in the same shuffle as the first effect.
+        `like` is a cheaper frame with the same keys as `rows`, in which to look for hot keys.
         """
-        attached, also = rows, [] if catalogue is None else [catalogue]
-        for effect in self.effects:
-            attached, also = effect.attach(attached, *also, like=rows), []
-        return attached
+        like = rows if like is None else like
+        catalogues = [] if catalogue is None else [catalogue]
+
+        def complete(sample: DataFrame) -> DataFrame:
+            return lookup(sample, self.effects[0].stage.keys, *catalogues)
+
+        for position, effect in enumerate(self.effects):
+            also = catalogues if position == 0 else []
+            rows = effect.attach(rows, *also, hot=HotKeys(like, effect.stage.keys, complete))
+        return rows
 
     def depths(self) -> dict[str, Column]:
         """For attached rows, the prediction of `mean` alone and after each stage.
@@ -143,15 +148,19 @@ class Model:
             depths[effect.name] = prediction = prediction + or_zero(f"b_{effect.name}")
         return depths
 
-    def predict(self, rows: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+    def predict(
+        self, rows: DataFrame, catalogue: DataFrame | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
         """`attach`, and add the `prediction` of the whole model."""
         *_, prediction = self.depths().values()
-        return self.attach(rows, catalogue).withColumn("prediction", prediction)
+        return self.attach(rows, catalogue, like).withColumn("prediction", prediction)
 
-    def residualize(self, rows: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+    def residualize(
+        self, rows: DataFrame, catalogue: DataFrame | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
         """`predict`, and add `residual`: the rating minus the prediction."""
         residual = F.col("rating") - F.col("prediction")
-        return self.predict(rows, catalogue).withColumn("residual", residual)
+        return self.predict(rows, catalogue, like).withColumn("residual", residual)
 
 
 def is_warm() -> Column:

@@ -22,7 +22,8 @@ def per_entity(users: DataFrame, movies: DataFrame) -> DataFrame:
     for entity, table in zip(ENTITIES, (users, movies)):
         key = f"{entity}_id"
         others = (name for name in table.columns if name != key)
-        sides.append(table.select(F.lit(entity).alias("entity"), F.col(key).alias("entity_id"), *others))
+        named = F.lit(entity).alias("entity"), F.col(key).alias("entity_id")
+        sides.append(table.select(*named, *others))
     return stack(*sides)
 
 
@@ -33,17 +34,19 @@ def activity(ratings: DataFrame, *keys: str | Column) -> DataFrame:
 
 def count_matching(counts: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
     """`label` and the sum `n` of the counts that meet each condition; 0 where none does."""
-    sums = (or_zero(F.sum(F.when(met, F.col("n")))).alias(label) for label, met in conditions.items())
+    n = F.col("n")
+    sums = (or_zero(F.sum(F.when(met, n))).alias(label) for label, met in conditions.items())
     return counts.agg(*sums).unpivot([], None, "label", "n")
 
 
 def top_values(counts: DataFrame, value: str, k: int) -> DataFrame:
-    """`place`, value and `n` of the k most frequent values. Ties go to the smaller; null is last."""
+    """The k most frequent values with `place` and `n`. Ties go to the smaller; null is last."""
     totals = counts.groupBy(value).agg(F.sum("n").alias("n"))
     first = totals.orderBy(F.desc("n"), F.asc_nulls_last(value)).limit(k)
     entry = F.struct((-F.col("n")).alias("rarity"), F.isnull(value).alias("missing"), value, "n")
-    listed = first.agg(F.sort_array(F.collect_list(entry)).alias("list")).select(F.posexplode("list"))
-    return listed.select((F.col("pos") + 1).alias("place"), f"col.{value}", "col.n")
+    listed = first.agg(F.sort_array(F.collect_list(entry)).alias("list"))
+    placed = listed.select(F.posexplode("list"))
+    return placed.select((F.col("pos") + 1).alias("place"), f"col.{value}", "col.n")
 
 
 def activity_curves(ratings: DataFrame) -> DataFrame:
@@ -79,24 +82,25 @@ def summarize(ratings: DataFrame, movies: DataFrame | None = None) -> DataFrame:
     rows' own, and a movie that has several titles goes by the one that sorts first.
     """
     sums = F.count("*").alias("n"), F.sum("rating").alias("total")
+    n_genres = F.count_distinct(F.struct("genres")).alias("n_genres")
+    movie_figures = [
+        or_zero(F.sum("n")).alias("n_ratings"),
+        F.count("*").alias("n_movies"),
+        F.try_divide(F.sum("total"), F.sum("n")).alias("mu"),
+        *activity_range("movie"),
+        *extreme_titles(),
+    ]
     if movies is None:
-        described = ratings.groupBy("movie_id", "title", "genres").agg(*sums)
-        per_movie = described.groupBy("movie_id").agg(
+        titled = ratings.groupBy("movie_id", "title").agg(*sums)
+        per_movie = titled.groupBy("movie_id").agg(
             F.sum("n").alias("n"), F.sum("total").alias("total"), F.min("title").alias("title")
         )
+        parts = [per_movie.agg(*movie_figures), ratings.select("genres").distinct().agg(n_genres)]
     else:
-        described = per_movie = ratings.groupBy("movie_id").agg(*sums).join(movies, "movie_id", "left")
-    figures = side_by_side(
-        per_movie.agg(
-            or_zero(F.sum("n")).alias("n_ratings"),
-            F.count("*").alias("n_movies"),
-            F.try_divide(F.sum("total"), F.sum("n")).alias("mu"),
-            *activity_range("movie"),
-            *extreme_titles(),
-        ),
-        activity(ratings, "user_id").agg(F.count("*").alias("n_users"), *activity_range("user")),
-        described.select("genres").distinct().agg(F.count("*").alias("n_genres")),
-    )
+        per_movie = ratings.groupBy("movie_id").agg(*sums).join(movies, "movie_id", "left")
+        parts = [per_movie.agg(*movie_figures, n_genres)]
+    users = activity(ratings, "user_id").agg(F.count("*").alias("n_users"), *activity_range("user"))
+    figures = side_by_side(users, *parts)
     filled = F.try_divide("n_ratings", F.col("n_users").cast("double") * F.col("n_movies"))
     return figures.select(
         "n_ratings",

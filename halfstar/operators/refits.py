@@ -84,15 +84,24 @@ class Refits:
     def attach(self, rows: DataFrame, fit: Column) -> DataFrame:
         """Add what `depths` needs, from the fit whose position from 0 the `fit` column gives."""
 
-        def pick(frame: DataFrame, stage: str) -> DataFrame:
-            picked = {f"n_{stage}": F.get("counts", fit), f"total_{stage}": F.get("totals", fit)}
-            return frame.withColumns(picked).drop("counts", "totals")
+        def complete(sample: DataFrame) -> DataFrame:
+            return lookup(sample, MOVIE.keys, self.catalogue)
 
         mu = F.get(F.lit(list(self.means)).cast("array<double>"), fit)
-        attached = lookup(rows, MOVIE.keys, self.movies, self.catalogue)
-        attached = attached.withColumns({"mu": mu, "b_movie": F.get("effects", fit)}).drop("effects")
-        attached = pick(lookup(attached, USER.keys, self.users, hot=HotKeys(rows, USER.keys)), "user")
-        return pick(lookup(attached, GENRE.keys, self.cells, nullable=GENRE.nullable), "genre")
+        attached = (
+            lookup(rows, MOVIE.keys, self.movies, self.catalogue)
+            .withColumns({"mu": mu, "b_movie": F.get("effects", fit)})
+            .drop("effects")
+        )
+        n, total = F.get("counts", fit), F.get("totals", fit)
+        for stage, sums in ((USER, self.users), (GENRE, self.cells)):
+            hot = HotKeys(rows, stage.keys, complete)
+            attached = (
+                lookup(attached, stage.keys, sums, nullable=stage.nullable, hot=hot)
+                .withColumns({f"n_{stage.name}": n, f"total_{stage.name}": total})
+                .drop("counts", "totals")
+            )
+        return attached
 
     @staticmethod
     def depths(lam_user: float = USER.lam, lam_genre: float = GENRE.lam) -> dict[str, Column]:

@@ -44,11 +44,12 @@ def merge_sittings(sittings: DataFrame, max_pause_minutes: int = MAX_PAUSE_MINUT
     However busy a user is, the window that follows sees one row for each slot they were active in.
     """
     epoch = F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
-    slot = F.floor(F.timestamp_diff("MINUTE", epoch, F.col("started_at")) / max_pause_minutes)
+    pause = F.make_dt_interval(mins=F.lit(max_pause_minutes))
+    slot = F.call_function("div", F.col("started_at") - epoch, pause)
     slots = _combined(sittings.groupBy("user_id", slot.alias("slot")))
     in_order = Window.partitionBy("user_id").orderBy("slot")
     last_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("started_at") <= last_end + F.make_dt_interval(mins=F.lit(max_pause_minutes))
+    continues = F.col("started_at") <= last_end + pause
     opened = slots.withColumn("opens", F.when(continues, 0).otherwise(1))
     numbered = opened.withColumn("sitting", F.sum("opens").over(in_order))
     return _combined(numbered.groupBy("user_id", "sitting")).drop("sitting")

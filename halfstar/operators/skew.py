@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.session import shuffle_partitions, small_frame
@@ -25,16 +25,29 @@ class HotKeys:
 
     They are looked for in a sample, once, and only when first needed. The finding decides where
     rows are processed and never what a result holds, so `rows` may be any cheap frame with about
-    the same keys as the one that is to be joined or ranked.
+    the same keys as the one that is to be joined or ranked. If it lacks some of the keys,
+    `complete` adds them to the sample, which is far cheaper than adding them to all rows.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        complete: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self._rows = rows
+        self._complete = complete
         self.keys = list(keys)
 
-    def _key_hash(self):
-        schema = self._rows.schema
-        return F.xxhash64(*(F.col(key).try_cast(schema[key].dataType) for key in self.keys))
+    @cached_property
+    def _sample(self) -> DataFrame:
+        sample = self._rows.sample(SAMPLE_FRACTION, seed=0)
+        if self._complete and not set(self.keys) <= set(sample.columns):
+            sample = self._complete(sample)
+        return sample.select(*self.keys)
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in self._sample.schema))
 
     @cached_property
     def _spreads(self) -> DataFrame | None:
@@ -43,8 +56,7 @@ class HotKeys:
             return None
         spark = self._rows.sparkSession
         pieces = 2 * shuffle_partitions(spark)
-        sample = self._rows.select(*self.keys).sample(SAMPLE_FRACTION, seed=0)
-        counts = sample.select(self._key_hash().alias("key")).rollup("key").count()
+        counts = self._sample.select(self._key_hash().alias("key")).rollup("key").count()
         largest = dict(counts.orderBy(F.desc("count"), "key").take(pieces + 1))
         total = largest.pop(None, 0)
         hot = [

@@ -107,14 +107,9 @@ def stratified_draw(
     """
     if not 0 < share <= 1:
         raise ValueError(f"The share to hold out must be above 0 and at most 1, not {share}.")
-    stratum = Strata.of(rows, target).number()
-    tickets = materialize(
-        number_copies(rows, "_copy").select(
-            *rows.columns,
-            stratum.alias("stratum"),
-            ticket([*rows.columns, "_copy"], seed).alias("_ticket"),
-        )
-    )
+    own_ticket = ticket([*rows.columns, "_copy"], seed).alias("_ticket")
+    tickets = materialize(number_copies(rows, "_copy").select(*rows.columns, own_ticket))
+    tickets = tickets.withColumn("stratum", Strata.of(tickets, target).number())
     bound = _per_stratum(_last_winning_tickets(tickets, Fraction(str(share))))
     return tickets.withColumn("held", F.col("_ticket") <= bound).drop("_ticket")
 

@@ -14,6 +14,7 @@ from halfstar.operators.labels import attach_label_sum, label_vectors
 from halfstar.operators.model import is_warm
 from halfstar.operators.ordering import number_copies
 from halfstar.operators.refits import MAX_FITS, Fit, Refits
+from halfstar.operators.skew import HotKeys
 from halfstar.operators.sparse import rating_pairs
 from halfstar.plans.fits import settled_model, stored_model
 from halfstar.plans.tuning import warm_errors
@@ -68,14 +69,16 @@ def compare_genre_models(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     model, labels = settled_model(data), data.labels()
     tastes = materialize(label_vectors(model.effect("genre"), labels))
-    scored = model.attach(data.valid("validation_ratings"), data.genres())
+    validation = data.valid("validation_ratings")
+    scored = model.attach(validation, data.genres())
+    scored = attach_label_sum(scored, tastes, labels, HotKeys(validation, ["user_id"]))
     depths = model.depths()
     predictions = {
         "none": depths["user"],
         "combination": depths["genre"],
         "labels": depths["user"] + F.col("b_labels"),
     }
-    return model_errors(attach_label_sum(scored, tastes, labels), predictions)
+    return model_errors(scored, predictions)
 
 
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,13 +133,14 @@ def bootstrap_rmse_interval(spark: SparkSession, data_dir: str, resamples: int =
 def ranking_quality(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Judge by NDCG how well popularity and the effects order each user's validation movies."""
     data = Dataset(spark, data_dir)
-    pairs = rating_pairs(data.valid("validation_ratings")).withColumnRenamed("rating", "gain")
+    validation = data.valid("validation_ratings")
+    pairs = rating_pairs(validation).withColumnRenamed("rating", "gain")
     rankers = {
         "popularity": or_zero("n_movie"),
         "movie": or_zero("b_movie"),
         "genre": or_zero("b_movie") + or_zero("b_genre"),
     }
-    return ndcg(settled_model(data).attach(pairs, data.genres()), rankers, k)
+    return ndcg(settled_model(data).attach(pairs, data.genres(), like=validation), rankers, k)
 
 
 def blend_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

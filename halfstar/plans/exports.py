@@ -56,7 +56,7 @@ class _Delivery:
         catalogues = entries.groupBy("path", "movie_id").agg(first)
         catalogues = materialize(catalogues.select("path", "movie_id", "entry.*"))
         ratings = delimited.parse_ratings(self._lines(self.members.ratings), ["path"])
-        return materialize(lookup(ratings, ["path", "movie_id"], catalogues).select(*_COLUMNS))
+        return lookup(ratings, ["path", "movie_id"], catalogues).select(*_COLUMNS)
 
     def dev_and_validation(self) -> list[DataFrame]:
         self.store.steps(["rejected_archives", "rejected_lines"], self._rejects)

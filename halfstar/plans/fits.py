@@ -37,16 +37,22 @@ def tuned_model(
     return tune_model(training, tuning, stages, catalogue=_catalogue(data, stages), store=store)
 
 
-def stored_model(data: Dataset, store: Store, stages: Sequence[Stage] = STAGES) -> Model:
+def stored_model(
+    data: Dataset, store: Store, stages: Sequence[Stage] = STAGES, corrected: bool = True
+) -> Model:
     """The store's current model. If it has none, the settled model is published there first."""
     if model_version(store) is None:
         commit_model(settled_model(data, stages, store), store)
-    return load_model(store)
+    model = load_model(store, corrected)
+    missing = {stage.name for stage in stages} - {effect.name for effect in model.effects}
+    if missing:
+        raise ValueError(f"The model in {store.folder} lacks the stages {sorted(missing)}.")
+    return model
 
 
 def residual_entries(
     model: Model, ratings: DataFrame, catalogue: DataFrame | None = None
 ) -> DataFrame:
     """A written table with the mean residual `value` of each rated `user_id` and `movie_id`."""
-    residuals = model.residualize(rating_pairs(ratings), catalogue)
+    residuals = model.residualize(rating_pairs(ratings), catalogue, like=ratings)
     return materialize(residuals.select("user_id", "movie_id", F.col("residual").alias("value")))

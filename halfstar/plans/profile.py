@@ -85,7 +85,7 @@ def profile_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         return rows.withColumns({"measure": F.lit(measure), "label": label})
 
     shape = table_shape(spark, data_dir).unpivot([], None, "measure", "n")
-    stars = F.when(F.col("rating").isNotNull(), F.format_string("%.2f", "rating"))
+    stars = F.when(F.col("rating").isNotNull(), F.format_string("%.2f", F.bround("rating", 2)))
     rows = stack(
         shape.withColumn("label", F.lit("")),
         answers("rating_equals", count_given_ratings(spark, data_dir), F.col("label")),

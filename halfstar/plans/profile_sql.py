@@ -8,8 +8,8 @@ FROM (VALUES ('0'), ('3')) asked(label)
 """
 
 GENRE_MENTIONS = """
-SELECT label,
-       (SELECT count(*) FROM ratings JOIN movies USING (movie_id) WHERE contains(genres, label)) AS n
+SELECT label, (SELECT count(*) FROM ratings JOIN movies USING (movie_id)
+               WHERE contains(genres, label)) AS n
 FROM (VALUES ('Drama'), ('Comedy'), ('Thriller'), ('Romance')) asked(label)
 """
 
@@ -51,7 +51,8 @@ def summary(rows: str) -> str:
         return f"""
         (SELECT min(n) FROM per_{entity}) AS {entity}_min,
         (SELECT max(n) FROM per_{entity}) AS {entity}_max,
-        (SELECT n FROM per_{entity} GROUP BY n ORDER BY count(*) DESC, n LIMIT 1) AS {entity}_mode"""
+        (SELECT n FROM per_{entity} GROUP BY n ORDER BY count(*) DESC, n LIMIT 1)
+            AS {entity}_mode"""
 
     return f"""(
     WITH per_user AS (SELECT user_id, count(*) AS n FROM {rows} GROUP BY ALL),

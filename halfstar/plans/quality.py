@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from halfstar.sources.dataset import RATING_COLUMNS, RATING_TABLES, Dataset
 
 _FITTED, *_HOLDOUTS = RATING_TABLES
 
-# The names of the gaps between two ratings of a pair, each with the days that it stays under.
-_GAPS = {"day": 1, "month": 30, "year": 365}
+# The names of the gaps between two ratings of a pair, each with the time that it stays under.
+_GAPS = {"day": timedelta(days=1), "month": timedelta(days=30), "year": timedelta(days=365)}
 
 
 def parse_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +134,8 @@ def rerating_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     pair = ["user_id", "movie_id"]
     dated = Dataset(spark, data_dir).valid().where(F.isnotnull("rated_at"))
     steps = previous_row(dated.distinct(), ["rated_at", "rating"], pair, hot=HotKeys(dated, pair))
-    elapsed = F.timestamp_diff("DAY", F.col("previous.rated_at"), F.col("rated_at"))
-    names = (F.when(elapsed < days, name) for name, days in _GAPS.items())
+    elapsed = F.col("rated_at") - F.col("previous.rated_at")
+    names = (F.when(elapsed < F.lit(limit), name) for name, limit in _GAPS.items())
     gap = F.coalesce(*names, F.lit("longer")).alias("gap")
     change = F.col("rating") - F.col("previous.rating")
     reratings = steps.where(F.isnotnull("previous"))

@@ -70,7 +70,8 @@ cosines AS (
     GROUP BY ALL)
 SELECT movie_id,
        CAST(row_number() OVER (PARTITION BY movie_id
-                               ORDER BY round(similarity, 9) DESC, neighbour_id) AS INTEGER) AS place,
+                               ORDER BY round(similarity, 9) DESC, neighbour_id)
+            AS INTEGER) AS place,
        neighbour_id, n_common, similarity
 FROM cosines WHERE n_common >= 5 AND round(similarity, 9) > 0 QUALIFY place <= 10
 """

@@ -10,7 +10,7 @@ _MATCH = {
 
 
 def _stage(name: str, before: str, keys: str, grid: str, lam: float | None) -> str:
-    """A stage's curve, its effect refitted at `lam` or at the best penalty, and what that leaves."""
+    """A stage's curve, its effect refitted at `lam` or the best penalty, and what that leaves."""
     eligible, join = ("lam > 0", "LEFT JOIN") if name == "genre" else ("true", "JOIN")
     penalty = f"(SELECT lam FROM {name}_curve WHERE chosen)" if lam is None else lam
     return f"""

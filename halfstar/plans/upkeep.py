@@ -13,10 +13,10 @@ from halfstar.functions.ratings import event_fault, is_new_rating
 from halfstar.operators.joins import join_on, lookup, without_keys
 from halfstar.operators.model import GENRE, Model
 from halfstar.operators.standings import PAIR, event_entries, loaded_entries, precedence, standings
-from halfstar.plans.fits import WITHOUT_GENRE, settled_model
+from halfstar.plans.fits import WITHOUT_GENRE, settled_model, stored_model
 from halfstar.sources.dataset import RATING_COLUMNS, Dataset
 from halfstar.sources.delimited import parse_movies
-from halfstar.sources.models import commit_model, correct_effect, load_model, model_version
+from halfstar.sources.models import commit_model, correct_effect, model_version
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store, Table
 
@@ -93,9 +93,7 @@ def fold_in_users(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     data = Dataset(spark, data_dir)
     store = Store(spark, output_dir, data.paths("ratings"))
-    if model_version(store) is None:
-        commit_model(settled_model(data, WITHOUT_GENRE, store), store)
-    model = load_model(store, corrected=False)
+    model = stored_model(data, store, WITHOUT_GENRE, corrected=False)
 
     events = data.table("rating_feed").where(is_new_rating()).select("event_id", *PAIR, "rating")
     folded = store.table(f"folded_events/model-{model_version(store)}", events.schema)
@@ -124,7 +122,8 @@ def fold_in_users(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def _cell_flows(model: Model, ratings: DataFrame, moves: DataFrame) -> DataFrame:
     """Per cell, the net count and residual sum of the ratings whose movie enters or leaves it."""
-    moved = model.up_to("user").residualize(lookup(ratings, ["movie_id"], moves, how="inner"))
+    moved = lookup(ratings, ["movie_id"], moves, how="inner")
+    moved = model.up_to("user").residualize(moved, like=ratings)
     ends = (
         F.struct(F.col(side).alias("genres"), F.lit(sign).alias("sign"))
         for side, sign in (("old_genres", -1), ("new_genres", 1))
@@ -142,6 +141,7 @@ def refresh_genre_effects(
 
     The movie and user effects do not depend on genres. It is therefore enough to move the residuals
     of the changed movies from their old cells to their new ones; the outcome equals a full refit.
+    The model corrected, and made current, is the one that `publish_model` fits on the same tables.
     Returns the cells that gained or lost a rating.
     """
     data = Dataset(spark, data_dir)

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from halfstar.sources.filesystem import in_task
 
-BLOCK_CHARACTERS = 1 << 20
+# The size of a block of lines, and how much text a task gathers before it hands blocks to Spark.
+BLOCK_CHARACTERS = 1 << 15
+BATCH_CHARACTERS = 1 << 22
 
 # Larger archives do not travel as one binary value; the task reads them from storage bit by bit.
 MAX_INLINE_BYTES = 256 << 20
@@ -123,7 +125,7 @@ def _sources(archives: DataFrame, carried: list[str]) -> DataFrame:
 def read_archives(
     spark: SparkSession, folder: str, max_inline_bytes: int = MAX_INLINE_BYTES
 ) -> DataFrame:
-    """One row per non-empty file in and below a folder: its `path`, and its bytes or their place."""
+    """Each non-empty file in and below a folder: its `path`, and its bytes or their place."""
     files = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
     is_large = F.col("length") > max_inline_bytes
     inline = files.where(~is_large).select("path", "content")
@@ -149,7 +151,8 @@ def inspect_archives(archives: DataFrame, members: Members = EXPORT) -> DataFram
                 row["n_rating_lines"] = counts.get(members.ratings)
                 row["n_movie_lines"] = counts.get(members.movies)
                 rows.append(row)
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([*batch.select(carried).schema, *found]))
+            fields = [*batch.select(carried).schema, *found]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema(fields))
 
     schema = archives.select(*carried).schema.toDDL()
     return _sources(archives, carried).mapInArrow(
@@ -187,7 +190,7 @@ def unpack_blocks(archives: DataFrame, key: str, members: Members = EXPORT) -> D
             for row in rows_of(batch):
                 pending.append(row)
                 characters += len(row.get("text", ""))
-                if characters >= BLOCK_CHARACTERS:
+                if characters >= BATCH_CHARACTERS:
                     yield pa.RecordBatch.from_pylist(pending, schema)
                     pending, characters = [], 0
             yield pa.RecordBatch.from_pylist(pending, schema)

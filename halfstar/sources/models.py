@@ -68,7 +68,8 @@ def load_model(store: Store, corrected: bool = True) -> Model:
         corrections = _corrections(store, entry)
         if corrected and corrections.newest():
             changed = corrections.read()
-            table = without_keys(table, changed, stage.keys).unionByName(changed.where(F.col("n") > 0))
+            present = changed.where(F.col("n") > 0)
+            table = without_keys(table, changed, stage.keys).unionByName(present)
         effects.append(Effect(stage, table))
     return Model(entries[0].mu, entries[0].n, tuple(effects))
 

@@ -12,7 +12,7 @@ from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from halfstar.sources import filesystem
 
@@ -66,10 +66,10 @@ def materialize(frame: DataFrame, read_with: SparkSession | None = None) -> Data
 
 
 def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, and take the named aggregates over the rows in the same pass."""
-    observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(frame.observe(observation, *named)), observation.get
+    """Like `materialize`, and also return the named aggregates over the written rows."""
+    stored = materialize(frame)
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return stored, stored.agg(*named).first().asDict()
 
 
 def release(frame: DataFrame) -> None:

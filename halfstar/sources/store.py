@@ -1,7 +1,7 @@
 """A job's output folder: Parquet tables that can be replaced, extended and resumed safely.
 
-Every write goes to a new folder `<table>/<number>-<kind>/`, which counts only once Spark has put its
-`_SUCCESS` marker there. A stopped write therefore leaves the table as it was, a job may read a
+Every write goes to a new folder `<table>/<number>-<kind>/`, which counts only once Spark has put
+its `_SUCCESS` marker there. A stopped write therefore leaves the table as it was, a job may read a
 table while it writes the next version, and work whose tag is already present need not be done
 again. Nothing is ever deleted; old versions are left to the storage's retention rules. A table
 takes one writer at a time.

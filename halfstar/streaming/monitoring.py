@@ -130,8 +130,10 @@ def stream_daily_error(
             error.alias("errors"),
             (error * error).alias("squares"),
         )
-        days = _added_up(stack(daily.read(), scored), *scored.columns).withColumns(
-            {"rmse": F.sqrt(F.try_divide("squares", "n")), "mean_error": F.try_divide("errors", "n")}
+        days = (
+            _added_up(stack(daily.read(), scored), *scored.columns)
+            .withColumn("rmse", F.sqrt(F.try_divide("squares", "n")))
+            .withColumn("mean_error", F.try_divide("errors", "n"))
         )
         daily.write(days, tag)
 

@@ -16,7 +16,12 @@ from tests.tables import odd_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    """A local session. Its zone is not UTC and has summer time, which no result may depend on."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("halfstar tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -55,6 +55,8 @@ def zipped(members: dict[str, bytes], compression: int = zipfile.ZIP_DEFLATED) -
     return content.getvalue()
 
 
+ODD_LABELS = ["Drama", "Comedy", "Dark-Comedy", "Thriller", "Romance", "Void"]
+
 ODD_MOVIES = [
     (1, "Alpha (1995)", "Comedy|Romance"),
     (2, "Beta (1999)", "Drama"),
@@ -70,7 +72,7 @@ ODD_MOVIES = [
     (12, "Never rated (2000)", "Drama"),
     (-3, "(2019)", "Comedy"),
     (LARGE_ID, " \tPadded (1960)", "Comedy"),
-    *((20 + i, f"Filler {i % 9} ({1990 + i})", ("Drama", "Comedy", None)[i % 3]) for i in range(45)),
+    *((20 + i, f"More {i % 9} ({1990 + i})", ("Drama", "Comedy", None)[i % 3]) for i in range(45)),
 ]
 
 ODD_RATING_LINES = [
@@ -161,7 +163,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "tuning_ratings": [*_odd_ratings(rng, 120, 50), (1, 902, 4.0, None)],
         "validation_ratings": [*_odd_ratings(rng, 200, 60), (1, 903, 4.0, None)],
         "movies": ODD_MOVIES,
-        "genre_labels": list(zip(["Drama", "Comedy", "Dark-Comedy", "Thriller", "Romance", "Void"])),
+        "genre_labels": list(zip(ODD_LABELS)),
         "rating_lines": [(i, f"r{i % 3}.dat", line) for i, line in enumerate(ODD_RATING_LINES)],
         "movie_lines": [(i, "m.dat", line) for i, line in enumerate(ODD_MOVIE_LINES)],
         "rating_feed": feed,

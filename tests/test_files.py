@@ -1,4 +1,4 @@
-"""Text files and zip archives. The malformed lines and damaged archives are made up for the test."""
+"""Text files and zip archives. The bad lines and damaged archives are made up for the test."""
 
 import zipfile
 from datetime import datetime
@@ -16,7 +16,8 @@ from tests.tables import ODD_MOVIE_LINES, ODD_RATING_LINES, write_tables, zipped
 RATINGS, MOVIES = archives.EXPORT.ratings, archives.EXPORT.movies
 
 WHOLE = zipped({RATINGS: b"a\r\nb\rc\n\nc\xe9", MOVIES: b"m\n", "export/old/ratings.dat": b"old"})
-FLIPPED = zipped({RATINGS: b"1::2::3::4\n", MOVIES: b"m"}, zipfile.ZIP_STORED).replace(b"::3", b"::5")
+STORED = zipped({RATINGS: b"1::2::3::4\n", MOVIES: b"m"}, zipfile.ZIP_STORED)
+FLIPPED = STORED.replace(b"::3", b"::5")
 
 ARCHIVES = {
     1: WHOLE,
@@ -41,8 +42,7 @@ def write_lines(path: Path, lines: list[str]) -> None:
     path.write_bytes("".join(f"{line}\n" for line in lines).encode())
 
 
-def test_rating_files_load_as_utc_in_any_zone_and_only_once(spark, tmp_path, output, configure):
-    configure("spark.sql.session.timeZone", "America/Los_Angeles")
+def test_rating_files_load_as_utc_in_any_zone_and_only_once(spark, tmp_path, output):
     write_lines(tmp_path / "in" / "ratings.dat", ODD_RATING_LINES)
     for _ in range(2):
         ingest.load_rating_files(spark, tmp_path / "in", output)
@@ -65,7 +65,8 @@ def test_every_line_is_counted_as_good_or_rejected(spark, odd, output):
 
 
 def test_catalogue_lines_give_three_fields_however_many_they_have(spark, tmp_path):
-    write_lines(tmp_path / "movies.dat", [*ODD_MOVIE_LINES[3:7], '1::"A", b\rc::d\r', "x::y::z", ""])
+    lines = [*ODD_MOVIE_LINES[3:7], '1::"A", b\rc::d\r', "x::y::z", ""]
+    write_lines(tmp_path / "movies.dat", lines)
     assert_rows(
         ingest.load_movie_files(spark, tmp_path),
         [

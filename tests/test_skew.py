@@ -1,4 +1,4 @@
-"""Joins, ranks and copies give whole results, in balanced tasks, when one key has a third of the rows."""
+"""Joins and ranks give whole results in balanced tasks when one key has a third of the rows."""
 
 import pytest
 from pyspark.sql import DataFrame, Window
@@ -90,7 +90,6 @@ def test_a_large_group_of_copies_is_numbered_by_many_tasks(spark, as_if_large):
     rows = spark.range(copies + 2).select(F.when(F.col("id") < 2, "twin").alias("row"))
     numbered = ordering.number_copies(rows)
     figures = F.count("*"), F.count_distinct("copy"), F.min("copy"), F.max("copy")
-    assert_rows(
-        numbered.groupBy("row").agg(*figures), [(None, copies, copies, 1, copies), ("twin", 2, 2, 1, 2)]
-    )
+    expected = [(None, copies, copies, 1, copies), ("twin", 2, 2, 1, 2)]
+    assert_rows(numbered.groupBy("row").agg(*figures), expected)
     assert largest_task_share(numbered) < 1 / 3

@@ -67,7 +67,8 @@ def test_a_step_is_reused_until_its_inputs_or_settings_change(spark, tmp_path, o
 
 
 def test_release_removes_only_what_was_materialized(spark, output):
-    own, stored = scratch.materialize(spark.range(3)), Store(spark, output).write("t", spark.range(3))
+    own = scratch.materialize(spark.range(3))
+    stored = Store(spark, output).write("numbers", spark.range(3))
     own_file = Path(own.inputFiles()[0].removeprefix("file:"))
     assert own_file.is_relative_to(scratch.shared_folder(spark).removeprefix("file:"))
     for frame in (own.where("id > 0"), stored):

@@ -1,7 +1,6 @@
 """Iterative methods against direct solutions of the same small problems."""
 
 import math
-import random
 from collections import Counter, defaultdict
 
 import numpy as np

@@ -43,7 +43,8 @@ def test_the_feed_merges_in_any_order_and_across_a_stop(spark, odd, in_halves, o
         merged = upkeep.merge_rating_feed(spark, folder, output)
         assert_matches_sql(merged, odd, upkeep_sql.CURRENT_RATINGS)
     unusable = f"WITH {FEED} SELECT event_id FROM events ANTI JOIN usable_events USING (event_id)"
-    assert_matches_sql(Store(spark, output).read("rejected_events").select("event_id"), odd, unusable)
+    rejected = Store(spark, output).read("rejected_events")
+    assert_matches_sql(rejected.select("event_id"), odd, unusable)
 
 
 def test_folding_in_changes_only_the_users_with_new_ratings_and_only_once(
