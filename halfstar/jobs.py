@@ -17,7 +17,7 @@ from halfstar.plans import (
     tuning,
     upkeep,
 )
-from halfstar.streaming import activity, files, monitoring
+from halfstar.streaming import activity, files, monitoring, outcomes
 
 AREAS = {
     "Loading": [
@@ -129,7 +129,7 @@ AREAS = {
         monitoring.stream_movie_effects,
         monitoring.stream_score_feed,
         monitoring.stream_daily_error,
-        monitoring.stream_request_outcomes,
+        outcomes.stream_request_outcomes,
         activity.stream_current_ratings,
         activity.stream_rating_sessions,
         activity.stream_top_titles,

@@ -27,7 +27,7 @@ def join_on(
     how: str = "inner",
     nullable: Collection[str] = (),
 ) -> DataFrame:
-    """An inner or left join on named keys, where null matches null in the `nullable` ones."""
+    """A join that keeps the left side's keys, where null matches null in the `nullable` ones."""
     other = {key: f"_right_{key}" for key in keys}
     equal = [
         F.col(key).eqNullSafe(F.col(name)) if key in nullable else F.col(key) == F.col(name)
@@ -65,6 +65,20 @@ def lookup(
     return rows.drop(SALT)
 
 
+def narrow(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop from a large table what few rows cannot match, so that joining them shuffles little.
+
+    This is for a small batch that meets a stored table or model. The rows' keys are broadcast if
+    their checked size allows it; otherwise, and if the table is small itself, it is left whole.
+    """
+    if not keys or rows.isStreaming or fits_broadcast(table):
+        return table
+    wanted = rows.select(*keys).distinct()
+    if not fits_broadcast(wanted):
+        return table
+    return join_on(table, F.broadcast(wanted), keys, "left_semi", nullable=keys)
+
+
 def flag_known(
     rows: DataFrame,
     keys: Sequence[str],

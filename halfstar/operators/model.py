@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import or_zero
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, narrow
 from halfstar.operators.skew import HotKeys
 
 
@@ -127,15 +127,20 @@ class Model:
         `like` is a cheaper frame with the same keys as `rows`, in which to look for hot keys.
         """
         like = rows if like is None else like
-        catalogues = [] if catalogue is None else [catalogue]
+        first_keys = self.effects[0].stage.keys
+        catalogues = [] if catalogue is None else [narrow(catalogue, rows, first_keys)]
 
         def complete(sample: DataFrame) -> DataFrame:
-            return lookup(sample, self.effects[0].stage.keys, *catalogues)
+            return lookup(sample, first_keys, *catalogues)
 
+        attached = rows
         for position, effect in enumerate(self.effects):
+            keys = effect.stage.keys
+            table = narrow(effect.table, rows, [key for key in keys if key in rows.columns])
             also = catalogues if position == 0 else []
-            rows = effect.attach(rows, *also, hot=HotKeys(like, effect.stage.keys, complete))
-        return rows
+            hot = HotKeys(like, keys, complete)
+            attached = replace(effect, table=table).attach(attached, *also, hot=hot)
+        return attached
 
     def depths(self) -> dict[str, Column]:
         """For attached rows, the prediction of `mean` alone and after each stage.

@@ -83,6 +83,10 @@ class HotKeys:
         marked = hashed.join(F.broadcast(self._spreads), "_hot_key", "left").drop("_hot_key")
         return marked.fillna({SPREAD: 1})
 
+    def table(self) -> DataFrame:
+        """The hot keys themselves, each with its `SPREAD`."""
+        return self.mark(self._sample).where(F.col(SPREAD) > 1).distinct()
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give the rows of each hot key different salts.
 

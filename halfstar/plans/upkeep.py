@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import or_zero, shrunk_mean
 from halfstar.functions.ratings import event_fault, is_new_rating
-from halfstar.operators.joins import join_on, lookup, without_keys
+from halfstar.operators.joins import join_on, lookup, narrow, without_keys
 from halfstar.operators.model import GENRE, Model
 from halfstar.operators.standings import PAIR, event_entries, loaded_entries, precedence, standings
 from halfstar.plans.fits import WITHOUT_GENRE, settled_model, stored_model
@@ -50,7 +50,8 @@ def merge_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None =
     undelivered = movies.withColumn("line_id", F.lit(None).cast("long"))
     catalogue = _seeded(store, "catalogue", undelivered)
     applied = catalogue.read().select("movie_id", F.col("line_id").alias("applied"))
-    entries = _latest_entries(lines).join(applied, "movie_id", "left")
+    entries = _latest_entries(lines)
+    entries = entries.join(narrow(applied, entries, ["movie_id"]), "movie_id", "left")
     newer = entries.where(F.isnull("applied") | (F.col("line_id") > F.col("applied")))
     catalogue.upsert(newer.select(*undelivered.columns), ["movie_id"])
 
@@ -78,7 +79,7 @@ def merge_rating_feed(
     loaded = standings(loaded_entries(data.valid())).drop("n_events")
     current = _seeded(store, "current_ratings", loaded)
     held = current.read().select(*PAIR, precedence().alias("held"))
-    offered = standings(event_entries(feed)).join(held, PAIR, "left")
+    offered = standings(event_entries(feed)).join(narrow(held, feed, PAIR), PAIR, "left")
     winners = offered.where(F.isnull("held") | (precedence() > F.col("held")))
     current.upsert(winners.select(*loaded.columns), PAIR)
     return current.read().where(~F.col("retracted")).select(*RATING_COLUMNS, "event_id")
@@ -97,9 +98,11 @@ def fold_in_users(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     events = data.table("rating_feed").where(is_new_rating()).select("event_id", *PAIR, "rating")
     folded = store.table(f"folded_events/model-{model_version(store)}", events.schema)
-    folded.append(without_keys(events.distinct(), folded.read(), ["event_id"]))
+    known = narrow(folded.read(), events, ["event_id"])
+    folded.append(without_keys(events.distinct(), known, ["event_id"]))
+    events = folded.read()
 
-    residuals = model.up_to("movie").residualize(folded.read())
+    residuals = model.up_to("movie").residualize(events)
     added = residuals.groupBy("user_id").agg(
         F.count("*").alias("n_new"), F.sum("residual").alias("added")
     )
@@ -107,7 +110,7 @@ def fold_in_users(spark: SparkSession, data_dir: str, output_dir: str | None = N
     n = or_zero("n") + F.col("n_new")
     updated = shrunk_mean(or_zero("total") + F.col("added"), n, users.stage.lam)
     changes = materialize(
-        added.join(users.totals(), "user_id", "left").select(
+        added.join(narrow(users.totals(), events, ["user_id"]), "user_id", "left").select(
             "user_id",
             or_zero("n").alias("n_old"),
             "n_new",

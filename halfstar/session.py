@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MAX_CONCURRENT_ACTIONS = 4
+
 
 def build_session(
     name: str = "halfstar", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -47,6 +49,6 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that one fills the cores another leaves idle."""
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

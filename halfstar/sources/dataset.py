@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import is_valid
+from halfstar.sources.landing import file_stream
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
 RATING_SCHEMA = "user_id long, movie_id long, rating double, rated_at timestamp_ntz"
@@ -50,9 +51,7 @@ class Dataset:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream that takes up each of its files once."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, files_per_batch).schema(SCHEMAS[name])
         # A stream wants a folder or a pattern; the braces make a pattern that also fits one file.
         return reader.parquet(self.path("{" + name + "}"))
 

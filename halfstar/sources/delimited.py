@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.functions import fields
+from halfstar.sources.landing import file_stream
 
 
-def _lines(reader, folder: str) -> DataFrame:
+def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     lines = reader.schema("line string").text(str(folder), lineSep="\n", recursiveFileLookup=True)
     # Spark reports the name as part of a URI, in which a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
@@ -28,11 +30,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """As `read_lines`, for files as they land in the folder."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file that is dated a week before the newest one it has seen.
-    return _lines(reader.option("maxFileAge", "36500d"), folder)
+    return _lines(file_stream(spark, files_per_batch), folder)
 
 
 def parse_ratings(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -26,10 +26,3 @@ SELECT CAST(rated_at AS DATE) AS rating_date, count(*) FILTER (NOT late) AS n,
        avg(rating - prediction) FILTER (NOT late) AS mean_error
 FROM {predicted("new_ratings")} WHERE rated_at IS NOT NULL GROUP BY rating_date
 """
-
-REQUEST_OUTCOMES = f"""
-WITH {FEED}
-SELECT DISTINCT request_id, requested_at, event_id, user_id, movie_id, rating, rated_at
-FROM score_requests JOIN new_ratings USING (user_id, movie_id)
-WHERE NOT late AND rated_at BETWEEN requested_at AND requested_at + INTERVAL 7 DAY
-"""

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from halfstar.sources.scratch import materialize, release
@@ -30,26 +31,35 @@ class StreamOptions:
     Attributes:
         files_per_batch: the most input files that one batch takes.
         interval: such as "1 minute", to keep running and start a batch that often.
-        copies_within: such as "30 days", to forget an event id once the feed has moved on that far.
-            This bounds the state, but is safe only if the feed is never further out of the order of
-            `received_at`: an event that is would be dropped. By default no id is forgotten.
+        max_disorder: such as "30 days", a promise that no row arrives further than this out of the
+            order of `received_at` or `requested_at`. Event ids and join state can then be
+            forgotten, and a row that breaks the promise is dropped. By default nothing is
+            forgotten.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
-    copies_within: str | None = None
+    max_disorder: str | None = None
 
 
 CATCH_UP = StreamOptions()
 
 
+def once_each(rows: DataFrame, keys: list[str], arrival: str, options: StreamOptions) -> DataFrame:
+    """Each row of a stream once, however often it is delivered.
+
+    With `max_disorder`, the rows also get the column `<arrival>_mark`, which has the watermark.
+    """
+    if options.max_disorder is None:
+        return rows.dropDuplicates(keys)
+    mark = f"{arrival}_mark"
+    marked = rows.withColumn(mark, F.col(arrival).cast("timestamp"))
+    return marked.withWatermark(mark, options.max_disorder).dropDuplicates([*keys, mark])
+
+
 def distinct_events(feed: DataFrame, options: StreamOptions) -> DataFrame:
-    """Each event of a stream once, however often it is delivered."""
-    if options.copies_within is None:
-        return feed.dropDuplicates(["event_id"])
-    bounded = feed.withColumn("_arrival", feed.received_at.cast("timestamp"))
-    bounded = bounded.withWatermark("_arrival", options.copies_within)
-    return bounded.dropDuplicatesWithinWatermark(["event_id"]).drop("_arrival")
+    """Each event of the feed once."""
+    return once_each(feed, ["event_id"], "received_at", options).select(*feed.columns)
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators import ordering
-from halfstar.operators.joins import flag_known, lookup
+from halfstar.operators.joins import flag_known, lookup, narrow
 from halfstar.operators.skew import HotKeys
 from tests.compare import assert_rows
 
@@ -47,6 +47,13 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, configure):
     assert "BroadcastHashJoin" not in plan_of(lookup(rows, ["id"], table))
 
 
+def test_a_large_table_is_narrowed_only_to_keys_of_checked_size(spark, skewed, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1000)
+    few, many = (spark.range(size).selectExpr("nullif(id, 0) AS key") for size in (3, 900))
+    assert_rows(narrow(skewed, few, ["key"]), skewed.where("key IN (1, 2) OR key IS NULL"))
+    assert narrow(skewed, many, ["key"]) is skewed
+
+
 def test_rows_are_shuffled_once_for_several_large_tables(spark, skewed, as_if_large):
     tables = [spark.range(1000).select(F.col("id").alias("key"), F.lit(i)) for i in range(2)]
     shuffles = plan_of(lookup(skewed, ["key"], *tables)).count("Exchange hashpartitioning")

@@ -8,10 +8,12 @@ import pytest
 from halfstar.plans.common_sql import FEED
 from halfstar.sources.store import Store
 from halfstar.streaming import activity, activity_sql, files, monitoring, monitoring_sql
+from halfstar.streaming.outcomes import stream_request_outcomes
+from halfstar.streaming.outcomes_sql import REQUEST_OUTCOMES
 from halfstar.streaming.runner import StreamOptions
 from tests.compare import assert_matches_sql, assert_rows
 from tests.faults import stop_at
-from tests.tables import NEW_YEAR, add_file, odd_tables, write_tables
+from tests.tables import NEW_YEAR, add_file, odd_tables, read_rows, write_tables
 
 ONE_FILE = StreamOptions(files_per_batch=1)
 
@@ -61,15 +63,24 @@ def test_outcomes_match_whichever_side_comes_first(spark, tmp_path, output):
     tables = odd_tables()
     feed, requests = tables["rating_feed"], tables["score_requests"]
     folder = write_tables(tmp_path / "in", rating_feed=feed[::2], score_requests=requests[::3])
-    monitoring.stream_request_outcomes(spark, folder, output)
+    stream_request_outcomes(spark, folder, output)
 
     # Without the record of its commit, Spark takes the first batch for unfinished and repeats it.
     for record in Path(output, "checkpoints/request_outcomes/commits").iterdir():
         record.unlink()
     add_file(folder, "rating_feed", feed)
     add_file(folder, "score_requests", requests)
-    outcomes = monitoring.stream_request_outcomes(spark, folder, output)
-    assert_matches_sql(outcomes, folder, monitoring_sql.REQUEST_OUTCOMES)
+    outcomes = stream_request_outcomes(spark, folder, output)
+    assert_matches_sql(outcomes, folder, REQUEST_OUTCOMES)
+
+
+def test_hot_pairs_on_either_side_are_salted_and_still_matched(spark, tmp_path, output):
+    feed = [event(number, number) for number in range(6000)]
+    feed.append((-1, "rate", 8, 9, 1.0, NEW_YEAR, NEW_YEAR))
+    requests = [(-1, 1, 2, NEW_YEAR), *((number, 8, 9, NEW_YEAR) for number in range(6000))]
+    folder = write_tables(tmp_path / "in", rating_feed=feed, score_requests=requests)
+    assert_matches_sql(stream_request_outcomes(spark, folder, output), folder, REQUEST_OUTCOMES)
+    assert_rows(Store(spark, output).read("hot_pairs"), [(1, 2, None, 16), (8, 9, 16, None)])
 
 
 def test_an_event_out_of_order_joins_two_sittings(spark, tmp_path, output):
@@ -83,13 +94,31 @@ def test_an_event_out_of_order_joins_two_sittings(spark, tmp_path, output):
 def test_bounded_state_still_drops_copies_of_an_ordered_feed(spark, tmp_path, output):
     day = 24 * 60
     folder = write_tables(tmp_path / "in", rating_feed=[event(1, 0), event(2, 9 * day)])
-    options = StreamOptions(copies_within="2 days")
+    options = StreamOptions(max_disorder="2 days")
     activity.stream_current_ratings(spark, folder, output, options)
     add_file(folder, "rating_feed", [event(1, 0), event(2, 9 * day), event(3, 8 * day)])
     standing = activity.stream_current_ratings(spark, folder, output, options)
     assert_rows(standing.select("event_id", "n_events"), [(2, 3)])
 
 
+def test_bounded_state_finds_every_outcome_of_ordered_input_and_forgets_the_rest(
+    spark, medium, tmp_path, output
+):
+    folder = write_tables(tmp_path / "in")
+    for first_half in (True, False):
+        for name in ("rating_feed", "score_requests"):
+            rows = read_rows(medium, name)
+            add_file(folder, name, [row for row in rows if (row[-1].month == 1) == first_half])
+        options = StreamOptions(max_disorder="4 days")
+        outcomes = stream_request_outcomes(spark, folder, output, options)
+    assert_matches_sql(outcomes, medium, REQUEST_OUTCOMES)
+
+    state = spark.read.format("statestore").option("path", f"{output}/checkpoints/request_outcomes")
+    for side, time in (("left", "requested_at"), ("right", "received_at_mark")):
+        oldest = state.option("joinSide", side).load().selectExpr(f"min(value.{time})").first()[0]
+        assert oldest > datetime(2025, 2, 1)
+
+
 def test_each_file_is_loaded_once(spark, tmp_path, output):
     folder = tmp_path / "landing"
     folder.mkdir()
