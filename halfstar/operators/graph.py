@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from halfstar.operators.skew import HotKeys
 from halfstar.operators.sparse import SparseMatrix
 from halfstar.sources.scratch import materialize, materialize_with, release
 
+log = logging.getLogger(__name__)
+
 
 def dense_core(pairs: DataFrame, minimum: int) -> tuple[DataFrame, DataFrame]:
     """The largest sets of users and of movies in which all have `minimum` links to the other set.
@@ -35,6 +38,7 @@ def dense_core(pairs: DataFrame, minimum: int) -> tuple[DataFrame, DataFrame]:
             before = left
             degrees = links.to_movies(users, "member")
             movies, left = materialize_with(survivors(degrees), movies=F.count("*"))
+            log.info("%d movies are left in the core", left["movies"])
             if left == before:
                 return users.drop("member"), movies.drop("member")
             release(users)
@@ -87,6 +91,7 @@ def _roots(edges: DataFrame) -> DataFrame:
         links = links.select("vertex", F.explode(ends).alias("neighbour"))
         levels.append(_choose(links, "vertex", "neighbour", iteration))
         fewer, left = materialize_with(_relabel(edges, levels[-1]), edges=F.count("*"))
+        log.info("%d edges are left to merge", left["edges"])
         release(edges)
         edges = fewer
     if levels:

@@ -9,6 +9,7 @@ guarantee, not just a small last step.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from halfstar.operators.sparse import SparseMatrix, rating_pairs
 from halfstar.sources.scratch import materialize, materialize_with
 from halfstar.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class JointFit:
@@ -125,6 +128,7 @@ def fit_jointly(
         while error_bound > tolerance and iterations < max_iterations:
             state, error_bound = _step(saved.write(system.with_image(matrix, state), tag))
             iterations += 1
+            log.info("After iteration %d, no effect is off by over %.2g", iterations, error_bound)
         movies = state.select("movie_id", "n", "effect")
         users = materialize(system.user_effects(matrix, movies))
     return JointFit(system.mu, movies, users, iterations, error_bound, error_bound <= tolerance)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,53 +21,56 @@ from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
 
 _COLUMNS = (*RATING_COLUMNS, "title", "genres")
+_SIDE_TABLES = ("rejected_archives", "rejected_lines", "catalogue")
 
 
-class _Delivery:
-    """A folder of archives and the sets made from it.
+class _Unpacked:
+    """A folder of archives, unpacked once, and the tables that come straight from it."""
 
-    Each intermediate result is computed only when a table that is not saved yet needs it.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, output_dir: str | None, members: Members):
-        self.spark, self.folder, self.members = spark, folder, members
-        self.store = Store(spark, output_dir, inputs=[folder], settings=members)
-
-    @cached_property
-    def _blocks(self) -> DataFrame:
-        files = archives.read_archives(self.spark, self.folder)
-        return materialize(archives.unpack_blocks(files, "path", self.members))
+    def __init__(self, spark: SparkSession, folder: str, members: Members):
+        files = archives.read_archives(spark, folder)
+        self._blocks = materialize(archives.unpack_blocks(files, "path", members))
+        self._rating_lines = self._lines(members.ratings)
+        entries = delimited.parse_movies(self._lines(members.movies), ["path", "line_no"])
+        first = F.min_by(F.struct("title", "genres"), "line_no").alias("entry")
+        per_archive = entries.groupBy("path", "movie_id").agg(first)
+        self._catalogues = materialize(per_archive.select("path", "movie_id", "entry.*"))
 
     def _lines(self, member: str) -> DataFrame:
         wanted = F.col("status").isin(*archives.LOADABLE) & (F.col("member_name") == member)
         return archives.block_lines(self._blocks.where(wanted)).select("path", "line_no", "line")
 
-    def _rejects(self) -> list[DataFrame]:
+    def ratings(self) -> DataFrame:
+        """All loadable ratings, each described by the first entry in its archive's catalogue."""
+        ratings = delimited.parse_ratings(self._rating_lines, ["path"])
+        return lookup(ratings, ["path", "movie_id"], self._catalogues).select(*_COLUMNS)
+
+    def side_tables(self) -> list[DataFrame]:
+        """The tables that `_SIDE_TABLES` names."""
         unloadable = self._blocks.where(~F.col("status").isin(*archives.LOADABLE))
         return [
             unloadable.where(F.isnull("member_name")).select("path", "status"),
-            delimited.reject_ratings(self._lines(self.members.ratings)),
+            delimited.reject_ratings(self._rating_lines),
+            delimited.one_entry_each(self._catalogues, ["path"], last=False).drop("path"),
         ]
 
-    def _ratings(self) -> DataFrame:
-        """All loadable ratings, each described by the first entry in its archive's catalogue."""
-        entries = delimited.parse_movies(self._lines(self.members.movies), ["path", "line_no"])
-        first = F.min_by(F.struct("title", "genres"), "line_no").alias("entry")
-        catalogues = entries.groupBy("path", "movie_id").agg(first)
-        catalogues = materialize(catalogues.select("path", "movie_id", "entry.*"))
-        ratings = delimited.parse_ratings(self._lines(self.members.ratings), ["path"])
-        return lookup(ratings, ["path", "movie_id"], catalogues).select(*_COLUMNS)
 
-    def dev_and_validation(self) -> list[DataFrame]:
-        self.store.steps(["rejected_archives", "rejected_lines"], self._rejects)
-        return self.store.steps(["dev", "validation"], lambda: warm_holdout(self._ratings()))
+def _dev_and_validation(store: Store, folder: str, members: Members) -> list[DataFrame]:
+    sets = ["dev", "validation"]
+    if store.is_done(*sets, *_SIDE_TABLES):
+        return [store.read(name) for name in sets]
+    unpacked = _Unpacked(store.spark, folder, members)
+    write_sets = partial(store.steps, sets, lambda: warm_holdout(unpacked.ratings()))
+    write_others = partial(store.steps, _SIDE_TABLES, unpacked.side_tables)
+    return run_together(store.spark, [write_sets, write_others])[0]
+
 
-    def training_and_tuning(self, dev: DataFrame) -> list[DataFrame]:
-        def draw() -> list[DataFrame]:
-            drawn = stratified_draw(dev, TUNING_SEED)
-            return [drawn.where(F.col("held") == held).select(*_COLUMNS) for held in (False, True)]
+def _training_and_tuning(store: Store, dev: DataFrame) -> list[DataFrame]:
+    def draw() -> list[DataFrame]:
+        drawn = stratified_draw(dev, TUNING_SEED)
+        return [drawn.where(F.col("held") == held).select(*_COLUMNS) for held in (False, True)]
 
-        return self.store.steps(["train", "tune"], draw)
+    return store.steps(["train", "tune"], draw)
 
 
 def prepare_rating_sets(
@@ -77,9 +80,12 @@ def prepare_rating_sets(
 
     A tenth of each rating stratum is drawn for validation; drawn rows whose user or movie would be
     missing from the development set go back to it. Writes `dev` and `validation`, and sets what
-    cannot be loaded aside in `rejected_archives` and `rejected_lines`.
+    cannot be loaded aside in `rejected_archives` and `rejected_lines`. With `catalogue`, each
+    movie's entry from the first archive by path that lists it, the output folder can be other jobs'
+    input.
     """
-    dev, validation = _Delivery(spark, archive_dir, output_dir, members).dev_and_validation()
+    store = Store(spark, output_dir, inputs=[archive_dir], settings=members)
+    dev, validation = _dev_and_validation(store, archive_dir, members)
     return label_subsets(dev=dev, validation=validation)
 
 
@@ -92,9 +98,8 @@ def archive_to_tuned_model(
     `dev_summary` and `dev_activity_curves`. Run again on the same archives, it goes on from the
     last finished table. Returns the tuning curves, with the validation error at each choice.
     """
-    delivery = _Delivery(spark, archive_dir, output_dir, members)
-    store = delivery.store
-    dev, validation = delivery.dev_and_validation()
+    store = Store(spark, output_dir, inputs=[archive_dir], settings=members)
+    dev, validation = _dev_and_validation(store, archive_dir, members)
 
     def describe() -> tuple[int, int]:
         tables = ["dev_summary", "dev_activity_curves"]
@@ -103,7 +108,7 @@ def archive_to_tuned_model(
         return n_validation, n_validation + summary.first().n_ratings
 
     sizes, tuned = run_together(
-        spark, [describe, lambda: tune_model(*delivery.training_and_tuning(dev), store=store)]
+        spark, [describe, lambda: tune_model(*_training_and_tuning(store, dev), store=store)]
     )
     errors = publish_tuned(tuned, validation, store)
     rows = [("mean", 0.0, None, True, errors["mean"].rmse, *sizes)]

@@ -74,10 +74,15 @@ def load_movie_files(
 ) -> DataFrame:
     """Load a folder of `movie::title::genres` files, one row per line however malformed it is.
 
-    Replaces the table `movies`.
+    Replaces `movie_entries`, which it returns, and `catalogue`, which has one entry per valid id:
+    that from the last file by name, and among those the one that sorts last.
     """
-    movies = delimited.parse_movies(delimited.read_lines(spark, file_dir))
-    return Store(spark, output_dir).write("movies", movies)
+    entries = delimited.parse_movies(delimited.read_lines(spark, file_dir), ["file_name"])
+    catalogue = delimited.one_entry_each(entries, ["file_name", "title", "genres"], last=True)
+    loaded, _ = Store(spark, output_dir).write_all(
+        movie_entries=entries.drop("file_name"), catalogue=catalogue.drop("file_name")
+    )
+    return loaded
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from halfstar.operators.model import GENRE, Model
 from halfstar.operators.standings import PAIR, event_entries, loaded_entries, precedence, standings
 from halfstar.plans.fits import WITHOUT_GENRE, settled_model, stored_model
 from halfstar.sources.dataset import RATING_COLUMNS, Dataset
-from halfstar.sources.delimited import parse_movies
+from halfstar.sources.delimited import one_entry_each, parse_movies
 from halfstar.sources.models import commit_model, correct_effect, model_version
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store, Table
@@ -31,9 +31,7 @@ def _seeded(store: Store, name: str, rows: DataFrame) -> Table:
 
 def _latest_entries(lines: DataFrame) -> DataFrame:
     """Per movie id, the title and genres of its last catalogue line, and that `line_id`."""
-    entries = parse_movies(lines, ["line_id"]).where(F.isnotnull("movie_id"))
-    last = F.max_by(F.struct("title", "genres", "line_id"), "line_id").alias("last")
-    return entries.groupBy("movie_id").agg(last).select("movie_id", "last.*")
+    return one_entry_each(parse_movies(lines, ["line_id"]), ["line_id"], last=True)
 
 
 def merge_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

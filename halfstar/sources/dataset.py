@@ -7,9 +7,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.functions.ratings import is_valid
+from halfstar.sources import filesystem
 from halfstar.sources.landing import file_stream
+from halfstar.sources.store import Store, Table
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
 RATING_SCHEMA = "user_id long, movie_id long, rating double, rated_at timestamp_ntz"
@@ -28,32 +31,53 @@ SCHEMAS = {
     "score_requests": "request_id long, user_id long, movie_id long, requested_at timestamp_ntz",
 }
 
+# The tables in a job's output folder that can stand in for an input table; the first present does.
+STAND_INS = {
+    "ratings": ("train", "dev", "ratings", "loaded_ratings"),
+    "tuning_ratings": ("tune",),
+    "validation_ratings": ("validation",),
+    "movies": ("catalogue",),
+}
+
 # The accepted labels are a vocabulary that becomes constants and columns in plans.
 MAX_LABELS = 1000
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder that holds each table as `<name>.parquet`, a single file or a folder of files."""
+    """A folder that holds each table as `<name>.parquet`, a single file or a folder of files.
+
+    The output folder of a job that loads or splits ratings will do as well; see `STAND_INS`.
+    """
 
     spark: SparkSession
     folder: str
 
-    def path(self, name: str) -> str:
+    def _parquet(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
+    def _stand_in(self, name: str) -> Table | None:
+        if filesystem.exists(self.spark, self._parquet(name)):
+            return None
+        tables = map(Store(self.spark, self.folder).table, STAND_INS.get(name, ()))
+        return next((table for table in tables if table.newest()), None)
+
     def paths(self, *names: str) -> list[str]:
-        return [self.path(name) for name in names]
+        """Where the files of the tables lie."""
+        stand_ins = {name: self._stand_in(name) for name in names}
+        return [table.path if table else self._parquet(name) for name, table in stand_ins.items()]
 
     def table(self, name: str) -> DataFrame:
         """All rows of a table."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if stand_in := self._stand_in(name):
+            return stand_in.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._parquet(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream that takes up each of its files once."""
         reader = file_stream(self.spark, files_per_batch).schema(SCHEMAS[name])
         # A stream wants a folder or a pattern; the braces make a pattern that also fits one file.
-        return reader.parquet(self.path("{" + name + "}"))
+        return reader.parquet(self._parquet("{" + name + "}"))
 
     def valid(self, name: str = "ratings") -> DataFrame:
         """The rows of a rating table that have a user, a movie and a rating on the scale."""

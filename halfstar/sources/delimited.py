@@ -57,3 +57,11 @@ def parse_movies(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     movie, title, genres = fields.split_fixed(F.col("line"), 3)
     movie_id = fields.parse_id(movie).alias("movie_id")
     return lines.select(*keep, movie_id, title.alias("title"), genres.alias("genres"))
+
+
+def one_entry_each(entries: DataFrame, order: Sequence[str], last: bool) -> DataFrame:
+    """Of the parsed catalogue lines with a valid id, each movie's first or last by `order`."""
+    entry = F.struct(*(name for name in entries.columns if name != "movie_id"))
+    chosen = (F.max_by if last else F.min_by)(entry, F.struct(*order)).alias("entry")
+    movies = entries.where(F.isnotnull("movie_id")).groupBy("movie_id")
+    return movies.agg(chosen).select("movie_id", "entry.*")

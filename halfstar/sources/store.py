@@ -152,6 +152,7 @@ class Table:
         number = max((version.number for version in self._started()), default=0) + 1
         path = f"{self.path}/{number:08d}-{kind}" + (f"-{tag}" if tag else "")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        log.info("Wrote %s", path)
         return path
 
 
@@ -174,7 +175,8 @@ class Store:
         self._settings = settings
         self.folder = str(folder).rstrip("/") if folder else fresh_folder(spark, "output")
         self._inputs = [str(path) for path in inputs] if folder else []
-        log.info("Output folder: %s", self.folder)
+        if not folder:
+            log.info("No output folder was given; using %s", self.folder)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -219,11 +221,14 @@ class Store:
         self, names: Sequence[str], build: Callable[[], Sequence[DataFrame]]
     ) -> list[DataFrame]:
         """As `step`, for several tables that come from one piece of work."""
-        tag, tables = self.tag(), [self.table(name) for name in names]
-        if all(table.is_at(tag) for table in tables):
-            return [table.read() for table in tables]
+        if self.is_done(*names):
+            return [self.read(name) for name in names]
         writes = [
-            partial(table.write_once, tag, lambda rows=rows: rows)
-            for table, rows in zip(tables, build(), strict=True)
+            partial(self.step, name, lambda rows=rows: rows)
+            for name, rows in zip(names, build(), strict=True)
         ]
         return run_together(self.spark, writes)
+
+    def is_done(self, *names: str) -> bool:
+        """Whether `steps` would reuse all of these tables."""
+        return all(self.table(name).is_at(self.tag()) for name in names)

@@ -81,6 +81,16 @@ def test_catalogue_lines_give_three_fields_however_many_they_have(spark, tmp_pat
     )
 
 
+def test_loaded_files_are_the_input_of_further_jobs(spark, tmp_path, output):
+    write_lines(tmp_path / "ratings" / "r.dat", ["7::1::4::0", "7::2::3::0"])
+    write_lines(tmp_path / "movies" / "1.dat", ["1::Old::Drama", "x::Bad::Drama"])
+    write_lines(tmp_path / "movies" / "2.dat", ["1::New::Comedy"])
+    ingest.load_rating_files(spark, tmp_path / "ratings", output)
+    ingest.load_movie_files(spark, tmp_path / "movies", output)
+    enriched = ingest.enrich_ratings(spark, output).select("movie_id", "title")
+    assert_rows(enriched, [(1, "New"), (2, None)])
+
+
 def test_lines_carry_the_plain_name_of_their_file(spark, tmp_path):
     write_lines(tmp_path / "below" / "a b+c%20.dat", ["x"])
     assert_rows(delimited.read_lines(spark, tmp_path), [("a b+c%20.dat", "x")])
