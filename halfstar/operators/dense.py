@@ -20,6 +20,12 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), len(values) // len(vectors))
 
 
+def as_vectors(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column of arrays."""
+    rows = pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1])
+    return rows.cast(pa.list_(pa.float64()))
+
+
 def apply_to_tiles(
     left: DataFrame,
     right: DataFrame,
@@ -58,12 +64,10 @@ def sum_over_rows(
     return np.array([value for _, value in sorted(partial.groupBy("cell").sum("value").collect())])
 
 
-def gram_matrix(rows: DataFrame, columns: Sequence[Column | str]) -> np.ndarray:
-    """The sums of the products of every two columns."""
-    vector = F.array(*columns).cast("array<double>").alias("vector")
+def gram_matrix(rows: DataFrame, vector: Column | str, width: int) -> np.ndarray:
+    """For arrays of `width` doubles, the sums of the products of every two of their entries."""
     sums = sum_over_rows(rows, vector, lambda block: block.T @ block)
-    shape = len(columns), len(columns)
-    return sums.reshape(shape) if len(sums) else np.zeros(shape)
+    return sums.reshape(width, width) if len(sums) else np.zeros((width, width))
 
 
 def least_squares(
@@ -74,13 +78,19 @@ def least_squares(
     One pass collects the normal equations. If they have many solutions, as without rows or with a
     repeated feature, the shortest is returned.
     """
-    gram = gram_matrix(rows, [F.lit(1.0), *features, target])
+    vector = F.array(F.lit(1.0), *features, target).alias("vector")
+    gram = gram_matrix(rows, vector, len(features) + 2)
     normal = gram[:-1, :-1] + np.diag([0.0, *[penalty] * len(features)])
     intercept, *weights = np.linalg.lstsq(normal, gram[:-1, -1], rcond=1e-14)[0].tolist()
     return intercept, weights
 
 
-def weighted_sum(columns: Sequence[str], weights: Iterable[float]) -> Column:
-    """The sum of the columns, each times its weight."""
-    terms = (f"`{name}` * {weight:.17e}D" for name, weight in zip(columns, weights, strict=True))
-    return F.expr(" + ".join(terms))
+def times_matrix(rows: DataFrame, vector: str, matrix: np.ndarray) -> DataFrame:
+    """Replace each row's array by its product with a small matrix."""
+
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            product = as_vectors(as_matrix(batch[vector]) @ matrix)
+            yield batch.drop_columns(vector).append_column(vector, product)
+
+    return rows.mapInArrow(multiply, f"{rows.drop(vector).schema.toDDL()}, {vector} array<double>")

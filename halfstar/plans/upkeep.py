@@ -14,11 +14,12 @@ from halfstar.operators.joins import join_on, lookup, narrow, without_keys
 from halfstar.operators.model import GENRE, Model
 from halfstar.operators.standings import PAIR, event_entries, loaded_entries, precedence, standings
 from halfstar.plans.fits import WITHOUT_GENRE, settled_model, stored_model
+from halfstar.session import run_together
 from halfstar.sources.dataset import RATING_COLUMNS, Dataset
 from halfstar.sources.delimited import one_entry_each, parse_movies
 from halfstar.sources.models import commit_model, correct_effect, model_version
 from halfstar.sources.scratch import materialize
-from halfstar.sources.store import Store, Table
+from halfstar.sources.store import DELETED, Store, Table
 
 
 def _seeded(store: Store, name: str, rows: DataFrame) -> Table:
@@ -66,21 +67,30 @@ def merge_rating_feed(
     """Merge new ratings, changes and retractions into each user's current rating of each movie.
 
     Keeps the table `current_ratings`, which starts from `ratings`, and puts unusable events in
-    `rejected_events`. A retracted pair stays in the table, flagged and without a rating, so that an
-    older rating which arrives later cannot bring it back.
+    `rejected_events`. Retractions are remembered in `retractions`, so that an older rating which
+    arrives later cannot bring a deleted pair back.
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     feed = data.table("rating_feed")
-    rejected = feed.withColumn("reason", event_fault()).where(F.isnotnull("reason")).distinct()
-    store.table("rejected_events").upsert(rejected, ["event_id"])
-
-    loaded = standings(loaded_entries(data.valid())).drop("n_events")
-    current = _seeded(store, "current_ratings", loaded)
-    held = current.read().select(*PAIR, precedence().alias("held"))
-    offered = standings(event_entries(feed)).join(narrow(held, feed, PAIR), PAIR, "left")
-    winners = offered.where(F.isnull("held") | (precedence() > F.col("held")))
-    current.upsert(winners.select(*loaded.columns), PAIR)
-    return current.read().where(~F.col("retracted")).select(*RATING_COLUMNS, "event_id")
+    entries = event_entries(feed)
+    loaded = standings(loaded_entries(data.valid())).select(*RATING_COLUMNS, "event_id")
+    rejected = feed.withColumn("reason", event_fault()).where(F.isnotnull("reason"))
+    retractions = store.table("retractions", entries.schema)
+    current, *_ = run_together(
+        spark,
+        [
+            lambda: _seeded(store, "current_ratings", loaded),
+            lambda: store.table("rejected_events").upsert(rejected.distinct(), ["event_id"]),
+            lambda: retractions.upsert(entries.where(F.isnull("rating")).distinct(), ["event_id"]),
+        ],
+    )
+
+    offered = standings(entries.unionByName(narrow(retractions.read(), feed, PAIR)))
+    held = narrow(current.read(), feed, PAIR).select(*PAIR, precedence().alias("held"))
+    wins = F.when(F.isnull("held"), ~F.col("retracted")).otherwise(precedence() > F.col("held"))
+    changes = offered.join(held, PAIR, "left").where(wins)
+    current.upsert(changes.select(*loaded.columns, F.col("retracted").alias(DELETED)), PAIR)
+    return current.read()
 
 
 def fold_in_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -125,7 +125,7 @@ class Table:
             changes = changes.withMetadata(key, {"key": True})
         self._commit(changes, _CHANGES, tag)
         if len(self._live_versions()) > self.max_changes:
-            self.write(self.read())
+            self.write(self.read(), tag)
 
     def _started(self) -> list[Version]:
         names = map(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path))

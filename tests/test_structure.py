@@ -97,19 +97,27 @@ def test_singular_values_equal_those_of_the_dense_matrix(spark, medium):
     assert shares == pytest.approx(squares[:5] / squares.sum(), rel=0.005)
 
 
-@pytest.mark.parametrize(
-    "matrix",
-    [
-        np.zeros((3, 7)),
-        2 * np.eye(12),
-        np.outer(np.arange(1.0, 9), np.arange(-3.0, 4)),
-        np.random.default_rng(0).normal(size=(2, 30)),
-        np.random.default_rng(0).normal(size=(30, 13)),
-        np.diag([1000.0, 30, 1, 0.3, 0.1, 0.05]),
-    ],
-    ids=["zero", "repeated values", "rank one", "two rows", "few columns", "uneven columns"],
-)
-def test_singular_values_of_degenerate_matrices(spark, matrix):
+def noise(users: int, movies: int, first_movie: float = 1.0) -> np.ndarray:
+    weights = [first_movie, *[1.0] * (movies - 1)]
+    return np.random.default_rng(0).normal(size=(users, movies)) * weights
+
+
+AWKWARD_MATRICES = {
+    "zero": np.zeros((3, 7)),
+    "repeated values": 2 * np.eye(12),
+    "rank one": np.outer(np.arange(1.0, 9), np.arange(-3.0, 4)),
+    "rank three": noise(40, 3) @ noise(3, 70),
+    "two rows": noise(2, 30),
+    "few columns": noise(30, 13),
+    "uneven columns": np.diag([1000.0, 30, 1, 0.3, 0.1, 0.05]),
+    "a hot movie": noise(150, 120, first_movie=100),
+    "an overwhelming movie": noise(150, 120, first_movie=30_000),
+    "an overwhelming user": noise(60, 50, first_movie=30_000).T,
+}
+
+
+@pytest.mark.parametrize("matrix", AWKWARD_MATRICES.values(), ids=AWKWARD_MATRICES)
+def test_singular_values_of_awkward_matrices(spark, matrix):
     rows = [(user, movie, value) for (user, movie), value in np.ndenumerate(matrix)]
     found = singular_values(small_frame(spark, rows, "user_id long, movie_id long, value double"))
     assert found.values == pytest.approx(np.linalg.svdvals(matrix)[:5], rel=0.0025, abs=1e-9)

@@ -1,5 +1,7 @@
 """Merges give the same tables however the input is divided, repeated or interrupted."""
 
+from datetime import timedelta
+
 import pytest
 
 from halfstar.plans import effects_sql, serving, upkeep, upkeep_sql
@@ -8,7 +10,7 @@ from halfstar.sources.models import load_model
 from halfstar.sources.store import Store
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.faults import stop_at
-from tests.tables import odd_tables, write_tables
+from tests.tables import NEW_YEAR, odd_tables, write_tables
 
 
 @pytest.fixture
@@ -40,13 +42,24 @@ def test_the_feed_merges_in_any_order_and_across_a_stop(spark, odd, in_halves, o
     with stop_at("current_ratings"):
         upkeep.merge_rating_feed(spark, earlier, output)
     for folder in (earlier, later):
-        merged = upkeep.merge_rating_feed(spark, folder, output)
-        assert_matches_sql(merged, odd, upkeep_sql.CURRENT_RATINGS)
+        upkeep.merge_rating_feed(spark, folder, output)
+        stored = Store(spark, output).read("current_ratings")
+        assert_matches_sql(stored, odd, upkeep_sql.CURRENT_RATINGS)
     unusable = f"WITH {FEED} SELECT event_id FROM events ANTI JOIN usable_events USING (event_id)"
     rejected = Store(spark, output).read("rejected_events")
     assert_matches_sql(rejected.select("event_id"), odd, unusable)
 
 
+def test_a_late_older_rating_does_not_undo_a_retraction(spark, tmp_path, output):
+    def merge(number: int, kind: str, day: int) -> list[tuple]:
+        time = NEW_YEAR + timedelta(days=day)
+        feed = [(number, kind, 1, 1, 2.0, time, time)]
+        folder = write_tables(tmp_path / str(number), ratings=[(1, 1, 5.0)], rating_feed=feed)
+        return rows_of(upkeep.merge_rating_feed(spark, folder, output).select("event_id"))
+
+    assert [merge(1, "retract", 5), merge(2, "rate", 4), merge(3, "rate", 5)] == [[], [], [(3,)]]
+
+
 def test_folding_in_changes_only_the_users_with_new_ratings_and_only_once(
     spark, odd, in_halves, output
 ):
