@@ -30,6 +30,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, hint: object, defaul
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, with the job's docstring as its help."""
     parser = argparse.ArgumentParser(prog="halfstar", description="Rating analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():

@@ -106,6 +106,7 @@ class Model:
     effects: tuple[Effect, ...]
 
     def effect(self, name: str) -> Effect:
+        """The effect of the named stage."""
         return {effect.name: effect for effect in self.effects}[name]
 
     def up_to(self, name: str) -> Model:

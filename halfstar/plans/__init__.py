@@ -2,6 +2,8 @@
 
 A job takes a session and the folder of its input, and returns its result as a DataFrame. Jobs that
 write tables also take `output_dir`; without it they use a new folder under `spark.checkpoint.dir`.
+Jobs that study the model take `model_dir`, the output folder of a job that published one; without
+it they fit the model on `ratings` at its settled penalties.
 
 Beside each module, `<module>_sql` states the same results in plain DuckDB SQL, as a second and
 independent description that the tests compare the jobs with.

@@ -12,6 +12,7 @@ def valid(table: str) -> str:
 
 
 def rmse(error: str) -> str:
+    """The root mean square of an expression."""
     return f"sqrt(avg(pow({error}, 2)))"
 
 

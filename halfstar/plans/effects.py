@@ -13,7 +13,7 @@ from halfstar.operators.joint import fit_jointly
 from halfstar.operators.labels import label_effects
 from halfstar.operators.model import GENRE, MOVIE, Model
 from halfstar.operators.profile import per_entity
-from halfstar.plans.fits import WITHOUT_GENRE, settled_model
+from halfstar.plans.fits import WITHOUT_GENRE, given_model
 from halfstar.session import small_frame
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.scratch import materialize
@@ -26,33 +26,35 @@ def _last_effect(model: Model) -> DataFrame:
     return effect.named().select(*effect.stage.keys, n, basic, f"b_{effect.name}")
 
 
-def effect_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_movie(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Estimate how far each movie is rated above or below the mean, plain and regularised."""
-    return _last_effect(settled_model(Dataset(spark, data_dir), [MOVIE]))
+    return _last_effect(given_model(Dataset(spark, data_dir), model_dir, [MOVIE]))
 
 
-def effect_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_user(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Estimate how generous each user is given the movies they chose, plain and regularised."""
-    return _last_effect(settled_model(Dataset(spark, data_dir), WITHOUT_GENRE))
+    return _last_effect(given_model(Dataset(spark, data_dir), model_dir, WITHOUT_GENRE))
 
 
-def effect_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_genre(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Estimate each user's liking for each genres string they have rated, plain and regularised."""
-    return _last_effect(settled_model(Dataset(spark, data_dir)))
+    return _last_effect(given_model(Dataset(spark, data_dir), model_dir))
 
 
-def effect_single_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_single_genre(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Estimate each user's liking for each single genre, beyond the movie and user effects."""
     data = Dataset(spark, data_dir)
-    return label_effects(settled_model(data).effect("genre"), data.labels())
+    return label_effects(given_model(data, model_dir).effect("genre"), data.labels())
 
 
 def residualize_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Give every rating what is left of it after each stage of the model. Writes `residuals`."""
     data = Dataset(spark, data_dir)
-    model = settled_model(data)
+    model = given_model(data, model_dir)
     residuals = (
         (F.col("rating") - prediction).alias(f"residual_{stage}")
         for stage, prediction in model.depths().items()
@@ -62,10 +64,12 @@ def residualize_ratings(
     return Store(spark, output_dir).write("residuals", rows)
 
 
-def effect_movie_age(spark: SparkSession, data_dir: str, lam: float = GENRE.lam) -> DataFrame:
+def effect_movie_age(
+    spark: SparkSession, data_dir: str, lam: float = GENRE.lam, model_dir: str | None = None
+) -> DataFrame:
     """Fit a further effect by years since release, and show where it lowers validation error."""
     data = Dataset(spark, data_dir)
-    model = settled_model(data)
+    model = given_model(data, model_dir)
     movies = data.table("movies").select("movie_id", "genres", release_year().alias("release_year"))
 
     def residuals(table: str) -> DataFrame:
@@ -102,7 +106,11 @@ def fit_joint_effects(
 
 
 def predict_new_movie_effect(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = 1.0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalty: float = 1.0,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Estimate a movie's effect from its single genres, so that unrated movies get one too.
 
@@ -111,7 +119,7 @@ def predict_new_movie_effect(
     """
     data = Dataset(spark, data_dir)
     labels = data.labels()
-    effects = settled_model(data, [MOVIE]).effect("movie").named()
+    effects = given_model(data, model_dir, [MOVIE]).effect("movie").named()
     movies = data.genres().withColumn("labels", genre_labels(labels))
     movies = movies.join(effects, "movie_id", "left")
     features = [F.array_contains("labels", label).cast("double") for label in labels]

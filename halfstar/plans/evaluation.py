@@ -16,7 +16,7 @@ from halfstar.operators.ordering import number_copies
 from halfstar.operators.refits import MAX_FITS, Fit, Refits
 from halfstar.operators.skew import HotKeys
 from halfstar.operators.sparse import rating_pairs
-from halfstar.plans.fits import settled_model, stored_model
+from halfstar.plans.fits import given_model, settled_model, stored_model
 from halfstar.plans.tuning import warm_errors
 from halfstar.session import small_frame
 from halfstar.sources.dataset import Dataset
@@ -32,14 +32,14 @@ def _with_result_line(errors: DataFrame) -> DataFrame:
 
 
 def validation_errors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Report the stored model's validation error with the mean alone and after each effect.
+    """Report the model's validation error with the mean alone and after each effect.
 
     Only rows whose user and movie were fitted are scored, so all depths see the same rows.
     """
     data = Dataset(spark, data_dir)
-    model = stored_model(data, Store(spark, output_dir, data.paths("ratings", "movies")))
+    model = given_model(data, model_dir)
     return _with_result_line(warm_errors(model, data.valid("validation_ratings"), data.genres()))
 
 
@@ -64,10 +64,12 @@ def compare_basic_regularized(
     return store.write("comparison", errors).drop("line")
 
 
-def compare_genre_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_genre_models(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Test whether whole genres strings or summed single genres predict ratings better."""
     data = Dataset(spark, data_dir)
-    model, labels = settled_model(data), data.labels()
+    model, labels = given_model(data, model_dir), data.labels()
     tastes = materialize(label_vectors(model.effect("genre"), labels))
     validation = data.valid("validation_ratings")
     scored = model.attach(validation, data.genres())
@@ -81,10 +83,10 @@ def compare_genre_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_errors(scored, predictions)
 
 
-def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_support(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show how the validation error depends on the number of ratings behind each effect."""
     data = Dataset(spark, data_dir)
-    model = settled_model(data)
+    model = given_model(data, model_dir)
 
     def band(stage: str) -> Column:
         reached = (F.when(or_zero(f"n_{stage}") >= lower, lower) for lower in SUPPORT_BANDS)
@@ -100,10 +102,13 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prediction_calibration(spark: SparkSession, data_dir: str, bin_width: float = 0.5) -> DataFrame:
+def prediction_calibration(
+    spark: SparkSession, data_dir: str, bin_width: float = 0.5, model_dir: str | None = None
+) -> DataFrame:
     """Check per level of prediction whether ratings match it, and how many lie within the band."""
     data = Dataset(spark, data_dir)
-    scored = settled_model(data).residualize(data.valid("validation_ratings"), data.genres())
+    model = given_model(data, model_dir)
+    scored = model.residualize(data.valid("validation_ratings"), data.genres())
     residual = F.col("residual")
     scored, overall = materialize_with(
         scored.where(is_warm()).select("rating", "prediction", "residual"),
@@ -121,16 +126,20 @@ def prediction_calibration(spark: SparkSession, data_dir: str, bin_width: float
     )
 
 
-def bootstrap_rmse_interval(spark: SparkSession, data_dir: str, resamples: int = 256) -> DataFrame:
+def bootstrap_rmse_interval(
+    spark: SparkSession, data_dir: str, resamples: int = 256, model_dir: str | None = None
+) -> DataFrame:
     """Put a 95% interval around the validation error at each depth by resampling the rows."""
     data = Dataset(spark, data_dir)
-    model = settled_model(data)
+    model = given_model(data, model_dir)
     rows = number_copies(data.valid("validation_ratings").select("user_id", "movie_id", "rating"))
     scored = model.attach(materialize(rows), data.genres())
     return bootstrap_errors(scored, model.depths(), rows.columns, resamples)
 
 
-def ranking_quality(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def ranking_quality(
+    spark: SparkSession, data_dir: str, k: int = 10, model_dir: str | None = None
+) -> DataFrame:
     """Judge by NDCG how well popularity and the effects order each user's validation movies."""
     data = Dataset(spark, data_dir)
     validation = data.valid("validation_ratings")
@@ -140,7 +149,8 @@ def ranking_quality(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
         "movie": or_zero("b_movie"),
         "genre": or_zero("b_movie") + or_zero("b_genre"),
     }
-    return ndcg(settled_model(data).attach(pairs, data.genres(), like=validation), rankers, k)
+    scored = given_model(data, model_dir).attach(pairs, data.genres(), like=validation)
+    return ndcg(scored, rankers, k)
 
 
 def blend_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -37,17 +37,27 @@ def tuned_model(
     return tune_model(training, tuning, stages, catalogue=_catalogue(data, stages), store=store)
 
 
+def _with_stages(model: Model, stages: Sequence[Stage]) -> Model:
+    missing = {stage.name for stage in stages} - {effect.name for effect in model.effects}
+    if missing:
+        raise ValueError(f"The stored model lacks the stages {sorted(missing)}.")
+    return model.up_to(stages[-1].name)
+
+
 def stored_model(
     data: Dataset, store: Store, stages: Sequence[Stage] = STAGES, corrected: bool = True
 ) -> Model:
     """The store's current model. If it has none, the settled model is published there first."""
     if model_version(store) is None:
         commit_model(settled_model(data, stages, store), store)
-    model = load_model(store, corrected)
-    missing = {stage.name for stage in stages} - {effect.name for effect in model.effects}
-    if missing:
-        raise ValueError(f"The model in {store.folder} lacks the stages {sorted(missing)}.")
-    return model
+    return _with_stages(load_model(store, corrected), stages)
+
+
+def given_model(data: Dataset, model_dir: str | None, stages: Sequence[Stage] = STAGES) -> Model:
+    """The current model in `model_dir`, which saves a fit; without one, the settled model."""
+    if model_dir is None:
+        return settled_model(data, stages)
+    return _with_stages(load_model(Store(data.spark, model_dir)), stages)
 
 
 def residual_entries(

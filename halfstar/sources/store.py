@@ -68,6 +68,7 @@ class Table:
                 yield version
 
     def newest(self) -> Version | None:
+        """The last complete version, if there is one."""
         return next(self.versions(), None)
 
     def has(self, tag: str) -> bool:
@@ -80,6 +81,7 @@ class Table:
         return newest is not None and newest.tag == tag
 
     def read(self) -> DataFrame:
+        """The content as it is now; later writes do not change what the frame returns."""
         live = self._live_versions()
         changes = [version for version in live if version.kind == _CHANGES]
         if not changes:
@@ -179,6 +181,7 @@ class Store:
             log.info("No output folder was given; using %s", self.folder)
 
     def path(self, name: str) -> str:
+        """A path inside the folder."""
         return f"{self.folder}/{name}"
 
     def within(self, name: str) -> Store:
@@ -186,9 +189,11 @@ class Store:
         return Store(self.spark, self.path(name), self._inputs, self._settings)
 
     def table(self, name: str, schema: StructType | str | None = None) -> Table:
+        """The named table, which need not exist yet."""
         return Table(self.spark, self.path(name), schema)
 
     def read(self, name: str) -> DataFrame:
+        """The content of a table."""
         return self.table(name).read()
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
