@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -45,11 +46,27 @@ class StreamOptions:
 CATCH_UP = StreamOptions()
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each Arrow batch, without a shuffle.
+
+    Unlike an aggregation, a stream's `dropDuplicates` combines nothing before it shuffles. A row
+    that is delivered a great many times would otherwise send all of its copies to one task.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def once_each(rows: DataFrame, keys: list[str], arrival: str, options: StreamOptions) -> DataFrame:
     """Each row of a stream once, however often it is delivered.
 
     With `max_disorder`, the rows also get the column `<arrival>_mark`, which has the watermark.
     """
+    rows = thin_copies(rows)
     if options.max_disorder is None:
         return rows.dropDuplicates(keys)
     mark = f"{arrival}_mark"

@@ -67,3 +67,8 @@ def assert_matches_sql(actual: DataFrame | pa.Table, folder: Path | str, sql: st
     wanted = run_sql(folder, sql)
     assert _columns(got) == _columns(wanted), f"{_columns(got)} != {_columns(wanted)}"
     assert_rows(got, wanted)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    return frame._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from halfstar.operators import ordering
 from halfstar.operators.joins import flag_known, lookup, narrow
 from halfstar.operators.skew import HotKeys
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 ROWS = 36_000
 
@@ -23,10 +23,6 @@ def largest_task_share(frame: DataFrame) -> float:
     return max(sizes.field("counts").to_pylist()) / sum(sizes.field("counts").to_pylist())
 
 
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("nullable", [(), ("key",)])
 def test_a_salted_lookup_equals_a_join_and_splits_the_hot_key(
     spark, skewed, nullable, as_if_large, configure

@@ -10,7 +10,7 @@ from halfstar.sources.store import Store
 from halfstar.streaming import activity, activity_sql, files, monitoring, monitoring_sql
 from halfstar.streaming.outcomes import stream_request_outcomes
 from halfstar.streaming.outcomes_sql import REQUEST_OUTCOMES
-from halfstar.streaming.runner import StreamOptions
+from halfstar.streaming.runner import StreamOptions, thin_copies
 from tests.compare import assert_matches_sql, assert_rows
 from tests.faults import stop_at
 from tests.tables import NEW_YEAR, add_file, odd_tables, read_rows, write_tables
@@ -83,6 +83,11 @@ def test_hot_pairs_on_either_side_are_salted_and_still_matched(spark, tmp_path,
     assert_rows(Store(spark, output).read("hot_pairs"), [(1, 2, None, 16), (8, 9, 16, None)])
 
 
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    rows = spark.range(30_000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS event_id")
+    assert_rows(thin_copies(rows), [(None,)] * 3 + [(i,) for i in range(30_000) if i % 3])
+
+
 def test_an_event_out_of_order_joins_two_sittings(spark, tmp_path, output):
     folder = write_tables(tmp_path / "in", rating_feed=[event(1, 0), event(2, 60), event(3, 90.01)])
     assert activity.stream_rating_sessions(spark, folder, output).count() == 3
