@@ -74,7 +74,9 @@ def _local_run(
 
 def _starts(rows: DataFrame, vector: str, k: int) -> np.ndarray:
     """For each sample of the distinct vectors, the best centres of many runs."""
-    distinct = rows.groupBy(F.col(vector).alias("point")).agg(F.count("*").alias("weight"))
+    # Single precision hides the order in which sums were added up, so that reruns draw alike.
+    point = F.col(vector).cast("array<float>").cast("array<double>").alias("point")
+    distinct = rows.groupBy(point).agg(F.count("*").alias("weight"))
     points, whole = materialize_with(distinct, points=F.count("*"), rows=F.sum("weight"))
     if not whole["points"]:
         return np.empty(0)

@@ -61,15 +61,16 @@ class TunedModel(NamedTuple):
     curves: dict[str, Curve]
 
 
-def _row_sums(rows: DataFrame, is_tuning: bool | None = None) -> DataFrame:
-    rating = F.col("rating")
-    sums = {"n": F.lit(1), "total": rating}
-    if is_tuning is not None:
-        weight = F.lit(int(is_tuning))
-        sums["tuning_n"] = weight
-        sums["tuning_total"] = weight * rating
-        sums["tuning_squares"] = weight * rating * rating
-    return rows.withColumns(sums)
+def _row_sums(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"n": F.lit(1), "total": F.col("rating")})
+
+
+def _tuning_sums(training: DataFrame, tuning: DataFrame) -> DataFrame:
+    both = training.withColumn("tuning_n", F.lit(0)).unionByName(
+        tuning.withColumn("tuning_n", F.lit(1))
+    )
+    held = F.col("tuning_n") * F.col("rating")
+    return _row_sums(both).withColumns({"tuning_total": held, "tuning_squares": held * held})
 
 
 def _sum_by(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -122,12 +123,14 @@ class _Fit:
         stages: Sequence[Stage],
         catalogue: DataFrame | None,
         store: Store | None,
+        curves_only: bool = False,
     ):
         self.sums = sums
         self.summed_by: set[str] | None = None
         self.stages = tuple(stages)
         self.unjoined = [] if catalogue is None else [catalogue]
         self.store = store
+        self.curves_only = curves_only
         self.settings = (self.stages, "tuning_n" in sums.columns)
         self.effects: list[Effect] = []
         self.curves: dict[str, Curve] = {}
@@ -181,7 +184,8 @@ class _Fit:
             self.curves[stage.name], stage = curve, stage.fixed(curve.best.lam)
         effect = shrunk_mean("total", "n", stage.lam).alias("effect")
         table = estimates = totals.select(*stage.keys, "n", effect)
-        if self.store is not None or not is_written:
+        is_unused = self.curves_only and len(self.effects) == len(self.stages) - 1
+        if not is_unused and (self.store is not None or not is_written):
             table = self._keep(f"{stage.name}_effect", lambda: estimates)
         self.effects.append(Effect(stage, table))
 
@@ -216,5 +220,17 @@ def tune_model(
     Later stages thus see the tuning rows through the earlier effects, which makes their tuning
     errors a little optimistic; judge the finished model on a separate validation set.
     """
-    sums = _row_sums(training, is_tuning=False).unionByName(_row_sums(tuning, is_tuning=True))
-    return _Fit(sums, stages, catalogue, store).run()
+    return _Fit(_tuning_sums(training, tuning), stages, catalogue, store).run()
+
+
+def sweep_penalties(
+    training: DataFrame,
+    tuning: DataFrame,
+    stages: Sequence[Stage] = STAGES,
+    *,
+    catalogue: DataFrame | None = None,
+    store: Store | None = None,
+) -> dict[str, Curve]:
+    """The curves of `tune_model`, without the cost of refitting the last and largest effect."""
+    sums = _tuning_sums(training, tuning)
+    return _Fit(sums, stages, catalogue, store, curves_only=True).run().curves

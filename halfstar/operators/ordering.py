@@ -83,6 +83,7 @@ def running_total(
             (F.sum("_own").over(group) - F.col("_own")).alias("_elsewhere"),
             F.count("*").over(group).alias("_slices"),
         ).where(F.col("_slices") > 1)
+        # Only a slice's first and last group can reach into another, which bounds the broadcast.
         rows = join_on(rows, F.broadcast(carried), [*by, _SLICE], "left", nullable=by)
         rows = rows.withColumn(name, F.col(name) + or_zero("_earlier"))
         if total:
@@ -120,6 +121,7 @@ def previous_row(
         ends = sliced.groupBy(*by, _SLICE).agg(F.max(values).alias("_last"))
         handed_on = F.lag("_last").over(Window.partitionBy(*by).orderBy(_SLICE))
         carried = ends.withColumn("_last", handed_on).where(F.col("_last").isNotNull())
+        # Only a slice's first group can have begun in an earlier one, which bounds the broadcast.
         rows = join_on(rows, F.broadcast(carried), [*by, _SLICE], "left", nullable=by)
         rows = rows.withColumn(name, F.coalesce(name, "_last"))
     return rows.drop(_SLICE, "_last")

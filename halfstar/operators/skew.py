@@ -90,12 +90,14 @@ class HotKeys:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give the rows of each hot key different salts.
 
-        The salt follows the partition that a row is in. That also separates exact copies of a row,
-        and unlike a random number it is the same when a lost task is run again.
+        The salt follows a row's ids and the partition that it is in, which also separates exact
+        copies. Unlike a random number or a sum of floats, both are the same when a lost task is run
+        again.
         """
         if not self.found():
             return rows
-        salt = F.pmod(F.spark_partition_id(), F.col(SPREAD))
+        ids = (name for name in rows.columns if name.endswith("_id") and name not in self.keys)
+        salt = F.pmod(F.hash(F.lit(0), *ids).bitwiseXOR(F.spark_partition_id()), F.col(SPREAD))
         return self.mark(rows).withColumn(SALT, salt).drop(SPREAD)
 
     def replicate(self, table: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.fitting import TunedModel, fit_model, tune_model
+from halfstar.operators.fitting import Curve, TunedModel, fit_model, sweep_penalties, tune_model
 from halfstar.operators.model import MOVIE, STAGES, USER, Model, Stage
 from halfstar.operators.sparse import rating_pairs
 from halfstar.sources.dataset import Dataset
@@ -29,12 +29,18 @@ def settled_model(
     return fit_model(data.valid(), stages, catalogue=_catalogue(data, stages), store=store)
 
 
-def tuned_model(
-    data: Dataset, stages: Sequence[Stage] = STAGES, store: Store | None = None
-) -> TunedModel:
-    """The stages tuned on `tuning_ratings`, and refitted on that and `ratings` together."""
+def tuned_model(data: Dataset, store: Store | None = None) -> TunedModel:
+    """All stages tuned on `tuning_ratings`, and refitted on that and `ratings` together."""
     training, tuning = data.valid(), data.valid("tuning_ratings")
-    return tune_model(training, tuning, stages, catalogue=_catalogue(data, stages), store=store)
+    return tune_model(training, tuning, catalogue=data.genres(), store=store)
+
+
+def tuning_curves(
+    data: Dataset, stages: Sequence[Stage] = STAGES, store: Store | None = None
+) -> dict[str, Curve]:
+    """The curves of `tuned_model` alone."""
+    sets = data.valid(), data.valid("tuning_ratings")
+    return sweep_penalties(*sets, stages, catalogue=_catalogue(data, stages), store=store)
 
 
 def _with_stages(model: Model, stages: Sequence[Stage]) -> Model:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import error_band
-from halfstar.operators.fitting import TunedModel
+from halfstar.operators.fitting import Curve
 from halfstar.operators.joins import stack
 from halfstar.operators.profile import activity_curves, summarize
 from halfstar.operators.smoothing import smooth
-from halfstar.plans.fits import tuned_model
+from halfstar.plans.fits import tuned_model, tuning_curves
 from halfstar.plans.tuning import curve_table, warm_errors
 from halfstar.session import run_together, small_frame
 from halfstar.sources.dataset import Dataset
@@ -30,13 +30,13 @@ def report_activity_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_tuning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: each stage's tuning error against its penalty, with a smoothed trend."""
-    points = curve_table(spark, tuned_model(Dataset(spark, data_dir)).curves)
+    points = curve_table(spark, tuning_curves(Dataset(spark, data_dir)))
     return smooth(points.where("eligible").drop("eligible"), "lam", "rmse", by=["stage"])
 
 
-def _stage_summary(spark: SparkSession, tuned: TunedModel) -> DataFrame:
+def _stage_summary(spark: SparkSession, curves: dict[str, Curve]) -> DataFrame:
     error = F.col("rmse")
-    stages = curve_table(spark, tuned.curves).groupBy("stage")
+    stages = curve_table(spark, curves).groupBy("stage")
     return stages.agg(
         F.max(F.when(F.col("chosen"), F.col("lam"))).alias("lambda"),
         F.bround(F.max(F.when(F.col("lam") == 0, error)), TUNING_DECIMALS).alias("rmse_zero"),
@@ -46,7 +46,7 @@ def _stage_summary(spark: SparkSession, tuned: TunedModel) -> DataFrame:
 
 def sweep_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per stage the chosen penalty, and the tuning error without a penalty and at its best."""
-    return _stage_summary(spark, tuned_model(Dataset(spark, data_dir)))
+    return _stage_summary(spark, tuning_curves(Dataset(spark, data_dir)))
 
 
 def report_figures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def report_figures(spark: SparkSession, data_dir: str, output_dir: str | None =
         (name, None, value) if name in _TITLES else (name, value, None)
         for name, value in overview.asDict().items()
     ]
-    stages = _stage_summary(spark, tuned).unpivot("stage", None, "figure", "number")
+    stages = _stage_summary(spark, tuned.curves).unpivot("stage", None, "figure", "number")
     errors = warm_errors(tuned.model, data.valid("validation_ratings"), data.genres())
     errors = small_frame(spark, errors.collect(), errors.schema.toDDL())
     figures = stack(

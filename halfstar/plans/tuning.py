@@ -14,7 +14,7 @@ from halfstar.operators.evaluation import model_errors
 from halfstar.operators.fitting import Curve, TunedModel
 from halfstar.operators.model import GENRE, MOVIE, USER, Model, Stage, is_warm
 from halfstar.operators.refits import Fit, Refits
-from halfstar.plans.fits import tuned_model
+from halfstar.plans.fits import tuned_model, tuning_curves
 from halfstar.session import run_together, small_frame
 from halfstar.sources.dataset import RATING_TABLES, Dataset
 from halfstar.sources.models import commit_model
@@ -85,8 +85,8 @@ def train_tuned_model(
 
 def _sweep(data: Dataset, stages: Sequence[Stage], store: Store | None = None) -> DataFrame:
     """The curve of the last stage, on top of the earlier ones at their settled penalties."""
-    tuned = tuned_model(data, [*(stage.fixed() for stage in stages[:-1]), stages[-1]], store)
-    points = curve_table(data.spark, tuned.curves).drop("stage")
+    curves = tuning_curves(data, [*(stage.fixed() for stage in stages[:-1]), stages[-1]], store)
+    points = curve_table(data.spark, curves).drop("stage")
     return points.withColumn("chosen", F.col("chosen") & F.col("rmse").isNotNull())
 
 

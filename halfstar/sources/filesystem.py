@@ -12,9 +12,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds the path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,7 +33,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    # Fetched as one string, because a call to the JVM per entry is slow for a long-lived table.
+    listed = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listed.splitlines())
 
 
 def in_task(path: str) -> tuple[FileSystem, str]:

@@ -27,13 +27,14 @@ LARGE_ID = 2**40
 
 
 def add_file(folder: Path | str, name: str, rows: Sequence[tuple]) -> None:
-    """Add one Parquet file with the rows to a table."""
+    """Add one Parquet file with the rows to a table, so that it appears whole."""
     fields = [field.split() for field in SCHEMAS[name].split(",")]
     schema = pa.schema([(column, _TYPES[kind]) for column, kind in fields])
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(content, table / f"part-{len(list(table.iterdir())):04d}.parquet")
+    pq.write_table(content, table / "_unfinished")
+    (table / "_unfinished").rename(table / f"part-{len(list(table.iterdir())):04d}.parquet")
 
 
 def write_tables(folder: Path | str, **tables: Sequence[tuple]) -> str:

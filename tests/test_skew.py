@@ -36,6 +36,12 @@ def test_a_salted_lookup_equals_a_join_and_splits_the_hot_key(
     assert largest_task_share(salted) < 0.1 < 1 / 3 < largest_task_share(plain)
 
 
+def test_a_hot_key_within_one_partition_is_split_too(spark, as_if_large):
+    rows = spark.range(ROWS).coalesce(1).selectExpr("id AS user_id", "id DIV 30000 AS movie_id")
+    movies = spark.range(2).selectExpr("id AS movie_id", "hex(id) AS title")
+    assert largest_task_share(lookup(rows, ["movie_id"], movies)) < 0.5
+
+
 def test_only_a_table_of_checked_size_is_broadcast(spark, configure):
     rows, table = spark.range(10), spark.range(1000).withColumn("name", F.hex("id"))
     assert "BroadcastHashJoin" in plan_of(lookup(rows, ["id"], table))

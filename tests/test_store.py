@@ -23,6 +23,13 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, output):
     assert_rows(store.read("numbers"), [(1,)])
 
 
+def test_a_folder_may_have_commas_and_spaces_in_its_name(spark, tmp_path):
+    store = Store(spark, tmp_path / "a, b 100%")
+    for size in (1, 2):
+        store.write("numbers", spark.range(size))
+    assert store.read("numbers").count() == 2
+
+
 def test_an_unwritten_table_is_empty_only_with_a_declared_schema(spark, output):
     store = Store(spark, output)
     assert store.table("numbers", "id long").read().collect() == []

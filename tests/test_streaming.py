@@ -1,5 +1,7 @@
 """Streams end with the same tables whatever the batches, the order of arrival and the stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -33,9 +35,9 @@ SIDE_TABLES = {
 }
 
 
-def event(number: int, minute: float, received: datetime | None = None) -> tuple:
-    time = NEW_YEAR + timedelta(minutes=minute)
-    return (number, "rate", 1, 2, 4.0, time, received or time)
+def event(number: int, minute: float) -> tuple:
+    moment = NEW_YEAR + timedelta(minutes=minute)
+    return (number, "rate", 1, 2, 4.0, moment, moment)
 
 
 @pytest.mark.parametrize("table", STREAMS)
@@ -119,11 +121,30 @@ def test_bounded_state_finds_every_outcome_of_ordered_input_and_forgets_the_rest
     assert_matches_sql(outcomes, medium, REQUEST_OUTCOMES)
 
     state = spark.read.format("statestore").option("path", f"{output}/checkpoints/request_outcomes")
-    for side, time in (("left", "requested_at"), ("right", "received_at_mark")):
-        oldest = state.option("joinSide", side).load().selectExpr(f"min(value.{time})").first()[0]
+    for side, name in (("left", "requested_at"), ("right", "received_at_mark")):
+        oldest = state.option("joinSide", side).load().selectExpr(f"min(value.{name})").first()[0]
         assert oldest > datetime(2025, 2, 1)
 
 
+def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, tmp_path, output):
+    folder = write_tables(tmp_path / "in", rating_feed=[event(1, 0)])
+    options = StreamOptions(interval="100 milliseconds")
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        job = pool.submit(activity.stream_current_ratings, spark, folder, output, options)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(folder, "rating_feed", [event(2, 1)])
+            # The first wait may end with a look at the folder that began before the file landed.
+            for _ in range(2):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(job.result().select("event_id", "n_events"), [(2, 2)])
+
+
 def test_each_file_is_loaded_once(spark, tmp_path, output):
     folder = tmp_path / "landing"
     folder.mkdir()
