@@ -87,6 +87,7 @@ class Similarity:
             holds = np.zeros((len(involved), len(some) - 1), np.float32)
             holds[places, rows_of(some)] = 1
             shared[np.ix_(involved, involved)] += holds @ holds.T
+        np.fill_diagonal(shared, 0)
         # This is 100 * shared >= percent * (size + size - shared), rearranged to work in place.
         shared *= 100 + self.percent
         shared -= self.percent * sizes
