@@ -22,6 +22,7 @@ from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize, release
 
 CHUNKS = "chunks array<struct<start: int, end: int, hash: long>>"
+COPIES = "copies array<struct<start: int, end: int, hash: long, bytes: binary>>"
 CUTS = "array<struct<start: int, end: int>>"
 
 
@@ -101,6 +102,19 @@ def _suspects(texts: DataFrame, chunking: Chunking) -> DataFrame:
     return suspects
 
 
+def _with_bytes(text: Column, spans: Column) -> Column:
+    """Each span with its `bytes`. Spark's own functions would copy the whole text for each."""
+
+    def extract(texts: pa.Array, found: pa.Array) -> dict:
+        copies = [
+            [{**span, "bytes": content[span["start"] : span["end"]]} for span in own]
+            for content, own in zip(as_bytes(texts), found.to_pylist())
+        ]
+        return {"copies": copies}
+
+    return text_function(extract, COPIES)(text, spans)["copies"]
+
+
 def find_repeated_chunks(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -118,13 +132,8 @@ def find_repeated_chunks(
     texts = documents.select(key.alias("key"), column(text).alias("text"))
     suspects = _suspects(texts, chunking)
     affected, _ = split_by_keys(texts, F.col("key"), suspects)
-
-    def with_bytes(span: Column) -> Column:
-        content = F.substring("text", span["start"] + 1, span["end"] - span["start"])
-        return span.withField("bytes", content)
-
-    joined = affected.withColumn("text", F.col("text").cast("binary")).join(suspects, "key")
-    copies = materialize(joined.select("key", F.inline(F.transform("spans", with_bytes))))
+    with_bytes = F.inline(_with_bytes(F.col("text"), F.col("spans")))
+    copies = materialize(affected.join(suspects, "key").select("key", with_bytes))
     place = F.struct("key", "start")
     groups = copies.groupBy("hash", "bytes").agg(
         F.min(place).alias("first"), F.max(place).alias("last")
