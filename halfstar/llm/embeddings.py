@@ -11,7 +11,6 @@ compared in full, in double precision, and so are the clumps next to any that li
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

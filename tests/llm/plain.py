@@ -9,6 +9,7 @@ from collections.abc import Hashable, Iterable
 from itertools import combinations
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 
 def words(text: str | None) -> list[str]:
@@ -61,9 +62,8 @@ def text_measures(text: str | None) -> tuple[int, int, int, int, int]:
 
 def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """The kind, start and end of what the fixed patterns find."""
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
-    found = [("assign", m) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 8]
+    found = [("assign", m) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 8]
     found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(((kind, *match.span()) for kind, match in found), key=lambda span: span[1])

@@ -69,6 +69,18 @@ def test_linked_sets_share_a_band_in_which_they_differ_by_less_than_both_budgets
     assert (parts.budget <= np.diff(parts.offsets)).all()
 
 
+def rows_returned(monkeypatch, name: str) -> list[int]:
+    """The number of rows that each call of one of the join's steps returns."""
+    step, counts = getattr(jaccard, name), []
+
+    def counting(*arguments):
+        counts.append((rows := step(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(jaccard, name, counting)
+    return counts
+
+
 def test_a_mass_of_near_copies_is_verified_in_few_tiles(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
     original, drifting = prose(1, 200), [prose(1, 200)]
@@ -77,22 +89,18 @@ def test_a_mass_of_near_copies_is_verified_in_few_tiles(spark, monkeypatch, as_i
     texts = [edited(original, 1, seed) for seed in range(600)] + drifting + [original] * 200
     texts = dict(enumerate(texts))
 
-    verify, edges = jaccard._verify, []
-    monkeypatch.setattr(jaccard, "_verify", lambda *given: edges.append(verify(*given)) or edges[-1])
+    edges = rows_returned(monkeypatch, "_verify")
     similarity, rows = Similarity(3, 90), documents(spark, texts.items())
     found = jaccard_components(rows, similarity=similarity, block_bytes=1 << 17)
     assert_rows(found, [row[:3] for row in by_all_pairs(texts, similarity)])
-    assert len(edges) == 2 and sum(wave.count() for wave in edges) < 4 * 600
+    assert len(edges) == 2 and sum(edges) < 4 * 600
 
 
 def test_a_shared_footer_makes_no_candidates(spark, monkeypatch):
     texts = [f"{prose(seed, 100)} {prose(-1, 40)}" for seed in range(2, 200)]
-    candidates, edges = jaccard._candidate_edges, []
-    monkeypatch.setattr(
-        jaccard, "_candidate_edges", lambda *given: edges.append(candidates(*given)) or edges[-1]
-    )
+    edges = rows_returned(monkeypatch, "_candidate_edges")
     found = jaccard_components(documents(spark, enumerate(texts)))
-    assert found.where("doc_id != component_id").isEmpty() and edges[0].isEmpty()
+    assert found.where("doc_id != component_id").isEmpty() and edges == [0]
 
 
 def test_null_and_repeated_ids_and_very_long_texts(spark):

@@ -64,7 +64,8 @@ def test_prototypes_do_not_depend_on_partitioning(spark, prototypes):
 
 def test_a_tie_goes_to_the_first_language(spark):
     rows = documents(spark, [(1, "same words", "zz"), (2, "same words", "mm")])
-    assert_rows(identify_language(rows, fit_prototypes(rows))[["lang_pred", "score"]], [("mm", 1.0)] * 2)
+    found = identify_language(rows, fit_prototypes(rows))
+    assert_rows(found.select("lang_pred", "score"), [("mm", 1.0)] * 2)
 
 
 def test_nothing_is_learned_from_an_empty_table(spark):

@@ -26,7 +26,8 @@ PASSAGE = lines(0, 40)
 
 
 def cleaned(spark, rows, **options) -> list[tuple]:
-    return rows_of(remove_repeated_chunks(documents(spark, rows), **options).select("doc_id", "text"))
+    shortened = remove_repeated_chunks(documents(spark, rows), **options)
+    return rows_of(shortened.select("doc_id", "text"))
 
 
 def one_by_one(texts: list[str | None], chunking: Chunking) -> list[tuple]:

@@ -47,9 +47,11 @@ def by_every_site(url: str | None) -> tuple:
 def test_site_rules_fit_subdomains_and_the_longest_wins(spark):
     hosts = ["org", "EXAMPLE.org", "a.example.org", "badexample.org", "example.org:80", "x.com"]
     hosts += ["u@example.org", "example.org.net", "é.com", "É.com", "", ".org", "a\n.org", "K.org"]
-    paths = ["", "/", "/es", "/es/", "/en/12?x", "/en/2", "/De/#a", "/de/", "?/es/", "#/", "/(x)+\n"]
+    paths = ["", "/", "/es", "/es/", "/en/12?x", "/en/2", "/De/#a", "/de/", "?/es/", "#/"]
+    paths.append("/(x)+\n")
     addresses = [f"https://{host}{path}" for host, path in product(hosts, paths)]
-    addresses += [None, "", "example.org/es/", "x?u=ftp://example.org/es/://y", "://" + "a." * 50_000]
+    addresses += [None, "", "example.org/es/", "x?u=ftp://example.org/es/://y"]
+    addresses.append("://" + "a." * 50_000 + "org/")
     found = urls.filter_urls(pages(spark, addresses * 2), sites(spark))
     assert_rows(found.drop("priority"), map(by_every_site, addresses * 2))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(found))
@@ -72,7 +74,7 @@ def test_patterns_respect_token_edges_and_yield_to_sites(spark):
         "http://casino.org/": "org/",
     }
     found = urls.filter_urls(pages(spark, winners), patterns(spark, rows).union(sites(spark)))
-    expected = [(url, rule, "block" if rule in blocked else "allow") for url, rule in winners.items()]
+    expected = [(*row, "block" if row[1] in blocked else "allow") for row in winners.items()]
     assert_rows(found.select("url", "rule", "verdict"), expected)
 
 
