@@ -1,13 +1,22 @@
-"""Reading files as a stream while they land in a folder."""
+"""Folders of delivered files: reading them as a stream, and naming those that are not read."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from halfstar.session import small_frame
+from halfstar.sources import filesystem
+
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
 BYTES_PER_BATCH = 64 << 30
 
+# Below a folder: the paths that Spark takes for hidden, and what jobs leave beside their output.
+_HIDDEN = re.compile(r"/(\.|_[^/=]*(/|\Z))|\._COPYING_(/|\Z)")
+_JOB_MARKER = re.compile(r"/(_SUCCESS\Z|\.[^/]*\.crc\Z|_temporary/|_spark_metadata/)")
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes up every file once, in batches of a bounded size."""
@@ -16,3 +25,17 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+
+
+def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` of each delivered file that Spark's readers pass over without a word.
+
+    The `status` is 'hidden' if its name, or that of a subfolder on the way, starts with '.' or '_',
+    and otherwise 'empty'.
+    """
+    start, skipped = len(filesystem.qualified(spark, str(folder))), []
+    for path, length, _ in filesystem.list_files(spark, str(folder)):
+        is_hidden = _HIDDEN.search(path, start)
+        if (is_hidden or not length) and not _JOB_MARKER.search(path, start):
+            skipped.append((path, "hidden" if is_hidden else "empty"))
+    return small_frame(spark, skipped, "path string, status string")

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -18,6 +21,7 @@ from halfstar.sources import filesystem
 
 _application_folders: dict[tuple[str, str], str] = {}
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_in_block: ContextVar[list[DataFrame]] = ContextVar("written in this block")
 
 
 @cache
@@ -62,6 +66,7 @@ def materialize(frame: DataFrame, read_with: SparkSession | None = None) -> Data
     frame.write.parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     _written[stored] = path
+    _in_block.get([]).append(stored)
     return stored
 
 
@@ -72,9 +77,20 @@ def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return stored, stored.agg(*named).first().asDict()
 
 
-def release(frame: DataFrame) -> None:
-    """Free the space of a frame that `materialize` returned. Any other frame is left alone."""
-    path = _written.pop(frame, None)
-    if path is not None:
-        system, location = filesystem.resolve(frame.sparkSession, path)
-        system.delete(location, True)
+def release(*frames: DataFrame) -> None:
+    """Free the space of frames that `materialize` returned. Any other frame is left alone."""
+    for frame in frames:
+        if path := _written.pop(frame, None):
+            system, location = filesystem.resolve(frame.sparkSession, path)
+            system.delete(location, True)
+
+
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Free all that is materialized in the block; keep no frame that depends on it."""
+    token = _in_block.set(frames := [])
+    try:
+        yield
+    finally:
+        _in_block.reset(token)
+        release(*frames)

@@ -90,8 +90,9 @@ class Table:
         keys = [field.name for field in changed.schema if field.metadata.get("key")]
         if len(changes) > 1:
             # Version numbers have a fixed width, so the newest change has the largest path.
-            last = F.max_by(F.struct(*changed.columns), "_metadata.file_path")
-            changed = changed.groupBy(*keys).agg(last.alias("last")).select("last.*")
+            last = F.max_by(F.struct(*changed.drop(*keys).columns), "_metadata.file_path")
+            newest = changed.groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
+            changed = newest.select(*changed.columns)
         present = changed.where(~F.col(DELETED)).drop(DELETED)
         unchanged = live[len(changes) :]
         if not unchanged:
@@ -127,7 +128,8 @@ class Table:
             changes = changes.withMetadata(key, {"key": True})
         self._commit(changes, _CHANGES, tag)
         if len(self._live_versions()) > self.max_changes:
-            self.write(self.read(), tag)
+            # In the order of its keys, the table lets a filter on the first skip most files.
+            self.write(self.read().orderBy(*keys), tag)
 
     def _started(self) -> list[Version]:
         names = map(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
@@ -206,12 +208,9 @@ class Store:
         return run_together(self.spark, writes)
 
     @cached_property
-    def _input_state(self) -> tuple:
-        if not self._inputs:
-            return ()
-        files = self.spark.read.load(self._inputs, "binaryFile", recursiveFileLookup=True)
-        state = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return tuple(files.agg(F.count("*"), state).first())
+    def _input_state(self) -> str:
+        files = (file for path in self._inputs for file in filesystem.list_files(self.spark, path))
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
 
     def tag(self, settings: object = None) -> str:
         """A short name for the present state of the inputs together with some settings."""
@@ -223,17 +222,20 @@ class Store:
         return self.table(name).write_once(self.tag(settings), build)
 
     def steps(
-        self, names: Sequence[str], build: Callable[[], Sequence[DataFrame]]
+        self,
+        names: Sequence[str],
+        build: Callable[[], Sequence[DataFrame]],
+        settings: object = None,
     ) -> list[DataFrame]:
         """As `step`, for several tables that come from one piece of work."""
-        if self.is_done(*names):
+        if self.is_done(*names, settings=settings):
             return [self.read(name) for name in names]
         writes = [
-            partial(self.step, name, lambda rows=rows: rows)
+            partial(self.step, name, lambda rows=rows: rows, settings)
             for name, rows in zip(names, build(), strict=True)
         ]
         return run_together(self.spark, writes)
 
-    def is_done(self, *names: str) -> bool:
+    def is_done(self, *names: str, settings: object = None) -> bool:
         """Whether `steps` would reuse all of these tables."""
-        return all(self.table(name).is_at(self.tag()) for name in names)
+        return all(self.table(name).is_at(self.tag(settings)) for name in names)
