@@ -1,10 +1,9 @@
 """K-means segments that do not hinge on a lucky start.
 
-A single k-means run can end well above the best grouping, and MLlib's DataFrame API can only try
-again by running over all the data again. Here the many restarts are made on bounded samples, one
-per task, and their winners compete on the whole data, where the best is refined until it settles
-(Bradley and Fayyad, "Refining Initial Points for K-Means Clustering", 1998). The samples only
-propose starting centres; every row counts in the clusters.
+Candidate centres are drawn from all rows, several times over, in proportion to their squared
+distance from those drawn before, so even a few distant rows get one (Bahmani and others, "Scalable
+K-Means++", 2012). Each candidate then stands for the rows nearest to it. Many restarts on that
+small summary give a few good starts, which advance together over all rows until they settle.
 """
 
 from __future__ import annotations
@@ -20,13 +19,15 @@ from pyspark.sql import functions as F
 from halfstar.functions.hashing import uniform
 from halfstar.operators.dense import as_matrix, sum_over_rows
 from halfstar.session import small_frame
-from halfstar.sources.scratch import materialize, materialize_with
+from halfstar.sources.scratch import materialize, release
 
-# The number of samples, the distinct points in each, and how many points a sample's restarts may
-# cover together, so that smaller samples get more of them.
-SAMPLES = 8
-SAMPLE_SIZE = 4000
-RESTART_BUDGET = 16_000
+# How often candidates are drawn, and how many each time.
+DRAWS = 4
+CANDIDATES_PER_DRAW = 128
+
+# The runs on the candidates, and how many of the best go on to all rows.
+RESTARTS = 150
+STARTS = 4
 
 
 class Clustering(NamedTuple):
@@ -36,16 +37,20 @@ class Clustering(NamedTuple):
     clusters: DataFrame
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    offsets = points[:, None] - centres
-    return np.einsum("pcd,pcd->pc", offsets, offsets)
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, and its squared distance from it."""
+    squares = np.empty((len(centres), len(points)))
+    for row, centre in zip(squares, centres):
+        offsets = points - centre
+        np.einsum("pd,pd->p", offsets, offsets, out=row)
+    return squares.argmin(0), squares.min(0)
 
 
 def _tally(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre, for the points nearest to it: their weight, their cost, and their sum."""
-    squares = _squared_distances(points, centres)
-    shares = weights * (squares.argmin(1) == np.arange(len(centres))[:, None])
-    return shares @ np.column_stack([np.ones(len(points)), squares.min(1), points])
+    nearest, gaps = _nearest(points, centres)
+    sums = (np.bincount(nearest, weights * each, len(centres)) for each in (1, gaps, *points.T))
+    return np.column_stack(list(sums))
 
 
 def _means(tally: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -60,7 +65,7 @@ def _local_run(
     """The cost and centres of one k-means++ run on distinct weighted points."""
     centres = rng.choice(points, 1, p=weights / weights.sum())
     while len(centres) < k:
-        gaps = weights * _squared_distances(points, centres).min(1)
+        gaps = weights * _nearest(points, centres)[1]
         odds = gaps / gaps.sum() if gaps.any() else None
         centres = np.vstack([centres, rng.choice(points, p=odds)])
     cost = np.inf
@@ -72,65 +77,66 @@ def _local_run(
         centres = _means(tally, centres)
 
 
+def _draw_candidates(points: DataFrame, drawn: list[list[float]]) -> list[list[float]]:
+    """Further points, drawn without replacement by weight times squared distance from `drawn`."""
+
+    def wait(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gaps = _nearest(as_matrix(batch["point"]), np.array(drawn))[1] if drawn else 1.0
+            odds = batch["weight"].to_numpy() * gaps
+            # The shortest exponential waits at these rates are such a draw.
+            waits = -np.log1p(-batch["draw"].to_numpy()[odds > 0]) / odds[odds > 0]
+            yield pa.record_batch({"point": batch["point"].filter(odds > 0), "wait": waits})
+
+    lots = points.withColumn("draw", uniform(["point"], seed=len(drawn)))
+    waiting = lots.mapInArrow(wait, "point array<double>, wait double")
+    return [row.point for row in waiting.orderBy("wait").take(CANDIDATES_PER_DRAW)]
+
+
 def _starts(rows: DataFrame, vector: str, k: int) -> np.ndarray:
-    """For each sample of the distinct vectors, the best centres of many runs."""
+    """The centres of the best few runs on the candidates; fewer than `k` if points are fewer."""
     # Single precision hides the order in which sums were added up, so that reruns draw alike.
     point = F.col(vector).cast("array<float>").cast("array<double>").alias("point")
-    distinct = rows.groupBy(point).agg(F.count("*").alias("weight"))
-    points, whole = materialize_with(distinct, points=F.count("*"), rows=F.sum("weight"))
-    if not whole["points"]:
+    points, drawn = materialize(rows.groupBy(point).agg(F.count("*").alias("weight"))), []
+    while len(drawn) < max(DRAWS * CANDIDATES_PER_DRAW, 4 * k):
+        drawn += (more := _draw_candidates(points, drawn))
+        if len(more) < CANDIDATES_PER_DRAW:
+            break
+    release(points)
+    if not drawn:
         return np.empty(0)
-    k = min(k, whole["points"])
-
-    def best_run(sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("draw")
-        rng = np.random.default_rng(sample["sample"][0].as_py())
-        drawn = as_matrix(sample["point"]), sample["weight"].to_numpy()
-        restarts = np.clip(RESTART_BUDGET // len(sample), 1, 100)
-        _, centres = min((_local_run(*drawn, k, rng) for _ in range(restarts)), key=lambda r: r[0])
-        return pa.table({"centres": pa.array([centres.ravel()], pa.list_(pa.float64()))})
-
-    share = F.greatest(F.lit(1 / whole["points"]), F.col("weight") / whole["rows"])
-    chance = F.least(SAMPLE_SIZE * share, F.lit(1.0))
-    samples = (
-        points.withColumn("sample", F.explode(F.sequence(F.lit(1), F.lit(SAMPLES))))
-        .withColumn("draw", uniform(["point", "sample"], seed=0))
-        .where(F.col("draw") <= chance)
-        .withColumn("weight", F.col("weight") / chance)
-        .repartition(2 * SAMPLES, "sample")
-    )
-    found = samples.groupBy("sample").applyInArrow(best_run, "centres array<double>")
-    return np.array([np.split(np.array(row.centres), k) for row in sorted(found.collect())])
+    candidates = np.array(drawn)
+    tally = sum_over_rows(rows, vector, lambda some: _tally(some, np.ones(len(some)), candidates))
+    tally = tally.reshape(len(candidates), -1)
+    summary, rng = (_means(tally, candidates), tally[:, 0]), np.random.default_rng(0)
+    runs = dict(_local_run(*summary, min(k, len(drawn)), rng) for _ in range(RESTARTS))
+    return np.array([runs[cost] for cost in sorted(runs)[:STARTS]])
 
 
 def _settle(
-    rows: DataFrame, vector: str, starts: np.ndarray, misplaced: float, max_iterations: int
+    rows: DataFrame, vector: str, starts: np.ndarray, misplaced: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Centres and their tally over all rows, from the start that fits all rows best."""
-
-    def tally_all(points: np.ndarray) -> np.ndarray:
-        return np.array([_tally(points, np.ones(len(points)), start) for start in starts])
+    """The centres, and their tally over all rows, of the start that ends with the lowest cost.
 
-    tallies = sum_over_rows(rows, vector, tally_all).reshape(*starts.shape[:2], -1)
-    best = tallies[:, :, 1].sum(1).argmin()
-    centres, tally = starts[best], tallies[best]
-    for _ in range(max_iterations):
-        means = _means(tally, centres)
+    Every pass lowers the cost of a start that still moves rows, so all of them do settle.
+    """
+    old, new, tallies = starts, starts, None
+    while True:
 
-        def step(points: np.ndarray, old: np.ndarray = centres, new: np.ndarray = means):
-            before, after = (_squared_distances(points, each).argmin(1) for each in (old, new))
-            return np.append(_tally(points, np.ones(len(points)), new), np.sum(before != after))
+        def step(points: np.ndarray, old: np.ndarray = old, new: np.ndarray = new) -> np.ndarray:
+            moved = (_nearest(points, a)[0] != _nearest(points, b)[0] for a, b in zip(old, new))
+            sums = (_tally(points, np.ones(len(points)), centres) for centres in new)
+            return np.array([np.append(own, left.sum()) for own, left in zip(sums, moved)])
 
-        sums = sum_over_rows(rows, vector, step)
-        if sums[-1] <= misplaced * tally[:, 0].sum():
-            return centres, tally
-        centres, tally = means, sums[:-1].reshape(tally.shape)
-    raise RuntimeError(f"The clusters did not settle in {max_iterations} iterations.")
+        sums = sum_over_rows(rows, vector, step).reshape(len(starts), -1)
+        if tallies is not None and sums[:, -1].max() <= misplaced * tallies[0, :, 0].sum():
+            best = tallies[:, :, 1].sum(1).argmin()
+            return old[best], tallies[best]
+        tallies = sums[:, :-1].reshape(*starts.shape[:2], -1)
+        old, new = new, np.array(list(map(_means, tallies, new)))
 
 
-def cluster(
-    rows: DataFrame, vector: str, k: int = 8, misplaced: float = 0.01, max_iterations: int = 300
-) -> Clustering:
+def cluster(rows: DataFrame, vector: str, k: int = 8, misplaced: float = 0.01) -> Clustering:
     """Group the rows by an array column into `k` clusters, or as many as it has distinct values.
 
     Clusters are numbered from 1, and `distance` is to the mean of the row's cluster. At most the
@@ -142,13 +148,13 @@ def cluster(
     starts = _starts(rows, vector, k)
     if not len(starts):
         return Clustering(small_frame(spark, [], members), small_frame(spark, [], clusters))
-    centres, tally = _settle(rows, vector, starts, misplaced, max_iterations)
+    centres, tally = _settle(rows, vector, starts, misplaced)
     means = _means(tally, centres)
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = as_matrix(batch[vector])
-            nearest = _squared_distances(points, centres).argmin(1)
+            nearest, _ = _nearest(points, centres)
             distances = np.linalg.norm(points - means[nearest], axis=1)
             batch = batch.append_column("cluster_id", pa.array(nearest + 1, pa.int32()))
             yield batch.append_column("distance", pa.array(distances)).drop_columns(vector)

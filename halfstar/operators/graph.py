@@ -9,39 +9,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import ticket
+from halfstar.functions.metrics import or_zero
 from halfstar.operators.joins import lookup
 from halfstar.operators.skew import HotKeys
-from halfstar.operators.sparse import SparseMatrix
 from halfstar.sources.scratch import materialize, materialize_with, release
 
 log = logging.getLogger(__name__)
 
+MAX_BROADCAST_IDS = 100_000
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair seen from both ends: the `id`, whether it `is_user`, and its `partner`."""
+    ends = [(True, "user_id", "movie_id"), (False, "movie_id", "user_id")]
+    links = (
+        F.struct(F.lit(side).alias("is_user"), F.col(own).alias("id"), F.col(far).alias("partner"))
+        for side, own, far in ends
+    )
+    return pairs.select(F.inline(F.array(*links)))
+
+
+def _side(members: DataFrame, key: str) -> DataFrame:
+    own = members.where(F.col("is_user") == (key == "user_id"))
+    return own.select(F.col("id").alias(key), "n_core")
+
+
+def _lost_links(pairs: DataFrame, leaving: DataFrame, count: int) -> DataFrame:
+    """Per `is_user` and `id`, how many of its partners are among the `count` that are leaving."""
+    links, keys = _both_ways(pairs), ["is_user", "id"]
+    if count <= MAX_BROADCAST_IDS:
+        cut = links.join(F.broadcast(leaving.select(*keys)), keys)
+    else:
+        cut = lookup(links, keys, leaving.select(*keys), how="inner")
+    return cut.groupBy(~F.col("is_user"), "partner").count().toDF(*keys, "lost")
+
 
 def dense_core(pairs: DataFrame, minimum: int) -> tuple[DataFrame, DataFrame]:
     """The largest sets of users and of movies in which all have `minimum` links to the other set.
 
     `pairs` is a written table of distinct `user_id` and `movie_id`. Both results have the number
-    `n_core` of links inside the core. Members are peeled off until none falls below the minimum;
-    an iteration shuffles only the ids that are left, not the pairs.
+    `n_core` of links inside the core. Members are peeled off until none falls below the minimum. An
+    iteration shuffles only the links of those who have just left, and the pairs are rewritten
+    without the lost ones whenever these have become the majority.
     """
-
-    def survivors(degrees: DataFrame) -> DataFrame:
-        kept = degrees.withColumnRenamed("member", "n_core").where(F.col("n_core") >= minimum)
-        return kept.withColumn("member", F.lit(1))
-
-    degrees = pairs.groupBy("movie_id").agg(F.count("*").alias("member"))
-    movies, left = materialize_with(survivors(degrees), movies=F.count("*"))
-    with SparseMatrix(pairs.withColumn("value", F.lit(1))) as links:
-        while True:
-            users = materialize(survivors(links.to_users(movies, "member")))
-            release(movies)
-            before = left
-            degrees = links.to_movies(users, "member")
-            movies, left = materialize_with(survivors(degrees), movies=F.count("*"))
-            log.info("%d movies are left in the core", left["movies"])
-            if left == before:
-                return users.drop("member"), movies.drop("member")
-            release(users)
+    stays, given, size = F.col("n_core") >= minimum, pairs, pairs.count()
+    members = _both_ways(pairs).groupBy("is_user", "id").agg(F.count("*").alias("n_core"))
+    before = members
+    while True:
+        members, left = materialize_with(members, leaving=F.count_if(~stays), ends=F.sum("n_core"))
+        release(before)
+        if not left["leaving"]:
+            return _side(members, "user_id"), _side(members, "movie_id")
+        if left["ends"] <= size:
+            fewer = pairs
+            for key in ("user_id", "movie_id"):
+                own = _side(members, key).select(key)
+                fewer = lookup(fewer, [key], own, how="inner", hot=HotKeys(pairs, [key]))
+            fewer = materialize(fewer)
+            if pairs is not given:
+                release(pairs)
+            pairs, size = fewer, left["ends"] // 2
+        log.info("%d members leave the core; reading %d pairs", left["leaving"], size)
+        lost = _lost_links(pairs, members.where(~stays), left["leaving"])
+        before, members = members, members.where(stays).join(lost, ["is_user", "id"], "left")
+        members = members.withColumn("n_core", F.col("n_core") - or_zero("lost")).drop("lost")
 
 
 def _relabel(edges: DataFrame, parents: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ def fit_joint_effects(
     """Fit the movie and user effects together until they settle, instead of once in a fixed order.
 
     Saves every iteration, and goes on from the last one when run again. Writes `joint_report` with
-    the iterations used, whether the fit settled, and a bound on the error of every effect.
+    the iterations used, whether the fit settled, and a bound on the error of every effect. If it
+    has not settled after `max_iterations`, the job fails rather than return rough effects.
     """
     data = Dataset(spark, data_dir)
     store = Store(spark, output_dir, data.paths("ratings"))
@@ -102,6 +103,11 @@ def fit_joint_effects(
     report = [(fit.mu, fit.iterations, fit.settled, fit.error_bound)]
     schema = "mu double, iterations int, settled boolean, error_bound double"
     store.write("joint_report", small_frame(spark, report, schema))
+    if not fit.settled:
+        raise RuntimeError(
+            f"The effects have not settled after {fit.iterations} iterations. Run again with a "
+            f"higher limit and the output folder {store.folder} to go on from there."
+        )
     return per_entity(fit.users, fit.movies)
 
 

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from halfstar.operators import graph
 from halfstar.operators.clustering import cluster
 from halfstar.operators.spectrum import singular_values
 from halfstar.plans import effects, structure
@@ -37,7 +38,8 @@ def test_joint_effects_reach_the_minimum_across_a_stop(spark, tmp_path, output):
     # A pair that is rated again and again makes alternating updates crawl.
     ratings = odd_tables()["ratings"] + [(500, 500, 5.0)] * 300 + [(500, 2, 1.0)]
     folder = write_tables(tmp_path / "in", ratings=ratings)
-    effects.fit_joint_effects(spark, folder, output, max_iterations=2)
+    with pytest.raises(RuntimeError, match="not settled"):
+        effects.fit_joint_effects(spark, folder, output, max_iterations=2)
     assert not Store(spark, output).read("joint_report").first().settled
 
     with recorded_writes() as written:
@@ -57,6 +59,17 @@ def test_the_core_survives_a_cascade_of_removals(spark, tmp_path, output):
     assert_rows(Store(spark, output).read("core_ratings"), ratings[:16])
 
 
+def test_late_peeling_reads_fewer_pairs(spark, caplog, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_BROADCAST_IDS", 100)
+    chain = [(i, movie) for i in range(4) for movie in (i, i + 1)]
+    star = [(i, 99) for i in range(10, 500)]
+    pairs = small_frame(spark, chain + star, "user_id long, movie_id long")
+    with caplog.at_level("INFO", graph.log.name):
+        assert all(side.isEmpty() for side in graph.dense_core(pairs, 2))
+    read = [record.args[1] for record in caplog.records]
+    assert read[0] == 498 and read[1] <= 8 and read == sorted(read, reverse=True)
+
+
 def test_the_core_equals_that_of_plain_peeling(spark, medium):
     pairs = core = {row[:2] for row in valid_rows(medium)}
     before = degrees = Counter(end for pair in pairs for end in ends(pair))
@@ -186,3 +199,10 @@ def test_few_different_vectors_each_get_a_cluster(spark, different):
     rows = spark.range(2000).selectExpr("id", f"array(exp(-2 * least(id, {different - 1}))) AS x")
     widths = cluster(rows, "x").members.groupBy("cluster_id").max("distance")
     assert_rows(widths, [(i + 1, 0.0) for i in range(different)])
+
+
+def test_a_few_distant_rows_among_very_many_get_their_own_clusters(spark):
+    near = "array(sin(id) / 150, cos(id * 3) / 150)"
+    rows = spark.range(300_007).selectExpr("id", f"if(id < 7, array(5 * id + 5D, 1), {near}) AS x")
+    sizes = cluster(rows, "x").clusters.select("size")
+    assert_rows(sizes, [(300_000,), *[(1,)] * 7])
