@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +37,14 @@ def uniform(columns: Sequence[str], seed: int) -> Column:
 def bucket(columns: Sequence[str], count: Column | int, seed: int = 0) -> Column:
     """One of `count` equally likely buckets, numbered from 0."""
     return F.pmod(row_hash(columns, seed), F.lit(count))
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit values one to one inside a task, with the finishing steps of SplitMix64."""
+    values = values.astype(np.uint64)
+    values ^= values >> np.uint64(30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values

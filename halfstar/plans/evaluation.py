@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,10 +195,14 @@ def cross_validate_model(
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     ratings, fold = data.valid(), F.col("fold")
     ratings = ratings.withColumn("fold", (bucket(ratings.columns, folds, seed) + 1).cast("int"))
-    refits = Refits.of(ratings, data.genres(), [Fit(fold != i + 1) for i in range(folds)])
-    prediction = Refits.depths()["genre"].alias("prediction")
-    predictions = refits.attach(ratings, fold - 1).select(*ratings.columns, prediction)
-    predictions = store.write("fold_predictions", predictions)
+
+    def predict(some: tuple[int, ...]) -> DataFrame:
+        refits = Refits.of(ratings, data.genres(), [Fit(fold != held) for held in some])
+        scored = refits.attach(ratings.where(fold.isin(*some)), fold - some[0])
+        return scored.select(*ratings.columns, Refits.depths()["genre"].alias("prediction"))
+
+    batches = map(predict, batched(range(1, folds + 1), MAX_FITS))
+    predictions = store.write("fold_predictions", stack(*batches))
     error = rmse(F.col("rating") - F.col("prediction")).alias("rmse")
     store.write("fold_errors", predictions.rollup("fold").agg(F.count("*").alias("n"), error))
     return predictions

@@ -16,7 +16,8 @@ from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.tables import odd_tables, read_rows, write_tables
 
 
-def test_each_fold_is_predicted_by_a_fit_on_the_others(spark, odd, output):
+def test_each_fold_is_predicted_by_a_fit_on_the_others(spark, odd, output, monkeypatch):
+    monkeypatch.setattr(evaluation, "MAX_FITS", 6)
     rows = rows_of(evaluation.cross_validate_model(spark, odd, output))
     assert Counter(row[:4] for row in rows) == Counter(valid_rows(odd))
     assert len({row[:5] for row in rows}) == len({row[:4] for row in rows})
