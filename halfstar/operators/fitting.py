@@ -13,6 +13,7 @@ from those two tables, and tuning rows are never joined to a candidate effect.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,10 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import or_zero, shrunk_mean
-from halfstar.operators.model import STAGES, Effect, Model, Stage
+from halfstar.operators.model import STAGES, Effect, Model, Stage, lambda_grid
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 _SUMS = ("n", "total", "tuning_n", "tuning_total", "tuning_squares")
 
 
@@ -39,9 +42,10 @@ class CurvePoint(NamedTuple):
 
 @dataclass(frozen=True)
 class Curve:
-    """The tuning errors of a stage, by ascending penalty."""
+    """The tuning errors of a stage, by ascending penalty, and the range searched in full."""
 
     points: tuple[CurvePoint, ...]
+    searched: tuple[float, float]
 
     @property
     def eligible(self) -> list[CurvePoint]:
@@ -53,6 +57,17 @@ class Curve:
         """The eligible point with the lowest error; the smallest penalty on ties or without any."""
         return min(self.eligible, key=lambda point: (point.rmse or 0.0, point.lam))
 
+    @property
+    def at_edge(self) -> bool:
+        """Whether the best point is the first or last allowed, so that a better may lie beyond."""
+        return self.best in (self.eligible[0], self.eligible[-1])
+
+    def around_best(self) -> tuple[float, float]:
+        """The penalties on both sides of the best; at an end, the best itself."""
+        at = self.points.index(self.best)
+        near = self.points[max(0, at - 1) : at + 2]
+        return near[0].lam, near[-1].lam
+
 
 class TunedModel(NamedTuple):
     """A model refitted on training and tuning rows, and the curve of each tuned stage."""
@@ -173,14 +188,27 @@ class _Fit:
         else:
             self._estimate(stage, _sum_by(self.sums, stage.keys), is_written=False)
 
+    def _curve(self, stage: Stage, totals: DataFrame) -> Curve:
+        def score(name: str, tried: Stage) -> Curve:
+            rows = _sweep(totals, tried)
+            if self.store is not None:
+                rows = self._keep(f"{stage.name}_{name}", lambda rows=rows: rows)
+            points = sorted(CurvePoint(*row) for row in rows.collect())
+            return Curve(tuple(points), (points[0].lam, points[-1].lam))
+
+        curve = score("curve", stage)
+        if stage.step is None:
+            return curve
+        between = set(lambda_grid(*curve.around_best(), stage.step)) - set(stage.comparisons)
+        closer = score("closer_curve", stage.searching([*between, *stage.grid]))
+        return Curve(closer.points, curve.around_best())
+
     def _estimate(self, stage: Stage, totals: DataFrame, is_written: bool) -> None:
         """Choose the stage's penalty and add its effect, given the sums per key of the stage."""
         if stage.grid:
-            if self.store is None:
-                points = _sweep(totals, stage)
-            else:
-                points = self._keep(f"{stage.name}_curve", lambda: _sweep(totals, stage))
-            curve = Curve(tuple(sorted(CurvePoint(*row) for row in points.collect())))
+            curve = self._curve(stage, totals)
+            if curve.at_edge and curve.best.n_scored:
+                log.warning("The best %s penalty, %g, ends its range", stage.name, curve.best.lam)
             self.curves[stage.name], stage = curve, stage.fixed(curve.best.lam)
         effect = shrunk_mean("total", "n", stage.lam).alias("effect")
         table = estimates = totals.select(*stage.keys, "n", effect)

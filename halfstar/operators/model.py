@@ -6,13 +6,15 @@ stages differ only in their parameters, and further ones can be added in the sam
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import or_zero
-from halfstar.operators.joins import lookup, narrow
+from halfstar.operators.joins import lookup, narrow, stack, without_keys
 from halfstar.operators.skew import HotKeys
 
 
@@ -27,6 +29,7 @@ class Stage:
         grid: the penalties that tuning chooses from.
         comparisons: penalties that tuning scores but may not choose.
         score_unseen: whether tuning scores rows of an unseen key with effect 0, or leaves them out.
+        step: if set, the grid only probes, and tuning then searches around its best in this step.
         nullable: the keys in which null is a value like any other.
     """
 
@@ -36,20 +39,30 @@ class Stage:
     grid: tuple[float, ...] = ()
     comparisons: tuple[float, ...] = ()
     score_unseen: bool = False
+    step: float | None = None
     nullable: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if min(self.lam, *self.grid, *self.comparisons, 0) < 0:
             raise ValueError(f"The penalties of stage '{self.name}' must not be negative.")
 
+    def searching(self, lams: Sequence[float]) -> Stage:
+        """The stage with another grid."""
+        if not lams:
+            raise ValueError(f"Stage '{self.name}' needs a penalty to choose.")
+        return replace(self, grid=tuple(sorted(map(float, lams))))
+
     def fixed(self, lam: float | None = None) -> Stage:
         """The stage with tuning switched off, at its own penalty or at another."""
         return replace(self, lam=self.lam if lam is None else float(lam), grid=(), comparisons=())
 
 
 def lambda_grid(first: float, last: float, step: float) -> tuple[float, ...]:
-    """Evenly spaced penalties, both ends included."""
-    return tuple(float(first + i * step) for i in range(round((last - first) / step) + 1))
+    """Penalties in even steps from the first, and the last."""
+    if step <= 0 or last < first:
+        raise ValueError(f"No penalties lead from {first} to {last} in steps of {step}.")
+    steps = range(math.ceil(round((last - first) / step, 9)))
+    return (*(round(float(first + i * step), 9) for i in steps), float(last))
 
 
 # The standard stages, with their settled penalties and the ranges that tuning searches.
@@ -66,6 +79,49 @@ GENRE = Stage(
 )
 STAGES = (MOVIE, USER, GENRE)
 
+# The penalties that are tried first when a stage has to find its own range.
+PROBES = (0.0, 1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0)
+
+
+@dataclass(frozen=True)
+class Grids:
+    """The penalties that each standard stage chooses from."""
+
+    lams_movie: Sequence[float] = MOVIE.grid
+    lams_user: Sequence[float] = USER.grid
+    lams_genre: Sequence[float] = GENRE.grid
+
+    def stages(self) -> list[Stage]:
+        """The standard stages with these grids."""
+        return [stage.searching(getattr(self, f"lams_{stage.name}")) for stage in STAGES]
+
+
+@dataclass(frozen=True)
+class RangeSearch:
+    """Per standard stage: the probes, the step, and the ends of a range that replaces probing."""
+
+    probes_movie: Sequence[float] = PROBES
+    probes_user: Sequence[float] = PROBES
+    probes_genre: Sequence[float] = PROBES
+    step_movie: float = 0.5
+    step_user: float = 1.0
+    step_genre: float = 1.0
+    range_movie: Sequence[float] = ()
+    range_user: Sequence[float] = ()
+    range_genre: Sequence[float] = ()
+
+    def _stage(self, stage: Stage) -> Stage:
+        settings = (f"{kind}_{stage.name}" for kind in ("probes", "step", "range"))
+        probes, step, ends = (getattr(self, name) for name in settings)
+        lams = lambda_grid(*ends, step) if ends else probes
+        barred = tuple(lam for lam in stage.comparisons if lam in lams)
+        searching = stage.searching([lam for lam in lams if lam not in barred])
+        return replace(searching, comparisons=barred, step=None if ends else step)
+
+    def stages(self) -> list[Stage]:
+        """The standard stages, set up for this search."""
+        return list(map(self._stage, STAGES))
+
 
 @dataclass(frozen=True)
 class Effect:
@@ -99,11 +155,27 @@ class Effect:
 
 @dataclass(frozen=True)
 class Model:
-    """The mean `mu` of `n` fitted ratings, and the effects in the order they were fitted."""
+    """The mean `mu` of `n` fitted ratings, and the effects in the order they were fitted.
+
+    `genres`, if set, has the `movie_id` and `genres` that the effects rest on, for the movies where
+    a caller's catalogue may be out of date.
+    """
 
     mu: float | None
     n: int
     effects: tuple[Effect, ...]
+    genres: DataFrame | None = None
+
+    def catalogue(self, given: DataFrame) -> DataFrame:
+        """A catalogue with the model's own genres in place of the given ones."""
+        if self.genres is None:
+            return given
+        return stack(without_keys(given, self.genres, ["movie_id"]), self.genres)
+
+    def with_genres(self, changed: DataFrame) -> Model:
+        """The model with further genres of its own, which outrank those that it has."""
+        newer = replace(self, genres=changed)
+        return newer if self.genres is None else replace(self, genres=newer.catalogue(self.genres))
 
     def effect(self, name: str) -> Effect:
         """The effect of the named stage."""
@@ -129,7 +201,8 @@ class Model:
         """
         like = rows if like is None else like
         first_keys = self.effects[0].stage.keys
-        catalogues = [] if catalogue is None else [narrow(catalogue, rows, first_keys)]
+        catalogues = [] if catalogue is None else [self.catalogue(catalogue)]
+        catalogues = [narrow(table, rows, first_keys) for table in catalogues]
 
         def complete(sample: DataFrame) -> DataFrame:
             return lookup(sample, first_keys, *catalogues)

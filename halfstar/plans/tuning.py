@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
+from functools import partial
+from itertools import batched, product
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from halfstar.functions.metrics import rmse
 from halfstar.functions.ratings import is_valid
 from halfstar.operators.evaluation import model_errors
 from halfstar.operators.fitting import Curve, TunedModel
-from halfstar.operators.model import GENRE, MOVIE, USER, Model, Stage, is_warm
-from halfstar.operators.refits import Fit, Refits
+from halfstar.operators.model import GENRE, MOVIE, USER, Grids, Model, RangeSearch, Stage, is_warm
+from halfstar.operators.refits import MAX_FITS, Fit, Refits
 from halfstar.plans.fits import tuned_model, tuning_curves
 from halfstar.session import run_together, small_frame
 from halfstar.sources.dataset import RATING_TABLES, Dataset
@@ -21,6 +22,7 @@ from halfstar.sources.models import commit_model
 from halfstar.sources.store import Store
 
 _CURVES = "stage string, lam double, rmse double, n_scored long, eligible boolean, chosen boolean"
+_RANGES = "stage string, first double, last double, lam double, at_edge boolean"
 
 
 def curve_table(spark: SparkSession, curves: dict[str, Curve]) -> DataFrame:
@@ -50,12 +52,12 @@ def publish_tuned(
         return [curves, warm_errors(tuned.model, validation, catalogue)]
 
     commit_model(tuned.model, store)
-    _, errors = store.steps(["tuning_curves", "validation_errors"], results)
+    _, errors = store.steps(["tuning_curves", "validation_errors"], results, tuned.curves)
     return {row.model: row for row in errors.collect()}
 
 
 def train_tuned_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grids: Grids = Grids()
 ) -> DataFrame:
     """Tune, refit and publish the three effects, and report the validation error at each depth.
 
@@ -70,9 +72,8 @@ def train_tuned_model(
         tables = data.all_ratings().groupBy("table_name")
         return tables.agg(F.count("*").alias("n_rows"), F.count_if(~is_valid()).alias("n_invalid"))
 
-    tuned, _ = run_together(
-        spark, [lambda: tuned_model(data, store=store), lambda: store.step("input_counts", counts)]
-    )
+    tune = partial(tuned_model, data, grids.stages(), store)
+    tuned, _ = run_together(spark, [tune, lambda: store.step("input_counts", counts)])
     errors = publish_tuned(tuned, data.valid("validation_ratings"), store, data.genres())
     choices = {stage: (curve.best.lam, curve.best.rmse) for stage, curve in tuned.curves.items()}
     rows = [
@@ -83,6 +84,41 @@ def train_tuned_model(
     return small_frame(spark, rows, schema)
 
 
+def find_lambda_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    search: RangeSearch = RangeSearch(),
+) -> DataFrame:
+    """Find each stage's range of penalties from the data, tune within it, and publish the model.
+
+    A stage scores widely spaced probes, and then every step between the best one's neighbours,
+    unless it is given a range. `at_edge` marks a choice that is the lowest or highest allowed, so
+    that a better one may lie beyond. Writes the model, `tuning_curves`, `validation_errors`, and
+    `lambda_ranges` with each stage's range and choice.
+    """
+    data = Dataset(spark, data_dir)
+    store = Store(spark, output_dir, data.paths(*RATING_TABLES, "movies"))
+    tuned = tuned_model(data, search.stages(), store)
+    errors = publish_tuned(tuned, data.valid("validation_ratings"), store, data.genres())
+    ranges, rows = [], []
+    for stage, curve in tuned.curves.items():
+        first, last = curve.searched
+        ranges.append((stage, first, last, curve.best.lam, curve.at_edge))
+        for point in curve.points:
+            chosen = point == curve.best
+            verdict = (curve.at_edge, errors[stage].rmse) if chosen else (False, None)
+            in_range = first <= point.lam <= last
+            rows.append((stage, point.lam, point.rmse, in_range, chosen, *verdict))
+    store.write("lambda_ranges", small_frame(spark, ranges, _RANGES))
+    return small_frame(
+        spark,
+        rows,
+        """stage string, lam double, tuning_rmse double, in_range boolean, chosen boolean,
+        at_edge boolean, validation_rmse double""",
+    )
+
+
 def _sweep(data: Dataset, stages: Sequence[Stage], store: Store | None = None) -> DataFrame:
     """The curve of the last stage, on top of the earlier ones at their settled penalties."""
     curves = tuning_curves(data, [*(stage.fixed() for stage in stages[:-1]), stages[-1]], store)
@@ -90,17 +126,24 @@ def _sweep(data: Dataset, stages: Sequence[Stage], store: Store | None = None) -
     return points.withColumn("chosen", F.col("chosen") & F.col("rmse").isNotNull())
 
 
-def sweep_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+def sweep_movie(
+    spark: SparkSession, data_dir: str, lams: Sequence[float] = MOVIE.grid
+) -> DataFrame:
     """Score every candidate penalty of the movie effect on the tuning rows of known movies."""
-    return _sweep(Dataset(spark, data_dir), [MOVIE]).drop("eligible")
+    return _sweep(Dataset(spark, data_dir), [MOVIE.searching(lams)]).drop("eligible")
 
 
-def sweep_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def sweep_user(spark: SparkSession, data_dir: str, lams: Sequence[float] = USER.grid) -> DataFrame:
     """Score every candidate penalty of the user effect on the tuning rows of known users."""
-    return _sweep(Dataset(spark, data_dir), [MOVIE, USER]).drop("eligible")
+    return _sweep(Dataset(spark, data_dir), [MOVIE, USER.searching(lams)]).drop("eligible")
 
 
-def sweep_genre(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sweep_genre(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lams: Sequence[float] = GENRE.grid,
+) -> DataFrame:
     """Score every candidate penalty of the user-genre effect on all tuning rows.
 
     Penalty 0 is shown for comparison and cannot be chosen. The movie and user stages are saved, and
@@ -108,7 +151,7 @@ def sweep_genre(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     data = Dataset(spark, data_dir)
     store = Store(spark, output_dir, data.paths("ratings", "tuning_ratings", "movies"))
-    return _sweep(data, [MOVIE, USER, GENRE], store)
+    return _sweep(data, [MOVIE, USER, GENRE.searching(lams)], store)
 
 
 def sweep_joint_grid(
@@ -120,21 +163,22 @@ def sweep_joint_grid(
 ) -> DataFrame:
     """Score every combination of the three penalties, with no tuning row in any fit.
 
-    This checks the choices that are made one stage at a time. All combinations share two passes
-    over the ratings and one over the tuning rows.
+    This checks the choices that are made one stage at a time. All combinations of up to
+    `MAX_FITS` movie penalties share two passes over the ratings and one over the tuning rows.
     """
     data = Dataset(spark, data_dir)
-    refits = Refits.of(data.valid(), data.genres(), [Fit(F.lit(True), lam) for lam in lams_movie])
-    fits = F.explode(F.sequence(F.lit(0), F.lit(len(lams_movie) - 1)))
-    scored = refits.attach(data.valid("tuning_ratings").withColumn("fit", fits), F.col("fit"))
     later = list(product(lams_user, lams_genre))
     errors = F.array(*(rmse(F.col("rating") - Refits.depths(*lams)["genre"]) for lams in later))
-    by_fit = {fit: rest for fit, *rest in scored.groupBy("fit").agg(errors, F.count("*")).collect()}
-
     points = []
-    for fit, lam_movie in enumerate(lams_movie):
-        fit_errors, n_scored = by_fit.get(fit, ([None] * len(later), 0))
-        points += [(error, (lam_movie, *lams), n_scored) for lams, error in zip(later, fit_errors)]
+    for some in batched(lams_movie, MAX_FITS):
+        refits = Refits.of(data.valid(), data.genres(), [Fit(F.lit(True), lam) for lam in some])
+        fits = F.explode(F.sequence(F.lit(0), F.lit(len(some) - 1)))
+        scored = refits.attach(data.valid("tuning_ratings").withColumn("fit", fits), F.col("fit"))
+        scores = scored.groupBy("fit").agg(errors, F.count("*")).collect()
+        by_fit = {fit: rest for fit, *rest in scores}
+        for fit, lam_movie in enumerate(some):
+            found, n_scored = by_fit.get(fit, ([None] * len(later), 0))
+            points += [(error, (lam_movie, *lams), n_scored) for lams, error in zip(later, found)]
     best = min((point for point in points if point[0] is not None), default=None)
     return small_frame(
         spark,

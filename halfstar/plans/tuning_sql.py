@@ -2,6 +2,13 @@
 
 from halfstar.plans.common_sql import SETS, rmse
 
+# Each stage with the one before it, and its keys.
+_STAGES = {
+    "movie": ("mean", "movie_id"),
+    "user": ("movie", "user_id"),
+    "genre": ("user", "user_id, genres"),
+}
+
 _MATCH = {
     "movie": "e.movie_id = r.movie_id",
     "user": "e.user_id = r.user_id",
@@ -9,23 +16,30 @@ _MATCH = {
 }
 
 
-def _stage(name: str, before: str, keys: str, grid: str, lam: float | None) -> str:
-    """A stage's curve, its effect refitted at `lam` or the best penalty, and what that leaves."""
+def _curve(curve: str, name: str, grid: str) -> str:
+    """The tuning errors of a stage for a list of penalties."""
     eligible, join = ("lam > 0", "LEFT JOIN") if name == "genre" else ("true", "JOIN")
-    penalty = f"(SELECT lam FROM {name}_curve WHERE chosen)" if lam is None else lam
+    before, keys = _STAGES[name]
     return f"""
-{name}_trials AS (SELECT *, CAST(unnest({grid}) AS DOUBLE) AS lam FROM after_{before}),
-{name}_errors AS (
+{curve}_trials AS (SELECT *, CAST(unnest({grid}) AS DOUBLE) AS lam FROM after_{before}),
+{curve}_errors AS (
     SELECT r.lam, {rmse("residual - coalesce(b, 0)")} AS rmse, count(*) AS n_scored
-    FROM {name}_trials r {join} (
+    FROM {curve}_trials r {join} (
         SELECT {keys}, lam, sum(residual) / (count(*) + lam) AS b
-        FROM {name}_trials WHERE NOT held GROUP BY {keys}, lam) e
+        FROM {curve}_trials WHERE NOT held GROUP BY {keys}, lam) e
     ON {_MATCH[name]} AND e.lam = r.lam
     WHERE held GROUP BY r.lam),
-{name}_curve AS (
+{curve} AS MATERIALIZED (
     SELECT lam, rmse, coalesce(n_scored, 0) AS n_scored, {eligible} AS eligible,
            row_number() OVER (ORDER BY eligible DESC, round(rmse, 13), lam) = 1 AS chosen
-    FROM (SELECT CAST(unnest({grid}) AS DOUBLE) AS lam) LEFT JOIN {name}_errors USING (lam)),
+    FROM (SELECT CAST(unnest({grid}) AS DOUBLE) AS lam) LEFT JOIN {curve}_errors USING (lam))"""
+
+
+def _stage(name: str, grid: str, lam: float | None = None) -> str:
+    """A stage's curve, its effect refitted at `lam` or the best penalty, and what that leaves."""
+    before, keys = _STAGES[name]
+    penalty = f"(SELECT lam FROM {name}_curve WHERE chosen)" if lam is None else lam
+    return f"""{_curve(f"{name}_curve", name, grid)},
 {name}_effect AS (
     SELECT {keys}, sum(residual) / (count(*) + {penalty}) AS b FROM after_{before} GROUP BY {keys}),
 after_{name} AS (
@@ -33,16 +47,34 @@ after_{name} AS (
     FROM after_{before} r JOIN {name}_effect e ON {_MATCH[name]})"""
 
 
-def _tuned(lam_movie: float | None = None, lam_user: float | None = None) -> str:
-    return f"""{SETS},
+def _probing_stage(name: str, step: float) -> str:
+    """As `_stage`, over the range between the neighbours of the best probe."""
+    return f"""{_curve(f"{name}_probes", name, "[0, 1, 2, 4, 8, 16, 32, 64]")},
+{name}_range AS (
+    SELECT [i * {step} FOR i IN generate_series((low / {step})::INT, (high / {step})::INT)] AS lams
+    FROM (SELECT chosen, lag(lam, 1, lam) OVER w AS low, lead(lam, 1, lam) OVER w AS high
+          FROM {name}_probes WINDOW w AS (ORDER BY lam))
+    WHERE chosen),
+{_stage(name, f"(SELECT lams FROM {name}_range)")},
+{name}_points AS (
+    SELECT '{name}' AS stage, lam, rmse, true AS in_range, chosen FROM {name}_curve
+    UNION ALL SELECT '{name}', lam, rmse, false, false
+    FROM {name}_probes ANTI JOIN {name}_curve USING (lam))"""
+
+
+_DEV = f"""{SETS},
 dev AS (SELECT *, false AS held FROM train UNION ALL SELECT *, true FROM tune),
-after_mean AS (SELECT *, rating - (SELECT avg(rating) FROM dev) AS residual FROM dev),
-{_stage("movie", "mean", "movie_id", "[i / 2 FOR i IN range(11)]", lam_movie)},
-{_stage("user", "movie", "user_id", "range(11)", lam_user)},
-{_stage("genre", "user", "user_id, genres", "[0, 6, 7, 8, 9, 10, 11, 12]", None)}"""
+after_mean AS (SELECT *, rating - (SELECT avg(rating) FROM dev) AS residual FROM dev)"""
+
+
+def _tuned(lam_movie: float | None = None, lam_user: float | None = None) -> str:
+    return f"""{_DEV},
+{_stage("movie", "[i / 2 FOR i IN range(11)]", lam_movie)},
+{_stage("user", "range(11)", lam_user)},
+{_stage("genre", "[0, 6, 7, 8, 9, 10, 11, 12]")}"""
 
 
-TUNED = f"""{_tuned()},
+_RESULTS = f"""
 curves AS (
     SELECT 'movie' AS stage, * FROM movie_curve
     UNION ALL SELECT 'user', * FROM user_curve
@@ -57,6 +89,18 @@ errors AS (
     FROM (SELECT [{rmse("e0")}, {rmse("e1")}, {rmse("e2")}, {rmse("e3")}] AS errors,
                  count(*) AS n_scored FROM validated))"""
 
+TUNED = f"{_tuned()}, {_RESULTS}"
+
+LAMBDA_RANGES = f"""
+WITH {_DEV}, {_probing_stage("movie", 0.5)}, {_probing_stage("user", 1)},
+{_probing_stage("genre", 1)}, {_RESULTS}
+SELECT stage, lam, p.rmse AS tuning_rmse, in_range, chosen,
+       chosen AND lam IN (64, if(stage = 'genre', 1, 0)) AS at_edge,
+       CASE WHEN chosen THEN e.rmse END AS validation_rmse
+FROM (FROM movie_points UNION ALL FROM user_points UNION ALL FROM genre_points) p
+JOIN errors e USING (stage)
+"""
+
 TUNED_MODEL_ERRORS = f"""
 WITH {TUNED}
 SELECT stage, lam, c.rmse AS tuning_rmse, e.rmse AS validation_rmse, e.n_scored
