@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.fitting import tune_model
+from halfstar.functions.hashing import row_hash
+from halfstar.operators.fitting import TunedModel, tune_model
 from halfstar.operators.joins import lookup
+from halfstar.operators.model import Grids
 from halfstar.operators.profile import activity_curves, summarize
 from halfstar.operators.split import TUNING_SEED, stratified_draw, warm_holdout
 from halfstar.plans.holdout import label_subsets
@@ -17,60 +19,77 @@ from halfstar.session import run_together, small_frame
 from halfstar.sources import archives, delimited
 from halfstar.sources.archives import EXPORT, Members
 from halfstar.sources.dataset import RATING_COLUMNS
-from halfstar.sources.scratch import materialize
+from halfstar.sources.landing import skipped_files
+from halfstar.sources.scratch import materialize, released_afterwards
 from halfstar.sources.store import Store
 
-_COLUMNS = (*RATING_COLUMNS, "title", "genres")
-_SIDE_TABLES = ("rejected_archives", "rejected_lines", "catalogue")
+_SETS = ("dev", "validation")
+_SIDE_TABLES = ("rejected_archives", "rejected_lines", "catalogue", "descriptions")
 
 
-class _Unpacked:
+def _description() -> Column:
+    """A number that stands for a movie's title and genres while ratings are shuffled and drawn."""
+    return F.when(F.isnotnull("title"), row_hash(["title", "genres"])).alias("description")
+
+
+def _described(rows: DataFrame, descriptions: DataFrame) -> DataFrame:
+    described = lookup(rows, ["movie_id", "description"], descriptions)
+    return described.select(*RATING_COLUMNS, "title", "genres")
+
+
+class _Delivery:
     """A folder of archives, unpacked once, and the tables that come straight from it."""
 
     def __init__(self, spark: SparkSession, folder: str, members: Members):
-        files = archives.read_archives(spark, folder)
-        self._blocks = materialize(archives.unpack_blocks(files, "path", members))
-        self._rating_lines = self._lines(members.ratings)
-        entries = delimited.parse_movies(self._lines(members.movies), ["path", "line_no"])
+        unpacked = archives.unpack_archives(archives.read_archives(spark, folder), members)
+        self._rejected = unpacked.faulty.drop("intact").union(skipped_files(spark, folder))
+        lines = unpacked.lines(loadable_only=True)
+        self._rating_lines, movie_lines = (
+            lines.where(F.col("member_name") == name).drop("member_name")
+            for name in (members.ratings, members.movies)
+        )
+        entries = delimited.parse_movies(movie_lines, ["path", "line_no"])
         first = F.min_by(F.struct("title", "genres"), "line_no").alias("entry")
         per_archive = entries.groupBy("path", "movie_id").agg(first)
         self._catalogues = materialize(per_archive.select("path", "movie_id", "entry.*"))
 
-    def _lines(self, member: str) -> DataFrame:
-        wanted = F.col("status").isin(*archives.LOADABLE) & (F.col("member_name") == member)
-        return archives.block_lines(self._blocks.where(wanted)).select("path", "line_no", "line")
-
     def ratings(self) -> DataFrame:
-        """All loadable ratings, each described by the first entry in its archive's catalogue."""
-        ratings = delimited.parse_ratings(self._rating_lines, ["path"])
-        return lookup(ratings, ["path", "movie_id"], self._catalogues).select(*_COLUMNS)
+        """All loadable ratings, each with the first `description` in its archive's catalogue."""
+        archive = F.xxhash64("path").alias("archive")
+        ratings = delimited.parse_ratings(self._rating_lines.select(archive, "line"), ["archive"])
+        listed = self._catalogues.select(archive, "movie_id", _description())
+        return lookup(ratings, ["archive", "movie_id"], listed).drop("archive")
 
     def side_tables(self) -> list[DataFrame]:
         """The tables that `_SIDE_TABLES` names."""
-        unloadable = self._blocks.where(~F.col("status").isin(*archives.LOADABLE))
         return [
-            unloadable.where(F.isnull("member_name")).select("path", "status"),
+            self._rejected,
             delimited.reject_ratings(self._rating_lines),
             delimited.one_entry_each(self._catalogues, ["path"], last=False).drop("path"),
+            self._catalogues.drop("path").distinct().select("*", _description()),
         ]
 
 
 def _dev_and_validation(store: Store, folder: str, members: Members) -> list[DataFrame]:
-    sets = ["dev", "validation"]
-    if store.is_done(*sets, *_SIDE_TABLES):
-        return [store.read(name) for name in sets]
-    unpacked = _Unpacked(store.spark, folder, members)
-    write_sets = partial(store.steps, sets, lambda: warm_holdout(unpacked.ratings()))
-    write_others = partial(store.steps, _SIDE_TABLES, unpacked.side_tables)
-    return run_together(store.spark, [write_sets, write_others])[0]
+    if store.is_done(*_SETS, *_SIDE_TABLES):
+        return [store.read(name) for name in _SETS]
+    with released_afterwards():
+        delivery = _Delivery(store.spark, folder, members)
+        write_others = partial(store.steps, _SIDE_TABLES, delivery.side_tables)
+        sets, (*_, descriptions) = run_together(
+            store.spark, [lambda: warm_holdout(delivery.ratings()), write_others]
+        )
+        return store.steps(_SETS, lambda: [_described(rows, descriptions) for rows in sets])
 
 
 def _training_and_tuning(store: Store, dev: DataFrame) -> list[DataFrame]:
     def draw() -> list[DataFrame]:
-        drawn = stratified_draw(dev, TUNING_SEED)
-        return [drawn.where(F.col("held") == held).select(*_COLUMNS) for held in (False, True)]
+        drawn = stratified_draw(dev.select(*RATING_COLUMNS, _description()), TUNING_SEED)
+        descriptions = store.read("descriptions")
+        return [_described(drawn.where(side), descriptions) for side in ("NOT held", "held")]
 
-    return store.steps(["train", "tune"], draw)
+    with released_afterwards():
+        return store.steps(["train", "tune"], draw)
 
 
 def prepare_rating_sets(
@@ -80,9 +99,9 @@ def prepare_rating_sets(
 
     A tenth of each rating stratum is drawn for validation; drawn rows whose user or movie would be
     missing from the development set go back to it. Writes `dev` and `validation`, and sets what
-    cannot be loaded aside in `rejected_archives` and `rejected_lines`. With `catalogue`, each
-    movie's entry from the first archive by path that lists it, the output folder can be other jobs'
-    input.
+    cannot be loaded, hidden and empty files too, aside in `rejected_archives` and `rejected_lines`.
+    `descriptions` has every title and genres given for a movie. With `catalogue`, each movie's
+    entry from the first archive by path that lists it, the output folder can be other jobs' input.
     """
     store = Store(spark, output_dir, inputs=[archive_dir], settings=members)
     dev, validation = _dev_and_validation(store, archive_dir, members)
@@ -90,7 +109,11 @@ def prepare_rating_sets(
 
 
 def archive_to_tuned_model(
-    spark: SparkSession, archive_dir: str, output_dir: str | None = None, members: Members = EXPORT
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str | None = None,
+    members: Members = EXPORT,
+    grids: Grids = Grids(),
 ) -> DataFrame:
     """Run everything: load zipped exports, split, profile, tune, publish and validate the model.
 
@@ -107,9 +130,10 @@ def archive_to_tuned_model(
         n_validation = validation.count()
         return n_validation, n_validation + summary.first().n_ratings
 
-    sizes, tuned = run_together(
-        spark, [describe, lambda: tune_model(*_training_and_tuning(store, dev), store=store)]
-    )
+    def tune() -> TunedModel:
+        return tune_model(*_training_and_tuning(store, dev), grids.stages(), store=store)
+
+    sizes, tuned = run_together(spark, [describe, tune])
     errors = publish_tuned(tuned, validation, store)
     rows = [("mean", 0.0, None, True, errors["mean"].rmse, *sizes)]
     for stage, curve in tuned.curves.items():

@@ -9,19 +9,26 @@ from halfstar.functions.fields import is_rating_line
 from halfstar.operators.joins import lookup
 from halfstar.sources import archives, delimited
 from halfstar.sources.dataset import Dataset
+from halfstar.sources.landing import skipped_files
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
 
 
 def list_archive_lines(
-    spark: SparkSession, archive_dir: str, members: archives.Members = archives.EXPORT
+    spark: SparkSession,
+    archive_dir: str,
+    members: archives.Members = archives.EXPORT,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """List the numbered lines of the ratings and catalogue files in a folder of zip archives.
 
-    A member that is missing or damaged gives no lines and does not stop the job.
+    A member that is missing or damaged gives no lines and does not stop the job. Writes
+    `rejected_archives`, which names every file that gave no ratings or was not read.
     """
-    blocks = archives.unpack_blocks(archives.read_archives(spark, archive_dir), "path", members)
-    return archives.block_lines(blocks).select("path", "member_name", "line_no", "line")
+    unpacked = archives.unpack_archives(archives.read_archives(spark, archive_dir), members)
+    rejected = unpacked.faulty.drop("intact").union(skipped_files(spark, archive_dir))
+    Store(spark, output_dir).write("rejected_archives", rejected)
+    return unpacked.lines()
 
 
 def check_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +52,12 @@ def load_rating_files(
 ) -> DataFrame:
     """Load a folder of `user::movie::rating::epoch seconds` files, skipping bad lines.
 
-    Replaces the table `ratings`, so a rerun adds nothing twice.
+    Replaces the table `ratings`, so a rerun adds nothing twice, and `skipped_files`, which names
+    the hidden and the empty files.
     """
     ratings = delimited.parse_ratings(delimited.read_lines(spark, file_dir))
-    return Store(spark, output_dir).write("ratings", ratings)
+    skipped = skipped_files(spark, file_dir)
+    return Store(spark, output_dir).write_all(ratings=ratings, skipped_files=skipped)[0]
 
 
 def reject_rating_lines(
@@ -75,12 +84,15 @@ def load_movie_files(
     """Load a folder of `movie::title::genres` files, one row per line however malformed it is.
 
     Replaces `movie_entries`, which it returns, and `catalogue`, which has one entry per valid id:
-    that from the last file by name, and among those the one that sorts last.
+    that from the last file by name, and among those the one that sorts last. `skipped_files` names
+    the hidden and the empty files.
     """
     entries = delimited.parse_movies(delimited.read_lines(spark, file_dir), ["file_name"])
     catalogue = delimited.one_entry_each(entries, ["file_name", "title", "genres"], last=True)
-    loaded, _ = Store(spark, output_dir).write_all(
-        movie_entries=entries.drop("file_name"), catalogue=catalogue.drop("file_name")
+    loaded, *_ = Store(spark, output_dir).write_all(
+        movie_entries=entries.drop("file_name"),
+        catalogue=catalogue.drop("file_name"),
+        skipped_files=skipped_files(spark, file_dir),
     )
     return loaded
 

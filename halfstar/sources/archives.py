@@ -13,23 +13,25 @@ import lzma
 import struct
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
-from typing import BinaryIO
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from halfstar.sources.filesystem import in_task
+from halfstar.operators.joins import fits_broadcast, lookup
+from halfstar.sources.scratch import materialize
 
 # The size of a block of lines, and how much text a task gathers before it hands blocks to Spark.
 BLOCK_CHARACTERS = 1 << 15
 BATCH_CHARACTERS = 1 << 22
 
-# Larger archives do not travel as one binary value; the task reads them from storage bit by bit.
-MAX_INLINE_BYTES = 256 << 20
-
 # The statuses of archives whose ratings can be loaded.
 LOADABLE = ("ok", "no_movies")
 
@@ -58,79 +60,47 @@ class Members:
 EXPORT = Members()
 
 
-class StorageError(Exception):
-    """Storage failed during a read. The task must be tried again; the archive is not to blame."""
-
-
-class _StoredFile(io.RawIOBase):
-    """A file in storage whose read errors cannot be mistaken for damage to the archive."""
-
-    def __init__(self, uri: str):
-        system, path = in_task(uri)
-        self._file = system.open_input_file(path)
-        self.seek, self.tell, self.seekable = self._file.seek, self._file.tell, self._file.seekable
-
-    def read(self, size: int = -1) -> bytes:
-        try:
-            return self._file.read(size if size >= 0 else None)
-        except OSError as error:
-            raise StorageError(str(error)) from error
-
-
 class _Archive:
-    """An archive after one pass that verifies its members' checksums and counts their lines."""
+    """One pass over an archive. Its `status` and `line_counts` hold once `blocks` is exhausted."""
 
-    def __init__(self, source: BinaryIO | None, members: Members):
+    def __init__(self, content: bytes | None, members: Members):
+        self._content, self._members = content, members
         self.line_counts: dict[str, int] = {}
-        self.status = "empty" if source is None else self._verify(source, members)
+        self.status = "unreadable" if content else "empty"
 
-    def _verify(self, source: BinaryIO, members: Members) -> str:
+    def blocks(self) -> Iterator[tuple[str, int, str]]:
+        """Each member's name, a line's number, and whole lines from there on, joined by line feeds.
+
+        A checksum comes last, so damage may show only after some blocks. The member then gets no
+        line count.
+        """
         try:
-            self._zip = zipfile.ZipFile(source)
+            archive = zipfile.ZipFile(io.BytesIO(self._content))
         except _DAMAGE:
-            return "unreadable"
-        present = {members.ratings, members.movies}.intersection(self._zip.namelist())
+            return
+        ratings, movies = self._members.ratings, self._members.movies
+        present = {ratings, movies}.intersection(archive.namelist())
         for member in sorted(present):
-            try:
-                self.line_counts[member] = sum(text.count("\n") + 1 for text in self.blocks(member))
-            except _DAMAGE:
-                continue
-        if len(self.line_counts) < len(present):
-            return "unreadable"
-        if members.ratings not in present:
-            return "no_ratings"
-        return "ok" if members.movies in present else "no_movies"
-
-    def blocks(self, member: str) -> Iterator[str]:
-        """The member as blocks of whole lines, joined by line feeds whatever their endings were."""
-        with io.TextIOWrapper(self._zip.open(member), "utf-8", "replace", newline=None) as text:
-            while block := text.read(BLOCK_CHARACTERS) + text.readline():
-                yield block.removesuffix("\n")
-
-
-def _open(batches: Iterable[pa.RecordBatch], members: Members) -> Iterator[tuple[dict, _Archive]]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row.get("stored_at"):
-                yield row, _Archive(_StoredFile(row["stored_at"]), members)
-            else:
-                yield row, _Archive(io.BytesIO(row["content"]) if row["content"] else None, members)
-
-
-def _sources(archives: DataFrame, carried: list[str]) -> DataFrame:
-    """The carried columns, followed by those that say where an archive's bytes are."""
-    return archives.select(*carried, *sorted({"content", "stored_at"} & set(archives.columns)))
-
-
-def read_archives(
-    spark: SparkSession, folder: str, max_inline_bytes: int = MAX_INLINE_BYTES
-) -> DataFrame:
-    """Each non-empty file in and below a folder: its `path`, and its bytes or their place."""
+            with suppress(*_DAMAGE):
+                lines = 0
+                with io.TextIOWrapper(archive.open(member), "utf-8", "replace") as text:
+                    while block := text.read(BLOCK_CHARACTERS) + text.readline():
+                        block = block.removesuffix("\n")
+                        yield member, lines + 1, block
+                        lines += block.count("\n") + 1
+                self.line_counts[member] = lines
+        if len(self.line_counts) == len(present):
+            complete = "ok" if movies in present else "no_movies"
+            self.status = complete if ratings in present else "no_ratings"
+
+
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` and `content` of each file in and below a folder, but for its `skipped_files`.
+
+    Spark reads a file whole, and fails on one of 2 GB or more.
+    """
     files = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
-    is_large = F.col("length") > max_inline_bytes
-    inline = files.where(~is_large).select("path", "content")
-    in_place = files.where(is_large).select("path", F.col("path").alias("stored_at"))
-    return inline.unionByName(in_place, allowMissingColumns=True)
+    return files.select("path", "content")
 
 
 def inspect_archives(archives: DataFrame, members: Members = EXPORT) -> DataFrame:
@@ -139,13 +109,15 @@ def inspect_archives(archives: DataFrame, members: Members = EXPORT) -> DataFram
     The status is the first that applies of `empty`, `unreadable`, `no_ratings`, `no_movies` and
     `ok`. A count is null if its member is missing or the archive is unreadable.
     """
-    carried = [name for name in archives.columns if name not in ("content", "stored_at")]
+    carried = archives.drop("content").columns
     found = [("status", pa.string()), ("n_rating_lines", pa.int64()), ("n_movie_lines", pa.int64())]
 
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row, archive in _open([batch], members):
+            for row in batch.to_pylist():
+                archive = _Archive(row["content"], members)
+                deque(archive.blocks(), maxlen=0)
                 counts = {} if archive.status == "unreadable" else archive.line_counts
                 row["status"] = archive.status
                 row["n_rating_lines"] = counts.get(members.ratings)
@@ -155,37 +127,50 @@ def inspect_archives(archives: DataFrame, members: Members = EXPORT) -> DataFram
             yield pa.RecordBatch.from_pylist(rows, pa.schema(fields))
 
     schema = archives.select(*carried).schema.toDDL()
-    return _sources(archives, carried).mapInArrow(
+    return archives.mapInArrow(
         inspect, f"{schema}, status string, n_rating_lines long, n_movie_lines long"
     )
 
 
-def unpack_blocks(archives: DataFrame, key: str, members: Members = EXPORT) -> DataFrame:
-    """The intact members as blocks of `text`, evenly spread over the partitions.
+def _spread(blocks: DataFrame) -> DataFrame:
+    return blocks.repartition("path", "member_name", "first_line")
+
+
+class Unpacked(NamedTuple):
+    """Written tables: the `blocks` of text of all archives, and the archives that are `faulty`."""
+
+    blocks: DataFrame
+    faulty: DataFrame
+
+    def lines(self, loadable_only: bool = False) -> DataFrame:
+        """Each `line` of the intact members, with `path`, `member_name` and `line_no` from 1."""
+        judged = lookup(self.blocks, ["path"], self.faulty)
+        if not fits_broadcast(self.faulty):
+            judged = _spread(judged)
+        is_intact = F.array_contains("intact", F.col("member_name")) & F.lit(not loadable_only)
+        lines = judged.where(F.isnull("status") | is_intact).select(
+            "*", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+        )
+        line_no = (F.col("first_line") + F.col("line_no")).alias("line_no")
+        return lines.select("path", "member_name", line_no, "line")
 
-    `key` names the column that identifies an archive. Every row has the archive's `status`, and
-    every archive also gives one row without a `member_name`, so that none goes unnoticed.
-    """
-    fields = [
-        ("status", pa.string()),
-        ("member_name", pa.string()),
-        ("first_line", pa.int64()),
-        ("text", pa.string()),
-    ]
+
+def unpack_archives(archives: DataFrame, members: Members = EXPORT) -> Unpacked:
+    """Inflate each member once, into blocks that are evenly spread over the partitions."""
+    columns = """path string, member_name string, first_line long, text string,
+        status string, intact array<string>"""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
-        for row, archive in _open([batch], members):
-            head = {key: row[key], "status": archive.status}
-            yield head
-            for member in archive.line_counts:
-                first_line = 1
-                for text in archive.blocks(member):
-                    yield {**head, "member_name": member, "first_line": first_line, "text": text}
-                    first_line += text.count("\n") + 1
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            archive = _Archive(content.as_py(), members)
+            for block in archive.blocks():
+                yield dict(zip(schema.names, (path, *block)))
+            if archive.status not in LOADABLE:
+                yield {"path": path, "status": archive.status, "intact": list(archive.line_counts)}
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            schema = pa.schema([batch.schema.field(key), *fields])
             pending, characters = [], 0
             for row in rows_of(batch):
                 pending.append(row)
@@ -195,15 +180,7 @@ def unpack_blocks(archives: DataFrame, key: str, members: Members = EXPORT) -> D
                     pending, characters = [], 0
             yield pa.RecordBatch.from_pylist(pending, schema)
 
-    schema = archives.select(key).schema.toDDL()
-    blocks = _sources(archives, [key]).mapInArrow(
-        unpack, f"{schema}, status string, member_name string, first_line long, text string"
-    )
-    return blocks.repartition(key, "member_name", "first_line")
-
-
-def block_lines(blocks: DataFrame) -> DataFrame:
-    """One row per `line` of the blocks, with its `line_no` from 1 within the member."""
-    lines = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    numbered = lines.withColumn("line_no", F.col("first_line") + F.col("line_no"))
-    return numbered.drop("first_line", "text")
+    unpacked = archives.select("path", "content").mapInArrow(unpack, columns)
+    rows = materialize(_spread(unpacked))
+    faulty = rows.where(F.isnotnull("status")).select("path", "status", "intact")
+    return Unpacked(rows.where(F.isnull("status")).drop("status", "intact"), materialize(faulty))

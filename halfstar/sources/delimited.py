@@ -24,7 +24,11 @@ def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `line` for every line of the UTF-8 files in and below a folder."""
+    """`file_name` and `line` for every line of the UTF-8 files in and below a folder.
+
+    A byte-order mark at the very start belongs to the file, and any other to its line. The
+    `landing.skipped_files` are not read.
+    """
     return _lines(spark.read, folder)
 
 

@@ -11,6 +11,7 @@ from halfstar.functions.metrics import or_zero
 from halfstar.operators.joins import stack
 from halfstar.session import run_together
 from halfstar.sources import delimited
+from halfstar.sources.landing import skipped_files
 from halfstar.sources.store import Store
 from halfstar.streaming.runner import CATCH_UP, StreamOptions, for_each_batch
 
@@ -45,9 +46,11 @@ def stream_rating_files(
     """Load every rating file that lands in a folder exactly once, and keep a ledger of them.
 
     Appends to `loaded_ratings`, `quarantined_lines` and `ledger`, and returns the ledger per file
-    name. Files must appear whole, for instance by being moved into the folder.
+    name. Files must appear whole, for instance by being moved into the folder. `skipped_files`
+    names the hidden and the empty files that were there when the stream last started.
     """
     store = Store(spark, output_dir)
+    store.write("skipped_files", skipped_files(spark, file_dir))
     ledger = store.table("ledger", _LEDGER)
     tables = [store.table("loaded_ratings"), store.table("quarantined_lines"), ledger]
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.plans import ingest
 from halfstar.sources import archives, delimited
 from halfstar.sources.store import Store
+from halfstar.streaming.files import stream_rating_files
 from tests.compare import assert_rows
 from tests.tables import ODD_MOVIE_LINES, ODD_RATING_LINES, write_tables, zipped
 
@@ -117,14 +118,12 @@ def test_archives_are_judged_and_copies_found(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("max_inline_bytes", [archives.MAX_INLINE_BYTES, 0])
-def test_only_intact_named_members_give_lines(spark, tmp_path, max_inline_bytes):
+def test_only_intact_named_members_give_lines(spark, tmp_path):
     folder = tmp_path / "with space"
     folder.mkdir()
     for number, content in ARCHIVES.items():
         (folder / f"{number}.zip").write_bytes(content or b"")
-    files = archives.read_archives(spark, folder, max_inline_bytes)
-    lines = archives.block_lines(archives.unpack_blocks(files, "path"))
+    lines = ingest.list_archive_lines(spark, folder)
     number = F.regexp_extract("path", r"(\d+)\.zip", 1).cast("int")
     assert_rows(
         lines.select(number, "member_name", "line_no", "line"),
@@ -136,6 +135,34 @@ def test_only_intact_named_members_give_lines(spark, tmp_path, max_inline_bytes)
     )
 
 
+def test_damage_that_shows_only_at_the_end_withdraws_all_lines(spark, tmp_path):
+    content = zipped({RATINGS: b"1::2::3::4\n" * 50_000 + b"last"}, zipfile.ZIP_STORED)
+    (tmp_path / "a.zip").write_bytes(content.replace(b"last", b"lost"))
+    assert ingest.list_archive_lines(spark, tmp_path).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job", [ingest.load_rating_files, ingest.load_movie_files, stream_rating_files]
+)
+def test_every_text_file_is_loaded_or_named_as_skipped(spark, tmp_path, output, job):
+    folder, hidden = tmp_path / "_in", ["_b.dat", ".c.dat", "_old/d.dat", "e.dat._COPYING_"]
+    for name in ["a.dat", "_day=1/f.dat", *hidden, "_SUCCESS"]:
+        write_lines(folder / name, ["1::2::3::4"])
+    write_lines(folder / "empty.dat", [])
+    assert job(spark, folder, output).count() == 2
+    skipped = [*((name, "hidden") for name in hidden), ("empty.dat", "empty")]
+    expected = [(f"file:{folder}/{name}", status) for name, status in skipped]
+    assert_rows(Store(spark, output).read("skipped_files"), expected)
+
+
+def test_only_the_byte_order_mark_that_starts_a_file_is_no_part_of_a_line(spark, tmp_path, output):
+    line = "\ufeff1::2::3::4"
+    write_lines(tmp_path / "in" / "a.dat", [line, line])
+    ledger = stream_rating_files(spark, tmp_path / "in", output)
+    assert_rows(ledger.select("n_good", "n_bad"), [(1, 1)])
+    assert_rows(Store(spark, output).read("quarantined_lines").select("line"), [(line,)])
+
+
 def test_one_large_archive_is_spread_over_tasks_with_its_lines_in_order(
     spark, tmp_path, as_if_large
 ):
