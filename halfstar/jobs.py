@@ -1,6 +1,7 @@
 """All jobs, by area."""
 
 from halfstar.plans import (
+    deliveries,
     effects,
     evaluation,
     exports,
@@ -71,6 +72,7 @@ AREAS = {
     ],
     "Tuning": [
         tuning.train_tuned_model,
+        tuning.find_lambda_ranges,
         tuning.sweep_movie,
         tuning.sweep_user,
         tuning.sweep_genre,
@@ -99,6 +101,8 @@ AREAS = {
         serving.score_validation,
         serving.best_movies,
         serving.recommend_unrated,
+        serving.recommend_from_tuned_model,
+        serving.evaluate_recommendations,
         serving.rank_requested_movies,
         serving.similar_movies,
     ],
@@ -107,6 +111,7 @@ AREAS = {
         upkeep.merge_rating_feed,
         upkeep.fold_in_users,
         upkeep.refresh_genre_effects,
+        deliveries.update_model_from_deliveries,
     ],
     "Structure and factors": [
         structure.activity_core,
@@ -117,6 +122,7 @@ AREAS = {
         factors.factorize_residuals,
         factors.tune_factor_model,
         factors.recommend_by_factors,
+        factors.serve_factor_model,
     ],
     "Estimates": [
         sketches.approx_cardinalities,

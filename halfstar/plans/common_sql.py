@@ -36,7 +36,7 @@ train AS {valid("ratings")},
 tune AS {valid("tuning_ratings")},
 validation AS {valid("validation_ratings")}"""
 
-FIT = f"""{SETS},
+EFFECTS = """
 mean AS (SELECT avg(rating) AS mu FROM train),
 after_mean AS (SELECT *, rating - (SELECT mu FROM mean) AS residual FROM train),
 movie_effect AS (
@@ -58,6 +58,8 @@ genre_effect AS (
            sum(residual) / (count(*) + 9) AS b_genre
     FROM after_user GROUP BY ALL)"""
 
+FIT = f"{SETS}, {EFFECTS}"
+
 MOVIE_LABELS = """
 pieces AS (
     SELECT DISTINCT movie_id, trim(piece, ' ') AS genre

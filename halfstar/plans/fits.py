@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.metrics import or_zero, shrunk_mean
 from halfstar.operators.fitting import Curve, TunedModel, fit_model, sweep_penalties, tune_model
-from halfstar.operators.model import MOVIE, STAGES, USER, Model, Stage
+from halfstar.operators.model import MOVIE, STAGES, USER, Effect, Model, Stage
 from halfstar.operators.sparse import rating_pairs
 from halfstar.sources.dataset import Dataset
-from halfstar.sources.models import commit_model, load_model, model_version
+from halfstar.sources.models import commit_model, extend_model, load_model, model_version
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
 
@@ -29,10 +31,12 @@ def settled_model(
     return fit_model(data.valid(), stages, catalogue=_catalogue(data, stages), store=store)
 
 
-def tuned_model(data: Dataset, store: Store | None = None) -> TunedModel:
+def tuned_model(
+    data: Dataset, stages: Sequence[Stage] = STAGES, store: Store | None = None
+) -> TunedModel:
     """All stages tuned on `tuning_ratings`, and refitted on that and `ratings` together."""
     training, tuning = data.valid(), data.valid("tuning_ratings")
-    return tune_model(training, tuning, catalogue=data.genres(), store=store)
+    return tune_model(training, tuning, stages, catalogue=data.genres(), store=store)
 
 
 def tuning_curves(
@@ -50,13 +54,34 @@ def _with_stages(model: Model, stages: Sequence[Stage]) -> Model:
     return model.up_to(stages[-1].name)
 
 
+def fitted_ratings(data: Dataset, model: Model) -> DataFrame:
+    """The rows that a stored model was fitted on: `ratings`, with or without `tuning_ratings`."""
+    rows = data.valid()
+    if rows.count() < model.n:
+        rows = rows.unionByName(data.valid("tuning_ratings"))
+    n, mean = rows.agg(F.count("*"), or_zero(F.avg("rating"))).first()
+    if n != model.n or not math.isclose(mean, model.mu or 0.0):
+        raise ValueError(f"The stored model was not fitted on the ratings in {data.folder}.")
+    return rows
+
+
+def _next_effect(data: Dataset, model: Model, stage: Stage) -> Effect:
+    residuals = model.residualize(fitted_ratings(data, model), _catalogue(data, [stage]))
+    effect = shrunk_mean(F.sum("residual"), F.count("*"), stage.lam).alias("effect")
+    return Effect(stage, residuals.groupBy(*stage.keys).agg(F.count("*").alias("n"), effect))
+
+
 def stored_model(
     data: Dataset, store: Store, stages: Sequence[Stage] = STAGES, corrected: bool = True
 ) -> Model:
-    """The store's current model. If it has none, the settled model is published there first."""
+    """The store's current model. Stages that it lacks are first fitted and published."""
     if model_version(store) is None:
         commit_model(settled_model(data, stages, store), store)
-    return _with_stages(load_model(store, corrected), stages)
+    model = load_model(store, corrected)
+    for stage in stages[len(model.effects) :]:
+        extend_model(store, _next_effect(data, load_model(store, corrected=False), stage))
+        model = load_model(store, corrected)
+    return _with_stages(model, stages)
 
 
 def given_model(data: Dataset, model_dir: str | None, stages: Sequence[Stage] = STAGES) -> Model:
@@ -66,6 +91,14 @@ def given_model(data: Dataset, model_dir: str | None, stages: Sequence[Stage] =
     return _with_stages(load_model(Store(data.spark, model_dir)), stages)
 
 
+def known_ratings(data: Dataset, model: Model, model_dir: str | None) -> DataFrame:
+    """The ratings that `given_model` rests on, whose movies are not to be recommended again."""
+    if model_dir is None:
+        return data.valid()
+    current = Store(data.spark, model_dir).table("current_ratings")
+    return current.read() if current.newest() else fitted_ratings(data, model)
+
+
 def residual_entries(
     model: Model, ratings: DataFrame, catalogue: DataFrame | None = None
 ) -> DataFrame:

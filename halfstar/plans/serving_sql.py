@@ -1,9 +1,9 @@
 """What the jobs in `serving` return, in DuckDB SQL. Lists are found by trying every candidate."""
 
 from halfstar.plans.common_sql import FIT, MOVIE_LABELS, predicted
+from halfstar.plans.tuning_sql import TUNED
 
-MODEL_TERMS = f"""
-WITH {FIT}
+TERMS = """
 SELECT 'movie' AS term, movie_id, CAST(NULL AS BIGINT) AS user_id, CAST(NULL AS VARCHAR) AS genres,
        n_movie AS n, CAST(2 AS DOUBLE) AS lam, b_movie AS estimate
 FROM movie_effect
@@ -12,6 +12,8 @@ UNION ALL SELECT 'genre', NULL, user_id, genres, n_genre, 9, b_genre FROM genre_
 UNION ALL SELECT 'mu', NULL, NULL, NULL, count(*), 0, avg(rating) FROM train HAVING count(*) > 0
 """
 
+MODEL_TERMS = f"WITH {FIT} {TERMS}"
+
 VALIDATION_PREDICTIONS = f"""
 WITH {FIT}
 SELECT user_id, movie_id, rating, rated_at, mu AS p_mean, mu + b_movie AS p_movie,
@@ -44,6 +46,51 @@ SELECT user_id,
 FROM {predicted("unrated")} QUALIFY place <= 10
 """
 
+TUNED_RECOMMENDATIONS = f"""
+WITH {TUNED},
+offered AS (
+    SELECT user_id, b AS b_user, unnest((SELECT list(movie_id) FROM movie_effect)) AS movie_id
+    FROM user_effect),
+unrated AS (FROM offered JOIN movies USING (movie_id) ANTI JOIN dev USING (user_id, movie_id)),
+scored AS (
+    SELECT r.user_id, movie_id, title, m.b AS b_movie, b_user, coalesce(g.b, 0) AS b_genre,
+           (SELECT avg(rating) FROM dev) + m.b + b_user + coalesce(g.b, 0) AS prediction
+    FROM unrated r JOIN movie_effect m USING (movie_id)
+    LEFT JOIN genre_effect g ON g.user_id = r.user_id AND g.genres IS NOT DISTINCT FROM r.genres)
+SELECT user_id,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, movie_id)
+            AS INTEGER) AS place,
+       * EXCLUDE (user_id)
+FROM scored QUALIFY place <= 10
+"""
+
+RECOMMENDATION_QUALITY = f"""
+WITH {FIT},
+listed AS (SELECT movie_id, genres FROM movie_effect JOIN movies USING (movie_id)),
+offered AS (
+    SELECT user_id, unnest((SELECT list(movie_id) FROM listed)) AS movie_id FROM user_effect),
+unrated AS (FROM offered JOIN listed USING (movie_id) ANTI JOIN train USING (user_id, movie_id)),
+liked AS (
+    SELECT user_id, movie_id, 1 / count(*) OVER (PARTITION BY user_id) AS share
+    FROM unrated SEMI JOIN (FROM validation WHERE rating >= 4) USING (user_id, movie_id)),
+lists AS (
+    FROM (SELECT user_id, movie_id, unnest(['model', 'popularity']) AS recommender,
+                 unnest([round(prediction, 9), n_movie]) AS score
+          FROM {predicted("unrated")})
+    QUALIFY 10 >= row_number() OVER (
+        PARTITION BY recommender, user_id ORDER BY score DESC, movie_id)),
+sizes AS (
+    SELECT unnest(['model', 'popularity']) AS recommender,
+           (SELECT count(DISTINCT user_id) FROM liked) AS n_users,
+           (SELECT count(*) FROM listed) AS n_movies)
+SELECT recommender, n_users, count(share) AS n_hits,
+       n_hits / nullif(10 * n_users, 0) AS precision_at_10,
+       coalesce(sum(share), 0) / nullif(n_users, 0) AS recall_at_10,
+       count(DISTINCT movie_id) AS n_recommended, n_recommended / nullif(n_movies, 0) AS coverage
+FROM sizes LEFT JOIN lists USING (recommender) LEFT JOIN liked USING (user_id, movie_id)
+GROUP BY recommender, n_users, n_movies
+"""
+
 RANKED_REQUESTS = f"""
 WITH {FIT},
 asked AS (

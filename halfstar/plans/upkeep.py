@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import or_zero, shrunk_mean
 from halfstar.functions.ratings import event_fault, is_new_rating
-from halfstar.operators.joins import join_on, lookup, narrow, without_keys
+from halfstar.operators.joins import join_on, lookup, narrow, stack, without_keys
 from halfstar.operators.model import GENRE, Model
 from halfstar.operators.standings import PAIR, event_entries, loaded_entries, precedence, standings
-from halfstar.plans.fits import WITHOUT_GENRE, settled_model, stored_model
+from halfstar.plans.fits import WITHOUT_GENRE, fitted_ratings, stored_model
 from halfstar.session import run_together
 from halfstar.sources.dataset import RATING_COLUMNS, Dataset
 from halfstar.sources.delimited import one_entry_each, parse_movies
-from halfstar.sources.models import commit_model, correct_effect, model_version
+from halfstar.sources.models import GENRE_CHANGES, correct_effect, since_fit
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import DELETED, Store, Table
 
+_CHANGES = "movie_id long, line_id long, genres string, old_genres string"
+
 
 def _seeded(store: Store, name: str, rows: DataFrame) -> Table:
     """The table, written from `rows` first if the store does not have it yet."""
@@ -35,29 +37,68 @@ def _latest_entries(lines: DataFrame) -> DataFrame:
     return one_entry_each(parse_movies(lines, ["line_id"]), ["line_id"], last=True)
 
 
-def merge_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert delivered catalogue lines into the stored catalogue; the last line of a movie wins.
+def catalogue_table(data: Dataset, store: Store) -> Table:
+    """The stored `catalogue`, which starts from `movies`."""
+    undelivered = data.table("movies").withColumn("line_id", F.lit(None).cast("long"))
+    return _seeded(store, "catalogue", undelivered)
 
-    Keeps the table `catalogue`, which starts from `movies`, and puts lines without a valid id in
-    `rejected_movie_lines`. `outcome` compares each stored movie with its row in `movies`.
-    """
-    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    movies, lines = data.table("movies"), data.table("movie_lines")
+
+def rating_table(data: Dataset, store: Store) -> Table:
+    """The stored `current_ratings`, which start from each pair's latest row in `ratings`."""
+    loaded = standings(loaded_entries(data.valid())).select(*RATING_COLUMNS, "event_id")
+    return _seeded(store, "current_ratings", loaded)
+
+
+def apply_catalogue_lines(data: Dataset, store: Store, lines: DataFrame) -> DataFrame:
+    """Merge lines into the stored catalogue, set those without an id aside, and return it."""
     rejected = parse_movies(lines, lines.columns).where(F.isnull("movie_id")).select(*lines.columns)
     store.table("rejected_movie_lines").upsert(rejected, ["line_id"])
 
-    undelivered = movies.withColumn("line_id", F.lit(None).cast("long"))
-    catalogue = _seeded(store, "catalogue", undelivered)
+    catalogue = catalogue_table(data, store)
     applied = catalogue.read().select("movie_id", F.col("line_id").alias("applied"))
     entries = _latest_entries(lines)
     entries = entries.join(narrow(applied, entries, ["movie_id"]), "movie_id", "left")
     newer = entries.where(F.isnull("applied") | (F.col("line_id") > F.col("applied")))
-    catalogue.upsert(newer.select(*undelivered.columns), ["movie_id"])
+    catalogue.upsert(newer.select(*catalogue.schema.names), ["movie_id"])
+    return catalogue.read()
+
 
+def apply_ratings(data: Dataset, store: Store, feed: DataFrame, *loaded: DataFrame) -> DataFrame:
+    """Merge events, and any ratings from files, into the current ratings, and return those."""
+    events = event_entries(feed)
+    rejected = feed.withColumn("reason", event_fault()).where(F.isnotnull("reason"))
+    retractions = store.table("retractions", events.schema)
+    current, *_ = run_together(
+        data.spark,
+        [
+            lambda: rating_table(data, store),
+            lambda: store.table("rejected_events").upsert(rejected.distinct(), ["event_id"]),
+            lambda: retractions.upsert(events.where(F.isnull("rating")).distinct(), ["event_id"]),
+        ],
+    )
+
+    entries = stack(events, *map(loaded_entries, loaded))
+    offered = standings(entries.unionByName(narrow(retractions.read(), entries, PAIR)))
+    held = narrow(current.read(), entries, PAIR).select(*PAIR, precedence().alias("held"))
+    wins = F.when(F.isnull("held"), ~F.col("retracted")).otherwise(precedence() > F.col("held"))
+    changes = offered.join(held, PAIR, "left").where(wins)
+    current.upsert(changes.select(*current.schema.names, F.col("retracted").alias(DELETED)), PAIR)
+    return current.read()
+
+
+def merge_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Upsert delivered catalogue lines into the stored catalogue; the last line of a movie wins.
+
+    Keeps the table `catalogue`, which starts from `movies`, and puts lines without a valid id in
+    `rejected_movie_lines`. `outcome` compares each stored movie with its row in `movies`.
+    """
+    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    movies = data.table("movies")
+    merged = apply_catalogue_lines(data, store, data.table("movie_lines"))
     entry, before = F.struct("title", "genres"), F.col("before")
     outcome = F.when(before.isNull(), "inserted").when(entry == before, "unchanged")
     listed = movies.select("movie_id", entry.alias("before"))
-    compared = catalogue.read().join(listed, "movie_id", "left")
+    compared = merged.join(listed, "movie_id", "left")
     return compared.select(*movies.columns, outcome.otherwise("updated").alias("outcome"))
 
 
@@ -70,27 +111,8 @@ def merge_rating_feed(
     `rejected_events`. Retractions are remembered in `retractions`, so that an older rating which
     arrives later cannot bring a deleted pair back.
     """
-    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    feed = data.table("rating_feed")
-    entries = event_entries(feed)
-    loaded = standings(loaded_entries(data.valid())).select(*RATING_COLUMNS, "event_id")
-    rejected = feed.withColumn("reason", event_fault()).where(F.isnotnull("reason"))
-    retractions = store.table("retractions", entries.schema)
-    current, *_ = run_together(
-        spark,
-        [
-            lambda: _seeded(store, "current_ratings", loaded),
-            lambda: store.table("rejected_events").upsert(rejected.distinct(), ["event_id"]),
-            lambda: retractions.upsert(entries.where(F.isnull("rating")).distinct(), ["event_id"]),
-        ],
-    )
-
-    offered = standings(entries.unionByName(narrow(retractions.read(), feed, PAIR)))
-    held = narrow(current.read(), feed, PAIR).select(*PAIR, precedence().alias("held"))
-    wins = F.when(F.isnull("held"), ~F.col("retracted")).otherwise(precedence() > F.col("held"))
-    changes = offered.join(held, PAIR, "left").where(wins)
-    current.upsert(changes.select(*loaded.columns, F.col("retracted").alias(DELETED)), PAIR)
-    return current.read()
+    data = Dataset(spark, data_dir)
+    return apply_ratings(data, Store(spark, output_dir), data.table("rating_feed"))
 
 
 def fold_in_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,7 +127,7 @@ def fold_in_users(spark: SparkSession, data_dir: str, output_dir: str | None = N
     model = stored_model(data, store, WITHOUT_GENRE, corrected=False)
 
     events = data.table("rating_feed").where(is_new_rating()).select("event_id", *PAIR, "rating")
-    folded = store.table(f"folded_events/model-{model_version(store)}", events.schema)
+    folded = since_fit(store, "user", "folded_events", events.schema)
     known = narrow(folded.read(), events, ["event_id"])
     folded.append(without_keys(events.distinct(), known, ["event_id"]))
     events = folded.read()
@@ -145,30 +167,43 @@ def _cell_flows(model: Model, ratings: DataFrame, moves: DataFrame) -> DataFrame
     )
 
 
+def _all_changes(changes: Table, lines: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Add lines to the stored changes: per movie its latest `genres`, and those of the fit."""
+    delivered = _latest_entries(lines).withColumn("is_new", F.lit(True))
+    delivered = delivered.join(fitted.toDF("movie_id", "old_genres"), "movie_id", "left")
+    both = stack(changes.read().withColumn("is_new", F.lit(False)), delivered)
+    return changes.write(
+        both.groupBy("movie_id").agg(
+            F.max("line_id").alias("line_id"),
+            F.max_by("genres", F.struct("line_id", "is_new")).alias("genres"),
+            F.min_by("old_genres", "is_new").alias("old_genres"),
+        )
+    )
+
+
 def refresh_genre_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Correct the stored user-genre effects for the genres that catalogue lines have changed.
 
     The movie and user effects do not depend on genres. It is therefore enough to move the residuals
-    of the changed movies from their old cells to their new ones; the outcome equals a full refit.
-    The model corrected, and made current, is the one that `publish_model` fits on the same tables.
-    Returns the cells that gained or lost a rating.
+    of the changed movies from their old cells to their new ones; the outcome equals a full refit at
+    the stored model's own penalties. The changes add up from delivery to delivery in
+    `genre_changes`, and the model scores with them. Returns the cells that have gained or lost a
+    rating since the fit. Fails if the model was fitted on other ratings than those given.
     """
     data = Dataset(spark, data_dir)
     store = Store(spark, output_dir, data.paths("ratings", "movies"))
-    model = settled_model(data, store=store)
-    commit_model(model, store)
+    model = stored_model(data, store, corrected=False)
+    ratings, lam = fitted_ratings(data, model), model.effect("genre").stage.lam
 
-    delivered = _latest_entries(data.table("movie_lines")).select("movie_id", "genres")
-    moves = delivered.toDF("movie_id", "new_genres").join(
-        data.genres().toDF("movie_id", "old_genres"), "movie_id", "left"
-    )
-    moves = materialize(moves.where(~F.col("new_genres").eqNullSafe(F.col("old_genres"))))
-    flows = _cell_flows(model, data.valid(), moves)
+    applied = since_fit(store, "genre", GENRE_CHANGES, _CHANGES)
+    moves = _all_changes(applied, data.table("movie_lines"), model.catalogue(data.genres()))
+    moves = moves.where(~F.col("genres").eqNullSafe(F.col("old_genres"))).drop("line_id")
+    flows = _cell_flows(model, ratings, moves.withColumnRenamed("genres", "new_genres"))
     cells = join_on(flows, model.effect("genre").totals(), GENRE.keys, "left", GENRE.nullable)
     n_new = or_zero("n") + F.col("n_moved")
-    b_new = F.when(n_new > 0, shrunk_mean(or_zero("total") + F.col("moved"), n_new, GENRE.lam))
+    b_new = F.when(n_new > 0, shrunk_mean(or_zero("total") + F.col("moved"), n_new, lam))
     changes = materialize(
         cells.select(
             *GENRE.keys,
@@ -178,5 +213,6 @@ def refresh_genre_effects(
             b_new.alias("b_new"),
         )
     )
-    correct_effect(store, "genre", changes.withColumnsRenamed({"n_new": "n", "b_new": "effect"}))
+    corrected = changes.withColumnsRenamed({"n_new": "n", "b_new": "effect"})
+    correct_effect(store, "genre", corrected, applied)
     return changes

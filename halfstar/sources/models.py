@@ -7,8 +7,12 @@ previous model or none, never a mixture.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.operators.factors import Factors
 from halfstar.operators.joins import without_keys
@@ -17,33 +21,64 @@ from halfstar.operators.profile import per_entity
 from halfstar.session import small_frame
 from halfstar.sources.store import Store, Table
 
+GENRE_CHANGES = "genre_changes"
+
 _MANIFEST = "model"
 _MANIFEST_SCHEMA = """position int, stage string, keys array<string>, nullable array<string>,
-    lam double, mu double, n long, location string, columns string"""
+    lam double, mu double, n long, location string, columns string, genres_location string"""
+
+
+def _newest_location(store: Store, name: str) -> str:
+    return store.table(name).newest().path.removeprefix(store.path(""))
+
+
+def _entry(model: Model, position: int, store: Store, genres_location: str | None = None) -> tuple:
+    """The manifest's row for an effect whose table is the newest of its name in the store."""
+    stage, columns = model.effects[position].stage, model.effects[position].table.schema.toDDL()
+    described = (position, stage.name, list(stage.keys), list(stage.nullable), stage.lam)
+    location = _newest_location(store, f"{stage.name}_effect")
+    return *described, model.mu, model.n, location, columns, genres_location
 
 
-def save_model(model: Model, store: Store) -> None:
-    """Write the model's effect tables and make it the store's current model."""
-    store.write_all(**{f"{effect.name}_effect": effect.table for effect in model.effects})
-    commit_model(model, store)
+def _publish(entries: Sequence[tuple], store: Store, tag: str | None = None) -> None:
+    manifest = small_frame(store.spark, entries, _MANIFEST_SCHEMA)
+    tables = [entry[-3:] for entry in entries]
+    store.table(_MANIFEST).write_once(tag or store.tag(tables), lambda: manifest)
+
+
+def save_model(
+    model: Model, store: Store, genres: DataFrame | None = None, tag: str | None = None
+) -> None:
+    """Write the model's effect tables and make it the store's current model.
+
+    `genres` are kept with it for later scoring, and `model_version` can find it by its `tag`.
+    """
+    genres = model.genres if genres is None else genres
+    kept = {} if genres is None else {"model_genres": genres}
+    store.write_all(**{f"{effect.name}_effect": effect.table for effect in model.effects}, **kept)
+    location = _newest_location(store, "model_genres") if kept else None
+    _publish([_entry(model, i, store, location) for i in range(len(model.effects))], store, tag)
 
 
 def commit_model(model: Model, store: Store) -> None:
     """Make a model current that was fitted with this store, and so has its tables there already."""
-    rows, locations = [], []
-    for position, effect in enumerate(model.effects):
-        stage = effect.stage
-        location = store.table(f"{stage.name}_effect").newest().path.removeprefix(store.path(""))
-        described = (position, stage.name, list(stage.keys), list(stage.nullable), stage.lam)
-        rows.append((*described, model.mu, model.n, location, effect.table.schema.toDDL()))
-        locations.append(location)
-    manifest = small_frame(store.spark, rows, _MANIFEST_SCHEMA)
-    store.step(_MANIFEST, lambda: manifest, settings=locations)
-
-
-def model_version(store: Store) -> int | None:
-    """A number that changes whenever another model becomes current; None without a model."""
-    newest = store.table(_MANIFEST).newest()
+    _publish([_entry(model, i, store) for i in range(len(model.effects))], store)
+
+
+def extend_model(store: Store, effect: Effect) -> None:
+    """Add a last stage to the current model, whose other effects keep their corrections."""
+    store.write(f"{effect.name}_effect", effect.table)
+    model = load_model(store, corrected=False)
+    added = _entry(replace(model, effects=(*model.effects, effect)), len(model.effects), store)
+    _publish([*_manifest(store), added], store)
+
+
+def model_version(store: Store, tag: str | None = None) -> int | None:
+    """A number that changes whenever another model becomes current; None without a model.
+
+    With a tag, it is the number of the model that was saved under that tag.
+    """
+    newest = next(store.table(_MANIFEST).versions(tag), None)
     return newest.number if newest else None
 
 
@@ -54,34 +89,52 @@ def _manifest(store: Store) -> list[Row]:
     return entries
 
 
+def _stage_entry(store: Store, stage: str) -> Row:
+    return {entry.stage: entry for entry in _manifest(store)}[stage]
+
+
 def _corrections(store: Store, entry: Row) -> Table:
     return store.table(f"corrections/{entry.location}", entry.columns)
 
 
+def since_fit(store: Store, stage: str, name: str, schema: StructType | str) -> Table:
+    """A table for what has happened since a stored effect was fitted; a new fit starts it anew."""
+    return store.table(f"{name}/{_stage_entry(store, stage).location}", schema)
+
+
 def load_model(store: Store, corrected: bool = True) -> Model:
     """The store's current model, with the corrections made since its fit or without them."""
-    entries = _manifest(store)
-    effects = []
+    entries, read = _manifest(store), store.spark.read
+    first, effects = entries[0], []
+    kept = first.genres_location and read.parquet(store.path(first.genres_location))
+    model = Model(first.mu, first.n, (), kept)
     for entry in entries:
         stage = Stage(entry.stage, tuple(entry["keys"]), entry.lam, nullable=tuple(entry.nullable))
         table = store.spark.read.schema(entry.columns).parquet(store.path(entry.location))
         corrections = _corrections(store, entry)
-        if corrected and corrections.newest():
+        if corrected and (newest := corrections.newest()):
             changed = corrections.read()
             present = changed.where(F.col("n") > 0)
             table = without_keys(table, changed, stage.keys).unionByName(present)
+            if newest.tag:
+                moved = read.parquet(store.path(f"{GENRE_CHANGES}/{entry.location}/{newest.tag}"))
+                model = model.with_genres(moved.select("movie_id", "genres"))
         effects.append(Effect(stage, table))
-    return Model(entries[0].mu, entries[0].n, tuple(effects))
+    return replace(model, effects=tuple(effects))
 
 
-def correct_effect(store: Store, stage: str, rows: DataFrame) -> None:
+def correct_effect(store: Store, stage: str, rows: DataFrame, genres: Table | None = None) -> None:
     """Upsert rows into a stored effect table; a row with `n` 0 deletes its key.
 
     `rows` must hold every difference from the fit, since it takes the place of earlier corrections.
     That makes a repeated correction harmless. The next full fit starts without corrections.
+
+    If the rows follow from changed genres, `genres` is the stage's table `GENRE_CHANGES`. The
+    correction names its newest version, so that both take effect at once.
     """
-    entry = {entry.stage: entry for entry in _manifest(store)}[stage]
-    _corrections(store, entry).write(rows.select(*entry["keys"], "n", "effect"))
+    entry = _stage_entry(store, stage)
+    version = genres and genres.newest().path.rpartition("/")[2]
+    _corrections(store, entry).write(rows.select(*entry["keys"], "n", "effect"), version)
 
 
 def _factor_table(store: Store) -> Table:

@@ -4,12 +4,24 @@ from datetime import timedelta
 
 import pytest
 
-from halfstar.plans import effects_sql, serving, upkeep, upkeep_sql
+from halfstar.operators.model import Grids
+from halfstar.plans import (
+    deliveries,
+    deliveries_sql,
+    effects_sql,
+    factors,
+    serving,
+    serving_sql,
+    tuning,
+    upkeep,
+    upkeep_sql,
+)
 from halfstar.plans.common_sql import FEED
 from halfstar.sources.models import load_model
 from halfstar.sources.store import Store
+from tests.brute import PlainModel, valid_rows
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.faults import stop_at
+from tests.faults import recorded_writes, stop_at
 from tests.tables import NEW_YEAR, odd_tables, write_tables
 
 
@@ -82,3 +94,66 @@ def test_refreshed_genre_effects_equal_a_full_refit(spark, odd, tmp_path, output
     for _ in range(2):
         upkeep.refresh_genre_effects(spark, odd, output)
         assert_rows(load_model(Store(spark, output)).effect("genre").table, refit)
+
+
+def test_two_deliveries_in_a_row_equal_a_refit_and_so_do_the_scores(spark, tmp_path, output):
+    tables = odd_tables()
+    first = [(1, "a", "1::A::Horror"), (2, "a", "2::B::Comedy"), (3, "a", "777::C::Drama")]
+    second = [(4, "b", "4::D::Comedy"), (5, "b", "2::B::Drama")]
+    one, two, both = (
+        write_tables(tmp_path / str(number), **{**tables, "movie_lines": lines})
+        for number, lines in enumerate([first, second, first + second])
+    )
+    upkeep.refresh_genre_effects(spark, one, output)
+    scores = rows_of(serving.score_validation(spark, one, output))
+    with stop_at("00000001-full-" + Store(spark, output).table("genre_effect").newest().tag, True):
+        upkeep.refresh_genre_effects(spark, two, output)
+    assert_rows(serving.score_validation(spark, one, output), scores)
+    upkeep.refresh_genre_effects(spark, two, output)
+
+    movies = [row[:3] for row in rows_of(run_sql(both, upkeep_sql.MERGED_CATALOGUE))]
+    changed = write_tables(tmp_path / "changed", **{**tables, "movies": movies})
+    terms = serving.model_terms(load_model(Store(spark, output)))
+    assert_matches_sql(terms, changed, serving_sql.MODEL_TERMS)
+    scores = serving.score_validation(spark, two, output)
+    assert_matches_sql(scores, changed, serving_sql.VALIDATION_PREDICTIONS)
+    lists = serving.recommend_unrated(spark, two, model_dir=output)
+    assert_matches_sql(lists, changed, serving_sql.RECOMMENDATIONS)
+
+
+def test_a_tuned_model_keeps_its_penalties_and_rows_through_upkeep(spark, odd, empty, output):
+    tuning.train_tuned_model(spark, odd, output, Grids([3.5], [1], [20]))
+    upkeep.refresh_genre_effects(spark, odd, output)
+    factors.factorize_residuals(spark, odd, output, rank=2)
+    model = load_model(Store(spark, output))
+    assert [effect.stage.lam for effect in model.effects] == [3.5, 1, 20]
+
+    genres = {row[0]: row[2] for row in rows_of(run_sql(odd, upkeep_sql.MERGED_CATALOGUE))}
+    refit = PlainModel(valid_rows(odd) + valid_rows(odd, "tuning_ratings"), genres, (3.5, 1, 20))
+    cells = [(*cell, effect) for cell, effect in refit.effects[2].items()]
+    assert_rows(model.effect("genre").table.drop("n"), cells)
+    with pytest.raises(ValueError, match="not fitted on"):
+        upkeep.refresh_genre_effects(spark, empty, output)
+
+
+def test_scoring_completes_a_model_that_folding_in_began(spark, odd, output):
+    changes = rows_of(upkeep.fold_in_users(spark, odd, output))
+    scores = serving.score_validation(spark, odd, output).dropna(subset="p_genre").collect()
+    folded = {row[0]: row[4] for row in changes}
+    shifts = [row.p_user - row.p_movie - folded[row.user_id] for row in scores if row[0] in folded]
+    assert shifts and shifts == pytest.approx([0] * len(shifts), abs=1e-9)
+    assert_rows(upkeep.fold_in_users(spark, odd, output), changes)
+
+
+def test_a_stopped_update_leaves_a_usable_model_and_a_repeated_one_does_nothing(spark, odd, output):
+    first = rows_of(deliveries.update_model_from_deliveries(spark, odd, output, deliveries=0))
+    with stop_at("model"):
+        deliveries.update_model_from_deliveries(spark, odd, output, deliveries=1)
+    assert_rows(serving.model_terms(load_model(Store(spark, output))), first)
+    for _ in range(2):
+        with recorded_writes() as written:
+            terms = deliveries.update_model_from_deliveries(spark, odd, output, deliveries=1)
+        assert_matches_sql(terms, odd, deliveries_sql.UPDATED_MODEL_TERMS)
+    assert written == []
+    genres = run_sql(odd, upkeep_sql.MERGED_CATALOGUE).select(["movie_id", "genres"])
+    assert_rows(load_model(Store(spark, output)).genres, genres)
