@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from halfstar.operators.joins import lookup
+
 MAX_PAUSE_MINUTES = 30
 
 SITTING_SCHEMA = """user_id long, started_at timestamp_ntz, ended_at timestamp_ntz, n long,
@@ -26,6 +28,19 @@ def single_sittings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def sittings_near(stored: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The stored sittings, each with the `day` of its end, that new ratings could extend.
+
+    The bound on that day reaches the scan, so files of earlier sittings are not read.
+    """
+    pause = F.make_dt_interval(mins=F.lit(MAX_PAUSE_MINUTES))
+    earliest, latest = F.min("rated_at") - pause, F.max("rated_at") + pause
+    recent = stored.where(F.col("day") >= ratings.agg(earliest.cast("date")).first()[0])
+    spans = ratings.groupBy("user_id").agg(earliest.alias("earliest"), latest.alias("latest"))
+    own = lookup(recent, ["user_id"], spans, how="inner")
+    return own.where("ended_at >= earliest AND started_at <= latest").select(*stored.columns)
+
+
 def _combined(groups: GroupedData) -> DataFrame:
     return groups.agg(
         F.min("started_at").alias("started_at"),

@@ -8,17 +8,29 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import event_fault, is_late, is_new_rating
 from halfstar.operators.joins import lookup, stack
 from halfstar.operators.ordering import top_per_group
-from halfstar.operators.sittings import SITTING_SCHEMA, merge_sittings, single_sittings
+from halfstar.operators.sittings import (
+    SITTING_SCHEMA,
+    merge_sittings,
+    single_sittings,
+    sittings_near,
+)
 from halfstar.operators.skew import HotKeys
 from halfstar.operators.standings import PAIR, event_entries, standings
 from halfstar.sources.dataset import Dataset
+from halfstar.sources.scratch import materialize, release
 from halfstar.sources.store import DELETED, Store
-from halfstar.streaming.runner import CATCH_UP, StreamOptions, distinct_events, for_each_batch
+from halfstar.streaming.runner import (
+    CATCH_UP,
+    StreamOptions,
+    distinct_events,
+    for_each_batch,
+    for_each_event_batch,
+)
 
 
 def _timely_ratings(data: Dataset, options: StreamOptions) -> DataFrame:
     feed = data.stream("rating_feed", options.files_per_batch)
-    return distinct_events(feed.where(is_new_rating() & ~is_late()), options)
+    return feed.where(is_new_rating() & ~is_late())
 
 
 def stream_current_ratings(
@@ -34,13 +46,14 @@ def stream_current_ratings(
     """
     store = Store(spark, output_dir)
     feed = Dataset(spark, data_dir).stream("rating_feed", options.files_per_batch)
-    pairs = standings(event_entries(distinct_events(feed.where(event_fault().isNull()), options)))
+    feed = feed.where(event_fault().isNull())
+    pairs = standings(event_entries(distinct_events(feed, options)))
     table = store.table("standing_ratings", pairs.schema)
 
     def update(touched: DataFrame, tag: str) -> None:
         table.upsert(touched, PAIR, tag)
 
-    for_each_batch(pairs, update, store, "current_ratings", options, mode="update")
+    for_each_batch(pairs, update, store, "current_ratings", options, "update", feed)
     return table.read().select(*PAIR, "event_id", "rated_at", "rating", "retracted", "n_events")
 
 
@@ -52,25 +65,28 @@ def stream_rating_sessions(
 ) -> DataFrame:
     """Group each user's live ratings into sittings with no pause of over half an hour.
 
-    Keeps `sittings`, open ones included. A batch is merged with the stored sittings of its users;
-    an event that fills a pause joins two of them, and the later one's row is deleted.
+    Keeps `sittings`, open ones included, ordered by the `day` on which they end. A batch is merged
+    with only those that lie near its users' new ratings. An event that fills a pause joins two of
+    them, and the later one's row is deleted.
     """
-    store, key = Store(spark, output_dir), ["user_id", "started_at"]
-    sittings = store.table("sittings", SITTING_SCHEMA)
+    store, key = Store(spark, output_dir), ["day", "user_id", "started_at"]
+    sittings = store.table("sittings", f"day date, {SITTING_SCHEMA}")
 
     def update(events: DataFrame, tag: str) -> None:
-        users = events.select("user_id").distinct()
-        stored = lookup(sittings.read(), ["user_id"], users, how="inner")
-        merged = merge_sittings(stored.unionByName(single_sittings(events)))
+        stored = materialize(sittings_near(sittings.read(), events))
+        merged = merge_sittings(stored.drop("day").unionByName(single_sittings(events)))
+        merged = merged.withColumn("day", F.col("ended_at").cast("date"))
         # A sitting only ever gains ratings, so one with the same start and count is unchanged.
         compared = merged.join(stored.select(*key, F.col("n").alias("n_stored")), key, "full")
         changed = compared.where(~F.col("n").eqNullSafe(F.col("n_stored"))).drop("n_stored")
-        sittings.upsert(changed.withColumn(DELETED, F.isnull("n")), key, tag)
+        flagged = changed.withColumn(DELETED, F.isnull("n"))
+        sittings.upsert(flagged.sortWithinPartitions("day"), key, tag)
+        release(stored)
 
-    events = _timely_ratings(Dataset(spark, data_dir), options)
-    for_each_batch(events, update, store, "rating_sessions", options)
+    feed = _timely_ratings(Dataset(spark, data_dir), options)
+    for_each_event_batch(feed, update, store, "rating_sessions", options)
     mean = (F.col("rating_sum") / F.col("n")).alias("mean_rating")
-    return sittings.read().select(*key, "ended_at", "n", mean, "min_rating", "max_rating")
+    return sittings.read().select(*key[1:], "ended_at", "n", mean, "min_rating", "max_rating")
 
 
 def stream_top_titles(
@@ -101,11 +117,12 @@ def stream_top_titles(
 
     hot = HotKeys(data.table("rating_feed"), ["movie_id"])
     titles = data.titles().where(F.isnotnull("title"))
-    titled = lookup(_timely_ratings(data, options), ["movie_id"], titles, how="inner", hot=hot)
+    feed = _timely_ratings(data, options)
+    titled = lookup(distinct_events(feed, options), ["movie_id"], titles, how="inner", hot=hot)
     day = F.col("rated_at").cast("date")
     weekly = titled.withColumn("week_start", F.explode(F.sequence(F.date_sub(day, 6), day)))
     counts = weekly.groupBy("week_start", "title").agg(
         F.count("*").alias("n"), F.avg("rating").alias("mean_rating")
     )
-    for_each_batch(counts, update, store, "top_titles", options, mode="update")
+    for_each_batch(counts, update, store, "top_titles", options, "update", feed)
     return lists.read()

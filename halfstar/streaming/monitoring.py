@@ -13,7 +13,7 @@ from halfstar.plans.fits import stored_model
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.scratch import materialize_with, release
 from halfstar.sources.store import Store, Table
-from halfstar.streaming.runner import CATCH_UP, StreamOptions, distinct_events, for_each_batch
+from halfstar.streaming.runner import CATCH_UP, StreamOptions, for_each_event_batch
 
 _EFFECTS = "movie_id long, n long, n_feed long, total double, mu double, b_movie double"
 _SCORED = """event_id long, user_id long, movie_id long, rating double, prediction double,
@@ -63,7 +63,7 @@ def stream_movie_effects(
             _write_movie_effects(effects, stack(effects.read(), _movie_rows(events, True)), tag)
 
     feed = data.stream("rating_feed", options.files_per_batch).where(is_new_rating())
-    for_each_batch(distinct_events(feed, options), update, store, "movie_effects", options)
+    for_each_event_batch(feed, update, store, "movie_effects", options)
     return effects.read().drop("total")
 
 
@@ -88,7 +88,7 @@ def stream_score_feed(
         invalid.append(events.withColumn("reason", event_fault()).where(F.isnotnull("reason")), tag)
 
     feed = data.stream("rating_feed", options.files_per_batch)
-    for_each_batch(distinct_events(feed, options), score, store, "score_feed", options)
+    for_each_event_batch(feed, score, store, "score_feed", options)
     return scored.read()
 
 
@@ -128,5 +128,5 @@ def stream_daily_error(
 
     feed = data.stream("rating_feed", options.files_per_batch)
     dated = feed.where(is_new_rating() & F.isnotnull("rated_at"))
-    for_each_batch(distinct_events(dated, options), update, store, "daily_error", options)
+    for_each_event_batch(dated, update, store, "daily_error", options)
     return daily.read().drop("errors", "squares")

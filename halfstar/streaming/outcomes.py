@@ -1,62 +1,71 @@
-"""Joining the stream of requests with the stream of ratings that follow them."""
+"""Joining the stream of requests with the stream of ratings that follow them.
+
+Both sides are kept in tables, ordered by week, and not in a stream's state. A batch meets only the
+weeks that it touches, however long the history is, and its hot pairs are found and salted afresh.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import bucket
-from halfstar.functions.ratings import LATE_AFTER_DAYS, has_ids, is_late, is_new_rating
-from halfstar.operators.joins import side_by_side
+from halfstar.functions.ratings import has_ids, is_late, is_new_rating
+from halfstar.operators.joins import narrow, stack
 from halfstar.operators.skew import SPREAD, HotKeys
 from halfstar.operators.standings import PAIR
+from halfstar.session import run_together
 from halfstar.sources.dataset import Dataset
-from halfstar.sources.store import Store
-from halfstar.streaming.runner import CATCH_UP, StreamOptions, once_each, run_stream
+from halfstar.sources.scratch import materialize, release
+from halfstar.sources.store import Store, Table
+from halfstar.streaming.runner import CATCH_UP, StreamOptions, for_each_batch
 
 # A rating is the outcome of a request if it follows within this many days.
 OUTCOME_DAYS = 7
 
-# Each input table, with the join key that spreads its rows of a hot pair.
-_SALTS = {"score_requests": "request_salt", "rating_feed": "event_salt"}
+_REQUESTS = "week long, user_id long, movie_id long, request_id long, requested_at timestamp_ntz"
+_EVENTS = """week long, user_id long, movie_id long, event_id long, rating double,
+    rated_at timestamp_ntz"""
+_OUTCOMES = """request_id long, requested_at timestamp_ntz, event_id long, user_id long,
+    movie_id long, rating double, rated_at timestamp_ntz"""
 
 
-def _hot_pairs(data: Dataset) -> DataFrame:
-    """The pairs that are hot in either table, at most four per partition, and their salt counts."""
-    sides = (
-        HotKeys(data.table(name).where(has_ids()), PAIR).table().withColumnRenamed(SPREAD, salt)
-        for name, salt in _SALTS.items()
-    )
-    return side_by_side(*sides, keys=PAIR)
+def _week(time: str) -> Column:
+    """The number of the span of `OUTCOME_DAYS` days in which a time lies."""
+    return F.floor(F.unix_date(F.col(time).cast("date")) / OUTCOME_DAYS)
 
 
-def _salted(rows: DataFrame, hot_pairs: DataFrame, own: str, identity: list[str]) -> DataFrame:
-    """Give each row one salt of its own side, and repeat it for every salt of the other side."""
-    (other,) = set(_SALTS.values()) - {own}
-    counted = rows.join(F.broadcast(hot_pairs), PAIR, "left").fillna(1, [own, other])
-    return counted.withColumn(own, bucket(identity, F.col(own)).cast("int")).withColumn(
-        other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-    )
+def match_outcomes(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """Each request with the events that follow it in time; both have their `week`.
+
+    A row of a pair that is hot on its own side gets one salt of that side, and a row of a pair that
+    is hot on the other side is repeated for every salt there.
+    """
+    sides = {"request_id": requests, "event_id": events}
+    hot = {name: HotKeys(rows, PAIR) for name, rows in sides.items()}
 
+    def salted(own: str) -> DataFrame:
+        rows = sides[own]
+        for name in sides:
+            every = F.explode(F.sequence(F.lit(0), F.col(SPREAD) - 1))
+            salt = bucket([name], F.col(SPREAD)).cast("int") if name == own else every
+            rows = hot[name].mark(rows).withColumn(f"{name}_salt", salt).drop(SPREAD)
+        return rows
 
-def _period(time: str) -> Column:
-    """The number of the span of `OUTCOME_DAYS` days in which a time lies."""
-    return F.floor(F.unix_date(F.col(time).cast("date")) / OUTCOME_DAYS)
+    week, asked = F.col("week"), F.col("requested_at")
+    reaching = salted("request_id").withColumn("week", F.explode(F.array(week, week + 1)))
+    met = reaching.join(salted("event_id"), ["week", *PAIR, *(f"{name}_salt" for name in sides)])
+    return met.where(F.col("rated_at").between(asked, asked + timedelta(days=OUTCOME_DAYS)))
 
 
-def _is_outcome(options: StreamOptions) -> Column:
-    asked = F.col("requested_at")
-    follows = F.col("rated_at").between(asked, asked + timedelta(days=OUTCOME_DAYS))
-    if options.max_disorder is None:
-        return follows
-    # Bounds between the watermarked times let Spark forget both sides. The upper one is implied,
-    # with a day to spare for summer time; the lower one limits how far a clock may run ahead.
-    asked = F.col("requested_at_mark")
-    earliest = asked - F.expr(f"INTERVAL {options.max_disorder}")
-    latest = asked + timedelta(days=OUTCOME_DAYS + LATE_AFTER_DAYS + 1)
-    return follows & F.col("received_at_mark").between(earliest, latest)
+def _old_and_new(table: Table, batch: DataFrame, weeks: list[int]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that the batch can meet, and the batch's rows that the table lacks."""
+    old = narrow(table.read().where(F.col("week").isin(weeks)), batch, PAIR)
+    offered = batch.select(*table.schema.names).dropna().distinct()
+    return old, materialize(offered.join(old, offered.columns, "left_anti"))
 
 
 def stream_request_outcomes(
@@ -67,30 +76,31 @@ def stream_request_outcomes(
 ) -> DataFrame:
     """Match requested predictions with the ratings that follow within a week, as ground truth.
 
-    Appends to `request_outcomes`, a plain Parquet folder. Either side may arrive first, by any
-    length of time. The join is keyed by week as well as by user and movie, so a row meets only
-    those near it in time. Pairs that are hot at the first start are also salted; they are kept in
-    `hot_pairs`, because the join's state depends on them.
+    Appends to `request_outcomes`, and keeps both sides, each row once, in `seen_requests` and
+    `seen_events`. Either side may arrive first, by any length of time. The stream holds no state,
+    so it has no use for `max_disorder` and drops nothing.
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    hot_pairs = store.step("hot_pairs", lambda: _hot_pairs(data))
-
-    feed = data.stream("rating_feed", options.files_per_batch).where(is_new_rating() & ~is_late())
-    events = once_each(feed, ["event_id"], "received_at", options)
-    events = _salted(events, hot_pairs, "event_salt", ["event_id"])
+    outcomes = store.table("request_outcomes", _OUTCOMES)
+    seen = store.table("seen_requests", _REQUESTS), store.table("seen_events", _EVENTS)
+
+    def update(batch: DataFrame, tag: str) -> None:
+        touched = [row.week for row in batch.select("week").distinct().collect()]
+        weeks = sorted({week + step for week in touched for step in (-1, 0, 1)})
+        sides = run_together(spark, [partial(_old_and_new, table, batch, weeks) for table in seen])
+        (old_requests, requests), (old_events, events) = sides
+        of_new_requests = match_outcomes(requests, stack(old_events, events))
+        matches = stack(of_new_requests, match_outcomes(old_requests, events))
+        # The matches come first: once a side is stored, a repeated batch no longer finds it new.
+        outcomes.append(matches.select(*outcomes.schema.names), tag)
+        for table, (_, new) in zip(seen, sides):
+            table.append(new.sortWithinPartitions("week"), tag)
+            release(new)
 
     asked = data.stream("score_requests", options.files_per_batch).where(has_ids())
-    requests = once_each(asked, asked.columns, "requested_at", options)
-    requests = _salted(requests, hot_pairs, "request_salt", ["request_id", "requested_at"])
-
-    period, keys = _period("requested_at"), [*PAIR, "period", *_SALTS.values()]
-    matches = (
-        requests.withColumn("period", F.explode(F.array(period, period + 1)))
-        .join(events.withColumn("period", _period("rated_at")), keys)
-        .where(_is_outcome(options))
-        .select("request_id", "requested_at", "event_id", *PAIR, "rating", "rated_at")
+    feed = data.stream("rating_feed", options.files_per_batch).where(is_new_rating() & ~is_late())
+    dated = stack(
+        asked.withColumn("week", _week("requested_at")), feed.withColumn("week", _week("rated_at"))
     )
-    path = store.path("request_outcomes")
-    writer = matches.writeStream.format("parquet").option("path", path)
-    run_stream(writer, store, "request_outcomes", options)
-    return spark.read.schema(matches.schema).parquet(path)
+    for_each_batch(dated.where(F.isnotnull("week")), update, store, "request_outcomes", options)
+    return outcomes.read()

@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from threading import Lock
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from halfstar.operators.joins import stack
 from halfstar.sources.scratch import materialize, release
 from halfstar.sources.store import Store
 
@@ -33,9 +34,8 @@ class StreamOptions:
         files_per_batch: the most input files that one batch takes.
         interval: such as "1 minute", to keep running and start a batch that often.
         max_disorder: such as "30 days", a promise that no row arrives further than this out of the
-            order of `received_at` or `requested_at`. Event ids and join state can then be
-            forgotten, and a row that breaks the promise is dropped. By default nothing is
-            forgotten.
+            order of `received_at`. Event ids can then be forgotten, and an event that breaks the
+            promise goes to the table `overdue_events` instead. By default nothing is forgotten.
     """
 
     files_per_batch: int | None = None
@@ -61,22 +61,33 @@ def thin_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
-def once_each(rows: DataFrame, keys: list[str], arrival: str, options: StreamOptions) -> DataFrame:
-    """Each row of a stream once, however often it is delivered.
+def _arrival() -> Column:
+    return F.col("received_at").cast("timestamp")
 
-    With `max_disorder`, the rows also get the column `<arrival>_mark`, which has the watermark.
-    """
-    rows = thin_copies(rows)
+
+def distinct_events(feed: DataFrame, options: StreamOptions) -> DataFrame:
+    """Each event of the feed once, however often it is delivered."""
+    events = thin_copies(feed)
     if options.max_disorder is None:
-        return rows.dropDuplicates(keys)
-    mark = f"{arrival}_mark"
-    marked = rows.withColumn(mark, F.col(arrival).cast("timestamp"))
-    return marked.withWatermark(mark, options.max_disorder).dropDuplicates([*keys, mark])
+        return events.dropDuplicates(["event_id"])
+    marked = events.withColumn("_mark", _arrival()).withWatermark("_mark", options.max_disorder)
+    return marked.dropDuplicates(["event_id", "_mark"]).drop("_mark")
 
 
-def distinct_events(feed: DataFrame, options: StreamOptions) -> DataFrame:
-    """Each event of the feed once."""
-    return once_each(feed, ["event_id"], "received_at", options).select(*feed.columns)
+def _set_overdue_aside(events: DataFrame, store: Store, name: str, number: int, delay: str) -> None:
+    """Append to `overdue_events` those of a batch that the watermark has kept out of the stream.
+
+    For that Spark uses the latest arrival up to the batch before last, in whole milliseconds.
+    """
+    tag, arrivals = f"{name}-{number}", store.table(f"arrivals/{name}", "batch long, mark long")
+    known = arrivals.read()
+    mark = known.where(F.col("batch") < number - 1).agg(F.max("mark")).first()[0]
+    overdue = events.where(_arrival() <= F.timestamp_millis(F.lit(mark).cast("long"))).distinct()
+    store.table("overdue_events").append(overdue.withColumn("stream", F.lit(name)), tag)
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    allowed = F.timestamp_diff("MILLISECOND", epoch, epoch + F.expr(f"INTERVAL {delay}"))
+    own = F.unix_millis(F.max(_arrival())) - allowed
+    arrivals.append(events.agg(F.lit(number).cast("long"), own).toDF(*known.columns), tag)
 
 
 @contextmanager
@@ -114,22 +125,44 @@ def for_each_batch(
     name: str,
     options: StreamOptions,
     mode: str = "append",
+    feed: DataFrame | None = None,
 ) -> None:
     """Run a stream that calls `handle` with the rows and the tag of every batch that has rows.
 
     After a stop Spark offers the unfinished batch again under the same tag. The store's tables skip
     a write whose tag they have, so each of them takes each batch exactly once.
+
+    If the rows come from the `distinct_events` of a `feed`, the events that `max_disorder` drops
+    from it are set aside.
     """
+    is_watched = feed is not None and options.max_disorder is not None
+    if is_watched:
+        rows = stack(rows, feed.select(F.struct("*").alias("_event")))
 
     def process(batch: DataFrame, number: int) -> None:
         # Writing the batch down computes it exactly once, and commits the stream's state even when
         # every table has the batch already. It is read back in the job's own session, because the
         # stream's session has adaptive execution switched off.
-        written = materialize(batch, read_with=store.spark)
+        results = written = materialize(batch, read_with=store.spark)
         try:
-            if not written.isEmpty():
-                handle(written, f"{name}-{number}")
+            if is_watched:
+                events = written.where(F.isnotnull("_event")).select("_event.*")
+                _set_overdue_aside(events, store, name, number, options.max_disorder)
+                results = written.where(F.isnull("_event")).drop("_event")
+            if not results.isEmpty():
+                handle(results, f"{name}-{number}")
         finally:
             release(written)
 
     run_stream(rows.writeStream.outputMode(mode).foreachBatch(process), store, name, options)
+
+
+def for_each_event_batch(
+    feed: DataFrame,
+    handle: Callable[[DataFrame, str], None],
+    store: Store,
+    name: str,
+    options: StreamOptions,
+) -> None:
+    """`for_each_batch` over the distinct events of a feed."""
+    for_each_batch(distinct_events(feed, options), handle, store, name, options, feed=feed)

@@ -6,14 +6,19 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from halfstar.operators.sittings import sittings_near
 from halfstar.plans.common_sql import FEED
+from halfstar.session import small_frame
+from halfstar.sources.dataset import SCHEMAS
+from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
 from halfstar.streaming import activity, activity_sql, files, monitoring, monitoring_sql
-from halfstar.streaming.outcomes import stream_request_outcomes
+from halfstar.streaming.outcomes import match_outcomes, stream_request_outcomes
 from halfstar.streaming.outcomes_sql import REQUEST_OUTCOMES
 from halfstar.streaming.runner import StreamOptions, thin_copies
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, plan_of
 from tests.faults import stop_at
 from tests.tables import NEW_YEAR, add_file, odd_tables, read_rows, write_tables
 
@@ -76,13 +81,23 @@ def test_outcomes_match_whichever_side_comes_first(spark, tmp_path, output):
     assert_matches_sql(outcomes, folder, REQUEST_OUTCOMES)
 
 
-def test_hot_pairs_on_either_side_are_salted_and_still_matched(spark, tmp_path, output):
-    feed = [event(number, number) for number in range(6000)]
-    feed.append((-1, "rate", 8, 9, 1.0, NEW_YEAR, NEW_YEAR))
-    requests = [(-1, 1, 2, NEW_YEAR), *((number, 8, 9, NEW_YEAR) for number in range(6000))]
-    folder = write_tables(tmp_path / "in", rating_feed=feed, score_requests=requests)
+def test_pairs_that_turn_hot_later_are_still_matched(spark, tmp_path, output):
+    feed = [(-1, "rate", 8, 9, 1.0, NEW_YEAR, NEW_YEAR)]
+    folder = write_tables(tmp_path / "in", rating_feed=feed, score_requests=[(-1, 1, 2, NEW_YEAR)])
+    stream_request_outcomes(spark, folder, output)
+    add_file(folder, "rating_feed", [event(number, number) for number in range(6000)])
+    add_file(folder, "score_requests", [(number, 8, 9, NEW_YEAR) for number in range(6000)])
     assert_matches_sql(stream_request_outcomes(spark, folder, output), folder, REQUEST_OUTCOMES)
-    assert_rows(Store(spark, output).read("hot_pairs"), [(1, 2, None, 16), (8, 9, 16, None)])
+
+
+@pytest.mark.parametrize("n_requests, n_events", [(1, 6000), (6000, 1)])
+def test_a_pair_that_is_hot_on_either_side_is_spread(spark, as_if_large, n_requests, n_events):
+    shared, time = ("0L AS week", "1L AS user_id", "2L AS movie_id"), "timestamp_ntz '2025-01-01'"
+    requests = spark.range(n_requests).selectExpr(*shared, "id request_id", f"{time} requested_at")
+    events = spark.range(n_events).selectExpr(*shared, "id event_id", f"{time} rated_at")
+    matches = match_outcomes(materialize(requests), materialize(events))
+    per_task = [row[1] for row in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 6000 and max(per_task) < 2500
 
 
 def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
@@ -98,32 +113,39 @@ def test_an_event_out_of_order_joins_two_sittings(spark, tmp_path, output):
     assert_rows(sittings, [(NEW_YEAR, 3), (NEW_YEAR + timedelta(minutes=90.01), 1)])
 
 
-def test_bounded_state_still_drops_copies_of_an_ordered_feed(spark, tmp_path, output):
+def test_a_small_batch_reads_only_nearby_sittings(spark, tmp_path, output):
+    days = [event(day, day * 24 * 60) for day in range(50)]
+    folder = write_tables(tmp_path / "in", rating_feed=days[:30])
+    add_file(folder, "rating_feed", days[30:])
+    activity.stream_rating_sessions(spark, folder, output, ONE_FILE)
+    batch = small_frame(spark, [event(99, 45 * 24 * 60 + 20)], SCHEMAS["rating_feed"])
+    near = sittings_near(Store(spark, output).read("sittings"), batch)
+    assert_rows(near.select("started_at"), [(NEW_YEAR + timedelta(days=45),)])
+    assert "GreaterThanOrEqual(day,2025-02-14)" in plan_of(near)
+
+
+@pytest.mark.parametrize("job", [activity.stream_current_ratings, activity.stream_rating_sessions])
+def test_bounded_state_counts_each_event_once_or_sets_it_aside(spark, tmp_path, output, job):
     day = 24 * 60
     folder = write_tables(tmp_path / "in", rating_feed=[event(1, 0), event(2, 9 * day)])
     options = StreamOptions(max_disorder="2 days")
-    activity.stream_current_ratings(spark, folder, output, options)
-    add_file(folder, "rating_feed", [event(1, 0), event(2, 9 * day), event(3, 8 * day)])
-    standing = activity.stream_current_ratings(spark, folder, output, options)
-    assert_rows(standing.select("event_id", "n_events"), [(2, 3)])
+    job(spark, folder, output, options)
+    later = [event(2, 9 * day), event(3, 7 * day + 1), event(4, 7 * day), event(5, day)]
+    add_file(folder, "rating_feed", later)
+    counts = job(spark, folder, output, options).withColumnRenamed("n_events", "n")
+    assert counts.groupBy().sum("n").first()[0] == 3
+    assert_rows(Store(spark, output).read("overdue_events").select("event_id"), [(4,), (5,)])
 
 
-def test_bounded_state_finds_every_outcome_of_ordered_input_and_forgets_the_rest(
-    spark, medium, tmp_path, output
-):
+def test_outcomes_are_found_across_the_weeks_of_several_deliveries(spark, medium, tmp_path, output):
     folder = write_tables(tmp_path / "in")
     for first_half in (True, False):
         for name in ("rating_feed", "score_requests"):
             rows = read_rows(medium, name)
             add_file(folder, name, [row for row in rows if (row[-1].month == 1) == first_half])
-        options = StreamOptions(max_disorder="4 days")
-        outcomes = stream_request_outcomes(spark, folder, output, options)
+        outcomes = stream_request_outcomes(spark, folder, output)
     assert_matches_sql(outcomes, medium, REQUEST_OUTCOMES)
-
-    state = spark.read.format("statestore").option("path", f"{output}/checkpoints/request_outcomes")
-    for side, name in (("left", "requested_at"), ("right", "received_at_mark")):
-        oldest = state.option("joinSide", side).load().selectExpr(f"min(value.{name})").first()[0]
-        assert oldest > datetime(2025, 2, 1)
+    assert not Path(output, "checkpoints/request_outcomes/state").exists()
 
 
 def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, tmp_path, output):
