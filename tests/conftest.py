@@ -11,13 +11,16 @@ import pytest
 from pyspark.sql import SparkSession
 
 from halfstar.session import build_session
+from tests.runs import JobRuns
 from tests.tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A local session. Its zone is not UTC and has summer time, which no result may depend on."""
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
@@ -50,16 +53,22 @@ def as_if_large(configure) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
+def _supplied(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
     """The supplied tables with about 5,500 ratings."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
     """The supplied tables with about 55,000 ratings."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -74,6 +83,12 @@ def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def job_runs(spark, odd) -> JobRuns:
+    """The results of whole jobs, shared by the tests that only read them."""
+    return JobRuns(spark, planned=odd)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     """An output folder that does not exist yet."""

@@ -1,14 +1,16 @@
 """The plans that jobs run have no step that stops scaling, and read only what they need."""
 
+import inspect
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from halfstar.jobs import JOBS
-from halfstar.session import run_together
 from tests.compare import plan_of
 
+ON_TABLES = [name for name, job in JOBS.items() if "data_dir" in inspect.signature(job).parameters]
+
 RATINGS_SCAN = re.compile(r"FileScan parquet [^\n]*/ratings\.parquet[^\n]*")
 WINDOW_IN_ONE_TASK = re.compile(r"Window [^\n]*\n[^\n]*Sort [^\n]*\n[^\n]*Exchange SinglePartition")
 
@@ -32,10 +34,11 @@ def test_the_pattern_finds_a_window_in_one_task(spark):
     assert WINDOW_IN_ONE_TASK.search(plan_of(numbered))
 
 
-def test_no_cross_join_global_window_or_row_by_row_python(spark, odd, written_plans):
-    names = ["user_activity", "split_stratified", "recommend_unrated", "similar_movies"]
-    results = run_together(spark, [lambda name=name: JOBS[name](spark, odd) for name in names])
-    for plan in [*written_plans, *map(plan_of, results)]:
+@pytest.mark.parametrize("job", ON_TABLES)
+def test_no_cross_join_global_window_or_row_by_row_python(job_runs, odd, job):
+    job_runs.run_all((name, odd) for name in ON_TABLES)
+    job_runs.result(job, odd)
+    for plan in job_runs.plans[job]:
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
         assert not WINDOW_IN_ONE_TASK.search(plan)
 
