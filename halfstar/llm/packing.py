@@ -10,6 +10,7 @@ packed all pieces (compare Krell and others, "Efficient sequence packing", 2021)
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from halfstar.llm.arrays import Words, as_strings, slices
+from halfstar.llm.arrays import Words, as_bytes, as_strings, offsets_of, slices
 from halfstar.llm.frames import column, spare_name, with_fields
 from halfstar.session import small_frame
 from halfstar.sources.scratch import materialize
@@ -30,7 +31,9 @@ from halfstar.sources.scratch import materialize
 TOKEN = np.dtype("<u4")
 MAX_CACHED_WORDS = 1_000_000
 WORDS_PER_CALL = 128
-PIECES_PER_WINDOW = 2_000
+
+# Signs that end a word. Those that special tokens are written with are not among them.
+SIGNS = b".,;:!?#$%&*)"
 
 SLOTS = "length long, first long, stop long, sequence long, copies long, offset long"
 
@@ -111,14 +114,14 @@ def pack(
     capacity: int,
     order: tuple[str, ...] = ("doc_id", "piece"),
     length: str = "length",
-    pieces_per_window: int = PIECES_PER_WINDOW,
 ) -> DataFrame:
     """Add each piece's `sequence_id`, from 0, and its `offset` there, which leaves no gaps.
 
     Pieces of equal length take their slots by the columns in `order`, so the packing does not
-    depend on partitioning; repeated rows each get a slot. A frequent length is ranked in salted
-    windows of about `pieces_per_window` rows. A piece whose length is null, below 1 or above the
-    capacity gets nulls. Other columns pass through, but those of these two names are replaced.
+    depend on partitioning; repeated rows each get a slot. The n pieces of a length are ranked in
+    about √n salted windows, so neither those nor their running total hold a hot group. A piece
+    whose length is null, below 1 or above the capacity gets nulls. Other columns pass through, but
+    those of these two names are replaced.
     """
     spark = pieces.sparkSession
     size = column(length).cast("long")
@@ -128,7 +131,7 @@ def pack(
     histogram = dict(placeable.groupBy("length").count().collect())
     # Both of these tables are bounded by the capacity and not by the data.
     slots = small_frame(spark, _slots(plan_layouts(histogram, capacity)), SLOTS)
-    spreads = [(size, -(-count // pieces_per_window)) for size, count in histogram.items()]
+    spreads = [(size, math.isqrt(count)) for size, count in histogram.items()]
     spreads = small_frame(spark, spreads, "length long, spread long")
 
     keys = [F.col("row")[name] for name in order]
@@ -158,8 +161,21 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
     return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
 
 
+def _simplified(texts: pa.Array) -> pa.Array:
+    """The texts with far fewer distinct words: 'Word,' becomes 'word ,'. Only ASCII is touched."""
+    contents = [b" " + content for content in as_bytes(texts)]
+    data = np.frombuffer(bytearray().join(contents), np.uint8)
+    is_letter = (data | 32) - np.uint8(ord("a")) < 26
+    data[1:-1] |= ((data[:-2] <= ord(" ")) & is_letter[1:-1] & is_letter[2:]) * np.uint8(32)
+    ends = 1 + np.flatnonzero(is_letter[:-1] & (data[1:] > ord(" ")) & (data[1:] < ord("A")))
+    ends = ends[np.isin(data[ends], list(SIGNS))]
+    offsets = offsets_of(list(map(len, contents)))
+    parts = offsets + np.searchsorted(ends, offsets), np.insert(data, ends, ord(" "))
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, *map(pa.py_buffer, parts)])
+
+
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, cache: dict[str, bytes]) -> list[bytes]:
-    words = Words.of(texts)
+    words = Words.of(_simplified(texts))
     vocabulary = as_strings(words.vocabulary)
     ids = list(map(cache.get, vocabulary))
     unknown = [code for code, known in enumerate(ids) if known is None]
@@ -194,8 +210,8 @@ def cut_pieces(
     the end token alone. Null and repeated ids are passed on, and no other column is.
 
     `tokenizer_file` is in the format of the `tokenizers` library. Set `by_word` for a tokenizer
-    that drops white space and never looks across it: each distinct word is then tokenised just once
-    per worker, which gives the same ids several times as fast.
+    that ignores case, drops white space and splits letters from signs: each distinct word is then
+    tokenised just once per worker, which gives the same ids several times as fast.
     """
     # A worker keeps a broadcast value from task to task, and with it the words that it has met.
     shared = documents.sparkSession.sparkContext.broadcast(
@@ -215,7 +231,7 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["text"], 2 << 20):
+            for rows in slices(batch["text"], 4 << 20):
                 encoded = [ids + ending for ids in encode(batch["text"][rows])]
                 cuts = (range(0, len(ids), step) for ids in encoded)
                 places = [(i, at) for i, own in enumerate(cuts) for at in own]
