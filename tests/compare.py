@@ -9,17 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from halfstar.sources.dataset import SCHEMAS
-
 
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
     """The result of a statement, with each table in the folder as a view."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'").fetchall()
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'").fetchall()
         return connection.sql(sql).to_arrow_table()
 
 
