@@ -43,7 +43,7 @@ def test_each_stage_does_its_part_and_leaves_clean_documents_alone(spark, tmp_pa
         texts = dict(docs.select("doc_id", "text").collect())
         assert texts.keys() - CLEAN == faulty and CLEAN.items() <= texts.items()
     assert texts[53].startswith(paragraphs(8000, 10)) and texts[53].count("\n") < 18
-    assert texts[55] == f"{prose(-4)} [REDACTED] {prose(-5)}"
+    assert texts[55] == f"{prose(-4)} password=[REDACTED] {prose(-5)}"
 
     tokenizer = Tokenizer.from_file(vocabulary_file(WORD_VOCABULARY))
     pieces = corpus_pipeline.run(spark, folder).orderBy("piece").collect()
