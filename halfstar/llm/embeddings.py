@@ -293,8 +293,7 @@ def near_duplicate_vectors(
     labelled = labelled.join(links, "node_id", "left").fillna({"links": 0})
     labelled = labelled.withColumn("n_links", F.col("links") + F.col("copies") - 1)
     labelled = materialize(labelled.where("n_links > 0"))
-    release(index)
-    release(nodes)
+    release(index, nodes)
     firsts = materialize(labelled.groupBy("component").agg(F.min("id").alias("first")))
     classes = lookup(labelled, ["component"], firsts).select("digest", "n_links", "first")
     component = F.coalesce("first", "id")

@@ -144,7 +144,7 @@ def _allocate(matched: DataFrame) -> DataFrame:
 
 
 def _candidate_edges(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges that tie all who probe a list, and all who are in it, to one of them."""
+    """Edges that tie all who probe a list, and all who are in it, to one of them: its hub `b`."""
     entries = materialize(_index_entries(members, similarity))
     lengths = entries.groupBy("signature").agg(
         F.count_if("whole").alias("wholes"), F.count_if(~F.col("whole")).alias("deletions")
@@ -157,11 +157,33 @@ def _candidate_edges(members: DataFrame, similarity: Similarity) -> DataFrame:
     involved = probes.union(matched.select(*probes.columns))
     tied = lookup(involved, ["signature", "whole"], hubs, how="inner")
     edges = materialize(tied.select("node_id", "hub").toDF("a", "b").distinct())
-    for table in (shared, matched, probes, hubs):
-        release(table)
+    release(shared, matched, probes, hubs)
     return edges
 
 
+def _neighbourhoods(ties: DataFrame, max_nodes: int | None) -> DataFrame:
+    """Each `node_id` with a `neighbourhood`, such that every two candidates share one.
+
+    All that the ties connect is one neighbourhood, so that no two nodes are compared twice. Ties
+    can also form long chains, in which most nodes have nothing to do with each other. Beyond
+    `max_nodes` such a chain gives way to the overlapping stars around its hubs, if those hold fewer
+    pairs.
+    """
+    connected = connected_components(ties).toDF("node_id", "neighbourhood")
+    if max_nodes is None:
+        return connected
+    size = F.col("count").cast("double")
+    large = materialize(connected.groupBy("neighbourhood").count().where(size > max_nodes))
+    if large.isEmpty():
+        return connected
+    stars = ties.groupBy(F.col("b").alias("node_id")).count().join(connected, "node_id")
+    pairs = stars.groupBy("neighbourhood").agg(F.sum(size**2).alias("pairs"))
+    chains = materialize(large.join(pairs, "neighbourhood").where(F.col("pairs") < size**2))
+    flagged = lookup(connected, ["neighbourhood"], chains)
+    in_stars = ties.toDF(*connected.columns).join(flagged.dropna(), "node_id", "left_semi")
+    return materialize(flagged.where(F.isnull("pairs")).select(*connected.columns).union(in_stars))
+
+
 def _verify(blocked: DataFrame, partners: Column, similarity: Similarity) -> DataFrame:
     """Compare each node's `block` with the blocks in the array `partners`, as `EDGES`.
 
@@ -247,8 +269,10 @@ def _classes(
     unsettled = materialize(_unsettled(nodes))
     wanted, _ = split_by_keys(texts, F.col("key"), unsettled)
     members = materialize(wanted.dropDuplicates(["key"]).join(unsettled, "key").drop("key"))
-    neighbourhoods = connected_components(_candidate_edges(members, similarity))
-    grouped = members.join(neighbourhoods.toDF("node_id", "neighbourhood"), "node_id")
+    ties = _candidate_edges(members, similarity)
+    # Overlapping neighbourhoods would count a link more than once.
+    max_nodes = None if count_links else 2 * block_bytes // NODE_BYTES
+    grouped = members.join(_neighbourhoods(ties, max_nodes), "node_id")
     grouped = materialize(grouped.withColumn("weight", F.octet_length("text") + NODE_BYTES))
     edges = _verified_edges(grouped, similarity, count_links, block_bytes)
 
@@ -262,8 +286,7 @@ def _classes(
     links = (F.col("links") + F.col("copies") - 1).alias("links")
     classes = materialize(classes.select("digest", "first", "rows", links))
     result = materialize(lookup(sets.drop("placements"), ["digest"], classes).drop("digest"))
-    for table in (sets, nodes, unsettled, members, grouped, labelled, classes):
-        release(table)
+    release(sets, nodes, unsettled, members, ties, grouped, labelled, classes)
     return result
 
 

@@ -97,8 +97,7 @@ def _suspects(texts: DataFrame, chunking: Chunking) -> DataFrame:
     spans = F.collect_set(F.struct("start", "end", "hash")).alias("spans")
     matching = lookup(chunks, ["hash"], repeated, how="inner")
     suspects = materialize(matching.groupBy("key").agg(spans))
-    release(chunks)
-    release(repeated)
+    release(chunks, repeated)
     return suspects
 
 
@@ -144,8 +143,7 @@ def find_repeated_chunks(
         confirmed = confirmed.where(place != F.col("first"))
     spans = F.array_sort(F.collect_set(F.struct("start", "end")))
     cuts = materialize(confirmed.groupBy("key").agg(spans.alias("cuts")))
-    for table in (suspects, copies, repeated):
-        release(table)
+    release(suspects, copies, repeated)
     return cuts
 
 

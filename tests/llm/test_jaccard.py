@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from halfstar.llm import frames, jaccard
 from halfstar.llm.arrays import mix
@@ -96,6 +97,21 @@ def test_a_mass_of_near_copies_is_verified_in_few_tiles(spark, monkeypatch, as_i
     assert len(edges) == 2 and sum(edges) < 4 * 600
 
 
+def test_a_long_chain_is_not_compared_from_end_to_end(spark, monkeypatch):
+    texts = [" ".join(map(str, range(4 * n, 4 * n + 100))) for n in range(2000)]
+    verify, shipped = jaccard._verify, []
+
+    def counting(blocked, partners, similarity):
+        shipped.append(blocked.select(F.explode(partners)).count())
+        return verify(blocked, partners, similarity)
+
+    monkeypatch.setattr(jaccard, "_verify", counting)
+    rows = documents(spark, enumerate(texts))
+    found = jaccard_components(rows, similarity=Similarity(3, 90), block_bytes=1 << 17)
+    assert_rows(found, [(n, 98, 0) for n in range(2000)])
+    assert sum(shipped) < 8 * 2000
+
+
 def test_a_shared_footer_makes_no_candidates(spark, monkeypatch):
     texts = [f"{prose(seed, 100)} {prose(-1, 40)}" for seed in range(2, 200)]
     edges = rows_returned(monkeypatch, "_candidate_edges")
