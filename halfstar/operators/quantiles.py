@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.ordering import running_total
 
+BINS_PER_PASS = 4096
+
 
 def exact_quantiles(
     rows: DataFrame, value: str, probabilities: Sequence[float], by: Sequence[str] = ()
@@ -28,3 +31,35 @@ def exact_quantiles(
         return below + (above - below) * F.max(position - F.floor(position))
 
     return ranked.groupBy(*by).agg(F.array(*map(quantile, probabilities)).alias("quantiles"))
+
+
+def overall_quantiles(rows: DataFrame, value: str, probabilities: Sequence[float]) -> list[float]:
+    """As `exact_quantiles` for all rows as one group of finite values; none without a value.
+
+    Nothing is sorted. A pass counts the values in equal bins, and the next looks only into a bin
+    that holds a wanted position and more than one value. Ratings need a single such pass.
+    """
+    x = F.col(value).cast("double")
+    summary = F.min(x), F.max(x), F.count(x)
+    low, high, n = rows.agg(*summary).first()
+    if not n:
+        return []
+    if not math.isfinite(high - low):
+        raise ValueError(f"'{value}' must be finite to have quantiles.")
+    positions = [1 + p * (n - 1) for p in probabilities]
+    wanted = {rounded(position) for position in positions for rounded in (math.floor, math.ceil)}
+
+    def select(low: float, high: float, count: int, before: int) -> Iterator[tuple[int, float]]:
+        inside = [rank for rank in wanted if before < rank <= before + count]
+        if low == high:
+            yield from ((rank, low) for rank in inside)
+        elif inside:
+            part = F.floor((x - low) / (high - low) * BINS_PER_PASS)
+            bins = rows.where(x.between(low, high)).groupBy(part).agg(*summary)
+            for _, *found in sorted(bins.collect()):
+                yield from select(*found, before)
+                before += found[-1]
+
+    at = dict(select(low, high, n, 0))
+    ends = ((at[math.floor(p)], at[math.ceil(p)], p % 1) for p in positions)
+    return [below + (above - below) * fraction for below, above, fraction in ends]

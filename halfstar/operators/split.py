@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.hashing import TICKET_BITS, ticket
 from halfstar.operators.joins import flag_known
 from halfstar.operators.ordering import number_copies
-from halfstar.operators.quantiles import exact_quantiles
+from halfstar.operators.quantiles import overall_quantiles
 from halfstar.operators.skew import HotKeys
 from halfstar.sources.scratch import materialize
 
@@ -38,8 +38,7 @@ class Strata:
     @classmethod
     def of(cls, rows: DataFrame, target: str = "rating") -> Strata:
         """Cut a numeric column at its distinct quartiles, minimum and maximum included."""
-        quantiles = exact_quantiles(rows, target, QUARTILES).first().quantiles
-        return cls(target, tuple(sorted({cut for cut in quantiles if cut is not None})))
+        return cls(target, tuple(sorted(set(overall_quantiles(rows, target, QUARTILES)))))
 
     def number(self) -> Column:
         """The row's stratum, from 1. A constant target has one stratum."""

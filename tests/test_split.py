@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from halfstar.operators import split
-from halfstar.operators.quantiles import exact_quantiles
+from halfstar.operators.quantiles import exact_quantiles, overall_quantiles
 from halfstar.plans import holdout
 from halfstar.session import small_frame
 from halfstar.sources.dataset import Dataset
@@ -85,3 +85,10 @@ def test_rows_that_go_back_make_no_key_known(spark):
     dev, validation = split.repair_holdout(kept, held)
     assert_rows(validation, [(1, 20), (None, 10)])
     assert_rows(dev.where("moved").drop("moved"), [(4, 10), (4, 10), (1, 50), (1, None)])
+
+
+def test_counting_finds_the_quantiles_of_values_that_crowd_one_bin(spark):
+    values = [1e9, -3.0, *(1 + np.random.default_rng(0).random(5000) * 1e-7).tolist()]
+    frame = small_frame(spark, zip([None, *values]), "value double")
+    found = overall_quantiles(frame, "value", split.QUARTILES)
+    assert found == pytest.approx(np.quantile(values, split.QUARTILES), rel=1e-15)
