@@ -35,7 +35,8 @@ def sittings_near(stored: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     pause = F.make_dt_interval(mins=F.lit(MAX_PAUSE_MINUTES))
     earliest, latest = F.min("rated_at") - pause, F.max("rated_at") + pause
-    recent = stored.where(F.col("day") >= ratings.agg(earliest.cast("date")).first()[0])
+    first_day = ratings.agg(F.unix_date(earliest.cast("date"))).first()[0]
+    recent = stored.where(F.col("day") >= F.date_from_unix_date(F.lit(first_day)))
     spans = ratings.groupBy("user_id").agg(earliest.alias("earliest"), latest.alias("latest"))
     own = lookup(recent, ["user_id"], spans, how="inner")
     return own.where("ended_at >= earliest AND started_at <= latest").select(*stored.columns)

@@ -96,7 +96,9 @@ def known_ratings(data: Dataset, model: Model, model_dir: str | None) -> DataFra
     if model_dir is None:
         return data.valid()
     current = Store(data.spark, model_dir).table("current_ratings")
-    return current.read() if current.newest() else fitted_ratings(data, model)
+    if current.newest() and (rows := current.read()).count() == model.n:
+        return rows
+    return fitted_ratings(data, model)
 
 
 def residual_entries(
