@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.frames import arrow_schema, text_function
+from halfstar.session import small_frame
 from halfstar.sources import filesystem
 
 RANGES = """
@@ -162,9 +163,11 @@ def hash_ranges(files: DataFrame) -> DataFrame:
 def read_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The `hash_ranges` of all files below a folder, each `archive` named by its path from there.
 
-    A task holds one file at a time, which may have up to 2 GB; the format recommends 1 GB.
+    A task holds one file at a time, which may have up to 2 GB; the format recommends 1 GB. A folder
+    that does not exist has no ranges, so an audit reports all of its records as missing.
     """
-    system, location = filesystem.resolve(spark, folder)
-    prefix = system.makeQualified(location).toString().rstrip("/")
+    if not filesystem.exists(spark, folder):
+        return small_frame(spark, [], RANGES)
+    name = F.substr("path", F.lit(len(filesystem.qualified(spark, folder)) + 2))
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return hash_ranges(files.withColumn("archive", F.substr("path", F.lit(len(prefix) + 2))))
+    return hash_ranges(files.withColumn("archive", name))
