@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import as_bytes, hash_each, mix, offsets_of, rows_of
+from halfstar.functions.hashing import mix
+from halfstar.llm.arrays import as_bytes, hash_each, offsets_of, rows_of
 from halfstar.llm.frames import column, row_key, spare_name, split_by_keys, text_function
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize, release

@@ -15,12 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from halfstar.functions.hashing import mix
 from halfstar.llm.arrays import (
     Words,
     as_bytes,
     distinct,
     hash_each,
-    mix,
     offsets_of,
     pack_columns,
     ranges,

@@ -10,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from halfstar.functions.hashing import mix
 from halfstar.llm import frames, jaccard
-from halfstar.llm.arrays import mix
 from halfstar.llm.jaccard import drop_near_duplicates, jaccard_components
 from halfstar.llm.segments import Partition, Similarity
 from tests.compare import assert_rows, rows_of
