@@ -54,15 +54,20 @@ def lists(values, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values one to one, with the finishing steps of SplitMix64."""
-    values = values.astype(np.uint64)
-    values ^= values >> np.uint64(30)
-    values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> np.uint64(27)
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> np.uint64(31)
-    return values
+def spell_out(pieces: pa.Array, numbers, offsets: np.ndarray) -> pa.Array:
+    """For each row of the ragged `numbers`, those of the binary pieces concatenated."""
+    return pc.binary_join(lists(pieces.take(numbers), offsets), b"")
+
+
+def return_memory() -> None:
+    """Hand freed memory back to the system, since a worker lives on beside those of other tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def ascii_letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes are A to Z or a to z."""
+    return (data | 32) - np.uint8(ord("a")) < 26
 
 
 def hash_each(strings: list[bytes]) -> np.ndarray:
@@ -80,13 +85,18 @@ def as_strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in as_bytes(texts)]
 
 
+def sizes_of(values: pa.Array) -> np.ndarray:
+    """The bytes of each text, or the elements of each list; 0 for null."""
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    return measure(values).fill_null(0).to_numpy().astype(np.int64)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES, row_cost: int = 64) -> Iterator[slice]:
-    """Runs of rows with at most `size` bytes, each row counting `row_cost` more than its text.
+    """Runs of rows whose `sizes_of`, each raised by `row_cost`, add up to at most `size`.
 
     A longer text is a run of its own and is never cut.
     """
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
-    ends = offsets_of(lengths.astype(np.int64) + row_cost)
+    ends = offsets_of(sizes_of(texts) + row_cost)
     start = 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)

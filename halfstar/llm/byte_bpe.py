@@ -1,8 +1,8 @@
-"""Byte-level BPE: merges are folded, and ids decoded, by Spark's higher-order functions.
+"""Byte-level BPE, with the merges folded by Spark's higher-order functions.
 
 A corpus has far fewer distinct words than words, so only those are merged. Joining a global
 dictionary back would shuffle every word of the corpus. Instead each task numbers the words that it
-meets, and a document carries along just those that are new to the task:
+meets, and its rows carry along just those that are new to it:
 
     split and number (Arrow) -> fold the new words (Spark SQL) -> look up each word's ids (Arrow)
 
@@ -13,31 +13,47 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import islice
+import sys
+from collections.abc import Callable, Iterator, Mapping
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-
-from halfstar.llm.arrays import as_strings, lists, offsets_of, ranges, slices
-from halfstar.llm.frames import column
-from halfstar.session import small_frame
+from tokenizers import Regex, normalizers
+
+from halfstar.llm.arrays import (
+    as_bytes,
+    as_strings,
+    ascii_letters,
+    lists,
+    offsets_of,
+    ranges,
+    return_memory,
+    run_offsets,
+    sizes_of,
+    slices,
+    spell_out,
+)
+from halfstar.llm.frames import column, in_large_tasks, keep_reading
 
 # The usual split of byte-level vocabularies: contractions, letters, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_WORDS_PER_TASK = 1_000_000
-TOKENS_PER_BUCKET = 2
 
-# Above this many parts, merging all equal pairs in one step is faster than one pair at a time.
+# Above this many bytes, merging all equal pairs in one step is faster than one pair at a time.
 LONG_WORD = 256
 
+# A part of a word is one long: its id, plus IDS times the rank of its merge with the next part.
+IDS = 1 << 31
+NO_MERGE = IDS * IDS
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A vocabulary file with one token per line: its bytes in base 64, and its rank."""
@@ -47,190 +63,281 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of a value that is computed once, however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array().cast("array<int>"), value, lambda bound, _: bound, body)
 
 
-def rank_map(spark: SparkSession, ranks: Mapping[bytes, int]) -> Column:
-    """The ranks as a literal, keyed by strings with one Latin-1 character for each byte.
+class Merges:
+    """The rank of every two tokens that make a third, and the fold that applies them.
 
-    Spark searches a map from end to end, so this is an array of small maps, chosen by hash.
+    Spark searches a map from end to end, so the literal is an array of small maps. A pair's bucket
+    and its left id together determine its right id, which is why the left one is enough as a key.
     """
-    if any(bytes([value]) not in ranks for value in range(256)):
-        raise ValueError("A byte-level vocabulary needs a rank for every single byte.")
-    rows = [(token.decode("latin-1"), rank) for token, rank in ranks.items()]
-    hashed = small_frame(spark, rows, "token string, rank int").withColumn("hash", F.hash("token"))
-    buckets = [{} for _ in range(len(ranks) // TOKENS_PER_BUCKET)]
-    for token, rank, code in zip(*hashed.toArrow().to_pydict().values()):
-        buckets[code % len(buckets)][token] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
-
 
-def merge_word(word: Column, table: Column) -> Column:
-    """The ids of a binary word, given a `rank_map`.
+    STRIDE = 7919
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self.unused_id = max(ranks.values()) + 1
+        self.buckets = [{} for _ in range(self.unused_id + 1)]
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    self.buckets[self._bucket(left, right)][left] = rank * IDS
+
+    def _bucket(self, left, right):
+        return (left * self.STRIDE + right) % len(self.buckets)
+
+    def apply(self, words: Column) -> Column:
+        """For an array of words, each an array of its bytes' ranks, their tokens' ranks."""
+        literal = F.from_json(F.lit(json.dumps(self.buckets)), "array<map<string, long>>")
+        return _let(
+            literal.cast("array<map<long, long>>"),
+            lambda table: F.transform(words, lambda word: self._fold(word, table)),
+        )
 
-    The fold starts from single bytes, and joins the two neighbouring parts that together have the
-    lowest rank, leftmost first, until no two have one. Its state is the `parts`, the `ranks` of the
-    pair that ends at each part, and the index of the lowest of them as `best`.
+    def _fold(self, word: Column, table: Column) -> Column:
+        """Join the neighbours with the lowest rank, leftmost first, until no two have one."""
+
+        def part(own: Column, following: Column) -> Column:
+            return own + F.coalesce(table[self._bucket(own, following)][own], F.lit(NO_MERGE))
+
+        def parts_of(ids: Column) -> Column:
+            return F.transform(ids, lambda own, i: part(own, F.get(ids, i + 1)))
+
+        def merge_at(parts: Column, at: Column) -> Column:
+            merged = F.call_function("div", parts[at], F.lit(IDS))
+            changed = part(parts[at - 1] % IDS, merged), part(merged, F.get(parts, at + 2) % IDS)
+            before, after = F.slice(parts, 1, at - 1), F.slice(parts, at + 3, LONG_WORD)
+            spliced = F.concat(before, F.array(*changed), after)
+            return F.when(parts[at] < NO_MERGE, spliced).otherwise(parts)
+
+        def merge_leftmost(parts: Column, _: Column) -> Column:
+            best = F.array_position(parts, F.array_min(parts)).cast("int") - 1
+            return _let(best, lambda at: merge_at(parts, at))
+
+        def merge_all(parts: Column, best: Column) -> Column:
+            # A token outranks its own parts, so no new pair can come between these merges. Where
+            # pairs overlap, as in 'aaa', the replacement picks every other one from the left.
+            hits = F.transform(parts, lambda own: F.when(own == best, "1").otherwise("0"))
+            roles = F.split(F.regexp_replace(F.array_join(hits, ""), "1.", "LR"), "")
+            merged = F.call_function("div", best, F.lit(IDS))
+            ids = F.zip_with(
+                parts, roles, lambda own, role: F.when(role == "L", merged).when(role != "R", own)
+            )
+            remaining = F.transform(F.array_compact(ids), lambda own: own % IDS)
+            # A negative first part says that the word is done, which makes further steps free.
+            done = F.transform(parts, lambda own, i: F.when(i > 0, own).otherwise(-1))
+            return F.when(best < NO_MERGE, _let(remaining, parts_of)).otherwise(done)
+
+        def merge_everywhere(parts: Column, _: Column) -> Column:
+            merged = _let(F.array_min(parts), lambda best: merge_all(parts, best))
+            return F.when(parts[0] < 0, parts).otherwise(merged)
+
+        def fold(ids: Column) -> Column:
+            start = parts_of(ids).cast("array<long>")
+            short, long = (F.aggregate(word, start, f) for f in (merge_leftmost, merge_everywhere))
+            parts = F.when(F.size(word) <= LONG_WORD, short).otherwise(long)
+            return F.transform(F.slice(parts, 2, F.size(word)), lambda own: (own % IDS).cast("int"))
+
+        # A first part that merges with nothing gives every pair a neighbour on its left.
+        return _let(F.concat(F.array(F.lit(self.unused_id).cast("long")), word), fold)
+
+
+def _splitter() -> Callable[[str], list[str]]:
+    """A function that finds the matches of `SPLIT_PATTERN`.
+
+    The `regex` module may know a later Unicode version than tokenizer libraries do. So that ids
+    agree with theirs, the letters and numbers that they do not know yet count as signs here too.
     """
+    everything = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes()
+    known = regex.sub(r"[^\p{L}\p{N}]+", "", everything.decode("utf-32-le"))
+    newer = normalizers.Replace(Regex(r"[\p{L}\p{N}]+"), "").normalize_str(known)
+    points = np.array([*map(ord, newer), sys.maxunicode])
+    runs = np.split(points, run_offsets(points - np.arange(len(points)))[1:-1])
+    excluded = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+    narrowed = regex.sub(r"\\p\{[LN]\}", lambda found: f"[{found[0]}--[{excluded}]]", SPLIT_PATTERN)
+    plain, exact = regex.compile(SPLIT_PATTERN), regex.compile(narrowed, regex.V1)
+    return lambda text: (plain if text.isascii() else exact).findall(text)
 
-    def rank(*parts: Column) -> Column:
-        token = F.concat(*parts)
-        return table[F.pmod(F.hash(token), F.size(table))][token]
-
-    def state(parts: Column, pair_ranks: Column) -> Column:
-        def build(ranks: Column) -> Column:
-            best = F.array_position(ranks, F.array_min(ranks)).cast("int") - 1
-            return F.struct(parts.alias("parts"), ranks.alias("ranks"), best.alias("best"))
 
-        return _let(pair_ranks, build)
+def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut wherever two ASCII characters show that a word ends, as a ragged array.
 
-    def start(parts: Column) -> Column:
-        return state(parts, F.transform(parts, lambda part, i: rank(F.get(parts, i - 1), part)))
+    That is after a letter and before a blank. The pattern need only run on the distinct stretches.
+    """
+    contents = as_bytes(texts)
+    data, starts = np.frombuffer(b"".join(contents), np.uint8), offsets_of(list(map(len, contents)))
+    is_letter, is_ascii = ascii_letters(data), data < 128
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & is_ascii[1:]
+    is_cut[1:-1] |= (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & is_ascii[:-1]
+    is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    stretches = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+    return stretches.dictionary_encode(), np.searchsorted(cuts, starts)
 
-    def merge_leftmost(parts: Column, ranks: Column, best: Column) -> Column:
-        def splice(values: Column, middle: list[Column]) -> Column:
-            rest = F.slice(values, best + 1 + len(middle), F.size(values))
-            return F.concat(F.slice(values, 1, best - 1), F.array(*middle), rest)
 
-        before, left, right, after = (F.get(parts, best + step) for step in (-2, -1, 0, 1))
-        changed = [rank(before, left, right), rank(left, right, after)]
-        return state(splice(parts, [F.concat(left, right)]), splice(ranks, changed))
+def _packed(numbers: pa.ListArray) -> pa.Array:
+    """Lists as little-endian 32-bit integers, which Spark moves far faster than arrays."""
+    values = numbers.flatten().to_numpy().astype("<i4", copy=False)
+    buffers = [None, pa.py_buffer(offsets_of(sizes_of(numbers) * 4)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(numbers), buffers).cast(pa.binary())
 
-    def merge_everywhere(parts: Column, ranks: Column, best: Column) -> Column:
-        # A token outranks its own parts, so no new pair can come between these merges. Where
-        # pairs overlap, as in 'aaa', the replacement picks every other one from the left.
-        hits = F.transform(ranks, lambda own: F.when(own == ranks[best], "1").otherwise("0"))
-        roles = F.split(F.regexp_replace(F.array_join(hits, ""), ".1", "LR"), "")
 
-        def joined(role: Column) -> Column:
-            def join(part: Column, i: Column) -> Column:
-                pair = F.concat(part, parts[i + 1])
-                return F.when(role[i] == "L", pair).when(role[i] != "R", part)
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ragged array that `_packed` was given."""
+    return np.frombuffer(b"".join(as_bytes(packed)), "<i4"), offsets_of(sizes_of(packed) // 4)
 
-            return F.array_compact(F.transform(parts, join))
 
-        return _let(_let(roles, joined), start)
+def _number_words(ranks: Mapping[bytes, int], max_words: int) -> Callable:
+    """A task that gives each text's words as `numbers` in a table that grows from row to row.
 
-    def step(current: Column, _: Column) -> Column:
-        fields = current["parts"], current["ranks"], current["best"]
-        return (
-            F.when(current["best"].isNull(), current)
-            .when(F.size(current["parts"]) <= LONG_WORD, merge_leftmost(*fields))
-            .otherwise(merge_everywhere(*fields))
+    Some rows bring `fresh` words, which take their places after the first `known` ones. They come
+    as the ranks of their bytes, or as one rank if the whole word is a token.
+    """
+    split, byte_ranks = _splitter(), np.array([ranks[bytes([value])] for value in range(256)])
+
+    def unmerged(words: list[bytes]) -> pa.ListArray:
+        whole = np.array([ranks.get(word, -1) for word in words], np.int64)
+        offsets = offsets_of(list(map(len, words)))
+        ids = byte_ranks[np.frombuffer(b"".join(words), np.uint8)]
+        ids[offsets[:-1][whole >= 0]] = whole[whole >= 0]
+        lengths = np.where(whole >= 0, 1, np.diff(offsets))
+        return lists(ids[ranges(offsets[:-1], lengths)], offsets_of(lengths))
+
+    def words_of(stretches: pa.Array) -> tuple[list[bytes], np.ndarray]:
+        """The stretches' words as a ragged array; most are one run of letters as they are."""
+        is_word = pc.match_substring_regex(stretches, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+        several = list(map(split, as_strings(stretches.filter(~is_word))))
+        counts = np.ones(len(stretches), np.int64)
+        counts[~is_word] = list(map(len, several))
+        words = np.repeat(np.array(as_bytes(stretches), object), counts)
+        words[np.repeat(~is_word, counts)] = np.fromiter(map(str.encode, chain(*several)), object)
+        return words.tolist(), offsets_of(counts)
+
+    def number_slice(batch: pa.RecordBatch, table: dict[bytes, int]) -> pa.RecordBatch:
+        if len(table) > max_words:
+            table.clear()
+        known, (stretches, edges) = len(table), _stretches(batch["text"])
+        words, offsets = words_of(stretches.dictionary)
+        numbers = np.array([table.setdefault(word, len(table)) for word in words], np.int32)
+        fresh = list(islice(reversed(table), len(table) - known))[::-1]
+        is_later = np.arange(len(batch) + 1) > 0
+        return pa.record_batch(
+            {
+                "row": batch["row"],
+                "numbers": spell_out(_packed(lists(numbers, offsets)), stretches.indices, edges),
+                "known": known + len(fresh) * is_later[:-1],
+                "fresh": lists(unmerged(fresh), len(fresh) * is_later),
+            }
         )
 
-    def fold(parts: Column) -> Column:
-        merged = F.aggregate(parts, start(parts), step)["parts"]
-        return F.transform(merged, lambda part: rank(part))
-
-    def encode_letters(letters: Column) -> Column:
-        whole = rank(letters)
-        return F.when(whole.isNull(), _let(F.split(letters, ""), fold)).otherwise(F.array(whole))
-
-    return _let(F.decode(word, "ISO-8859-1"), encode_letters)
-
-
-def _number_words(pattern: str, max_words: int) -> Callable:
-    """A task that lists per text its words' `numbers`, and those `fresh` after the `known`."""
-    splitter = regex.compile(pattern)
-
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = {}
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                known, fresh, numbers = [], [], []
-                for text in as_strings(batch["text"][rows]):
-                    if len(table) > max_words:
-                        table.clear()
-                    known.append(len(table))
-                    own = [table.setdefault(word, len(table)) for word in splitter.findall(text)]
-                    numbers.append(np.array(own, np.int32).tobytes())
-                    fresh.append(list(islice(reversed(table), len(table) - known[-1]))[::-1])
-                yield pa.record_batch(
-                    {
-                        "row": batch["row"][rows],
-                        "known": known,
-                        "numbers": numbers,
-                        "fresh": pa.array(fresh, pa.list_(pa.binary())),
-                    }
-                )
+        for batch in keep_reading(batches):
+            yield from (number_slice(batch[rows], table) for rows in slices(batch["text"]))
+        del table
+        return_memory()
 
     return number
 
 
-def _gather_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rebuild the task's table of words, now as ids, and spell out each text from it."""
-    ids, offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
+def _gather_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Rebuild the task's table of words, now as packed ids, and spell out each text from it."""
+    table = pa.array([], pa.binary())
     for batch in batches:
-        for rows in slices(batch["numbers"]):
-            known = batch["known"][rows].to_numpy()
-            restarts = rows.start + 1 + np.flatnonzero(known[1:] == 0)
-            for first, last in zip([rows.start, *restarts], [*restarts, rows.stop]):
-                part = batch[first:last]
-                kept = part["known"][0].as_py()
-                if kept not in (0, len(offsets) - 1):
-                    raise RuntimeError("Rows were reordered between the steps of one task.")
-                fresh = part["fresh"].flatten()
-                ends = offsets[kept] + np.cumsum(pc.list_value_length(fresh).to_numpy())
-                ids = np.concatenate([ids[: offsets[kept]], fresh.flatten().to_numpy()])
-                offsets = np.concatenate([offsets[: kept + 1], ends])
-
-                per_text = [np.frombuffer(own, np.int32) for own in part["numbers"].to_pylist()]
-                numbers = np.concatenate(per_text)
-                lengths = offsets[numbers + 1] - offsets[numbers]
-                edges = offsets_of(lengths)[offsets_of([len(own) for own in per_text])]
-                spelled = lists(ids[ranges(offsets[numbers], lengths)], edges)
-                yield pa.record_batch({"row": part["row"], "ids": spelled})
+        restarts = (batch["known"].to_numpy() == 0) & (sizes_of(batch["fresh"]) > 0)
+        for first, last in pairwise([*np.union1d(np.flatnonzero(restarts), 0), len(batch)]):
+            part = batch[first:last]
+            known = part["known"][0].as_py()
+            if known not in (0, len(table)):
+                raise RuntimeError("Rows were reordered between the steps of one task.")
+            table = pa.concat_arrays([table[:known], _packed(part["fresh"].flatten())])
+            for rows in slices(part["numbers"]):
+                yield part["row"][rows], spell_out(table, *_unpacked(part["numbers"][rows]))
+        return_memory()
+
+
+def _encode(
+    documents: DataFrame,
+    ranks: Mapping[bytes, int],
+    text: str,
+    max_words: int,
+    outputs: StructType,
+    finish: Callable[[pa.Array], list[pa.Array]],
+) -> DataFrame:
+    """The rows with the text replaced by `outputs`, which `finish` makes of packed ids."""
+    if any(bytes([value]) not in ranks for value in range(256)):
+        raise ValueError("A byte-level vocabulary needs a rank for every single byte.")
+    others = documents.drop(text, *outputs.names).schema
+    # The constant keeps the struct from being empty.
+    carried = F.struct(*map(column, others.names), F.lit(0).alias(text)).alias("row")
+    texts = in_large_tasks(documents).select(carried, column(text).alias("text"))
+    words = StructType.fromDDL("numbers binary, known long, fresh array<array<long>>")
+    numbered = texts.mapInArrow(
+        _number_words(ranks, max_words), StructType([texts.schema["row"], *words])
+    )
+    merged = numbered.withColumn("fresh", Merges(ranks).apply(F.col("fresh")))
+    result = StructType([*others, *outputs])
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, ids in _gather_ids(batches):
+            yield pa.record_batch([*rows.flatten()[:-1], *finish(ids)], result.names)
+
+    return merged.mapInArrow(assemble, result)
 
 
 def encode(
     documents: DataFrame,
     ranks: Mapping[bytes, int],
     text: str = "text",
-    output: str = "ids",
-    pattern: str = SPLIT_PATTERN,
     max_words_per_task: int = MAX_WORDS_PER_TASK,
 ) -> DataFrame:
-    """All rows, with the token ids of the whole text as `output` in place of the text.
+    """All rows, with the array `ids` of the whole text's tokens in place of the text.
 
-    Each match of `pattern`, which must have no capturing group, is encoded on its own. There are no
-    special tokens. A null or empty text has no ids. Other columns pass through, but one named as
-    `output` is replaced. A task that has met `max_words_per_task` words forgets them, which bounds
-    its memory and changes no result.
+    Each match of `SPLIT_PATTERN` is encoded on its own, and there are no special tokens. A null or
+    empty text has no ids. Other columns pass through, but one named `ids` is replaced. A task that
+    has met `max_words_per_task` words forgets them, which bounds its memory and changes no result.
     """
-    others = documents.drop(text, output).columns
-    # The constant keeps the struct from being empty.
-    carried = F.struct(*map(column, others), F.lit(0).alias(output)).alias("row")
-    texts = documents.select(carried, column(text).alias("text"))
+    outputs = StructType.fromDDL("ids array<int>")
 
-    def with_row(fields: str) -> StructType:
-        return StructType([texts.schema["row"], *StructType.fromDDL(fields)])
+    def finish(ids: pa.Array) -> list[pa.Array]:
+        return [lists(*_unpacked(ids))]
 
-    def merge_fresh(table: Column) -> Column:
-        return F.transform("fresh", lambda word: merge_word(word, table))
+    return _encode(documents, ranks, text, max_words_per_task, outputs, finish)
 
-    numbered = texts.mapInArrow(
-        _number_words(pattern, max_words_per_task),
-        with_row("known long, numbers binary, fresh array<binary>"),
-    )
-    literal = rank_map(documents.sparkSession, ranks)
-    merged = numbered.withColumn("fresh", _let(literal, merge_fresh))
-    encoded = merged.mapInArrow(_gather_ids, with_row("ids array<int>"))
-    return encoded.select(*(F.col("row")[n].alias(n) for n in others), F.col("ids").alias(output))
 
+def _concatenator(ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    tokens = {rank: token for token, rank in ranks.items()}
+    unknown = max(tokens) + 1
+    pieces = pa.array([tokens.get(rank, b"") for rank in range(unknown + 1)])
 
-def concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
-    """The pieces at the ids, as one binary value. Null ids and those without a piece give nothing.
+    def concatenate(texts: pa.Array) -> pa.Array:
+        decoded = []
+        for some in (texts[rows] for rows in slices(texts)):
+            flat = some.flatten().fill_null(unknown).to_numpy()
+            flat = np.where((flat >= 0) & (flat < unknown), flat, unknown)
+            joined = spell_out(pieces, flat, offsets_of(sizes_of(some)))
+            decoded.append(pc.if_else(some.is_valid(), joined, None))
+        return pa.concat_arrays(decoded)
 
-    Spark can join strings in linear time but not binaries, and its casts between the two keep the
-    bytes as they are, even where a piece is only part of a character.
-    """
-    literal = F.lit(json.dumps([base64.b64encode(piece).decode() for piece in pieces]))
-    table = F.from_json(literal, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda i: F.get(table, i)), "").cast("binary")
+    return concatenate
 
 
 def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The bytes that an array of ids stands for; null for null, and nothing for an unknown id."""
-    tokens = {rank: token for token, rank in ranks.items()}
-    return concatenate(ids, [tokens.get(rank, b"") for rank in range(max(tokens) + 1)])
+    """The ids' pieces concatenated to one binary; null for null, and nothing for an unknown id."""
+    return F.arrow_udf(_concatenator(ranks), "binary")(ids)
+
+
+def round_trip(documents: DataFrame, ranks: Mapping[bytes, int], text: str = "text") -> DataFrame:
+    """`encode` and then `decode` in one step, which spares the ids a trip through Spark.
+
+    The text gives way to `ids`, as little-endian 32-bit integers, and the bytes `decoded` again.
+    """
+    concatenate, outputs = _concatenator(ranks), StructType.fromDDL("ids binary, decoded binary")
+
+    def finish(ids: pa.Array) -> list[pa.Array]:
+        return [ids, concatenate(lists(*_unpacked(ids)))]
+
+    return _encode(documents, ranks, text, MAX_WORDS_PER_TASK, outputs, finish)

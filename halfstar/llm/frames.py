@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from queue import SimpleQueue
+from threading import Event, Thread
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.llm.arrays import SLICE_BYTES, slices
 
+T = TypeVar("T")
+
 # Up to this many 8-byte keys are broadcast, which spares the texts a shuffle.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# The stored bytes that a task should read if it gains from remembering what it has seen.
+LARGE_TASK_BYTES = 128 << 20
+
+# Spark's default batch of 64 MB is held several times over, by the executor and by its workers.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in small batches, unless it has its own size set."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name has dots or backticks."""
@@ -64,6 +81,42 @@ def text_function(
     return F.arrow_udf(over_batch, StructType.fromDDL(fields))
 
 
+def in_large_tasks(frame: DataFrame) -> DataFrame:
+    """Merge small partitions, without a shuffle and without leaving a core idle."""
+    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    waves = max(1, -(-size // (LARGE_TASK_BYTES * cores)))
+    return frame.coalesce(min(waves * cores, 2**31 - 1))
+
+
+def keep_reading(batches: Iterator[T], patience: float = 3.0) -> Iterator[T]:
+    """The batches of a large task, of which one more is read whenever the task seems stuck.
+
+    Spark fills a worker's socket with input. While that side is full, some Linux kernels also stop
+    delivering the worker's output, so that both wait for ever; taking in a batch frees them. The
+    wait doubles with each batch in hand, so a task that is only slow holds few.
+    """
+    in_hand, hungry = SimpleQueue(), Event()
+
+    def read() -> None:
+        try:
+            for batch in batches:
+                in_hand.put(batch)
+                hungry.wait(patience * 2 ** in_hand.qsize())
+                hungry.clear()
+            in_hand.put(None)
+        except Exception as error:
+            in_hand.put(error)
+
+    Thread(target=read, daemon=True).start()
+    while (batch := in_hand.get()) is not None:
+        if isinstance(batch, Exception):
+            raise batch
+        yield batch
+        if in_hand.empty():
+            hungry.set()
+
+
 def row_key(identifier: Column, text: Column) -> Column:
     """What tells documents apart even where ids are null or repeated: the id and the text's hash.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import byte_bpe, language, packing, quality, secret_scan, urls
 from halfstar.llm.embeddings import Search, near_duplicate_vectors
+from halfstar.llm.frames import use_small_batches
 from halfstar.llm.jaccard import jaccard_components
 from halfstar.llm.line_chunks import remove_repeated_chunks
 from halfstar.llm.segments import Similarity
@@ -55,6 +56,7 @@ BLOCKED_PATTERNS = (
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the folder's tables, with all the columns that it has."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
@@ -111,13 +113,11 @@ def encode_and_decode(
     """Encode each document to byte-level BPE ids and back, and digest both."""
     ranks = byte_bpe.read_ranks(vocabulary_file(BYTE_VOCABULARY, tokenizer_dir))
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    as_words = [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)]
-    ids = F.col("ids")
-    return byte_bpe.encode(documents, ranks).select(
+    return byte_bpe.round_trip(documents, ranks).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.concatenate(ids, as_words), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
