@@ -17,6 +17,8 @@ T = TypeVar("T")
 # Settings that suit these jobs on any cluster. No result depends on them.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Nothing shows the plans that Spark would otherwise describe at length after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
