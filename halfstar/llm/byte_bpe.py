@@ -15,6 +15,7 @@ import base64
 import json
 import sys
 from collections.abc import Callable, Iterator, Mapping
+from functools import cached_property
 from itertools import chain, islice, pairwise
 from pathlib import Path
 
@@ -160,6 +161,31 @@ def _splitter() -> Callable[[str], list[str]]:
     return lambda text: (plain if text.isascii() else exact).findall(text)
 
 
+class _Divider:
+    """Cuts very long words where no token could span the cut, which changes no merge."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        # No part is so short that it could be taken for a whole token.
+        self._ranks, self._least = ranks, max(map(len, ranks)) + 1
+
+    @cached_property
+    def _beginnings(self) -> set[bytes]:
+        return {token[:end] for token in self._ranks for end in range(1, len(token))}
+
+    def parts(self, word: bytes) -> Iterator[bytes]:
+        start = reach = 0
+        for at in range(len(word) - self._least if len(word) > LONG_WORD else 0):
+            if at >= max(reach, start + self._least):
+                yield word[start:at]
+                start = at
+            end = at + 1
+            while word[at:end] in self._beginnings:
+                end += 1
+                if word[at:end] in self._ranks:
+                    reach = max(reach, end)
+        yield word[start:]
+
+
 def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts cut wherever two ASCII characters show that a word ends, as a ragged array.
 
@@ -196,7 +222,8 @@ def _number_words(ranks: Mapping[bytes, int], max_words: int) -> Callable:
     Some rows bring `fresh` words, which take their places after the first `known` ones. They come
     as the ranks of their bytes, or as one rank if the whole word is a token.
     """
-    split, byte_ranks = _splitter(), np.array([ranks[bytes([value])] for value in range(256)])
+    split, divider = _splitter(), _Divider(ranks)
+    byte_ranks = np.array([ranks[bytes([value])] for value in range(256)])
 
     def unmerged(words: list[bytes]) -> pa.ListArray:
         whole = np.array([ranks.get(word, -1) for word in words], np.int64)
@@ -209,11 +236,15 @@ def _number_words(ranks: Mapping[bytes, int], max_words: int) -> Callable:
     def words_of(stretches: pa.Array) -> tuple[list[bytes], np.ndarray]:
         """The stretches' words as a ragged array; most are one run of letters as they are."""
         is_word = pc.match_substring_regex(stretches, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
-        several = list(map(split, as_strings(stretches.filter(~is_word))))
+        is_word &= sizes_of(stretches) <= LONG_WORD
+        several = [
+            [part for word in split(stretch) for part in divider.parts(word.encode())]
+            for stretch in as_strings(stretches.filter(~is_word))
+        ]
         counts = np.ones(len(stretches), np.int64)
         counts[~is_word] = list(map(len, several))
         words = np.repeat(np.array(as_bytes(stretches), object), counts)
-        words[np.repeat(~is_word, counts)] = np.fromiter(map(str.encode, chain(*several)), object)
+        words[np.repeat(~is_word, counts)] = np.fromiter(chain(*several), object)
         return words.tolist(), offsets_of(counts)
 
     def number_slice(batch: pa.RecordBatch, table: dict[bytes, int]) -> pa.RecordBatch:
