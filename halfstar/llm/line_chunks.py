@@ -159,7 +159,9 @@ def _without(text: Column, cuts: Column) -> Column:
             shortened.append(b"".join(lines[a:b] for a, b in zip(edges[::2], edges[1::2]))[:-1])
         return {"text": shortened}
 
-    return text_function(remove, "text binary")(text, cuts)["text"].cast("string")
+    # The mark keeps a later filter on the text from running the function a second time.
+    function = text_function(remove, "text binary").asNondeterministic()
+    return function(text, cuts)["text"].cast("string")
 
 
 def remove_repeated_chunks(

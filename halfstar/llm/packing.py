@@ -14,17 +14,26 @@ import math
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from halfstar.llm.arrays import Words, as_bytes, as_strings, offsets_of, slices
-from halfstar.llm.frames import column, spare_name, with_fields
+from halfstar.llm.arrays import (
+    Words,
+    as_bytes,
+    as_strings,
+    ascii_letters,
+    offsets_of,
+    return_memory,
+    slices,
+    spell_out,
+)
+from halfstar.llm.frames import column, in_large_tasks, keep_reading, spare_name, with_fields
 from halfstar.session import small_frame
 from halfstar.sources.scratch import materialize
 
@@ -165,7 +174,7 @@ def _simplified(texts: pa.Array) -> pa.Array:
     """The texts with far fewer distinct words: 'Word,' becomes 'word ,'. Only ASCII is touched."""
     contents = [b" " + content for content in as_bytes(texts)]
     data = np.frombuffer(bytearray().join(contents), np.uint8)
-    is_letter = (data | 32) - np.uint8(ord("a")) < 26
+    is_letter = ascii_letters(data)
     data[1:-1] |= ((data[:-2] <= ord(" ")) & is_letter[1:-1] & is_letter[2:]) * np.uint8(32)
     ends = 1 + np.flatnonzero(is_letter[:-1] & (data[1:] > ord(" ")) & (data[1:] < ord("A")))
     ends = ends[np.isin(data[ends], list(SIGNS))]
@@ -174,14 +183,14 @@ def _simplified(texts: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(texts), [None, *map(pa.py_buffer, parts)])
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, cache: dict[str, bytes]) -> list[bytes]:
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, cache: dict) -> list[bytes]:
     words = Words.of(_simplified(texts))
-    vocabulary = as_strings(words.vocabulary)
+    vocabulary = as_bytes(words.vocabulary)
     ids = list(map(cache.get, vocabulary))
     unknown = [code for code, known in enumerate(ids) if known is None]
     for first in range(0, len(unknown), WORDS_PER_CALL):
         codes = unknown[first : first + WORDS_PER_CALL]
-        some = [vocabulary[code] for code in codes]
+        some = [vocabulary[code].decode(errors="replace") for code in codes]
         encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
         content = np.array(encoding.ids, TOKEN).tobytes()
         edges = (np.searchsorted(encoding.word_ids, range(len(some) + 1)) * TOKEN.itemsize).tolist()
@@ -189,9 +198,7 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, cache: dict[str, byte
             ids[code] = content[start:end]
     room = MAX_CACHED_WORDS - len(cache)
     cache.update((vocabulary[code], ids[code]) for code in unknown[:room] if len(ids[code]) < 100)
-    per_word = pa.array(ids, pa.large_binary()).take(words.codes)
-    per_text = pa.LargeListArray.from_arrays(words.offsets, per_word)
-    return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+    return as_bytes(spell_out(pa.array(ids, pa.binary()), words.codes, words.offsets))
 
 
 def cut_pieces(
@@ -211,28 +218,19 @@ def cut_pieces(
 
     `tokenizer_file` is in the format of the `tokenizers` library. Set `by_word` for a tokenizer
     that ignores case, drops white space and splits letters from signs: each distinct word is then
-    tokenised just once per worker, which gives the same ids several times as fast.
+    tokenised just once per task, which gives the same ids several times as fast.
     """
-    # A worker keeps a broadcast value from task to task, and with it the words that it has met.
-    shared = documents.sparkSession.sparkContext.broadcast(
-        {"definition": Path(tokenizer_file).read_text(encoding="utf-8"), "words": {}}
-    )
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
     ending, step = np.array(end_id, TOKEN).tobytes(), capacity * TOKEN.itemsize
 
-    def encode(texts: pa.Array) -> list[bytes]:
-        state = shared.value
-        if "tokenizer" not in state:
-            state["tokenizer"] = Tokenizer.from_str(state["definition"])
-            state["tokenizer"].no_truncation()
-            state["tokenizer"].no_padding()
-        if by_word:
-            return _encode_by_word(state["tokenizer"], texts, state["words"])
-        return _encode_whole(state["tokenizer"], texts)
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], 4 << 20):
-                encoded = [ids + ending for ids in encode(batch["text"][rows])]
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        encode = partial(_encode_by_word, cache={}) if by_word else _encode_whole
+        for batch in keep_reading(batches):
+            for rows in slices(batch["text"], 2 << 20):
+                encoded = [ids + ending for ids in encode(tokenizer, batch["text"][rows])]
                 cuts = (range(0, len(ids), step) for ids in encoded)
                 places = [(i, at) for i, own in enumerate(cuts) for at in own]
                 ids = [encoded[i][at : at + step] for i, at in places]
@@ -246,11 +244,13 @@ def cut_pieces(
                         "ids": ids,
                     }
                 )
+        del encode, tokenizer
+        return_memory()
 
     texts = documents.select(column(id_column).alias("id"), column(text).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    pieces = texts.mapInArrow(cut, f"id {id_type}, piece int, start long, length long, ids binary")
-    return pieces.withColumnRenamed("id", id_column)
+    schema = f"id {id_type}, piece int, start long, length long, ids binary"
+    return in_large_tasks(texts).mapInArrow(cut, schema).withColumnRenamed("id", id_column)
 
 
 def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:

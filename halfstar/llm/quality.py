@@ -204,7 +204,7 @@ def _usual_words(corpus: DataFrame, rules: Rules, classes: dict, common_words: i
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                yield from (count_slice(texts[rows], lang) for rows in slices(texts, 4 << 20))
+                yield from (count_slice(texts[rows], lang) for rows in slices(texts, 2 << 20))
 
     counted = corpus.where(F.col("lang").isin(list(classes))).mapInArrow(count, WORD_COUNTS)
     totals = counted.where("uses > 0").groupBy("lang", "word").agg(

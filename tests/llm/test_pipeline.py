@@ -8,7 +8,9 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from halfstar.llm.queries import WORD_VOCABULARY, vocabulary_file
 from halfstar.sources.scratch import materialize
+from tests.compare import rows_of
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
+from tests.test_lost_work import losing_shuffle_output
 
 
 def paragraphs(first: int, count: int) -> str:
@@ -56,3 +58,11 @@ def test_each_stage_does_its_part_and_leaves_clean_documents_alone(spark, tmp_pa
 @pytest.mark.parametrize("texts", [{}, {1: None, None: ""}], ids=["no rows", "no texts"])
 def test_nothing_comes_of_nothing(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, write_documents(spark, tmp_path, texts)).collect() == []
+
+
+def test_the_result_is_the_same_when_shuffle_output_is_lost(spark, tmp_path):
+    folder = write_documents(spark, tmp_path, CLEAN | FAULTY)
+    undisturbed = rows_of(corpus_pipeline.run(spark, folder))
+    with losing_shuffle_output(spark) as recomputed:
+        assert rows_of(corpus_pipeline.run(spark, folder)) == undisturbed
+    assert len(recomputed) >= 10
