@@ -25,6 +25,7 @@ from halfstar.llm.components import connected_components, with_component
 from halfstar.llm.frames import (
     arrow_schema,
     column,
+    keep_reading,
     row_key,
     spare_name,
     split_by_keys,
@@ -114,7 +115,8 @@ def _index_entries(members: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.record_batch(columns, schema).filter(wanted[placement])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (index_slice(batch[rows]) for batch in batches for rows in slices(batch["text"]))
+        for batch in keep_reading(batches):
+            yield from (index_slice(batch[rows]) for rows in slices(batch["text"]))
 
     return members.select("node_id", "bands", "text").mapInArrow(index, ENTRIES)
 
