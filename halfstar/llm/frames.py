@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.llm.arrays import SLICE_BYTES, slices
+from halfstar.llm.arrays import SLICE_BYTES, return_memory, slices
 
 T = TypeVar("T")
 
@@ -76,6 +76,7 @@ def text_function(
             pa.record_batch(compute(*(values[rows] for values in columns)), schema)
             for rows in slices(columns[0], size, row_cost)
         ]
+        return_memory()
         return pa.concat_batches(parts).to_struct_array()
 
     return F.arrow_udf(over_batch, StructType.fromDDL(fields))
@@ -113,6 +114,7 @@ def keep_reading(batches: Iterator[T], patience: float = 3.0) -> Iterator[T]:
         if isinstance(batch, Exception):
             raise batch
         yield batch
+        return_memory()
         if in_hand.empty():
             hungry.set()
 

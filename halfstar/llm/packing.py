@@ -38,7 +38,7 @@ from halfstar.session import small_frame
 from halfstar.sources.scratch import materialize
 
 TOKEN = np.dtype("<u4")
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 690_000
 WORDS_PER_CALL = 128
 
 # Signs that end a word. Those that special tokens are written with are not among them.
