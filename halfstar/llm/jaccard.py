@@ -255,6 +255,13 @@ def _verified_edges(
     return edges.union(_verify(divided, partners, similarity))
 
 
+def _without_signatures(table: DataFrame) -> DataFrame:
+    """Replace a written table by its few other columns, which frees most of its space."""
+    rest = materialize(table.drop("placements"))
+    release(table)
+    return rest
+
+
 def _classes(
     texts: DataFrame, similarity: Similarity, count_links: bool, block_bytes: int
 ) -> DataFrame:
@@ -267,8 +274,10 @@ def _classes(
     )
     # The numbers are only labels. They are unique in whichever attempt of a task is committed.
     nodes = materialize(merged.withColumn("node_id", F.monotonically_increasing_id()))
-
+    sets = _without_signatures(sets)
     unsettled = materialize(_unsettled(nodes))
+    nodes = _without_signatures(nodes)
+
     wanted, _ = split_by_keys(texts, F.col("key"), unsettled)
     members = materialize(wanted.dropDuplicates(["key"]).join(unsettled, "key").drop("key"))
     ties = _candidate_edges(members, similarity)
@@ -278,7 +287,7 @@ def _classes(
     grouped = materialize(grouped.withColumn("weight", F.octet_length("text") + NODE_BYTES))
     edges = _verified_edges(grouped, similarity, count_links, block_bytes)
 
-    labelled = with_component(nodes.drop("placements"), connected_components(edges))
+    labelled = with_component(nodes, connected_components(edges))
     links = edges.groupBy(F.col("a").alias("node_id")).agg(F.sum("links").alias("links"))
     labelled = materialize(labelled.join(links, "node_id", "left").fillna({"links": 0}))
     firsts = labelled.groupBy("component").agg(
@@ -287,7 +296,7 @@ def _classes(
     classes = lookup(labelled, ["component"], materialize(firsts.where("rows > 1")), how="inner")
     links = (F.col("links") + F.col("copies") - 1).alias("links")
     classes = materialize(classes.select("digest", "first", "rows", links))
-    result = materialize(lookup(sets.drop("placements"), ["digest"], classes).drop("digest"))
+    result = materialize(lookup(sets, ["digest"], classes).drop("digest"))
     release(sets, nodes, unsettled, members, ties, grouped, labelled, classes)
     return result
 
