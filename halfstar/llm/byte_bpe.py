@@ -46,7 +46,8 @@ from halfstar.llm.frames import column, in_large_tasks, keep_reading
 # The usual split of byte-level vocabularies: contractions, letters, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MAX_WORDS_PER_TASK = 1_000_000
+# About as many words as a dictionary takes before its table doubles again: some 150 MB in all.
+MAX_WORDS_PER_TASK = 1_350_000
 
 # Above this many bytes, merging all equal pairs in one step is faster than one pair at a time.
 LONG_WORD = 256
