@@ -1,14 +1,13 @@
 """Removing runs of lines that repeat anywhere in the corpus.
 
-Texts are cut into chunks of lines where a rolling hash over the lines' hashes says so. A boundary
-thus depends on the lines around it and not on their position, and a passage is cut alike wherever
-it stands (Muthitacharoen, Chen and Mazières, "A low-bandwidth network file system", 2001).
+A chunk of a few lines starts at every line, so chunks overlap and a passage yields the same ones
+whatever stands around it. A rolling hash over the lines' hashes picks the chunks that may repeat.
+These are compared byte by byte, and the true copies are merged into maximal runs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import mix
-from halfstar.llm.arrays import as_bytes, hash_each, offsets_of, rows_of
+from halfstar.llm.arrays import as_bytes, hash_each
 from halfstar.llm.frames import column, row_key, spare_name, split_by_keys, text_function
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize, release
@@ -31,33 +30,20 @@ CUTS = "array<struct<start: int, end: int>>"
 class Chunking:
     """How texts are cut.
 
-    One in `divisor` places is a boundary, by the hash of the line after it and the `window` - 1
-    lines before. It is passed over if it would leave a chunk of fewer than `min_lines`, and one is
-    forced after `max_lines`. `hash_bits` of a chunk's hash select it for comparison.
+    Every `min_lines` adjacent lines are a chunk, so a repeated passage of at least that many lines
+    is wholly covered by repeated chunks. `hash_bits` of a chunk's hash select it for comparison.
     """
 
-    window: int = 2
-    divisor: int = 2
     min_lines: int = 2
-    max_lines: int = 16
     hash_bits: int = 63
 
-    def _boundaries(self, lines: list[bytes], offsets: np.ndarray) -> list[bool]:
-        """For each line of several texts, whether the rolling hash puts a boundary before it."""
+    def _hashes(self, lines: list[bytes]) -> list[int]:
+        """For each line, the rolling hash of the `min_lines` lines that start with it."""
         hashes = hash_each(lines)
-        place = np.arange(len(lines)) - offsets[rows_of(offsets)]
         rolling = np.zeros(len(lines), np.uint64)
-        for back in reversed(range(self.window)):
-            rolling = rolling * np.uint64(0x100000001B3) + np.roll(hashes, back) * (place >= back)
-        return (mix(rolling) % np.uint64(self.divisor) == 0).tolist()
-
-    def _starts(self, boundaries: list[bool]) -> list[int]:
-        starts = [0]
-        for line in range(self.min_lines, len(boundaries) - self.min_lines + 1):
-            size = line - starts[-1]
-            if size >= self.max_lines or (size >= self.min_lines and boundaries[line]):
-                starts.append(line)
-        return starts
+        for ahead in range(self.min_lines):
+            rolling = rolling * np.uint64(0x100000001B3) + np.roll(hashes, -ahead)
+        return (mix(rolling) >> np.uint64(64 - self.hash_bits)).tolist()
 
     def chunks(self, texts: list[bytes]) -> list[list[tuple[int, int, int]]]:
         """Per text, the byte range and hash of each chunk, without its last line feed.
@@ -73,18 +59,13 @@ class Chunking:
                     own.append((start, start + len(line)))
                 start += len(line) + 1
             places.append(own)
-        offsets = offsets_of([len(own) for own in places])
-        boundaries = self._boundaries(lines, offsets)
-        found = []
-        for text, own, (first, last) in zip(texts, places, pairwise(offsets)):
-            edges = pairwise([*self._starts(boundaries[first:last]), len(own)])
-            spans = [(own[a][0], own[b - 1][1]) for a, b in edges if b - a >= self.min_lines]
-            found.append([(a, b, self._hash(text[a:b])) for a, b in spans])
+        hashes, first, found = self._hashes(lines), 0, []
+        for own in places:
+            spans = zip(own, own[self.min_lines - 1 :], hashes[first : first + len(own)])
+            found.append([(start, end, value) for (start, _), (_, end), value in spans])
+            first += len(own)
         return found
 
-    def _hash(self, chunk: bytes) -> int:
-        return xxhash.xxh3_64_intdigest(chunk) >> (64 - self.hash_bits)
-
 
 def _suspects(texts: DataFrame, chunking: Chunking) -> DataFrame:
     """Per document `key`, the `spans` of its chunks whose hash occurs more than once."""
@@ -115,6 +96,17 @@ def _with_bytes(text: Column, spans: Column) -> Column:
     return text_function(extract, COPIES)(text, spans)["copies"]
 
 
+def _merged(spans: Column) -> Column:
+    """One range for each run of overlapping spans, whose starts and ends must both ascend."""
+
+    def apart(earlier: Column, later: Column) -> Column:
+        return F.coalesce(earlier["end"] < later["start"], F.lit(True))
+
+    opening = F.filter(spans, lambda span, i: apart(F.get(spans, i - 1), span))
+    closing = F.filter(spans, lambda span, i: apart(span, F.get(spans, i + 1)))
+    return F.arrays_zip(opening["start"], closing["end"]).cast(CUTS)
+
+
 def find_repeated_chunks(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -125,26 +117,27 @@ def find_repeated_chunks(
     """Per affected document, its `row_key` as `key` and the byte ranges to remove as `cuts`.
 
     Only hashes are shuffled for all chunks. The chunks with a repeated hash are then grouped by
-    their bytes, so a collision removes nothing. Groups are reduced to a count and a first place
-    before each shuffle, and a hot chunk is salted where the verdict returns to its copies.
+    their bytes, so a collision removes nothing. Groups are reduced to a first and a last place
+    before the shuffle. Only the places that stay return to the documents, so the bytes are shuffled
+    once; all other suspect chunks go, merged where they overlap.
     """
     key = row_key(column(id_column), column(text))
     texts = documents.select(key.alias("key"), column(text).alias("text"))
     suspects = _suspects(texts, chunking)
     affected, _ = split_by_keys(texts, F.col("key"), suspects)
     with_bytes = F.inline(_with_bytes(F.col("text"), F.col("spans")))
-    copies = materialize(affected.join(suspects, "key").select("key", with_bytes))
+    copies = affected.join(suspects, "key").select("key", with_bytes)
     place = F.struct("key", "start")
     groups = copies.groupBy("hash", "bytes").agg(
         F.min(place).alias("first"), F.max(place).alias("last")
     )
-    repeated = materialize(groups.where(F.col("first") != F.col("last")).drop("last"))
-    confirmed = lookup(copies, ["hash", "bytes"], repeated, how="inner")
-    if keep_first:
-        confirmed = confirmed.where(place != F.col("first"))
-    spans = F.array_sort(F.collect_set(F.struct("start", "end")))
-    cuts = materialize(confirmed.groupBy("key").agg(spans.alias("cuts")))
-    release(suspects, copies, repeated)
+    staying = groups if keep_first else groups.where(F.col("first") == F.col("last"))
+    chunks = suspects.select("key", F.inline("spans"))
+    going = chunks.join(staying.select("first.*"), ["key", "start"], "left_anti")
+    spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    per_document = going.groupBy("key").agg(spans)
+    cuts = materialize(per_document.select("key", _merged(F.col("spans")).alias("cuts")))
+    release(suspects)
     return cuts
 
 
@@ -172,13 +165,15 @@ def remove_repeated_chunks(
     keep_first: bool = True,
     output: str = "removed",
 ) -> DataFrame:
-    """All rows, with the repeated chunks taken out of the text and their byte ranges as `output`.
-
-    Of the chunks with the same bytes, in one text or in many, the first stays unless `keep_first`
-    is off: that of the lowest id, null ids last, and then the earliest in its text. Single lines
-    are never removed. A text that consists of repeated chunks becomes empty; null and empty texts
-    stay as they are. Rows that agree in id and text are one document, and get the same result.
-    Other columns pass through, but one named as `output` is replaced.
+    """All rows, with the repeated runs taken out of the text and their byte ranges as `output`.
+
+    Of the chunks with the same bytes, in one text or in many, all go but the first, and that too if
+    `keep_first` is off. The first is that of the lowest id, null ids last, and then the earliest in
+    its text. A line goes if any chunk around it does, so three or more equal lines in a row shrink
+    to one; with `keep_first`, the first copy of every line stays. A line that repeats without its
+    neighbours is never removed. A text that consists of repeated chunks becomes empty; null and
+    empty texts stay as they are. Rows that agree in id and text are one document, and get the same
+    result. Other columns pass through, but one named as `output` is replaced.
     """
     cuts = find_repeated_chunks(documents, id_column, text, chunking, keep_first)
     key = row_key(column(id_column), column(text))

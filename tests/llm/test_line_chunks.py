@@ -66,6 +66,32 @@ def test_the_first_copy_of_each_chunk_stays(spark, hash_bits):
     assert 20 < sum(text != after for text, (_, after) in zip(texts, expected)) < 60
 
 
+def test_short_passages_inside_other_text_go_whole_and_as_one_range(spark):
+    rows, expected = [], []
+    for number, size in enumerate([2, 3, 4, 5, 6] * 12):
+        passage = lines(100 * number, size)
+        for copy in range(3):
+            before = lines(100 * number + 20 * copy + 10, (number + copy) % 4)
+            after = lines(100 * number + 20 * copy + 20, (number + copy) % 3)
+            text = "\n".join(before + passage + after)
+            start = sum(len(line.encode()) + 1 for line in before)
+            cut = (start, start + len("\n".join(passage).encode()))
+            rows.append((len(rows), text))
+            expected.append(("\n".join(before + after), [cut]) if copy else (text, []))
+    found = remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text", "removed")
+    assert [row[1:] for row in sorted(found.collect())] == expected
+
+
+@pytest.mark.parametrize(
+    "keep_first, expected",
+    [(True, ["abcde", "x", "f", "gh", "ija"]), (False, ["c", "x", "", "", "ija"])],
+)
+def test_overlapping_repeats_take_no_other_line_even_if_hashes_collide(spark, keep_first, expected):
+    rows = enumerate(map("\n".join, ["abcde", "abxde", "ffff", "ghghg", "ija"]))
+    left = cleaned(spark, rows, chunking=Chunking(hash_bits=1), keep_first=keep_first)
+    assert sorted(left) == list(enumerate(map("\n".join, expected)))
+
+
 def test_single_repeated_lines_are_left_alone(spark):
     rows = [(n, "\n".join(["Home", *lines(100 * n, 5), "All rights reserved."])) for n in range(30)]
     rows += [(30, "Home"), (31, "Home")]
