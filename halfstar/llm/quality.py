@@ -44,8 +44,9 @@ WORD_COUNTS = "lang string, word string, uses long, texts long"
 class Limit:
     """How far a histogram may lie from its reference.
 
-    Chance alone adds about `noise` / n to the squared distance of a histogram of n items, so that
-    much is allowed on top of `distance`. With fewer than `min_items` the rule abstains.
+    Short texts stray further, so a histogram of n items may have `noise` / n on top of the squared
+    `distance`. That has to exceed what independent draws add, since items come in bursts, such as
+    the digits of a phone number. With fewer than `min_items` the rule abstains.
     """
 
     distance: float
@@ -64,7 +65,8 @@ class Rules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    classes: Limit = Limit(distance=0.15, noise=16.0, min_items=200)
+    # This noise gives the fewest wrong verdicts on labelled documents.
+    classes: Limit = Limit(distance=0.15, noise=5.0, min_items=200)
     words: Limit = Limit(distance=0.33, noise=6.0, min_items=50)
 
 
