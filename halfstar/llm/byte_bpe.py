@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import json
-import sys
 from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 from itertools import chain, islice, pairwise
@@ -22,29 +21,23 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Regex, normalizers
 
 from halfstar.llm.arrays import (
     as_bytes,
     as_strings,
-    ascii_letters,
     lists,
     offsets_of,
     ranges,
     return_memory,
-    run_offsets,
     sizes_of,
     slices,
     spell_out,
 )
 from halfstar.llm.frames import column, in_large_tasks, keep_reading
-
-# The usual split of byte-level vocabularies: contractions, letters, numbers, signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from halfstar.llm.word_split import cut_stretches, is_one_word, splitter
 
 # About as many words as a dictionary takes before its table doubles again: some 150 MB in all.
 MAX_WORDS_PER_TASK = 1_350_000
@@ -145,23 +138,6 @@ class Merges:
         return _let(F.concat(F.array(F.lit(self.unused_id).cast("long")), word), fold)
 
 
-def _splitter() -> Callable[[str], list[str]]:
-    """A function that finds the matches of `SPLIT_PATTERN`.
-
-    The `regex` module may know a later Unicode version than tokenizer libraries do. So that ids
-    agree with theirs, the letters and numbers that they do not know yet count as signs here too.
-    """
-    everything = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes()
-    known = regex.sub(r"[^\p{L}\p{N}]+", "", everything.decode("utf-32-le"))
-    newer = normalizers.Replace(Regex(r"[\p{L}\p{N}]+"), "").normalize_str(known)
-    points = np.array([*map(ord, newer), sys.maxunicode])
-    runs = np.split(points, run_offsets(points - np.arange(len(points)))[1:-1])
-    excluded = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
-    narrowed = regex.sub(r"\\p\{[LN]\}", lambda found: f"[{found[0]}--[{excluded}]]", SPLIT_PATTERN)
-    plain, exact = regex.compile(SPLIT_PATTERN), regex.compile(narrowed, regex.V1)
-    return lambda text: (plain if text.isascii() else exact).findall(text)
-
-
 class _Divider:
     """Cuts very long words where no token could span the cut, which changes no merge."""
 
@@ -187,24 +163,6 @@ class _Divider:
         yield word[start:]
 
 
-def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The texts cut wherever two ASCII characters show that a word ends, as a ragged array.
-
-    That is after a letter and before a blank. The pattern need only run on the distinct stretches.
-    """
-    contents = as_bytes(texts)
-    data, starts = np.frombuffer(b"".join(contents), np.uint8), offsets_of(list(map(len, contents)))
-    is_letter, is_ascii = ascii_letters(data), data < 128
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & is_ascii[1:]
-    is_cut[1:-1] |= (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & is_ascii[:-1]
-    is_cut[starts] = True
-    cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    stretches = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
-    return stretches.dictionary_encode(), np.searchsorted(cuts, starts)
-
-
 def _packed(numbers: pa.ListArray) -> pa.Array:
     """Lists as little-endian 32-bit integers, which Spark moves far faster than arrays."""
     values = numbers.flatten().to_numpy().astype("<i4", copy=False)
@@ -223,7 +181,7 @@ def _number_words(ranks: Mapping[bytes, int], max_words: int) -> Callable:
     Some rows bring `fresh` words, which take their places after the first `known` ones. They come
     as the ranks of their bytes, or as one rank if the whole word is a token.
     """
-    split, divider = _splitter(), _Divider(ranks)
+    split, divider = splitter(), _Divider(ranks)
     byte_ranks = np.array([ranks[bytes([value])] for value in range(256)])
 
     def unmerged(words: list[bytes]) -> pa.ListArray:
@@ -236,8 +194,7 @@ def _number_words(ranks: Mapping[bytes, int], max_words: int) -> Callable:
 
     def words_of(stretches: pa.Array) -> tuple[list[bytes], np.ndarray]:
         """The stretches' words as a ragged array; most are one run of letters as they are."""
-        is_word = pc.match_substring_regex(stretches, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
-        is_word &= sizes_of(stretches) <= LONG_WORD
+        is_word = is_one_word(stretches) & (sizes_of(stretches) <= LONG_WORD)
         several = [
             [part for word in split(stretch) for part in divider.parts(word.encode())]
             for stretch in as_strings(stretches.filter(~is_word))
@@ -251,7 +208,7 @@ def _number_words(ranks: Mapping[bytes, int], max_words: int) -> Callable:
     def number_slice(batch: pa.RecordBatch, table: dict[bytes, int]) -> pa.RecordBatch:
         if len(table) > max_words:
             table.clear()
-        known, (stretches, edges) = len(table), _stretches(batch["text"])
+        known, (stretches, edges) = len(table), cut_stretches(batch["text"])
         words, offsets = words_of(stretches.dictionary)
         numbers = np.array([table.setdefault(word, len(table)) for word in words], np.int32)
         fresh = list(islice(reversed(table), len(table) - known))[::-1]

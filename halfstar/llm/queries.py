@@ -1,7 +1,7 @@
 """Each corpus operator applied to a whole table, as a function of a session and a folder.
 
-The folder holds `documents`, `embeddings` and `pages` as Parquet. Where an operator's output is as
-large as the corpus, such as token ids, these reports hold a digest of it.
+The folder holds `documents`, `embeddings`, `pages` and `conversations` as Parquet. Where an
+operator's output is as large as the corpus, such as token ids, these reports hold a digest of it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm import byte_bpe, language, packing, quality, secret_scan, urls
+from halfstar.llm import byte_bpe, language, packing, phrases, quality, secret_scan, trie_bpe, urls
+from halfstar.llm.conversation_trie import build_trie, digest_ends
 from halfstar.llm.embeddings import Search, near_duplicate_vectors
 from halfstar.llm.frames import use_small_batches
 from halfstar.llm.jaccard import jaccard_components
@@ -22,9 +23,11 @@ from halfstar.session import small_frame
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
+MERGE_VOCABULARY = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 LANGUAGE_FOLDS = 5
+COLLOCATIONS_PER_LANGUAGE = 2000
 
 # The sites that are decided by name, as action, host and path.
 SITE_RULES = (
@@ -174,3 +177,36 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     prototypes = language.fit_prototypes(documents.where(fold != 0))
     predicted = language.identify_language(documents.drop("lang"), prototypes)
     return predicted.select("doc_id", (fold == 0).alias("held_out"), "lang_pred", "score")
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank each language's phrases of 2 to 5 words that occur 100 times by how they hold together."""
+    documents = read_table(spark, folder, "documents")
+    frequent = phrases.frequent_phrases(documents, phrases.Mining(min_count=100, max_words=5))
+    scored = phrases.score_collocations(frequent).drop("cut")
+    return phrases.best_collocations(scored, COLLOCATIONS_PER_LANGUAGE)
+
+
+def encode_by_shared_prefixes(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode each document by a tokenizer file's merges and decode it again, and digest both."""
+    vocabulary = trie_bpe.read_vocabulary(vocabulary_file(MERGE_VOCABULARY, tokenizer_dir))
+    documents = read_table(spark, folder, "documents")
+    encoded = documents.select("doc_id", trie_bpe.encode("text", vocabulary).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(trie_bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def describe_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of those that end there."""
+    return digest_ends(build_trie(turns, conversations)).drop("node_id")
+
+
+def find_shared_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which first turns conversations share, and how much text sharing them would save."""
+    return describe_prefixes(read_table(spark, folder, "conversations"))
