@@ -1,4 +1,4 @@
-"""What two of the `queries` return, in DuckDB SQL, by trying every pair and every rule."""
+"""What some of the `queries` return, in DuckDB SQL, by brute force."""
 
 SHINGLE_COMPONENTS = r"""
 WITH RECURSIVE
@@ -63,3 +63,58 @@ SELECT page_id, host, path, site[1] AS rule,
        CASE WHEN site IS NULL THEN found END AS pattern
 FROM judged
 """
+
+COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents),
+words AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w FROM pieces),
+totals AS (SELECT lang, sum(len(w)) AS n FROM words GROUP BY lang),
+runs AS (
+    SELECT lang, unnest([w[i:i + size - 1] FOR i IN range(1, len(w) - size + 2)]) AS w
+    FROM words, range(1, 6) sizes(size)),
+frequent AS (
+    SELECT lang, w, array_to_string(w, ' ') AS phrase, count(*) AS f
+    FROM runs GROUP BY lang, w HAVING f >= 100),
+cuts AS (
+    SELECT *, unnest(range(1, len(w))) AS k FROM frequent own
+    WHERE NOT EXISTS (
+        FROM frequent longer
+        WHERE longer.lang = own.lang AND len(longer.w) > len(own.w) AND longer.f >= own.f
+          AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' '))),
+scored AS (
+    SELECT c.lang, c.phrase, c.f AS a, head.f AS l, tail.f AS r, n::BIGINT AS n,
+           (1000 * n * c.f // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts c JOIN totals USING (lang)
+    JOIN frequent head ON head.lang = c.lang AND head.w = c.w[:k]
+    JOIN frequent tail ON tail.lang = c.lang AND tail.w = c.w[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
+SHARED_OPENINGS = """
+WITH paths AS (
+    SELECT conv_id,
+           list([coalesce(role, ''), coalesce(text, '')] ORDER BY turn NULLS FIRST) AS turns
+    FROM conversations GROUP BY conv_id),
+members AS (SELECT *, unnest(range(len(turns) + 1)) AS depth FROM paths),
+nodes AS (
+    SELECT turns[:depth] AS path, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+           string_agg(conv_id, ',' ORDER BY conv_id) FILTER (len(turns) = depth) AS ends
+    FROM members GROUP BY ALL),
+linked AS (
+    SELECT n.*, p.conv_id AS parent_conv_id,
+           (SELECT count(*) FROM nodes c
+            WHERE c.depth = n.depth + 1 AND c.path[:c.depth - 1] = n.path) AS n_children
+    FROM nodes n LEFT JOIN nodes p ON p.depth = n.depth - 1 AND p.path = n.path[:n.depth - 1])
+SELECT n.conv_id, n.depth, n.parent_conv_id, n.n_convs, n.n_children,
+       count(*) FILTER (s.n_children = 0) AS n_leaves,
+       coalesce(sum((s.n_convs - 1) * length(s.path[-1][2])), 0)::BIGINT AS saved_tokens,
+       sha256(coalesce(n.ends, '')) AS ends_sha256
+FROM linked n JOIN linked s ON s.depth >= n.depth AND s.path[:n.depth] = n.path
+GROUP BY ALL
+"""

@@ -23,7 +23,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import as_bytes, as_strings, lists, offsets_of, sizes_of, spell_out
 from halfstar.llm.frames import text_function
@@ -185,7 +184,9 @@ class Encoder:
         return last_first.take(np.argsort(trie.order[::-1]))
 
 
-_encoder_of_worker = lru_cache(maxsize=1)(Encoder)
+@lru_cache(maxsize=1)
+def _encoder_of_worker(vocabulary: Vocabulary) -> Encoder:
+    return Encoder(vocabulary)
 
 
 def _concatenated(parts: pa.ListArray, numbers: pa.Array, offsets: Sequence[int]) -> pa.ListArray:

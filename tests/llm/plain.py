@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable
+from hashlib import sha256
 from itertools import combinations
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -68,3 +69,53 @@ def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text)]
     least = {"assign": 8, "access": 16, "hex": 32}
     return sorted((s for s in found if s[2] - s[1] >= least[s[0]]), key=lambda span: span[1])
+
+
+def phrase_counts(rows: Iterable[tuple], max_words: int = 5) -> Counter:
+    """For rows of id, text and language, the count of every language and run of words."""
+    counts = Counter()
+    for _, text, lang in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(ASCII_LOWER)):
+            own, name = words(piece), "und" if lang is None else lang
+            for start in range(len(own)):
+                for end in range(start, min(start + max_words, len(own)) + 1):
+                    counts[name, " ".join(own[start:end])] += 1
+    return counts
+
+
+def collocations(counts: Counter, min_count: int, percent: int = 100) -> list[tuple]:
+    """The language, phrase, counts, score and cut of the frequent phrases that stand alone."""
+    frequent = {key: n for key, n in counts.items() if n >= min_count and " " in key[1]}
+    rows = []
+    for (lang, phrase), a in frequent.items():
+        around = [f for (g, p), f in frequent.items() if g == lang and f" {phrase} " in f" {p} "]
+        if sum(100 * f >= percent * a for f in around) > 1:
+            continue
+        own, n, cuts = phrase.split(" "), counts[lang, ""], []
+        for k in range(1, len(own)):
+            left, right = counts[lang, " ".join(own[:k])], counts[lang, " ".join(own[k:])]
+            cuts.append((1000 * a * n // (left * right), k, left, right))
+        score, k, left, right = min(cuts)
+        rows.append((lang, phrase, a, left, right, n, score, k))
+    return rows
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Every beginning of the lists of role and text, with its figures and the digest of its ends."""
+    members = defaultdict(list)
+    for number, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(number)
+    children = Counter(path[:-1] for path in members if path)
+    leaves, saved = Counter(), Counter()
+    for path, own in members.items():
+        for depth in range(len(path) + 1):
+            leaves[path[:depth]] += not children[path]
+            saved[path[:depth]] += (len(own) - 1) * len(path[-1][1]) if path else 0
+    rows = []
+    for path, own in members.items():
+        ends = ",".join(str(number) for number in own if len(conversations[number]) == len(path))
+        place = own[0], len(path), members[path[:-1]][0] if path else None
+        figures = len(own), children[path], leaves[path], saved[path]
+        rows.append((*place, *figures, sha256(ends.encode()).hexdigest()))
+    return rows

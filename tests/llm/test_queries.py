@@ -9,6 +9,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from halfstar.llm import byte_bpe, queries, queries_sql
+from halfstar.llm.word_split import SPLIT_PATTERN
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.llm import plain
 from tests.tables import read_rows
@@ -28,8 +29,10 @@ def digest(content) -> str:
     [
         (queries.link_similar_documents, queries_sql.SHINGLE_COMPONENTS),
         (queries.judge_urls, queries_sql.URL_VERDICTS),
+        (queries.mine_collocations, queries_sql.COLLOCATIONS),
+        (queries.find_shared_openings, queries_sql.SHARED_OPENINGS),
     ],
-    ids=["components", "urls"],
+    ids=["components", "urls", "collocations", "openings"],
 )
 def test_query_matches_sql(spark, medium, query, sql):
     assert_matches_sql(query(spark, medium), medium, sql)
@@ -56,13 +59,22 @@ def test_secrets_are_counted_and_digested(spark, medium, texts):
 def test_ids_and_decoded_bytes_are_digested(spark, medium, texts):
     ranks = byte_bpe.read_ranks(queries.vocabulary_file(queries.BYTE_VOCABULARY))
     library = tiktoken.Encoding(
-        "test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     ids = {n: np.array(library.encode_ordinary(text), "<u4") for n, text in texts.items()}
     expected = [(n, len(ids[n]), digest(ids[n]), digest(texts[n].encode())) for n in texts]
     assert_rows(queries.encode_and_decode(spark, medium), expected)
 
 
+def test_ids_by_shared_prefixes_and_the_decoded_text_are_digested(spark, medium, texts):
+    library, expected = Tokenizer.from_file(queries.vocabulary_file(queries.MERGE_VOCABULARY)), []
+    for number, text in texts.items():
+        ids = library.encode(text, add_special_tokens=False).ids
+        written = ",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        expected.append((number, len(ids), *(digest(each.encode()) for each in written)))
+    assert_rows(queries.encode_by_shared_prefixes(spark, medium), expected)
+
+
 def test_pieces_have_their_checksums_and_fill_the_fewest_sequences(spark, medium, texts):
     tokenizer, expected = Tokenizer.from_file(queries.vocabulary_file(queries.WORD_VOCABULARY)), []
     for number, text in texts.items():
