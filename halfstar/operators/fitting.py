@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import or_zero, shrunk_mean
 from halfstar.operators.model import STAGES, Effect, Model, Stage, lambda_grid
+from halfstar.sources.models import store_effect
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
 
@@ -147,6 +148,7 @@ class _Fit:
         self.store = store
         self.curves_only = curves_only
         self.settings = (self.stages, "tuning_n" in sums.columns)
+        self.n_ratings = 0
         self.effects: list[Effect] = []
         self.curves: dict[str, Curve] = {}
 
@@ -155,7 +157,7 @@ class _Fit:
         totals = self._keep(f"{first.name}_totals", lambda: _sum_by(self.sums, first.keys))
         n, mu = totals.agg(or_zero(F.sum("n")), F.try_divide(F.sum("total"), F.sum("n"))).first()
         mean = F.lit(mu).cast("double")
-        self.sums = _subtract(self.sums, mean)
+        self.n_ratings, self.sums = n, _subtract(self.sums, mean)
         self._estimate(first, _subtract(totals, mean), is_written=True)
         for position in range(1, len(self.stages)):
             self._next_stage(*self.stages[position:])
@@ -210,12 +212,15 @@ class _Fit:
             if curve.at_edge and curve.best.n_scored:
                 log.warning("The best %s penalty, %g, ends its range", stage.name, curve.best.lam)
             self.curves[stage.name], stage = curve, stage.fixed(curve.best.lam)
-        effect = shrunk_mean("total", "n", stage.lam).alias("effect")
-        table = estimates = totals.select(*stage.keys, "n", effect)
+        estimate = shrunk_mean("total", "n", stage.lam).alias("effect")
+        effect = Effect(stage, totals.select(*stage.keys, "n", estimate))
         is_unused = self.curves_only and len(self.effects) == len(self.stages) - 1
-        if not is_unused and (self.store is not None or not is_written):
-            table = self._keep(f"{stage.name}_effect", lambda: estimates)
-        self.effects.append(Effect(stage, table))
+        self.effects.append(effect if is_unused else self._keep_effect(effect, is_written))
+
+    def _keep_effect(self, effect: Effect, is_written: bool) -> Effect:
+        if self.store is not None:
+            return store_effect(effect, self.n_ratings, self.store, self.store.tag(self.settings))
+        return effect if is_written else Effect(effect.stage, materialize(effect.table))
 
 
 def fit_model(

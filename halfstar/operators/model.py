@@ -14,9 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import or_zero
-from halfstar.operators.joins import lookup, narrow, stack, without_keys
+from halfstar.operators.bucketed import Bucketed, Bucketing
+from halfstar.operators.joins import fits_broadcast, lookup, narrow, stack, without_keys
 from halfstar.operators.skew import HotKeys
 
+# The most buckets that Spark allows by default.
+MAX_BUCKETS = 100_000
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -56,6 +60,15 @@ class Stage:
         """The stage with tuning switched off, at its own penalty or at another."""
         return replace(self, lam=self.lam if lam is None else float(lam), grid=(), comparisons=())
 
+    def layout(self, n_ratings: int) -> Bucketing | None:
+        """How to store the effect: in buckets if it grows with the users, and otherwise plainly.
+
+        The number of buckets and their size both grow with the root of the number of ratings. Ten
+        million ratings get 32 buckets, and a million million get 10,000.
+        """
+        count = min(math.ceil(math.sqrt(n_ratings) / 100) or 1, MAX_BUCKETS)
+        return Bucketing(self.keys, count, self.nullable) if "user_id" in self.keys else None
+
 
 def lambda_grid(first: float, last: float, step: float) -> tuple[float, ...]:
     """Penalties in even steps from the first, and the last."""
@@ -152,6 +165,52 @@ class Effect:
         stage = self.stage
         return lookup(rows, stage.keys, self.named(), *also, nullable=stage.nullable, hot=hot)
 
+    def corrected(self, corrections: DataFrame) -> Effect:
+        """The effect with these rows in place of its own; one whose `n` is 0 deletes its key."""
+        unchanged = without_keys(self.table, corrections, self.stage.keys)
+        return replace(self, table=unchanged.unionByName(corrections.where("n > 0")))
+
+    def _narrow(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        return narrow(table, rows, [key for key in self.stage.keys if key in rows.columns])
+
+    def narrowed(self, rows: DataFrame) -> Effect:
+        """The effect without what the rows cannot match, if they are few."""
+        return replace(self, table=self._narrow(self.table, rows))
+
+
+@dataclass(frozen=True)
+class BucketedEffect(Effect):
+    """A stored effect: its `table` is the `fitted` one with any `corrections` applied.
+
+    Rows are joined with the two apart, because the fitted table then need not be shuffled.
+    """
+
+    fitted: Bucketed
+    corrections: DataFrame | None = None
+
+    def attach(self, rows: DataFrame, *also: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        if fits_broadcast(self.table):
+            return super().attach(rows, *also, hot=hot)
+        stage, found, tables = self.stage, F.col("_fitted"), list(also)
+        hot = hot or HotKeys(rows, stage.keys)
+        if self.corrections is not None:
+            correction = F.struct("n", "effect").alias("_corrected")
+            tables.append(self.corrections.select(*stage.keys, correction))
+            found = F.coalesce("_corrected", found)
+        rows = self.fitted.attach(rows, "_fitted", hot)
+        rows = lookup(rows, stage.keys, *tables, nullable=stage.nullable, hot=hot)
+        present = F.when(found["n"] > 0, found)
+        named = {f"n_{self.name}": present["n"], f"b_{self.name}": present["effect"]}
+        return rows.withColumns(named).drop("_fitted", "_corrected")
+
+    def corrected(self, corrections: DataFrame) -> Effect:
+        table = Effect(self.stage, self.fitted.table).corrected(corrections).table
+        return replace(self, table=table, corrections=corrections)
+
+    def narrowed(self, rows: DataFrame) -> Effect:
+        fitted = replace(self.fitted, stored=self._narrow(self.fitted.stored, rows))
+        return replace(self, fitted=fitted)
+
 
 @dataclass(frozen=True)
 class Model:
@@ -209,11 +268,9 @@ class Model:
 
         attached = rows
         for position, effect in enumerate(self.effects):
-            keys = effect.stage.keys
-            table = narrow(effect.table, rows, [key for key in keys if key in rows.columns])
             also = catalogues if position == 0 else []
-            hot = HotKeys(like, keys, complete)
-            attached = replace(effect, table=table).attach(attached, *also, hot=hot)
+            hot = HotKeys(like, effect.stage.keys, complete)
+            attached = effect.narrowed(rows).attach(attached, *also, hot=hot)
         return attached
 
     def depths(self) -> dict[str, Column]:

@@ -87,18 +87,20 @@ class HotKeys:
         """The hot keys themselves, each with its `SPREAD`."""
         return self.mark(self._sample).where(F.col(SPREAD) > 1).distinct()
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give the rows of each hot key different salts.
+    def lot(self, rows: DataFrame) -> Column:
+        """A number that differs among the rows of a key.
 
-        The salt follows a row's ids and the partition that it is in, which also separates exact
-        copies. Unlike a random number or a sum of floats, both are the same when a lost task is run
-        again.
+        It follows a row's ids and the partition that it is in, which also separates exact copies.
+        Unlike a random number or a sum of floats, both are the same when a lost task is run again.
         """
+        ids = (name for name in rows.columns if name.endswith("_id") and name not in self.keys)
+        return F.hash(F.lit(0), *ids).bitwiseXOR(F.spark_partition_id())
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give the rows of each hot key different salts, by their `lot`."""
         if not self.found():
             return rows
-        ids = (name for name in rows.columns if name.endswith("_id") and name not in self.keys)
-        salt = F.pmod(F.hash(F.lit(0), *ids).bitwiseXOR(F.spark_partition_id()), F.col(SPREAD))
-        return self.mark(rows).withColumn(SALT, salt).drop(SPREAD)
+        return self.mark(rows).withColumn(SALT, F.pmod(self.lot(rows), F.col(SPREAD))).drop(SPREAD)
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the rows of each hot key once for every salt that `scatter` can give it."""

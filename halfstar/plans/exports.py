@@ -19,7 +19,6 @@ from halfstar.session import run_together, small_frame
 from halfstar.sources import archives, delimited
 from halfstar.sources.archives import EXPORT, Members
 from halfstar.sources.dataset import RATING_COLUMNS
-from halfstar.sources.landing import skipped_files
 from halfstar.sources.scratch import materialize, released_afterwards
 from halfstar.sources.store import Store
 
@@ -41,8 +40,8 @@ class _Delivery:
     """A folder of archives, unpacked once, and the tables that come straight from it."""
 
     def __init__(self, spark: SparkSession, folder: str, members: Members):
-        unpacked = archives.unpack_archives(archives.read_archives(spark, folder), members)
-        self._rejected = unpacked.faulty.drop("intact").union(skipped_files(spark, folder))
+        unpacked = archives.unpack_folder(spark, folder, members)
+        self._rejected = unpacked.rejected
         lines = unpacked.lines(loadable_only=True)
         self._rating_lines, movie_lines = (
             lines.where(F.col("member_name") == name).drop("member_name")

@@ -13,7 +13,13 @@ from halfstar.operators.fitting import Curve, TunedModel, fit_model, sweep_penal
 from halfstar.operators.model import MOVIE, STAGES, USER, Effect, Model, Stage
 from halfstar.operators.sparse import rating_pairs
 from halfstar.sources.dataset import Dataset
-from halfstar.sources.models import commit_model, extend_model, load_model, model_version
+from halfstar.sources.models import (
+    commit_model,
+    extend_model,
+    folded_events,
+    load_model,
+    model_version,
+)
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
 
@@ -92,7 +98,7 @@ def given_model(data: Dataset, model_dir: str | None, stages: Sequence[Stage] =
 
 
 def known_ratings(data: Dataset, model: Model, model_dir: str | None) -> DataFrame:
-    """The ratings that `given_model` rests on, whose movies are not to be recommended again."""
+    """The ratings that `given_model` was fitted on, whose movies are not to be recommended again."""
     if model_dir is None:
         return data.valid()
     current = Store(data.spark, model_dir).table("current_ratings")
@@ -101,6 +107,14 @@ def known_ratings(data: Dataset, model: Model, model_dir: str | None) -> DataFra
     return fitted_ratings(data, model)
 
 
+def folded_ratings(data: Dataset, model_dir: str | None) -> DataFrame | None:
+    """The ratings folded into a stored model since its fit, if any; they are known as well."""
+    if model_dir is None:
+        return None
+    folded = folded_events(Store(data.spark, model_dir))
+    return folded.read() if folded.newest() else None
+
+
 def residual_entries(
     model: Model, ratings: DataFrame, catalogue: DataFrame | None = None
 ) -> DataFrame:

@@ -2,18 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.fields import is_rating_line
 from halfstar.operators.joins import lookup
+from halfstar.session import run_together
 from halfstar.sources import archives, delimited
 from halfstar.sources.dataset import Dataset
-from halfstar.sources.landing import skipped_files
-from halfstar.sources.scratch import materialize
+from halfstar.sources.landing import delivered_files, skipped_files
+from halfstar.sources.scratch import materialize, released_afterwards
 from halfstar.sources.store import Store
 
 
+def _noting_skipped_files(store: Store, folder: str, load: Callable[[], DataFrame]) -> DataFrame:
+    """Load a folder, and meanwhile write its `skipped_files`."""
+
+    def note() -> DataFrame:
+        return store.write("skipped_files", skipped_files(store.spark, folder))
+
+    return run_together(store.spark, [load, note])[0]
+
+
+def inventory_files(spark: SparkSession, file_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List every delivered file with its size, and tell what changed since the last inventory.
+
+    `status` says whether loaders will read a file: 'ready', 'hidden' or 'empty'. `change` is 'new',
+    'resized', 'same', or 'gone' for a file that is there no longer. Replaces `inventory`.
+    """
+    files = delivered_files(spark, file_dir).drop("path")
+    inventory = Store(spark, output_dir).table("inventory", files.schema)
+    before = inventory.read().select("file_name", F.col("length").alias("before"))
+    change = (
+        F.when(F.isnull("before"), "new")
+        .when(F.isnull("length"), "gone")
+        .when(F.col("length") != F.col("before"), "resized")
+        .otherwise("same")
+    )
+    compared = inventory.write(files).join(before, "file_name", "full")
+    return compared.select(*files.columns, change.alias("change"))
+
+
+def list_file_lines(spark: SparkSession, file_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the numbered lines of the text files in a folder, however large they are.
+
+    Writes `skipped_files`, which names the hidden and the empty files.
+    """
+    read = partial(delimited.read_numbered_lines, spark, file_dir)
+    return _noting_skipped_files(Store(spark, output_dir), file_dir, read)
+
+
 def list_archive_lines(
     spark: SparkSession,
     archive_dir: str,
@@ -25,9 +66,8 @@ def list_archive_lines(
     A member that is missing or damaged gives no lines and does not stop the job. Writes
     `rejected_archives`, which names every file that gave no ratings or was not read.
     """
-    unpacked = archives.unpack_archives(archives.read_archives(spark, archive_dir), members)
-    rejected = unpacked.faulty.drop("intact").union(skipped_files(spark, archive_dir))
-    Store(spark, output_dir).write("rejected_archives", rejected)
+    unpacked = archives.unpack_folder(spark, archive_dir, members)
+    Store(spark, output_dir).write("rejected_archives", unpacked.rejected)
     return unpacked.lines()
 
 
@@ -56,8 +96,8 @@ def load_rating_files(
     the hidden and the empty files.
     """
     ratings = delimited.parse_ratings(delimited.read_lines(spark, file_dir))
-    skipped = skipped_files(spark, file_dir)
-    return Store(spark, output_dir).write_all(ratings=ratings, skipped_files=skipped)[0]
+    store = Store(spark, output_dir)
+    return _noting_skipped_files(store, file_dir, lambda: store.write("ratings", ratings))
 
 
 def reject_rating_lines(
@@ -78,23 +118,34 @@ def reject_rating_lines(
     return rejected
 
 
+def _load_catalogue_files(store: Store, folder: str) -> list[DataFrame]:
+    origin, read = ["file_name", "line_no"], delimited.read_numbered_lines
+    with released_afterwards():
+        lines = _noting_skipped_files(store, folder, partial(read, store.spark, folder))
+        entries = delimited.parse_movies(lines, origin)
+        latest = delimited.one_entry_each(entries, origin, last=True)
+        catalogue = latest.select("movie_id", "title", "genres", *origin)
+        return store.write_all(movie_entries=entries.drop(*origin), catalogue=catalogue)
+
+
 def load_movie_files(
     spark: SparkSession, file_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load a folder of `movie::title::genres` files, one row per line however malformed it is.
 
-    Replaces `movie_entries`, which it returns, and `catalogue`, which has one entry per valid id:
-    that from the last file by name, and among those the one that sorts last. `skipped_files` names
-    the hidden and the empty files.
+    Replaces `movie_entries`, which it returns, and the `catalogue` that `load_catalogue` describes.
+    `skipped_files` names the hidden and the empty files.
     """
-    entries = delimited.parse_movies(delimited.read_lines(spark, file_dir), ["file_name"])
-    catalogue = delimited.one_entry_each(entries, ["file_name", "title", "genres"], last=True)
-    loaded, *_ = Store(spark, output_dir).write_all(
-        movie_entries=entries.drop("file_name"),
-        catalogue=catalogue.drop("file_name"),
-        skipped_files=skipped_files(spark, file_dir),
-    )
-    return loaded
+    return _load_catalogue_files(Store(spark, output_dir), file_dir)[0]
+
+
+def load_catalogue(spark: SparkSession, file_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a folder of catalogue files as one row per movie, where later lines correct earlier ones.
+
+    A movie has the title and genres of its last line in the last file by name, and that line's
+    `file_name` and `line_no`. Writes what `load_movie_files` writes.
+    """
+    return _load_catalogue_files(Store(spark, output_dir), file_dir)[1]
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

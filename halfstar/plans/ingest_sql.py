@@ -1,6 +1,21 @@
 """What the jobs in `ingest` return, in DuckDB SQL."""
 
-from halfstar.plans.common_sql import RATING_FIELDS
+from halfstar.plans.common_sql import MOVIE_ENTRIES, RATING_FIELDS
+
+NUMBERED_LINES = """
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS line_no, line
+FROM rating_lines
+"""
+
+LATEST_ENTRIES = f"""
+WITH {MOVIE_ENTRIES},
+origins AS (
+    SELECT line_id, file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS line_no
+    FROM movie_lines)
+SELECT movie_id, title, genres, file_name, line_no
+FROM movie_entries JOIN origins USING (line_id) WHERE movie_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY file_name DESC, line_no DESC) = 1
+"""
 
 REJECTED_LINES = f"""
 WITH {RATING_FIELDS}

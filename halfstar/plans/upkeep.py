@@ -17,7 +17,7 @@ from halfstar.plans.fits import WITHOUT_GENRE, fitted_ratings, stored_model
 from halfstar.session import run_together
 from halfstar.sources.dataset import RATING_COLUMNS, Dataset
 from halfstar.sources.delimited import one_entry_each, parse_movies
-from halfstar.sources.models import GENRE_CHANGES, correct_effect, since_fit
+from halfstar.sources.models import GENRE_CHANGES, correct_effect, folded_events, since_fit
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import DELETED, Store, Table
 
@@ -126,8 +126,8 @@ def fold_in_users(spark: SparkSession, data_dir: str, output_dir: str | None = N
     store = Store(spark, output_dir, data.paths("ratings"))
     model = stored_model(data, store, WITHOUT_GENRE, corrected=False)
 
-    events = data.table("rating_feed").where(is_new_rating()).select("event_id", *PAIR, "rating")
-    folded = since_fit(store, "user", "folded_events", events.schema)
+    folded = folded_events(store)
+    events = data.table("rating_feed").where(is_new_rating()).select(*folded.schema.names)
     known = narrow(folded.read(), events, ["event_id"])
     folded.append(without_keys(events.distinct(), known, ["event_id"]))
     events = folded.read()

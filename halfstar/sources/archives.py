@@ -1,9 +1,12 @@
 """Zipped exports, each holding a ratings file and a catalogue file.
 
-Spark cannot read zip files, so tasks unpack them in Python. A compressed member can only be read
-from its start, which makes the archive the unit of that work. The task does nothing else: it hands
-on blocks of text, and Spark spreads those over the cluster before it splits and parses them, so
-one very large archive does not make one very slow task of the rest of the job.
+Spark cannot read zip files, so tasks unpack them in Python. A task fetches the directory at the end
+of an archive and then the byte ranges of the two members, a block at a time, so its memory does not
+grow with them and other members are never read.
+
+A compressed member can only be read from its start, which makes the archive the unit of that work.
+The task does nothing else: it hands on blocks of text, and Spark spreads those over the cluster
+before it splits and parses them, so one very large archive does not slow the rest of the job.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections import deque
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +29,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.operators.joins import fits_broadcast, lookup
+from halfstar.sources import filesystem
+from halfstar.sources.landing import delivered_files, not_ready
+from halfstar.sources.listing import deal_out
+from halfstar.sources.ranged import RangedFile
 from halfstar.sources.scratch import materialize
 
 # The size of a block of lines, and how much text a task gathers before it hands blocks to Spark.
@@ -63,10 +70,10 @@ EXPORT = Members()
 class _Archive:
     """One pass over an archive. Its `status` and `line_counts` hold once `blocks` is exhausted."""
 
-    def __init__(self, content: bytes | None, members: Members):
-        self._content, self._members = content, members
+    def __init__(self, file: BinaryIO, members: Members):
+        self._file, self._members = file, members
         self.line_counts: dict[str, int] = {}
-        self.status = "unreadable" if content else "empty"
+        self.status = "unreadable" if file.seek(0, io.SEEK_END) else "empty"
 
     def blocks(self) -> Iterator[tuple[str, int, str]]:
         """Each member's name, a line's number, and whole lines from there on, joined by line feeds.
@@ -75,7 +82,7 @@ class _Archive:
         line count.
         """
         try:
-            archive = zipfile.ZipFile(io.BytesIO(self._content))
+            archive = zipfile.ZipFile(self._file)
         except _DAMAGE:
             return
         ratings, movies = self._members.ratings, self._members.movies
@@ -94,15 +101,6 @@ class _Archive:
             self.status = complete if ratings in present else "no_ratings"
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` and `content` of each file in and below a folder, but for its `skipped_files`.
-
-    Spark reads a file whole, and fails on one of 2 GB or more.
-    """
-    files = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
-    return files.select("path", "content")
-
-
 def inspect_archives(archives: DataFrame, members: Members = EXPORT) -> DataFrame:
     """Replace each archive's bytes by its `status`, `n_rating_lines` and `n_movie_lines`.
 
@@ -116,7 +114,7 @@ def inspect_archives(archives: DataFrame, members: Members = EXPORT) -> DataFram
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                archive = _Archive(row["content"], members)
+                archive = _Archive(io.BytesIO(row["content"]), members)
                 deque(archive.blocks(), maxlen=0)
                 counts = {} if archive.status == "unreadable" else archive.line_counts
                 row["status"] = archive.status
@@ -137,10 +135,16 @@ def _spread(blocks: DataFrame) -> DataFrame:
 
 
 class Unpacked(NamedTuple):
-    """Written tables: the `blocks` of text of all archives, and the archives that are `faulty`."""
+    """Written tables: the `blocks` of text, the `faulty` archives, and the `skipped` files."""
 
     blocks: DataFrame
     faulty: DataFrame
+    skipped: DataFrame
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The `path` and `status` of every file that was not read or whose ratings cannot load."""
+        return self.faulty.drop("intact").union(self.skipped)
 
     def lines(self, loadable_only: bool = False) -> DataFrame:
         """Each `line` of the intact members, with `path`, `member_name` and `line_no` from 1."""
@@ -155,17 +159,22 @@ class Unpacked(NamedTuple):
         return lines.select("path", "member_name", line_no, "line")
 
 
-def unpack_archives(archives: DataFrame, members: Members = EXPORT) -> Unpacked:
-    """Inflate each member once, into blocks that are evenly spread over the partitions."""
+def unpack_archives(files: DataFrame, members: Members = EXPORT) -> Unpacked:
+    """Inflate each member of the ready `delivered_files` once, into evenly spread blocks.
+
+    Damaged content makes an archive faulty. A failure of the storage fails the task instead, so
+    that Spark tries again and no sound archive is set aside.
+    """
     columns = """path string, member_name string, first_line long, text string,
         status string, intact array<string>"""
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            archive = _Archive(content.as_py(), members)
-            for block in archive.blocks():
-                yield dict(zip(schema.names, (path, *block)))
+        for path in batch["path"].to_pylist():
+            with RangedFile(path) as file:
+                archive = _Archive(file, members)
+                for block in archive.blocks():
+                    yield dict(zip(schema.names, (path, *block)))
             if archive.status not in LOADABLE:
                 yield {"path": path, "status": archive.status, "intact": list(archive.line_counts)}
 
@@ -180,7 +189,15 @@ def unpack_archives(archives: DataFrame, members: Members = EXPORT) -> Unpacked:
                     pending, characters = [], 0
             yield pa.RecordBatch.from_pylist(pending, schema)
 
-    unpacked = archives.select("path", "content").mapInArrow(unpack, columns)
-    rows = materialize(_spread(unpacked))
-    faulty = rows.where(F.isnotnull("status")).select("path", "status", "intact")
-    return Unpacked(rows.where(F.isnull("status")).drop("status", "intact"), materialize(faulty))
+    ready = deal_out(files.where("status = 'ready'").select("path", "length"))
+    rows = materialize(_spread(ready.mapInArrow(unpack, columns)))
+    faulty = materialize(rows.where(F.isnotnull("status")).select("path", "status", "intact"))
+    blocks = rows.where(F.isnull("status")).drop("status", "intact")
+    return Unpacked(blocks, faulty, not_ready(files))
+
+
+def unpack_folder(spark: SparkSession, folder: str, members: Members = EXPORT) -> Unpacked:
+    """`unpack_archives` for all files in and below a folder, which must exist."""
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"There are no archives at {folder}.")
+    return unpack_archives(delivered_files(spark, folder), members)

@@ -8,19 +8,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.functions import fields
-from halfstar.sources.landing import file_stream
+from halfstar.operators.joins import lookup
+from halfstar.sources import filesystem
+from halfstar.sources.landing import file_stream, name_below
+from halfstar.sources.scratch import materialize
+
+
+def _text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    return reader.schema("line string").text(str(folder), lineSep="\n", recursiveFileLookup=True)
+
+
+def _unescaped(name: str) -> Column:
+    """Spark reports a file as a URI, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.col(name), F.lit("+"), F.lit("%2B")))
 
 
 def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    lines = reader.schema("line string").text(str(folder), lineSep="\n", recursiveFileLookup=True)
-    # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return lines.select(name.alias("file_name"), "line")
+    name = _unescaped("_metadata.file_name").alias("file_name")
+    return _text(reader, folder).select(name, "line")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +42,26 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _lines(spark.read, folder)
 
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """As `read_lines`, with `line_no` from 1, and the path from the folder as `file_name`.
+
+    A large file is read in splits by many tasks. A line's number is its place in its split, plus
+    the lines of the splits that start earlier in the file. So only a row per split is sorted, and
+    the result does not depend on where files are divided. The lines are written down in between,
+    because a second scan might divide them differently.
+    """
+    split = ["file_path", "file_block_start"]
+    place = F.monotonically_increasing_id().alias("place")
+    origin = (f"_metadata.{name}" for name in split)
+    lines = materialize(_text(spark.read, folder).select(*origin, place, "line"))
+    splits = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("place").alias("last"))
+    so_far = F.sum("n").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    name = name_below(filesystem.qualified(spark, folder), _unescaped("file_path"))
+    shifts = splits.select(*split, name.alias("file_name"), (so_far - F.col("last")).alias("shift"))
+    line_no = (F.col("place") + F.col("shift")).alias("line_no")
+    return lookup(lines, split, materialize(shifts)).select("file_name", line_no, "line")
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """As `read_lines`, for files as they land in the folder."""
     return _lines(file_stream(spark, files_per_batch), folder)

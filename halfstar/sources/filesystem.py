@@ -6,25 +6,8 @@ They go through the session's Hadoop file systems, so a path means the same here
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
-# How Hadoop describes an entry of a folder. One that is a folder itself has no length.
-_STATUS = re.compile(
-    r"\{path=(.*); isDirectory=\w+(?:; length=(\d+))?.*?; modification_time=(-?\d+)", re.DOTALL
-)
-
-
-class File(NamedTuple):
-    """A file's full path, its size in bytes, and the time of its last change."""
-
-    path: str
-    length: int
-    modified: int
-
 
 def _java(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
@@ -32,40 +15,34 @@ def _java(spark: SparkSession, name: str):
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds the path, and the path as that file system takes it."""
-    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The full path, with its scheme, as listings give it."""
+    """The full path, with its scheme."""
     system, location = resolve(spark, path)
     return system.makeQualified(location).toString().rstrip("/")
 
 
+def physical(spark: SparkSession, path: str) -> str:
+    """The full path at which an existing one is stored, behind any mount table."""
+    system, location = resolve(spark, path)
+    return system.resolvePath(location).toString().rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = resolve(spark, path)
     return system.exists(location)
 
 
-def _entries(spark: SparkSession, path: str) -> list[tuple[str, str | None, str]]:
-    system, location = resolve(spark, path)
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if it does not exist."""
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
     # Fetched as one string, because a call to the JVM per entry is slow for a large folder.
-    entries = _java(spark, "scala.Predef").genericWrapArray(system.listStatus(location))
-    return [_STATUS.search(entry).groups() for entry in entries.mkString("\0").split("\0") if entry]
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it does not exist."""
-    return sorted(path.rpartition("/")[2] for path, _, _ in _entries(spark, folder))
-
-
-def list_files(spark: SparkSession, path: str) -> Iterator[File]:
-    """Every file at or below the path, also those that Spark's readers pass over."""
-    for found, length, modified in _entries(spark, path):
-        if length is None:
-            yield from list_files(spark, found)
-        else:
-            yield File(found, int(length), int(modified))
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)

@@ -1,21 +1,22 @@
-"""Folders of delivered files: reading them as a stream, and naming those that are not read."""
+"""Folders of delivered files: listing them, naming those that are not read, and streaming them."""
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from halfstar.session import small_frame
 from halfstar.sources import filesystem
+from halfstar.sources.listing import list_files
 
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
 BYTES_PER_BATCH = 64 << 30
 
 # Below a folder: the paths that Spark takes for hidden, and what jobs leave beside their output.
-_HIDDEN = re.compile(r"/(\.|_[^/=]*(/|\Z))|\._COPYING_(/|\Z)")
-_JOB_MARKER = re.compile(r"/(_SUCCESS\Z|\.[^/]*\.crc\Z|_temporary/|_spark_metadata/)")
+_HIDDEN = r"(\A|/)(\.|_[^/=]*(/|\z))|\._COPYING_(/|\z)"
+_JOB_MARKER = r"(\A|/)(_SUCCESS\z|\.[^/]*\.crc\z|_temporary/|_spark_metadata/)"
+
+_SCHEME_AND_AUTHORITY = r"\A[^:/]+:(//[^/]*)?"
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -27,15 +28,33 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
-def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` of each delivered file that Spark's readers pass over without a word.
+def name_below(folder: str, path: Column) -> Column:
+    """A file's full path as seen from a folder's; if they are the same, the file's own name."""
+    own, top = (F.regexp_replace(full, _SCHEME_AND_AUTHORITY, "") for full in (path, F.lit(folder)))
+    below = F.substr(own, F.length(top) + 2)
+    return F.when(own == top, F.substring_index(path, "/", -1)).otherwise(below)
+
+
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file in and below a folder: its `path`, its `file_name` from there, `length`, `status`.
 
-    The `status` is 'hidden' if its name, or that of a subfolder on the way, starts with '.' or '_',
-    and otherwise 'empty'.
+    The status is 'hidden' if its name, or that of a subfolder on the way, starts with '.' or '_',
+    otherwise 'empty' without a byte, and otherwise 'ready'. Spark's readers see only the last kind.
+    The markers and checksums that Hadoop writes are no deliveries, and a missing folder has none.
     """
-    start, skipped = len(filesystem.qualified(spark, str(folder))), []
-    for path, length, _ in filesystem.list_files(spark, str(folder)):
-        is_hidden = _HIDDEN.search(path, start)
-        if (is_hidden or not length) and not _JOB_MARKER.search(path, start):
-            skipped.append((path, "hidden" if is_hidden else "empty"))
-    return small_frame(spark, skipped, "path string, status string")
+    top = filesystem.physical(spark, folder) if filesystem.exists(spark, folder) else ""
+    name = F.col("file_name")
+    status = F.when(name.rlike(_HIDDEN), "hidden").when(F.col("length") == 0, "empty")
+    files = list_files(spark, folder).withColumn("file_name", name_below(top, F.col("path")))
+    delivered = files.where(~name.rlike(_JOB_MARKER))
+    return delivered.select("path", name, "length", status.otherwise("ready").alias("status"))
+
+
+def not_ready(files: DataFrame) -> DataFrame:
+    """The `path` and `status` of those `delivered_files` that are hidden or empty."""
+    return files.where("status != 'ready'").select("path", "status")
+
+
+def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` and `status` of each file that Spark's readers pass over without a word."""
+    return not_ready(delivered_files(spark, folder))

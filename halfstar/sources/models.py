@@ -3,41 +3,67 @@
 A model is one table per effect and the small table `model`, which holds mu and the penalties and
 names the exact version of each effect table. It is written last, so a stopped run leaves either the
 previous model or none, never a mixture.
+
+The effects that grow with the users are stored in buckets by their keys, and `model` records how
+many. The user-genre effect has nearly as many rows as the ratings, and scoring never shuffles it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halfstar.operators.bucketed import Bucketing
 from halfstar.operators.factors import Factors
-from halfstar.operators.joins import without_keys
-from halfstar.operators.model import Effect, Model, Stage
+from halfstar.operators.model import BucketedEffect, Effect, Model, Stage
 from halfstar.operators.profile import per_entity
-from halfstar.session import small_frame
+from halfstar.session import run_together, small_frame
 from halfstar.sources.store import Store, Table
 
 GENRE_CHANGES = "genre_changes"
 
 _MANIFEST = "model"
 _MANIFEST_SCHEMA = """position int, stage string, keys array<string>, nullable array<string>,
-    lam double, mu double, n long, location string, columns string, genres_location string"""
+    lam double, mu double, n long, buckets int, location string, columns string,
+    genres_location string"""
 
 
 def _newest_location(store: Store, name: str) -> str:
     return store.table(name).newest().path.removeprefix(store.path(""))
 
 
+def _read_effect(
+    store: Store, stage: Stage, location: str, columns: str, layout: Bucketing | None
+) -> Effect:
+    if layout is None:
+        return Effect(stage, store.spark.read.schema(columns).parquet(store.path(location)))
+    fitted = layout.open(store.spark, store.path(location), columns)
+    return BucketedEffect(stage, fitted.table, fitted)
+
+
+def store_effect(effect: Effect, n_ratings: int, store: Store, tag: str | None = None) -> Effect:
+    """Write an effect's table, unless its newest version has the tag, and return it as stored."""
+    name, layout = f"{effect.name}_effect", effect.stage.layout(n_ratings)
+    rows = effect.table.select(*effect.stage.keys, "n", "effect")
+    if tag is None or not store.table(name).is_at(tag):
+        store.table(name).write(rows, tag, layout)
+    location, columns = _newest_location(store, name), rows.schema.toNullable().toDDL()
+    return _read_effect(store, effect.stage, location, columns, layout)
+
+
 def _entry(model: Model, position: int, store: Store, genres_location: str | None = None) -> tuple:
     """The manifest's row for an effect whose table is the newest of its name in the store."""
-    stage, columns = model.effects[position].stage, model.effects[position].table.schema.toDDL()
+    effect = model.effects[position]
+    stage, columns = effect.stage, effect.table.schema.toDDL()
     described = (position, stage.name, list(stage.keys), list(stage.nullable), stage.lam)
+    buckets = effect.fitted.layout.count if isinstance(effect, BucketedEffect) else None
     location = _newest_location(store, f"{stage.name}_effect")
-    return *described, model.mu, model.n, location, columns, genres_location
+    return *described, model.mu, model.n, buckets, location, columns, genres_location
 
 
 def _publish(entries: Sequence[tuple], store: Store, tag: str | None = None) -> None:
@@ -54,9 +80,11 @@ def save_model(
     `genres` are kept with it for later scoring, and `model_version` can find it by its `tag`.
     """
     genres = model.genres if genres is None else genres
-    kept = {} if genres is None else {"model_genres": genres}
-    store.write_all(**{f"{effect.name}_effect": effect.table for effect in model.effects}, **kept)
-    location = _newest_location(store, "model_genres") if kept else None
+    writes = [partial(store_effect, effect, model.n, store) for effect in model.effects]
+    model, location = replace(model, effects=tuple(run_together(store.spark, writes))), None
+    if genres is not None:
+        store.write("model_genres", genres)
+        location = _newest_location(store, "model_genres")
     _publish([_entry(model, i, store, location) for i in range(len(model.effects))], store, tag)
 
 
@@ -67,8 +95,8 @@ def commit_model(model: Model, store: Store) -> None:
 
 def extend_model(store: Store, effect: Effect) -> None:
     """Add a last stage to the current model, whose other effects keep their corrections."""
-    store.write(f"{effect.name}_effect", effect.table)
     model = load_model(store, corrected=False)
+    effect = store_effect(effect, model.n, store)
     added = _entry(replace(model, effects=(*model.effects, effect)), len(model.effects), store)
     _publish([*_manifest(store), added], store)
 
@@ -97,11 +125,23 @@ def _corrections(store: Store, entry: Row) -> Table:
     return store.table(f"corrections/{entry.location}", entry.columns)
 
 
+def model_state(store: Store) -> list[int | None]:
+    """Numbers that change whenever another model becomes current or the current one is corrected."""
+    corrections = (_corrections(store, entry).newest() for entry in _manifest(store))
+    return [model_version(store), *(newest and newest.number for newest in corrections)]
+
+
 def since_fit(store: Store, stage: str, name: str, schema: StructType | str) -> Table:
     """A table for what has happened since a stored effect was fitted; a new fit starts it anew."""
     return store.table(f"{name}/{_stage_entry(store, stage).location}", schema)
 
 
+def folded_events(store: Store) -> Table:
+    """The ratings that have been folded into the stored user effects since their fit."""
+    columns = "event_id long, user_id long, movie_id long, rating double"
+    return since_fit(store, "user", "folded_events", columns)
+
+
 def load_model(store: Store, corrected: bool = True) -> Model:
     """The store's current model, with the corrections made since its fit or without them."""
     entries, read = _manifest(store), store.spark.read
@@ -110,16 +150,15 @@ def load_model(store: Store, corrected: bool = True) -> Model:
     model = Model(first.mu, first.n, (), kept)
     for entry in entries:
         stage = Stage(entry.stage, tuple(entry["keys"]), entry.lam, nullable=tuple(entry.nullable))
-        table = store.spark.read.schema(entry.columns).parquet(store.path(entry.location))
+        layout = entry.buckets and Bucketing(stage.keys, entry.buckets, stage.nullable)
+        effect = _read_effect(store, stage, entry.location, entry.columns, layout)
         corrections = _corrections(store, entry)
         if corrected and (newest := corrections.newest()):
-            changed = corrections.read()
-            present = changed.where(F.col("n") > 0)
-            table = without_keys(table, changed, stage.keys).unionByName(present)
+            effect = effect.corrected(corrections.read())
             if newest.tag:
                 moved = read.parquet(store.path(f"{GENRE_CHANGES}/{entry.location}/{newest.tag}"))
                 model = model.with_genres(moved.select("movie_id", "genres"))
-        effects.append(Effect(stage, table))
+        effects.append(effect)
     return replace(model, effects=tuple(effects))
 
 
@@ -137,11 +176,15 @@ def correct_effect(store: Store, stage: str, rows: DataFrame, genres: Table | No
     _corrections(store, entry).write(rows.select(*entry["keys"], "n", "effect"), version)
 
 
-def _factor_table(store: Store) -> Table:
+def _of_current_model(store: Store, name: str) -> str:
     version = model_version(store)
     if version is None:
         raise FileNotFoundError(f"There is no complete model in {store.folder}.")
-    return store.table(f"factors/model-{version}")
+    return f"{name}/model-{version}"
+
+
+def _factor_table(store: Store) -> Table:
+    return store.table(_of_current_model(store, "factors"))
 
 
 def _as_factors(both: DataFrame, rank: int) -> Factors:
@@ -166,3 +209,30 @@ def load_factors(store: Store) -> Factors:
     both = _factor_table(store).read()
     first = both.select(F.size("factors")).first()
     return _as_factors(both, first[0] if first else 0)
+
+
+class Refinement:
+    """Some tables and a tuned setting that improve on the current model, and are stored with it.
+
+    The tables are written to `store`. Like a model, they count only once `commit` has named them.
+    """
+
+    def __init__(self, model_store: Store, name: str):
+        self.store = Store(model_store.spark, model_store.path(_of_current_model(model_store, name)))
+        self._choice = self.store.table("choice", "name string, location string, setting double")
+
+    def commit(self, setting: float, tables: Iterable[str], tag: str) -> None:
+        """Make the newest versions of the tables count, together with the setting."""
+        rows = [(name, _newest_location(self.store, name), setting) for name in tables]
+        self._choice.write(small_frame(self.store.spark, rows, self._choice.schema.toDDL()), tag)
+
+    def is_at(self, tag: str) -> bool:
+        """Whether the last commit had this tag."""
+        return self._choice.is_at(tag)
+
+    def load(self) -> tuple[float, dict[str, DataFrame]]:
+        """The setting and the tables of the last commit."""
+        rows, read = self._choice.read().collect(), self.store.spark.read.parquet
+        if not rows:
+            raise FileNotFoundError(f"Nothing has been tuned and stored in {self.store.folder}.")
+        return rows[0].setting, {row.name: read(self.store.path(row.location)) for row in rows}

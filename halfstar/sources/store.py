@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halfstar.operators.bucketed import Bucketing
 from halfstar.operators.joins import without_keys
 from halfstar.session import run_together, small_frame
 from halfstar.sources import filesystem
-from halfstar.sources.scratch import fresh_folder
+from halfstar.sources.listing import list_files
+from halfstar.sources.scratch import fresh_folder, released_afterwards
 
 log = logging.getLogger(__name__)
 
@@ -99,9 +101,11 @@ class Table:
             return present
         return without_keys(self._scan(unchanged), changed, keys).unionByName(present)
 
-    def write(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+    def write(
+        self, rows: DataFrame, tag: str | None = None, layout: Bucketing | None = None
+    ) -> DataFrame:
         """Replace the table's content and return it as read back."""
-        return self.spark.read.schema(rows.schema).parquet(self._commit(rows, _FULL, tag))
+        return self.spark.read.schema(rows.schema).parquet(self._commit(rows, _FULL, tag, layout))
 
     def write_once(self, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Write what `build` returns, unless the newest version already has this tag."""
@@ -152,10 +156,16 @@ class Table:
             return small_frame(self.spark, [], self.schema.toDDL())
         raise FileNotFoundError(f"There is no complete table at {self.path}.")
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str | None) -> str:
+    def _commit(
+        self, rows: DataFrame, kind: str, tag: str | None, layout: Bucketing | None = None
+    ) -> str:
         number = max((version.number for version in self._started()), default=0) + 1
         path = f"{self.path}/{number:08d}-{kind}" + (f"-{tag}" if tag else "")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if layout:
+            layout.write(rows, path, **marked)
+        else:
+            rows.write.options(**marked).parquet(path)
         log.info("Wrote %s", path)
         return path
 
@@ -208,9 +218,14 @@ class Store:
         return run_together(self.spark, writes)
 
     @cached_property
-    def _input_state(self) -> str:
-        files = (file for path in self._inputs for file in filesystem.list_files(self.spark, path))
-        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+    def _input_state(self) -> tuple:
+        """The number of input files, and a hash of their paths, sizes and times in any order."""
+        if not self._inputs:
+            return ()
+        with released_afterwards():
+            files = list_files(self.spark, *self._inputs)
+            hashed = F.xxhash64(*files.columns).cast("decimal(38, 0)")
+            return tuple(files.agg(F.count("*"), F.sum(hashed)).first())
 
     def tag(self, settings: object = None) -> str:
         """A short name for the present state of the inputs together with some settings."""

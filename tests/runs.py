@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import ContextVar
 
@@ -16,6 +16,15 @@ from tests.compare import plan_of
 _plans: ContextVar[list[str] | None] = ContextVar("plans", default=None)
 
 
+def _recording(write: Callable) -> Callable:
+    def recorded(writer: DataFrameWriter, *arguments, **options) -> None:
+        if (plans := _plans.get()) is not None:
+            plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    return recorded
+
+
 class JobRuns:
     """The results of jobs, and for the folder `planned` the plans of all that they compute."""
 
@@ -33,15 +42,9 @@ class JobRuns:
 
     def run_all(self, cases: Iterable[tuple[str, str]]) -> None:
         """Run the pairs of job and folder that have not run yet; a failure waits for `result`."""
-        write = DataFrameWriter.parquet
-
-        def recording(writer: DataFrameWriter, path: str) -> None:
-            if (plans := _plans.get()) is not None:
-                plans.append(plan_of(writer._df))
-            write(writer, path)
-
         with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
-            patch.setattr(DataFrameWriter, "parquet", recording)
+            for name in ("parquet", "saveAsTable"):
+                patch.setattr(DataFrameWriter, name, _recording(getattr(DataFrameWriter, name)))
             for case in cases:
                 if case not in self._results:
                     self._results[case] = pool.submit(self._run, *case)

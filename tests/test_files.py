@@ -1,5 +1,6 @@
 """Text files and zip archives. The bad lines and damaged archives are made up for the test."""
 
+import gzip
 import zipfile
 from datetime import datetime
 from pathlib import Path
@@ -7,12 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.plans import ingest
+from halfstar.plans import ingest, ingest_sql
 from halfstar.sources import archives, delimited
 from halfstar.sources.store import Store
 from halfstar.streaming.files import stream_rating_files
-from tests.compare import assert_rows
-from tests.tables import ODD_MOVIE_LINES, ODD_RATING_LINES, write_tables, zipped
+from tests.compare import assert_matches_sql, assert_rows
+from tests.tables import ODD_MOVIE_LINES, ODD_RATING_LINES, read_rows, write_tables, zipped
 
 RATINGS, MOVIES = archives.EXPORT.ratings, archives.EXPORT.movies
 
@@ -97,6 +98,51 @@ def test_lines_carry_the_plain_name_of_their_file(spark, tmp_path):
     assert_rows(delimited.read_lines(spark, tmp_path), [("a b+c%20.dat", "x")])
 
 
+@pytest.mark.parametrize("split_bytes", [997, 4096, 1 << 27])
+def test_lines_have_the_same_numbers_wherever_files_are_split(
+    spark, tmp_path, configure, as_if_large, split_bytes
+):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    long = [*(f"é{number}\r" * (number % 3) for number in range(3000)), "x" * 9000, "", "last"]
+    files = {"a.dat": long, "deep/a.dat": long[::-1], "b +%20.dat": [""], "c.gz": long[:50]}
+    folder = tmp_path / "in 100%"
+    for name, lines in files.items():
+        write_lines(folder / name, lines)
+    (folder / "a.dat").write_bytes("\n".join(long).encode())
+    (folder / "c.gz").write_bytes(gzip.compress((folder / "c.gz").read_bytes()))
+    expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    assert_rows(delimited.read_numbered_lines(spark, folder), expected)
+
+
+def test_the_stored_catalogue_keeps_a_movies_last_line_in_a_split_file(
+    spark, tmp_path, output, configure
+):
+    configure("spark.sql.files.maxPartitionBytes", 5000)
+    lines = [f"{number % 3}::Title {9999 - number}::Drama" for number in range(3000)]
+    write_lines(tmp_path / "in" / "b.dat", lines)
+    write_lines(tmp_path / "in" / "a.dat", [*lines, "0::Zulu::Drama", "7::Only::"])
+    assert ingest.load_movie_files(spark, tmp_path / "in", output).count() == 6002
+    expected = [(n, f"Title {7002 - n}", "Drama", "b.dat", 2998 + n) for n in range(3)]
+    assert_rows(Store(spark, output).read("catalogue"), [*expected, (7, "Only", "", "a.dat", 3002)])
+
+
+@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+@pytest.mark.parametrize(
+    "job, table, sql",
+    [
+        (ingest.list_file_lines, "rating_lines", ingest_sql.NUMBERED_LINES),
+        (ingest.load_catalogue, "movie_lines", ingest_sql.LATEST_ENTRIES),
+    ],
+    ids=["lines", "catalogue"],
+)
+def test_numbered_files_match_sql(spark, request, tmp_path, job, table, sql, tables):
+    folder = request.getfixturevalue(tables)
+    rows = sorted(read_rows(folder, table))
+    for name in {row[1] for row in rows}:
+        write_lines(tmp_path / name, [line for _, own, line in rows if own == name])
+    assert_matches_sql(job(spark, tmp_path), folder, sql)
+
+
 def test_archives_are_judged_and_copies_found(spark, tmp_path):
     sent = [(number, "same name.zip", content) for number, content in ARCHIVES.items()]
     checked = ingest.check_archives(spark, write_tables(tmp_path, rating_archives=sent))
