@@ -1,6 +1,7 @@
 """All jobs, by area."""
 
 from halfstar.plans import (
+    consolidation,
     deliveries,
     effects,
     evaluation,
@@ -10,6 +11,7 @@ from halfstar.plans import (
     ingest,
     profile,
     quality,
+    refinements,
     report,
     serving,
     sketches,
@@ -24,11 +26,15 @@ AREAS = {
     "Loading": [
         exports.archive_to_tuned_model,
         exports.prepare_rating_sets,
+        consolidation.consolidate_rating_files,
+        ingest.inventory_files,
         ingest.check_archives,
         ingest.list_archive_lines,
+        ingest.list_file_lines,
         ingest.load_rating_files,
         ingest.reject_rating_lines,
         ingest.load_movie_files,
+        ingest.load_catalogue,
         ingest.enrich_ratings,
     ],
     "Data quality": [
@@ -105,6 +111,8 @@ AREAS = {
         serving.evaluate_recommendations,
         serving.rank_requested_movies,
         serving.similar_movies,
+        refinements.predict_from_similar_movies,
+        refinements.predict_from_segments,
     ],
     "Upkeep": [
         upkeep.merge_catalogue,

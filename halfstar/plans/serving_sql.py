@@ -104,8 +104,7 @@ SELECT request_id, user_id, movie_id, prediction,
 FROM {predicted("asked")} p
 """
 
-SIMILAR_MOVIES = f"""
-WITH {FIT},
+NEIGHBOURS = """
 entries AS (
     SELECT user_id, movie_id, avg(residual) AS x,
            sqrt(sum(avg(residual) ^ 2) OVER (PARTITION BY movie_id)) AS length
@@ -114,11 +113,15 @@ cosines AS (
     SELECT a.movie_id, b.movie_id AS neighbour_id, count(*) AS n_common,
            sum(a.x * b.x / a.length / b.length) AS similarity
     FROM entries a JOIN entries b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
-    GROUP BY ALL)
+    GROUP BY ALL),
+neighbours AS (FROM cosines WHERE n_common >= 5 AND round(similarity, 9) > 0)"""
+
+SIMILAR_MOVIES = f"""
+WITH {FIT}, {NEIGHBOURS}
 SELECT movie_id,
        CAST(row_number() OVER (PARTITION BY movie_id
                                ORDER BY round(similarity, 9) DESC, neighbour_id)
             AS INTEGER) AS place,
        neighbour_id, n_common, similarity
-FROM cosines WHERE n_common >= 5 AND round(similarity, 9) > 0 QUALIFY place <= 10
+FROM neighbours QUALIFY place <= 10
 """
