@@ -82,3 +82,11 @@ class BloomFilter:
         paged = rows.join(pages, F.floor(word / WORDS_PER_PAGE) == F.col(page))
         admitted = F.col(words)[word % WORDS_PER_PAGE].bitwiseAND(mask) == mask
         return paged.where(admitted).drop(page, words), paged.where(~admitted).drop(page, words)
+
+
+def split_by_keys(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be a `key` of the written table `keys`, and those whose surely is not.
+
+    Only the first need enter a join with that table, however many keys it has.
+    """
+    return BloomFilter(keys.select(F.xxhash64("key")), MAX_FILTER_BYTES).split(rows, F.xxhash64(key))

@@ -42,12 +42,14 @@ from halfstar.llm.word_split import cut_stretches, is_one_word, splitter
 # About as many words as a dictionary takes before its table doubles again: some 150 MB in all.
 MAX_WORDS_PER_TASK = 1_350_000
 
-# Above this many bytes, merging all equal pairs in one step is faster than one pair at a time.
+# Above this many bytes, one step does all merges that would follow each other with the same rank.
 LONG_WORD = 256
 
-# A part of a word is one long: its id, plus IDS times the rank of its merge with the next part.
-IDS = 1 << 31
-NO_MERGE = IDS * IDS
+# A part of a word is one long: its id, plus IDS times its place, plus RANKS times the rank of its
+# merge with the next part. So in a short word the least part is the one to be merged next.
+IDS = 1 << 26
+RANKS = IDS * 2 * LONG_WORD
+NO_MERGE = RANKS * IDS
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -77,7 +79,7 @@ class Merges:
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    self.buckets[self._bucket(left, right)][left] = rank * IDS
+                    self.buckets[self._bucket(left, right)][left] = rank * RANKS
 
     def _bucket(self, left, right):
         return (left * self.STRIDE + right) % len(self.buckets)
@@ -93,15 +95,22 @@ class Merges:
     def _fold(self, word: Column, table: Column) -> Column:
         """Join the neighbours with the lowest rank, leftmost first, until no two have one."""
 
-        def part(own: Column, following: Column) -> Column:
-            return own + F.coalesce(table[self._bucket(own, following)][own], F.lit(NO_MERGE))
+        def rank(left: Column, right: Column) -> Column:
+            return F.coalesce(table[self._bucket(left, right)][left], F.lit(NO_MERGE))
+
+        def result(part: Column) -> Column:
+            return F.call_function("div", part, F.lit(RANKS))
 
         def parts_of(ids: Column) -> Column:
-            return F.transform(ids, lambda own, i: part(own, F.get(ids, i + 1)))
+            def part(own: Column, i: Column) -> Column:
+                return own + i.cast("long") * IDS % RANKS + rank(own, F.get(ids, i + 1))
+
+            return F.transform(ids, part)
 
         def merge_at(parts: Column, at: Column) -> Column:
-            merged = F.call_function("div", parts[at], F.lit(IDS))
-            changed = part(parts[at - 1] % IDS, merged), part(merged, F.get(parts, at + 2) % IDS)
+            merged, left, right = result(parts[at]), parts[at - 1], F.get(parts, at + 2)
+            placed = merged + parts[at].bitwiseAND(RANKS - IDS)
+            changed = left % RANKS + rank(left % IDS, merged), placed + rank(merged, right % IDS)
             before, after = F.slice(parts, 1, at - 1), F.slice(parts, at + 3, LONG_WORD)
             spliced = F.concat(before, F.array(*changed), after)
             return F.when(parts[at] < NO_MERGE, spliced).otherwise(parts)
@@ -110,19 +119,30 @@ class Merges:
             best = F.array_position(parts, F.array_min(parts)).cast("int") - 1
             return _let(best, lambda at: merge_at(parts, at))
 
+        def roles_in_turn(parts: Column, merged: Column) -> Column:
+            """'L' and 'R' for the pairs that make `merged`, up to one that leads to a lower rank."""
+
+            def in_turn(roles: Column) -> Column:
+                def interrupts(role: Column, i: Column) -> Column:
+                    left = F.when(roles[i - 1] == "R", merged).otherwise(parts[i - 1] % IDS)
+                    ranks = rank(left, merged), rank(merged, F.get(parts, i + 2) % IDS)
+                    return F.when(role == "L", result(F.least(*ranks)) < merged)
+
+                flags = F.concat(F.transform(roles, interrupts), F.array(F.lit(True)))
+                return F.slice(roles, 1, F.array_position(flags, True).cast("int") + 1)
+
+            # Where pairs overlap, as in 'aaa', the replacement picks every other one from the left.
+            hits = F.transform(parts, lambda own: F.when(result(own) == merged, "1").otherwise("0"))
+            return _let(F.split(F.regexp_replace(F.array_join(hits, ""), "1.", "LR"), ""), in_turn)
+
         def merge_all(parts: Column, best: Column) -> Column:
-            # A token outranks its own parts, so no new pair can come between these merges. Where
-            # pairs overlap, as in 'aaa', the replacement picks every other one from the left.
-            hits = F.transform(parts, lambda own: F.when(own == best, "1").otherwise("0"))
-            roles = F.split(F.regexp_replace(F.array_join(hits, ""), "1.", "LR"), "")
-            merged = F.call_function("div", best, F.lit(IDS))
-            ids = F.zip_with(
-                parts, roles, lambda own, role: F.when(role == "L", merged).when(role != "R", own)
-            )
-            remaining = F.transform(F.array_compact(ids), lambda own: own % IDS)
+            def after(own: Column, role: Column) -> Column:
+                return F.when(role == "L", result(best)).when(role == "R", None).otherwise(own % IDS)
+
+            ids = F.array_compact(F.zip_with(parts, roles_in_turn(parts, result(best)), after))
             # A negative first part says that the word is done, which makes further steps free.
             done = F.transform(parts, lambda own, i: F.when(i > 0, own).otherwise(-1))
-            return F.when(best < NO_MERGE, _let(remaining, parts_of)).otherwise(done)
+            return F.when(best < NO_MERGE, _let(ids, parts_of)).otherwise(done)
 
         def merge_everywhere(parts: Column, _: Column) -> Column:
             merged = _let(F.array_min(parts), lambda best: merge_all(parts, best))
@@ -259,6 +279,8 @@ def _encode(
     """The rows with the text replaced by `outputs`, which `finish` makes of packed ids."""
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("A byte-level vocabulary needs a rank for every single byte.")
+    if max(ranks.values()) >= IDS - 1:
+        raise ValueError(f"Ranks must be below {IDS - 1}.")
     others = documents.drop(text, *outputs.names).schema
     # The constant keeps the struct from being empty.
     carried = F.struct(*map(column, others.names), F.lit(0).alias(text)).alias("row")
@@ -285,9 +307,10 @@ def encode(
 ) -> DataFrame:
     """All rows, with the array `ids` of the whole text's tokens in place of the text.
 
-    Each match of `SPLIT_PATTERN` is encoded on its own, and there are no special tokens. A null or
-    empty text has no ids. Other columns pass through, but one named `ids` is replaced. A task that
-    has met `max_words_per_task` words forgets them, which bounds its memory and changes no result.
+    Each match of `word_split.SPLIT_PATTERN` is encoded on its own, and there are no special tokens.
+    A null or empty text has no ids, repeated rows get the same, and an empty table stays empty.
+    Other columns pass through, but one named `ids` is replaced. A task that has met
+    `max_words_per_task` words forgets them, which bounds its memory and changes no result.
     """
     outputs = StructType.fromDDL("ids array<int>")
 
@@ -323,6 +346,7 @@ def round_trip(documents: DataFrame, ranks: Mapping[bytes, int], text: str = "te
     """`encode` and then `decode` in one step, which spares the ids a trip through Spark.
 
     The text gives way to `ids`, as little-endian 32-bit integers, and the bytes `decoded` again.
+    Both are empty for a null text; all else is as in `encode`.
     """
     concatenate, outputs = _concatenator(ranks), StructType.fromDDL("ids binary, decoded binary")
 

@@ -18,16 +18,15 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import or_zero
-from halfstar.llm.frames import arrow_schema
+from halfstar.llm.frames import map_rows
 from halfstar.llm.radix_tree import RadixTree, first_difference
 from halfstar.operators.joins import lookup, stack
 from halfstar.operators.ordering import number_rows, previous_row
@@ -37,7 +36,6 @@ from halfstar.sources.scratch import materialize, materialize_with
 ID_BYTES = 16
 SEGMENT_TURNS = 1024
 TURNS_PER_TREE = 100_000
-ROWS_PER_BATCH = 10_000
 
 # `digest_ends` sends this many consecutive ids as one row at most.
 IDS_PER_BLOCK = 1 << 14
@@ -139,16 +137,6 @@ def _runs(keys: Iterable[_Key], turns_per_tree: int) -> Iterator[list[_Key]]:
         yield run
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(values.to_pylist() for values in batch.columns))
-
-
-def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for some in batched(rows, ROWS_PER_BATCH):
-        yield pa.record_batch(dict(zip(schema.names, zip(*some))), schema)
-
-
 def _id_of(content: Column | str) -> Column:
     return F.unhex(F.left(F.sha2(content, 256), F.lit(2 * ID_BYTES)))
 
@@ -208,13 +196,12 @@ def _nodes(segments: DataFrame, size: int, turns_per_tree: int) -> DataFrame:
         *(F.sum(name).alias(name) for name in _SUBTREE),
     )
     in_order = previous_row(keys, ["key"], ["top"]).withColumn("previous", F.col("previous.key"))
-    schema = arrow_schema(_PARTS)
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in _runs(map(_Key._make, _rows(batches)), turns_per_tree):
-            yield from _batches(_nodes_of_run(run, size), schema)
+    def build(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for run in _runs(map(_Key._make, rows), turns_per_tree):
+            yield from _nodes_of_run(run, size)
 
-    parts = materialize(in_order.select(*_Key._fields).mapInArrow(build, _PARTS))
+    parts = materialize(map_rows(in_order.select(*_Key._fields), build, _PARTS))
     shared = parts.where("is_part").groupBy("node_id", "depth", "parent_id")
     sums = (F.sum(name).alias(name) for name in _SUMS)
     merged = materialize(shared.agg(F.min("conv_id").alias("conv_id"), *sums))
@@ -302,8 +289,6 @@ def digest_ends(trie: PrefixTrie) -> DataFrame:
     ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
     blocks = trie.ends.groupBy("node_id", block).agg(ids.cast("binary").alias("ids"))
     in_order = blocks.repartition("node_id").sortWithinPartitions("node_id", "block").drop("block")
-    columns = "node_id binary, ends_sha256 string"
-    schema = arrow_schema(columns)
 
     def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
         for node_id, own in groupby(rows, itemgetter(0)):
@@ -312,6 +297,6 @@ def digest_ends(trie: PrefixTrie) -> DataFrame:
                 digest.update(b"," + more)
             yield node_id, digest.hexdigest()
 
-    digested = in_order.mapInArrow(lambda given: _batches(digests(_rows(given)), schema), columns)
+    digested = map_rows(in_order, digests, "node_id binary, ends_sha256 string")
     nothing = hashlib.sha256().hexdigest()
     return trie.nodes.join(digested, "node_id", "left").fillna({"ends_sha256": nothing})

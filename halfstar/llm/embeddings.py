@@ -1,8 +1,9 @@
 """Grouping near-duplicate embeddings with one small-world graph per shard.
 
 Equal vectors become one node, and nodes are dealt into shards by hash, so no shard is hot. Each
-shard's graph is built once. A task then takes two shards and queries each graph with all vectors of
-the other, with a beam that is widened until an audit against brute force passes.
+shard's graph is built once, and stored with its clumps and the beam that the hardest queries need. A
+task then takes two shards and queries each graph with all vectors of the other, and widens that beam
+until an audit against brute force passes.
 
 A beam holds few nodes, but a vector can have any number of partners. So a hit stands for its whole
 clump, the nodes that the graph's own links connect above the threshold. Clumps that meet are
@@ -11,6 +12,7 @@ compared in full, in double precision, and so are the clumps next to any that li
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,16 +21,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import distinct, lists, lowest_connected, offsets_of
+from halfstar.llm.arrays import (
+    as_bytes,
+    distinct,
+    lists,
+    lowest_connected,
+    offsets_of,
+    rows_of,
+    sizes_of,
+)
 from halfstar.llm.components import connected_components, with_component
 from halfstar.llm.frames import arrow_schema, column
 from halfstar.llm.hnsw import BLOCK, Graph
 from halfstar.operators.joins import lookup
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize, release
 
+# `vector` and `links` are packed in the narrowest type that holds them exactly. The first node of a
+# clump has the `borders`, the clumps next to it. `beam` and `recall` are those of the shard's probes.
 INDEX = """
-    dimensions int, shard int, shards int, node_id long, copies long, audited boolean,
-    vector array<double>, place int, links array<int>
+    dimensions int, shard int, shards int, node_id long, copies long, audited boolean, place int,
+    vector binary, links binary, clump int, borders array<int>, beam int, recall double
 """
 FINDINGS = """
     a long, b long, links long, dimensions int, queries int, graph int, beam int, recall double
@@ -59,49 +72,90 @@ class Search:
     probes: int = 256
 
 
-def _matrix(vectors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors, scaled by a power of two so that no square overflows, and their lengths."""
-    values = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
-    values = np.ldexp(values, -np.frexp(np.abs(values).max(1, keepdims=True))[1])
-    return values, np.linalg.norm(values, axis=1)
+def _packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The bytes of each run of so many rows of a matrix."""
+    offsets = offsets_of(counts * values[0].nbytes)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers)
+
+
+def _unpacked(packed: pa.ChunkedArray, kind: np.dtype, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(as_bytes(packed)), kind).reshape(-1, width)
 
 
 class _Shard:
-    """The rows of `INDEX` of one shard, as a graph with its clumps."""
+    """The vectors of one shard, with their graph and its clumps."""
 
-    def __init__(self, rows: pa.Table, search: Search):
-        rows = rows.sort_by("place")
+    def __init__(self, rows: pa.Table, vectors: np.ndarray, search: Search):
         self.search, self.size = search, len(rows)
         self.nodes, self.copies = rows["node_id"].to_numpy(), rows["copies"].to_numpy()
         self.audited = rows["audited"].to_numpy()
-        self.values, self.lengths = _matrix(rows["vector"])
+        # Scaled by a power of two, no square overflows.
+        exponents = np.frexp(np.abs(vectors).max(1, keepdims=True))[1]
+        self.values = np.ldexp(vectors.astype(np.float64), -exponents)
+        self.lengths = np.linalg.norm(self.values, axis=1)
         self.units = (self.values / self.lengths[:, None]).astype(np.float32)
-        links = pc.list_flatten(rows["links"]).to_numpy().reshape(-1, 2 * search.degree)
-        heights = pc.list_value_length(rows["links"]).to_numpy() // links.shape[1]
-        starts = offsets_of(heights)[:-1]
-        layers = [links[starts[heights > level] + level] for level in range(heights.max())]
-        self.graph = Graph(self.units, layers[::-1])
-        self._find_clumps(layers[0])
-
-    def _find_clumps(self, links: np.ndarray) -> None:
+
+    @classmethod
+    def build(cls, nodes: pa.Table, search: Search) -> dict:
+        """The columns of `INDEX` that follow from the nodes' vectors."""
+        vectors = pc.list_flatten(nodes["vector"]).to_numpy().reshape(len(nodes), -1)
+        shard = cls(nodes, vectors, search)
+        shard.graph = Graph.build(shard.units, search.degree, search.build_beam)
+        layers = shard.graph.layers[::-1]
+        clump, borders = shard._find_clumps(layers[0])
+        shard._set_clumps(clump, borders)
+        beam, recall = shard._widen(shard._probes(), search.first_beam)
+        owners = np.concatenate([np.arange(len(layer)) for layer in layers])
+        links = np.concatenate(layers)[np.argsort(owners, kind="stable")]
+        return {
+            "place": np.arange(shard.size),
+            "vector": _packed(vectors, np.ones(shard.size, np.int64)),
+            "links": _packed(links.astype(np.min_scalar_type(shard.size)), np.bincount(owners)),
+            "clump": clump,
+            "borders": borders,
+            "beam": np.full(shard.size, beam),
+            "recall": np.full(shard.size, recall),
+        }
+
+    @classmethod
+    def load(cls, rows: pa.Table, search: Search) -> _Shard:
+        """The shard in these rows of `INDEX`."""
+        rows, width = rows.sort_by("place").combine_chunks(), 2 * search.degree
+        (first,) = rows[:1].to_pylist()
+        precision = np.dtype(f"f{len(first['vector']) // first['dimensions']}")
+        shard = cls(rows, _unpacked(rows["vector"], precision, first["dimensions"]), search)
+        links = _unpacked(rows["links"], np.min_scalar_type(shard.size), width)
+        offsets = offsets_of(sizes_of(rows["links"]) // links[0].nbytes)
+        levels = np.arange(len(links)) - offsets[rows_of(offsets)]
+        layers = [links[levels == level].astype(np.int32) for level in range(levels.max() + 1)]
+        shard.graph, shard.probed = Graph(shard.units, layers[::-1]), (first["beam"], first["recall"])
+        shard._set_clumps(rows["clump"].to_numpy(), rows["borders"].combine_chunks())
+        return shard
+
+    def _find_clumps(self, links: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
         dots = [np.einsum("ij,ij->i", self.values, self.values[other]) for other in links.T]
         cosines = np.transpose(dots) / (self.lengths[:, None] * self.lengths[links])
         one, place = np.nonzero(cosines >= self.search.threshold + 1e-12)
-        self.clump = lowest_connected(self.size, one, links[one, place])
-        self._members = np.argsort(self.clump, kind="stable")
-        self._starts = offsets_of(np.bincount(self.clump, minlength=self.size))
+        clump = lowest_connected(self.size, one, links[one, place])
         # Two partners of one vector are at most twice the threshold's angle apart.
         reach = np.cos(min(np.pi, 2 * np.arccos(self.search.threshold)))
-        one, place = np.nonzero((cosines >= reach) & (self.clump[:, None] != self.clump[links]))
-        one, other = self.clump[one], self.clump[links[one, place]]
-        self._borders = distinct(np.append(one * self.size + other, other * self.size + one))
+        one, place = np.nonzero((cosines >= reach) & (clump[:, None] != clump[links]))
+        one, other = clump[one], clump[links[one, place]]
+        pairs = distinct(np.append(one * self.size + other, other * self.size + one))
+        counts = np.bincount(pairs // self.size, minlength=self.size)
+        return clump, lists(pairs % self.size, offsets_of(counts))
+
+    def _set_clumps(self, clump: np.ndarray, borders: pa.ListArray) -> None:
+        self.clump, self._borders = clump.astype(np.int64), borders
+        self._members = np.argsort(clump, kind="stable")
+        self._starts = offsets_of(np.bincount(clump, minlength=self.size))
 
     def members(self, clump: int) -> np.ndarray:
         return self._members[self._starts[clump] : self._starts[clump + 1]]
 
     def next_to(self, clump: int) -> list[int]:
-        start, stop = np.searchsorted(self._borders, [clump * self.size, (clump + 1) * self.size])
-        return (self._borders[start:stop] % self.size).tolist()
+        return self._borders[clump].as_py()
 
     def hits(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """`query * size + clump` for each clump in reach; a beam as wide as the shard scans it."""
@@ -126,16 +180,20 @@ class _Shard:
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-30)
         return self.search.threshold * targets + (1 - self.search.threshold**2) ** 0.5 * aside
 
-    def audit(self, queries: np.ndarray) -> tuple[int, float]:
-        """The first beam with enough recall for the queries and the probes, and that recall."""
-        tests = [(some, self.hits(some, self.size)) for some in (queries, self._probes())]
-        beam = self.search.first_beam
-        while True:
-            found = (np.isin(true, self.hits(some, beam)) for some, true in tests if len(true))
-            recall = float(min(map(np.mean, found), default=1))
+    def _widen(self, queries: np.ndarray, beam: int) -> tuple[int, float]:
+        """The first beam from this one on with enough recall for the queries, and that recall."""
+        true = self.hits(queries, self.size)
+        while len(true):
+            recall = float(np.isin(true, self.hits(queries, beam)).mean())
             if recall >= self.search.recall or beam >= self.size:
                 return beam, recall
             beam += (beam + 1) // 2
+        return beam, 1.0
+
+    def audit(self, queries: np.ndarray) -> tuple[int, float]:
+        """The stored beam, widened if the queries need it, and the lower of the two recalls."""
+        beam, recall = self._widen(queries, self.probed[0])
+        return beam, min(recall, self.probed[1])
 
 
 class _Tile:
@@ -188,27 +246,27 @@ class _Tile:
         return {"a": nodes[links > 0], "b": nodes[roots][links > 0], "links": links[links > 0]}
 
 
+def _apply_to_groups(rows: DataFrame, keys: list[str], function: Callable, schema: str) -> DataFrame:
+    """Stating the number of partitions stops Spark from merging small but slow groups by size."""
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return materialize(dealt.groupBy(*keys).applyInArrow(function, schema))
+
+
 def _build_index(nodes: DataFrame, search: Search) -> DataFrame:
-    """`INDEX`: each node with its place in its shard, and its links from the lowest layer up."""
+    """A written `INDEX`, in which a node's links go from the lowest layer up."""
     schema = arrow_schema(INDEX)
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("lot")
-        values, lengths = _matrix(shard["vector"])
-        units = (values / lengths[:, None]).astype(np.float32)
-        layers = Graph.build(units, search.degree, search.build_beam).layers[::-1]
-        owners = np.concatenate([np.arange(len(layer)) for layer in layers])
-        links = np.concatenate(layers)[np.argsort(owners, kind="stable")]
-        links = lists(links.ravel(), offsets_of(np.bincount(owners) * links.shape[1]))
-        shard = shard.append_column("place", [np.arange(len(shard))]).append_column("links", links)
-        return shard.select(schema.names).cast(schema)
+        columns = dict(zip(shard.column_names, shard.columns)) | _Shard.build(shard, search)
+        return pa.table({name: columns[name] for name in schema.names}).cast(schema)
 
     shards = F.greatest(F.ceil(F.count("*") / search.shard_size), F.lit(search.min_shards))
     counts = materialize(nodes.groupBy("dimensions").agg(shards.cast("int").alias("shards")))
     dealt = lookup(nodes.drop("digest", "id"), ["dimensions"], counts).withColumns(
         {"shard": F.pmod(F.hash("vector"), F.col("shards")), "lot": F.xxhash64("vector")}
     )
-    return materialize(dealt.groupBy("dimensions", "shard").applyInArrow(build, INDEX))
+    return _apply_to_groups(dealt, ["dimensions", "shard"], build, INDEX)
 
 
 def _search_index(index: DataFrame, search: Search) -> DataFrame:
@@ -224,7 +282,7 @@ def _search_index(index: DataFrame, search: Search) -> DataFrame:
         parts = {number: rows.filter(pc.field("shard") == number) for number in (low, high)}
         if not all(map(len, parts.values())):
             return schema.empty_table()
-        shards = {number: _Shard(part, search) for number, part in parts.items()}
+        shards = {number: _Shard.load(part, search) for number, part in parts.items()}
         pairs, audits = [], []
         for asking, asked in {low: high, high: low}.items():
             source, target = shards[asking], shards[asked]
@@ -245,8 +303,7 @@ def _search_index(index: DataFrame, search: Search) -> DataFrame:
 
     paired = index.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     ends = {"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
-    tiles = paired.withColumns(ends).groupBy("dimensions", "low", "high")
-    return materialize(tiles.applyInArrow(search_tile, FINDINGS))
+    return _apply_to_groups(paired.withColumns(ends), ["dimensions", *ends], search_tile, FINDINGS)
 
 
 def _is_usable(vector: Column) -> Column:
@@ -268,13 +325,15 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite part, links with nothing; nor
     do vectors of different lengths with each other. Rows link by their vectors alone, so repeated
-    rows link with each other, and a null id counts as the highest. Other columns are ignored.
+    rows link with each other, and a null id counts as the highest. Other columns are ignored, and
+    an empty table gives no rows.
     """
     values = F.col("vector")
     digest = F.when(_is_usable(values), F.array(F.xxhash64(values), F.xxhash64(F.lit(1), values)))
-    rows = embeddings.select(
-        column(id_column).alias("id"), column(vector).cast("array<double>").alias("vector")
-    ).withColumn("digest", digest)
+    rows = embeddings.select(column(id_column), column(vector)).toDF("id", "vector")
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", values.cast("array<double>"))
+    rows = rows.withColumn("digest", digest)
     audited = F.col("id").try_cast("long") % search.audit_every == 0
     merged = rows.where(F.col("digest").isNotNull()).groupBy("digest").agg(
         F.min("id").alias("id"),

@@ -19,6 +19,9 @@ from halfstar.sources.scratch import materialize
 
 DETAILS = ("length", "digest", "record_id", "uri")
 
+# Moved records are first merged within this many bytes, so that no task gets a whole archive's.
+MERGE_BYTES = 64 << 20
+
 
 def _whole_quotient(name: str, divisor: int) -> Column:
     return F.call_function("div", F.col(name), F.lit(divisor))
@@ -112,21 +115,30 @@ def _departures(forest: Forest) -> DataFrame:
     return departing.select("archive", "number", "offset", claims).dropna(subset=["record"])
 
 
-def locate_damage(forest: Forest) -> DataFrame:
-    """The records in which a replica departs from the majority; a tie goes to the earlier replica.
+def _merge_runs(moves: DataFrame, *within: Column) -> DataFrame:
+    """One row for each run of `moves` that follow on each other and have the same shift."""
+    offset, keys = F.col("offset"), ["replica", "archive", "problem"]
+    end, shift = offset + F.col("length"), offset - F.col("expected_offset")
+    in_order = Window.partitionBy(*keys, *within).orderBy("offset")
+    goes_on = (F.lag(end).over(in_order) == offset) & (F.lag(shift).over(in_order) == shift)
+    starts = moves.withColumn("run", F.when(goes_on, None).otherwise(offset))
+    runs = starts.withColumn("run", F.max("run").over(in_order)).groupBy(*keys, "run")
+    return runs.agg(
+        *(F.sum(name).alias(name) for name in ("length", "n_records")),
+        F.max("last_offset").alias("last_offset"),
+        *(F.min_by(name, offset).alias(name) for name in ("expected_offset", "record_id", "uri")),
+    ).withColumnRenamed("run", "offset")
 
-    A row has the `replica`, `archive`, `offset` and `length`, the `record_id` and `uri` that belong
-    there, and the `problem`:
 
-    - 'altered': other bytes stand at the offset.
-    - 'missing': no record starts there, as when a file is cut short or absent.
-    - 'unexpected': a record or damaged stretch starts where the majority has none.
-    - 'moved': the record is whole, but belongs at `expected_offset`, as after lost or added bytes.
-    """
+def _damaged_records(forest: Forest) -> DataFrame:
     has, found, expected = F.col("has"), F.col("found"), F.col("expected")
-    alike = Window.partitionBy("archive", "number", "record.digest")
+    # Of equal records, the first that is out of place stands for the first that is lacking.
+    equal = "archive", "number", "record.digest"
+    copy = F.row_number().over(Window.partitionBy(*equal, has).orderBy("offset"))
+    alike = Window.partitionBy(*equal, "copy")
     had_at, due_at = (F.min(F.when(side, F.col("offset"))).over(alike) for side in (has, ~has))
-    claims = _departures(forest).withColumn("elsewhere", F.when(has, due_at).otherwise(had_at))
+    claims = _departures(forest).withColumn("copy", copy)
+    claims = claims.withColumn("elsewhere", F.when(has, due_at).otherwise(had_at))
     # A record that has moved is reported where it is, and not also where it is lacking.
     reported = claims.where(has | F.col("elsewhere").isNull())
     places = reported.groupBy("archive", "number", "offset", "elsewhere").agg(
@@ -147,14 +159,36 @@ def locate_damage(forest: Forest) -> DataFrame:
         problem.alias("problem"),
         F.col("elsewhere").alias("expected_offset"),
         *(F.coalesce(expected, found)[name].alias(name) for name in ("record_id", "uri")),
+        F.lit(1).cast("long").alias("n_records"),
+        F.col("offset").alias("last_offset"),
     )
 
 
+def locate_damage(forest: Forest) -> DataFrame:
+    """The places where a replica departs from the majority; a tie goes to the earlier replica.
+
+    A row has the `replica`, `archive`, `offset` and `length`, the `record_id` and `uri` that belong
+    there, and the `problem`:
+
+    - 'altered': other bytes stand at the offset.
+    - 'missing': no record starts there, as when a file is cut short or absent.
+    - 'unexpected': a record or damaged stretch starts where the majority has none.
+    - 'moved': records are whole, but belong at `expected_offset`, as after lost or added bytes.
+
+    One lost record moves all later ones. A run of them with the same shift is therefore a single
+    row, of `n_records` from the named one to that at `last_offset`. Other rows are one record each.
+    """
+    damaged, is_moved = materialize(_damaged_records(forest)), F.col("problem") == "moved"
+    nearby = _merge_runs(damaged.where(is_moved), _whole_quotient("offset", MERGE_BYTES))
+    return stack(damaged.where(~is_moved), _merge_runs(nearby))
+
+
 def audit_replicas(replicas: Mapping[str, DataFrame], **shape: int) -> DataFrame:
-    """Every replica's archives with their `root`: one row if `intact`, else one per damaged record.
+    """Every replica's archives with their `root`: one row if `intact`, else one per damaged place.
 
     `shape` goes to `build_forest`, and the other columns are those of `locate_damage`. An archive
-    that a replica lacks has a null root there. Empty replicas give no rows.
+    that a replica lacks has a null root there. Empty replicas give no rows, other columns are
+    ignored, and null or repeated rows fare as in `build_forest`.
     """
     forest = build_forest(replicas, **shape)
     keys, roots, damage = ["replica", "archive"], forest.roots(), materialize(locate_damage(forest))

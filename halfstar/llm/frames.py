@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from queue import SimpleQueue
 from threading import Event, Thread
 from typing import TypeVar
@@ -17,15 +18,14 @@ from halfstar.llm.arrays import SLICE_BYTES, return_memory, slices
 
 T = TypeVar("T")
 
-# Up to this many 8-byte keys are broadcast, which spares the texts a shuffle.
-MAX_BROADCAST_KEYS = 2_000_000
-
 # The stored bytes that a task should read if it gains from remembering what it has seen.
 LARGE_TASK_BYTES = 128 << 20
 
 # Spark's default batch of 64 MB is held several times over, by the executor and by its workers.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
+ROWS_PER_BATCH = 10_000
+
 
 def use_small_batches(spark: SparkSession) -> None:
     """Have the session hand texts to Python in small batches, unless it has its own size set."""
@@ -62,6 +62,20 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def map_rows(
+    frame: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], columns: str
+) -> DataFrame:
+    """Stream each partition through a function of tuples, which travel in Arrow batches."""
+    schema = arrow_schema(columns)
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for some in batched(function(rows), ROWS_PER_BATCH):
+            yield pa.record_batch(dict(zip(schema.names, zip(*some))), schema)
+
+    return frame.mapInArrow(over_batches, columns)
+
+
 def text_function(
     compute: Callable[..., dict], fields: str, size: int = SLICE_BYTES, row_cost: int = 64
 ) -> Callable[..., Column]:
@@ -129,17 +143,3 @@ def row_key(identifier: Column, text: Column) -> Column:
         identifier.alias("id"),
         F.xxhash64(text).alias("content"),
     )
-
-
-def split_by_keys(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be in the written table `keys`, and those whose key surely is not.
-
-    Only hashes are compared. They are broadcast if they are counted to be few, and joined through a
-    shuffle otherwise.
-    """
-    name = spare_name(rows, "wanted")
-    wanted = keys.select(F.xxhash64("key").alias(name))
-    if wanted.count() <= MAX_BROADCAST_KEYS:
-        wanted = F.broadcast(wanted)
-    matches = F.xxhash64(key) == F.col(name)
-    return rows.join(wanted, matches, "left_semi"), rows.join(wanted, matches, "left_anti")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import lists, lowest_connected, offsets_of, rows_of, slices
+from halfstar.llm.bloom import split_by_keys
 from halfstar.llm.components import connected_components, with_component
 from halfstar.llm.frames import (
     arrow_schema,
@@ -28,7 +29,6 @@ from halfstar.llm.frames import (
     keep_reading,
     row_key,
     spare_name,
-    split_by_keys,
     text_function,
 )
 from halfstar.llm.segments import Partition, Similarity
@@ -262,14 +262,31 @@ def _without_signatures(table: DataFrame) -> DataFrame:
     return rest
 
 
+def _version_edges(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Edges from the node of each earlier text of a document to that of its present text."""
+    earlier = sets.where(F.isnotnull("key.version"))
+    earlier = earlier.select(_versioned(F.col("key")), "digest").toDF("key", "a")
+    edges = earlier.join(sets.select("key", F.col("digest").alias("b")), "key").select("a", "b")
+    for end in ("a", "b"):
+        named = nodes.select(F.col("digest").alias(end), "node_id")
+        edges = lookup(materialize(edges), [end], named, how="inner")
+        edges = edges.drop(end).withColumnRenamed("node_id", end)
+    return edges.select("a", "b")
+
+
 def _classes(
-    texts: DataFrame, similarity: Similarity, count_links: bool, block_bytes: int
+    texts: DataFrame,
+    similarity: Similarity,
+    count_links: bool = False,
+    block_bytes: int = BLOCK_BYTES,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Per row: its `key`, `size` and `links`, and its component's `first` key and `rows`."""
+    texts, is_present = texts if earlier is None else texts.union(earlier), F.isnull("key.version")
     sets = materialize(_sign_sets(texts, similarity))
     merged = sets.where("size > 0").groupBy("digest").agg(
         F.min("key").alias("key"),
-        F.count("*").alias("copies"),
+        F.count_if(is_present).alias("copies"),
         F.first("placements").alias("placements"),
     )
     # The numbers are only labels. They are unique in whichever attempt of a task is committed.
@@ -287,7 +304,8 @@ def _classes(
     grouped = materialize(grouped.withColumn("weight", F.octet_length("text") + NODE_BYTES))
     edges = _verified_edges(grouped, similarity, count_links, block_bytes)
 
-    labelled = with_component(nodes, connected_components(edges))
+    ends = edges if earlier is None else edges.select("a", "b").union(_version_edges(sets, nodes))
+    labelled = with_component(nodes, connected_components(ends))
     links = edges.groupBy(F.col("a").alias("node_id")).agg(F.sum("links").alias("links"))
     labelled = materialize(labelled.join(links, "node_id", "left").fillna({"links": 0}))
     firsts = labelled.groupBy("component").agg(
@@ -296,13 +314,19 @@ def _classes(
     classes = lookup(labelled, ["component"], materialize(firsts.where("rows > 1")), how="inner")
     links = (F.col("links") + F.col("copies") - 1).alias("links")
     classes = materialize(classes.select("digest", "first", "rows", links))
-    result = materialize(lookup(sets, ["digest"], classes).drop("digest"))
+    result = materialize(lookup(sets.where(is_present), ["digest"], classes).drop("digest"))
     release(sets, nodes, unsettled, members, ties, grouped, labelled, classes)
     return result
 
 
+def _versioned(key: Column, earlier_text: Column | None = None) -> Column:
+    """A `row_key` with a `version`, which is null, and so sorts first, for the present text."""
+    version = F.lit(None).cast("long") if earlier_text is None else F.xxhash64(earlier_text)
+    return key.withField("version", version)
+
+
 def _keyed_texts(documents: DataFrame, id_column: str, text: str) -> DataFrame:
-    key = row_key(column(id_column), column(text))
+    key = _versioned(row_key(column(id_column), column(text)))
     return documents.select(key.alias("key"), column(text).alias("text"))
 
 
@@ -317,8 +341,8 @@ def jaccard_components(
     """Per row: its id, `n_shingles`, and as `component_id` the lowest id that links lead to.
 
     A text that is null or has no word has no shingle and links with nothing. Rows link by their
-    texts alone, so repeated rows link with each other, and a null id counts as the highest. Other
-    columns are ignored.
+    texts alone, so repeated rows link with each other, and a null id counts as the highest. Texts of
+    any length are compared whole. Other columns are ignored, and an empty table gives no rows.
 
     `count_links` adds `n_links`, the number of other rows linked directly. That compares all
     distinct texts of a group of near copies with each other, which components alone do not need.
@@ -338,14 +362,21 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text: str = "text",
     similarity: Similarity = Similarity(),
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """One row, with all its columns, of each of the `jaccard_components`: that of the lowest id.
 
     Of repeated rows one stays. Rows without a word link with nothing, so they all stay.
+
+    A step that cuts shared passages out of texts hides that they were near copies. `earlier` has
+    the `text` that a document had before, under its present `row_key` as `key`. Documents then
+    link by either text.
     """
-    classes = _classes(_keyed_texts(documents, id_column, text), similarity, False, BLOCK_BYTES)
-    is_first = (F.col("key") == F.col("first")).alias("stays")
-    grouped = materialize(classes.where("rows > 1").select("key", is_first).distinct())
+    if earlier is not None:
+        earlier = materialize(earlier.select(_versioned(earlier.key, earlier.text).alias("key"), "text"))
+    classes = _classes(_keyed_texts(documents, id_column, text), similarity, earlier=earlier)
+    own, is_first = F.col("key").dropFields("version"), F.col("key") == F.col("first")
+    grouped = materialize(classes.where("rows > 1").select(own, is_first).toDF("key", "stays").distinct())
     key = row_key(column(id_column), column(text))
     affected, alone = split_by_keys(documents, key, grouped)
     keys, stays = spare_name(documents, "key"), spare_name(documents, "stays")

@@ -119,15 +119,17 @@ def fit_prototypes(
     space: Space = Space(),
     max_languages: int = 1000,
 ) -> Prototypes:
-    """Bundle all texts of each of the `max_languages` most frequent languages.
+    """Bundle all texts of each language. More than `max_languages` are an error.
 
     Rows without a language or without a letter teach nothing, and an empty table gives no language.
     Each task adds up its own texts, so a dominant language makes no hot key.
     """
     labelled = documents.select(column(text), column(lang).cast("string")).toDF("text", "lang")
     labelled = labelled.where(F.col("lang").isNotNull())
-    largest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
-    languages = sorted(row.lang for row in largest)
+    found = labelled.select("lang").distinct().orderBy("lang").take(max_languages + 1)
+    if len(found) > max_languages:
+        raise ValueError(f"There are more than {max_languages} languages; raise max_languages.")
+    languages = sorted(row.lang for row in found)
     numbers = {language: number for number, language in enumerate(languages)}
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,8 +145,7 @@ def fit_prototypes(
             cells = number * space.dimensions + np.arange(space.dimensions)
             yield pa.record_batch({"cell": cells, "total": total})
 
-    useful = labelled.where(F.col("lang").isin(languages))
-    parts = useful.mapInArrow(add_up, "cell long, total long")
+    parts = labelled.mapInArrow(add_up, "cell long, total long")
     totals = parts.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
     vectors = np.zeros((len(languages), space.dimensions))
     vectors.flat[totals["cell"].to_numpy()] = totals["total"].to_numpy()

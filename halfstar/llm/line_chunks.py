@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import mix
 from halfstar.llm.arrays import as_bytes, hash_each
-from halfstar.llm.frames import column, row_key, spare_name, split_by_keys, text_function
+from halfstar.llm.bloom import split_by_keys
+from halfstar.llm.frames import column, row_key, spare_name, text_function
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize, release
 
@@ -173,7 +174,8 @@ def remove_repeated_chunks(
     to one; with `keep_first`, the first copy of every line stays. A line that repeats without its
     neighbours is never removed. A text that consists of repeated chunks becomes empty; null and
     empty texts stay as they are. Rows that agree in id and text are one document, and get the same
-    result. Other columns pass through, but one named as `output` is replaced.
+    result. Texts of any length are searched whole, and an empty table stays empty. Other columns
+    pass through, but one named as `output` is replaced.
     """
     cuts = find_repeated_chunks(documents, id_column, text, chunking, keep_first)
     key = row_key(column(id_column), column(text))
@@ -197,3 +199,23 @@ def drop_repeated_chunks(
     removed = spare_name(documents, "removed")
     cleaned = remove_repeated_chunks(documents, id_column, text, chunking, output=removed)
     return cleaned.where((F.size(removed) == 0) | column(text).rlike(r"\S")).drop(removed)
+
+
+def texts_before_removal(
+    documents: DataFrame, originals: DataFrame, id_column: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """For the documents that have lost lines: their `row_key` as `key`, and the `text` they had.
+
+    That is any other text of their id in `originals` which has all of their lines. Only hashes are
+    shuffled to find it. A document without an id or without a word has none.
+    """
+    key = row_key(column(id_column), column(text))
+    lines = F.transform(F.split(column(text), "\n"), lambda line: F.hash(line))
+    now = documents.where(column(text).rlike(r"\S")).select(key, lines).toDF("key", "lines")
+    then = originals.select(key, lines).toDF("old_key", "old_lines")
+    versions = now.distinct().join(then.distinct(), F.col("key.id") == F.col("old_key.id"))
+    has_all = F.size(F.array_except("lines", "old_lines")) == 0
+    pairs = materialize(versions.where("key != old_key").where(has_all).select("key", "old_key"))
+    texts = originals.select(key, column(text)).toDF("old_key", "text")
+    wanted, _ = split_by_keys(texts, F.col("old_key"), pairs.select(F.col("old_key").alias("key")))
+    return wanted.dropDuplicates(["old_key"]).join(pairs, "old_key").select("key", "text")

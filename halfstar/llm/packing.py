@@ -130,7 +130,7 @@ def pack(
     depend on partitioning; repeated rows each get a slot. The n pieces of a length are ranked in
     about √n salted windows, so neither those nor their running total hold a hot group. A piece
     whose length is null, below 1 or above the capacity gets nulls. Other columns pass through, but
-    those of these two names are replaced.
+    those of these two names are replaced. An empty table stays empty.
     """
     spark = pieces.sparkSession
     size = column(length).cast("long")
@@ -214,7 +214,8 @@ def cut_pieces(
 
     A row has the document's id, the number of the `piece` from 0, the tokens before it as `start`,
     its `length`, and its `ids` as little-endian unsigned 32-bit integers. A null or empty text is
-    the end token alone. Null and repeated ids are passed on, and no other column is.
+    the end token alone. Null and repeated ids are passed on, and no other column is. An empty table
+    gives no piece.
 
     `tokenizer_file` is in the format of the `tokenizers` library. Set `by_word` for a tokenizer
     that ignores case, drops white space and splits letters from signs: each distinct word is then

@@ -177,8 +177,10 @@ def _usual_classes(corpus: DataFrame, rules: Rules, min_texts: int, max_language
         F.count("*").alias("texts"), F.array(*map(F.median, shares)).alias("shares")
     )
     usable = medians.where((F.col("texts") >= min_texts) & (F.array_max("shares") > 0))
-    largest = usable.orderBy(F.desc("texts"), "lang").take(max_languages)
-    return {row.lang: row.shares for row in largest}
+    found = usable.orderBy("lang").take(max_languages + 1)
+    if len(found) > max_languages:
+        raise ValueError(f"There are more than {max_languages} languages; raise max_languages.")
+    return {row.lang: row.shares for row in found}
 
 
 def _usual_words(corpus: DataFrame, rules: Rules, classes: dict, common_words: int) -> dict:
@@ -236,8 +238,9 @@ def fit_references(
 
     Class shares are medians over distinct texts, so that neither junk nor a mass of copies moves
     them. Words are then counted in all texts that meet the class rule. A null language is 'und'.
-    A language gets references if it has `min_texts` distinct texts that are long enough to judge,
-    and is among the `max_languages` largest. An empty table gives none.
+    A language gets references if it has `min_texts` distinct texts that are long enough to judge.
+    More than `max_languages` of those are an error, since every task gets all references. An empty
+    table gives none.
     """
     corpus = documents.select(*_inputs(text, lang))
     classes = _usual_classes(corpus, rules, min_texts, max_languages)

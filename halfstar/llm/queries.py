@@ -7,6 +7,8 @@ operator's output is as large as the corpus, such as token ids, these reports ho
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +17,13 @@ from pyspark.sql import functions as F
 from halfstar.llm import byte_bpe, language, packing, phrases, quality, secret_scan, trie_bpe, urls
 from halfstar.llm.conversation_trie import build_trie, digest_ends
 from halfstar.llm.embeddings import Search, near_duplicate_vectors
+from halfstar.llm.fixity import audit_replicas
 from halfstar.llm.frames import use_small_batches
 from halfstar.llm.jaccard import jaccard_components
 from halfstar.llm.line_chunks import remove_repeated_chunks
 from halfstar.llm.segments import Similarity
-from halfstar.session import small_frame
+from halfstar.llm.warc import read_ranges
+from halfstar.session import run_together, small_frame
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -143,10 +147,22 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the embeddings with a cosine of 0.9 or more, and keep the first of each group."""
+    """Group the embeddings with a cosine of 0.9 or more, and keep the first of each group.
+
+    `recall` is the lowest that any audit of the search against brute force has measured.
+    """
     embeddings = read_table(spark, folder, "embeddings")
-    groups, _ = near_duplicate_vectors(embeddings, search=Search(threshold=0.9))
-    return groups
+    groups, audits = near_duplicate_vectors(embeddings, search=Search(threshold=0.9))
+    return groups.withColumn("recall", F.lit(audits.agg(F.min("recall")).first()[0]).cast("double"))
+
+
+def audit_archives(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
+    """Compare the web archives in the folders of some named replicas, and locate any damage.
+
+    The majority is taken to be right, and among equally many the replica that is named first.
+    """
+    ranges = run_together(spark, [partial(read_ranges, spark, path) for path in replicas.values()])
+    return audit_replicas(dict(zip(replicas, ranges)))
 
 
 def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

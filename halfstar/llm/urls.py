@@ -138,7 +138,8 @@ def filter_urls(
     Of the rules that fit, the one of the highest priority wins; on a tie 'block' beats 'allow', and
     then the later rule text. Where none fits, the rule is null and the verdict is `default`. A URL
     that is null or has no '://' has an empty host and path. Every row is kept; a repeated URL is
-    judged once. Columns of these names are replaced.
+    judged once, and one of any length as a whole. Columns of these names are replaced, and an empty
+    table stays empty.
 
     Rules and verdicts are broadcast only if their checked size allows it; otherwise hot tokens and
     hot URLs are salted.

@@ -2,6 +2,10 @@
 
 A file is a run of records, either plain or each in a gzip member of its own. Reading never fails on
 damage: what is no record becomes a range of its own, so every byte is hashed exactly once.
+
+Files are read in splits, a block at a time, and a split yields the records that start in it. Its
+task has to guess where the first of them is, and may take an archive inside a record for the real
+thing. So each guess is held against where the splits before it ended, and a wrong one is read again.
 """
 
 from __future__ import annotations
@@ -10,15 +14,19 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.frames import arrow_schema, text_function
-from halfstar.session import small_frame
-from halfstar.sources import filesystem
+from halfstar.llm.frames import map_rows, text_function
+from halfstar.operators.joins import stack
+from halfstar.sources.landing import delivered_files
+from halfstar.sources.listing import BYTES_PER_TASK, deal_out
+from halfstar.sources.ranged import RangedFile
+from halfstar.sources.scratch import materialize
+
+Content = bytes | RangedFile
 
 RANGES = """
     archive string, offset long, length long, digest string,
@@ -30,8 +38,12 @@ PLAIN_START, GZIP_START, BLANK_LINE = b"WARC/1.", b"\x1f\x8b\x08", b"\r\n\r\n"
 NAMING_FIELDS = (b"WARC-Record-ID", b"WARC-Target-URI")
 GZIP_FORMAT = 31
 MAX_HEADER_BYTES = 1 << 16
-INFLATE_STEP = 1 << 13
-ROWS_PER_BATCH = 10_000
+READ_STEP, HASH_STEP = 1 << 13, 1 << 20
+
+_RECORD_START = re.compile(re.escape(PLAIN_START) + b"|" + GZIP_START)
+
+# A split of a file ends before `stop`, and `entry` is where its task begins to look for a record.
+_SPLIT = ["path", "stop", "entry", "archive"]
 
 
 def response_record(identifier: Column, url: Column, html: Column, date: Column) -> Column:
@@ -96,23 +108,23 @@ def _field(header: bytes, name: bytes) -> str | None:
     return found and found[1].strip().decode(errors="replace")
 
 
-def _plain_record(content: bytes, start: int) -> tuple[int, bytes] | None:
+def _plain_record(content: Content, start: int) -> tuple[int, bytes] | None:
     """Where the record at `start` ends, and its header, if it is whole."""
-    header_end = content.find(BLANK_LINE, start, start + MAX_HEADER_BYTES)
-    header = content[start : max(start, header_end)]
+    head = content[start : start + MAX_HEADER_BYTES]
+    header = head[: max(0, head.find(BLANK_LINE))]
     length = _field(header, b"Content-Length") or ""
     if not re.fullmatch("[0-9]{1,18}", length):
         return None
-    block_end = header_end + len(BLANK_LINE) + int(length)
-    is_whole = content.startswith(BLANK_LINE, block_end)
-    return (block_end + len(BLANK_LINE), header) if is_whole else None
+    end = start + len(header) + int(length) + 2 * len(BLANK_LINE)
+    is_whole = content[end - len(BLANK_LINE) : end] == BLANK_LINE
+    return (end, header) if is_whole else None
 
 
-def _compressed_record(content: bytes, start: int) -> tuple[int, bytes] | None:
+def _compressed_record(content: Content, start: int) -> tuple[int, bytes] | None:
     """The same for a gzip member, which is inflated in small steps and checked by its checksum."""
     inflater, head, position = zlib.decompressobj(GZIP_FORMAT), b"", start
     while not inflater.eof and position < len(content):
-        step = content[position : position + INFLATE_STEP]
+        step = content[position : position + READ_STEP]
         try:
             head += inflater.decompress(step)[: MAX_HEADER_BYTES - len(head)]
         except zlib.error:
@@ -121,53 +133,95 @@ def _compressed_record(content: bytes, start: int) -> tuple[int, bytes] | None:
     return (position, head.partition(BLANK_LINE)[0]) if inflater.eof else None
 
 
-def split_ranges(content: bytes) -> Iterator[tuple[int, int, bytes | None]]:
-    """The start, end and header of each record, and of each stretch between records with None."""
-    starts = re.compile(re.escape(PLAIN_START) + b"|" + GZIP_START)
-    covered = position = 0
-    while found := starts.search(content, position):
-        read = _plain_record if found[0] == PLAIN_START else _compressed_record
-        position = found.end()
-        if record := read(content, found.start()):
-            if covered < found.start():
-                yield covered, found.start(), None
-            yield found.start(), *record
-            covered = position = record[0]
-    if covered < len(content):
-        yield covered, len(content), None
+def _next_record(content: Content, start: int, stop: int) -> tuple[int, int, bytes] | None:
+    """The start, end and header of the first whole record that starts between the two offsets."""
+    for at in range(start, stop, READ_STEP):
+        size = min(READ_STEP, stop - at)
+        for found in _RECORD_START.finditer(content[at : at + size + len(PLAIN_START)]):
+            read = _plain_record if found[0] == PLAIN_START else _compressed_record
+            if found.start() < size and (record := read(content, at + found.start())):
+                return at + found.start(), *record
+    return None
+
+
+def split_ranges(
+    content: Content, entry: int = 0, stop: int | None = None
+) -> Iterator[tuple[int, int, bytes | None]]:
+    """The start, end and header of each record that starts from `entry` to before `stop`.
+
+    What lies between it and the next record follows it with the header None, as does what lies
+    before the first record of all. An empty file is one such stretch, of no bytes.
+    """
+    size = len(content)
+    stop = size if stop is None else min(stop, size)
+    record = _next_record(content, entry, stop if entry else size)
+    if not entry and (not record or record[0]):
+        yield 0, record[0] if record else size, None
+    while record and record[0] < stop:
+        yield record
+        covered, record = record[1], _next_record(content, record[1], size)
+        if covered < (until := record[0] if record else size):
+            yield covered, until, None
+
+
+def _hashed(content: Content, entry: int = 0, stop: int | None = None) -> Iterator[tuple]:
+    for start, end, header in split_ranges(content, entry, stop):
+        digest = hashlib.sha256()
+        for at in range(start, end, HASH_STEP):
+            digest.update(content[at : min(at + HASH_STEP, end)])
+        names = (_field(header or b"", name) for name in NAMING_FIELDS)
+        yield start, end - start, digest.hexdigest(), header is not None, *names
 
 
 def hash_ranges(files: DataFrame) -> DataFrame:
     """`RANGES` for rows of `archive` and binary `content`: every record and every damaged stretch.
 
-    The `digest` is the SHA-256 of the bytes as they are stored. Null or empty content has no range.
+    The `digest` is the SHA-256 of the bytes as they are stored. Empty content has one range of
+    length 0, and null content has none.
     """
-    schema = arrow_schema(RANGES)
 
-    def describe(archive: str, content: bytes) -> Iterator[tuple]:
-        for start, end, header in split_ranges(content):
-            digest = hashlib.sha256(memoryview(content)[start:end]).hexdigest()
-            names = (_field(header or b"", name) for name in NAMING_FIELDS)
-            yield archive, start, end - start, digest, header is not None, *names
+    def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((archive, *found) for archive, content in rows for found in _hashed(content))
+
+    return map_rows(files.select("archive", "content").dropna(subset="content"), describe, RANGES)
+
+
+def _read_splits(splits: DataFrame) -> DataFrame:
+    """A written table of the splits' `RANGES`, and for each split one more row without a range."""
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for archive, content in zip(batch["archive"], batch["content"]):
-                described = describe(archive.as_py(), content.as_py() or b"")
-                for rows in batched(described, ROWS_PER_BATCH):
-                    yield pa.record_batch(dict(zip(schema.names, zip(*rows))), schema)
+    def read(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for split in rows:
+            path, stop, entry, _ = split
+            yield *split, *[None] * 6
+            with RangedFile(path) as file:
+                yield from ((*split, *found) for found in _hashed(file, entry, stop))
 
-    return files.select("archive", "content").mapInArrow(scan, RANGES)
+    dealt = deal_out(splits.withColumn("length", F.col("stop") - F.col("entry"))).select(*_SPLIT)
+    return materialize(map_rows(dealt, read, f"path string, stop long, entry long, {RANGES}"))
+
+
+def _misread(rows: DataFrame) -> DataFrame:
+    """The splits that did not go on where those before them ended, with that as their `entry`."""
+    spans = rows.groupBy(*_SPLIT).agg(
+        F.min("offset").alias("first"), F.max(F.col("offset") + F.col("length")).alias("end")
+    )
+    earlier = Window.partitionBy("path").orderBy("stop").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max(F.greatest("end", "stop")).over(earlier), F.lit(0))
+    judged = spans.withColumn("due", F.least(reached, "stop")).where("due < entry OR due > first")
+    return judged.withColumn("entry", F.col("due")).select(*_SPLIT)
 
 
-def read_ranges(spark: SparkSession, folder: str) -> DataFrame:
+def read_ranges(spark: SparkSession, folder: str, split_bytes: int = BYTES_PER_TASK) -> DataFrame:
     """The `hash_ranges` of all files below a folder, each `archive` named by its path from there.
 
-    A task holds one file at a time, which may have up to 2 GB; the format recommends 1 GB. A folder
+    That includes empty files and hidden names, and leaves out only Hadoop's markers and checksums.
+    Files and records may have any size, and the result is the same for any `split_bytes`. A folder
     that does not exist has no ranges, so an audit reports all of its records as missing.
     """
-    if not filesystem.exists(spark, folder):
-        return small_frame(spark, [], RANGES)
-    name = F.substr("path", F.lit(len(filesystem.qualified(spark, folder)) + 2))
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return hash_ranges(files.withColumn("archive", name))
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
+    files = delivered_files(spark, folder).withColumnRenamed("file_name", "archive")
+    splits = files.withColumn("entry", F.explode(starts))
+    rows = _read_splits(splits.withColumn("stop", F.least(F.col("entry") + split_bytes, "length")))
+    while not (again := materialize(_misread(rows))).isEmpty():
+        rows = stack(rows.join(again, ["path", "stop"], "left_anti"), _read_splits(again))
+    return rows.where(F.isnotnull("offset")).drop("path", "stop", "entry")

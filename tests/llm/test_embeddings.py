@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from halfstar.llm.embeddings import Search, near_duplicate_vectors
+from halfstar.llm.embeddings import Search, _build_index, _Shard, near_duplicate_vectors
 from halfstar.llm.hnsw import Graph
 from halfstar.session import small_frame
 from tests.compare import assert_rows, rows_of
@@ -74,6 +74,28 @@ def test_no_partner_is_lost_in_groups_far_larger_than_the_beam(spark, as_if_larg
     assert found[:, 1] == pytest.approx(expected[:, 1], abs=1)
 
 
+@pytest.mark.parametrize("kind, width", [("float", 4), ("double", 8)])
+def test_the_index_keeps_clumps_and_beam_and_vectors_in_their_own_precision(
+    spark, monkeypatch, kind, width
+):
+    rng, search = np.random.default_rng(3), Search(min_shards=1, first_beam=1)
+    vectors = unit(rng.normal(size=(600, 48)))
+    vectors = np.vstack([vectors, at_cosine(rng, vectors[:50], 0.99)])
+    nodes = embeddings(spark, enumerate(vectors.tolist())).selectExpr(
+        *("vec_id AS node_id", "1L AS copies", "false AS audited", "48 AS dimensions"),
+        f"CAST(embedding AS array<{kind}>) AS vector",
+    )
+    index = _build_index(nodes, search).toArrow()
+    assert {len(vector) for vector in index["vector"].to_pylist()} == {48 * width}
+    for step in ("_find_clumps", "_probes"):
+        monkeypatch.delattr(_Shard, step)
+    shard = _Shard.load(index, search)
+    clumps = dict(zip(shard.nodes, shard.clump))
+    assert len(set(clumps.values())) == 600 and all(clumps[n] == clumps[600 + n] for n in range(50))
+    beam, recall = shard.audit(shard.units[:20])
+    assert beam > 1 and recall >= 0.98
+
+
 def test_odd_vectors_and_ids(spark):
     lonely = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = list(enumerate(lonely * 2, 100))

@@ -2,6 +2,10 @@
 
 import gzip
 import hashlib
+import random
+import tracemalloc
+from itertools import accumulate, groupby
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -10,7 +14,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from halfstar.llm import fixity, warc
+from halfstar.llm.queries import audit_archives
 from halfstar.session import small_frame
+from halfstar.sources.ranged import RangedFile
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
 
@@ -75,7 +81,7 @@ def test_only_the_branch_of_a_flipped_bit_is_descended(spark):
     roots = {(row.replica, row.archive): row.root for row in forest.roots().collect()}
     assert roots["x", "a"] == roots["x", "b"] == roots["y", "b"] != roots["y", "a"]
     assert_rows(forest.disputed_leaves(), [("a", 50)])
-    expected = ("y", "a", 201 * SIZE, SIZE, "altered", None, "<201>", None)
+    expected = ("y", "a", 201 * SIZE, SIZE, "altered", None, "<201>", None, 1, 201 * SIZE)
     assert_rows(fixity.locate_damage(forest), [expected])
 
 
@@ -102,17 +108,104 @@ def test_the_majority_tells_which_replica_has_which_problem(spark, tmp_path):
             ("x", "cut", 3 * SIZE, "missing", "<003>"),
             ("y", "gap", SIZE, "missing", "<001>"),
             ("y", "gap", SIZE, "moved", "<002>"),
-            ("y", "gap", 2 * SIZE, "moved", "<003>"),
             ("y", "long", 4 * SIZE, "unexpected", None),
             *(("z", "lost", n * SIZE, "missing", f"<00{n}>") for n in range(4)),
         ],
     )
 
 
+def replicas_in(folder: Path, **replicas: dict[str, bytes]) -> dict[str, str]:
+    for replica, files in replicas.items():
+        for name, content in files.items():
+            (folder / replica / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / replica / name).write_bytes(content)
+    return {replica: str(folder / replica) for replica in replicas}
+
+
+def holding(block: bytes) -> bytes:
+    return b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)
+
+
+@pytest.mark.parametrize("split_bytes", [61, 200, 4099])
+def test_digests_are_the_same_for_any_size_of_split(spark, tmp_path, split_bytes):
+    rng = random.Random(split_bytes)
+    # Records that hold archives, and one that seems to start a record which ends in the next one.
+    nested = holding(WHOLE[: 6 * SIZE] + holding(WHOLE[: 3 * SIZE]))
+    overlapping = holding(b"." * 300 + b"WARC/1.0\r\nContent-Length: 200\r\n\r\n") + record(5)
+    parts = [nested, overlapping, gzip.compress(nested, 0), b"junk" * 200, record(7)[:90]]
+    parts += [record(1), gzip.compress(record(2)), holding(rng.randbytes(9000))]
+    files = {f"{n}.warc.gz": b"".join(rng.sample(parts * 2, 16)) for n in range(3)}
+    files |= {"_hidden/.none": b"", "noise": rng.randbytes(20_000)}
+    (folder,) = replicas_in(tmp_path, x=files).values()
+    assert_rows(warc.read_ranges(spark, folder, split_bytes), ranges(spark, **files))
+
+
+def test_reading_takes_far_less_memory_than_a_record_has(tmp_path):
+    (tmp_path / "a").write_bytes(holding(bytes(40 << 20)) + bytes(20 << 20) + WHOLE)
+    tracemalloc.start()
+    with RangedFile(f"file:{tmp_path}/a", block_bytes=1 << 18) as file:
+        found = sum(1 for _ in warc._hashed(file))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == 302 and peak < 4 << 20
+
+
+def test_one_lost_record_in_twenty_thousand_gives_two_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fixity, "MERGE_BYTES", 100_000)
+    records, size = [record(10_000 + number) for number in range(20_000)], SIZE + 2
+    x, y = b"".join(records), b"".join(records[:5] + records[6:])
+    report = audit_archives(spark, replicas_in(tmp_path, x={"a": x}, y={"a": y})).where("NOT intact")
+    assert_rows(
+        report.select("problem", "record_id", "offset", "last_offset", "expected_offset", "n_records"),
+        [
+            ("missing", "<10005>", 5 * size, 5 * size, None, 1),
+            ("moved", "<10006>", 5 * size, 19_998 * size, 6 * size, 19_994),
+        ],
+    )
+
+
+def test_hidden_and_empty_files_are_audited(spark, tmp_path):
+    x = {"_x.warc": record(1), ".y/z": record(1), "emptied": record(1), "lost": b"", "_SUCCESS": b""}
+    y = {"_x.warc": flipped(record(1), 100), ".y/z": record(1), "emptied": b""}
+    report = audit_archives(spark, replicas_in(tmp_path, x=x, y=y)).where("replica = 'y'")
+    expected = [("_x.warc", "altered"), (".y/z", None), ("emptied", "altered"), ("lost", "missing")]
+    assert_rows(report.select("archive", "problem"), expected)
+
+
+def compared_plainly(due: list[bytes], found: list[bytes]) -> list[tuple]:
+    """Each problem with its offset, expected offset and number of records, record by record."""
+    due_at, found_at = (dict(zip(own, accumulate(map(len, own), initial=0))) for own in (due, found))
+    lacking = {offset for content, offset in due_at.items() if content not in found_at}
+    strange = {offset for content, offset in found_at.items() if content not in due_at}
+    rows = [("altered" if at in lacking else "unexpected", at, None, 1) for at in strange]
+    rows += [("missing", at, None, 1) for at in lacking - strange]
+    shifts = [(at - due_at.get(content, at), at) for content, at in found_at.items()]
+    for shift, run in groupby(shifts, itemgetter(0)):
+        offsets = [at for _, at in run]
+        rows += [("moved", offsets[0], offsets[0] - shift, len(offsets))] * bool(shift)
+    return rows
+
+
+def test_the_audit_equals_a_comparison_record_by_record(spark, tmp_path):
+    rng, due, found = random.Random(1), {}, {}
+    for name in map(str, range(30)):
+        due[name] = [holding(rng.randbytes(rng.choice([90, 700, 2000]))) for _ in range(200)]
+        found[name] = own = due[name].copy()
+        for _ in range(rng.randrange(6)):
+            at, new = rng.randrange(len(own) - 1), holding(rng.randbytes(90))
+            changes = [[own[at]], [new, *own[at : at + 2]], [own[at + 1], own[at]]]
+            own[at : at + 2] = rng.choice([*changes, [own[at], flipped(own[at + 1], 60)]])
+    x, y = ({name: b"".join(own) for name, own in files.items()} for files in (due, found))
+    report = audit_archives(spark, replicas_in(tmp_path, x=x, y=y)).where("NOT intact")
+    expected = [("y", name, *row) for name in due for row in compared_plainly(due[name], found[name])]
+    columns = "replica", "archive", "problem", "offset", "expected_offset", "n_records"
+    assert_rows(report.select(*columns), expected)
+
+
 def test_repeated_null_and_missing_rows(spark):
     rows = ranges(spark, a=WHOLE, empty=b"", null=None)
     nulls = small_frame(spark, [(None,) * 7], warc.RANGES)
     replicas = {"x": rows, "y": with_clashing_columns(rows.union(rows).union(nulls))}
     report = fixity.audit_replicas(replicas).select("replica", "archive", "intact")
-    assert_rows(report, [("x", "a", True), ("y", "a", True)])
+    assert_rows(report, [(replica, name, True) for replica in "xy" for name in ("a", "empty")])
     assert rows_of(fixity.audit_replicas({"x": ranges(spark), "y": ranges(spark)})) == []

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import mix
-from halfstar.llm import frames, jaccard
+from halfstar.llm import bloom, jaccard
 from halfstar.llm.jaccard import drop_near_duplicates, jaccard_components
 from halfstar.llm.segments import Partition, Similarity
 from tests.compare import assert_rows, rows_of
@@ -83,7 +83,7 @@ def rows_returned(monkeypatch, name: str) -> list[int]:
 
 
 def test_a_mass_of_near_copies_is_verified_in_few_tiles(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 8)
     original, drifting = prose(1, 200), [prose(1, 200)]
     for seed in range(12):
         drifting.append(edited(drifting[-1], 2 + seed % 4, seed))

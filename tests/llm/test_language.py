@@ -2,11 +2,12 @@
 
 import re
 from collections import Counter
+from hashlib import shake_128
 
 import numpy as np
 import pytest
 
-from halfstar.llm.language import GAP, Space, fit_prototypes, identify_language
+from halfstar.llm.language import Space, fit_prototypes, identify_language
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import (
     LANGUAGES,
@@ -26,15 +27,43 @@ def prototypes(spark):
     return fit_prototypes(with_clashing_columns(documents(spark, TRAINING)))
 
 
+def plain_bundle(text: str, dimensions: int) -> np.ndarray:
+    def vector(letter: str) -> np.ndarray:
+        bits = shake_128(b"0:%d" % ord(letter)).digest(dimensions)
+        return np.unpackbits(np.frombuffer(bits, np.uint8))[:dimensions] * 2.0 - 1
+
+    letters, bundle = re.sub(r"[\W\d]+", "\x01", f" {text.lower()} "), np.zeros(dimensions)
+    for gram, count in Counter(zip(letters, letters[1:], letters[2:])).items():
+        first, second, third = map(vector, gram)
+        bundle += count.bit_length() * np.roll(first, 2) * np.roll(second, 1) * third
+    return bundle
+
+
 def test_a_bundle_is_the_weighted_sum_of_bound_rotated_letters():
-    space, texts = Space(dimensions=100), [prose(1, 400, "bb"), "", "Ab, ab 7 AB!", "?", "x"]
-    for text, bundle in zip(texts, space.bundle(texts)):
-        letters = re.sub(r"[\W\d]+", chr(GAP), f" {text.lower()} ")
-        expected = np.zeros(100)
-        for gram, count in Counter(zip(letters, letters[1:], letters[2:])).items():
-            first, second, third = space.letter_vectors(list(map(ord, gram)))
-            expected += count.bit_length() * np.roll(first, 2) * np.roll(second, 1) * third
-        assert bundle.tolist() == expected.tolist()
+    texts = [prose(1, 400, "bb"), "", "Ab, ab 7 AB!", "?", "x"]
+    for text, bundle in zip(texts, Space(dimensions=100).bundle(texts)):
+        assert bundle.tolist() == plain_bundle(text, 100).tolist()
+
+
+def test_prototypes_predictions_and_scores_equal_plain_sums(spark, prototypes):
+    def unit(vector: np.ndarray) -> np.ndarray:
+        return vector / np.linalg.norm(vector)
+
+    sums = {
+        lang: unit(sum(plain_bundle(text or "", 2048) for _, text, own in TRAINING if own == lang))
+        for lang in LANGUAGES
+    }
+    assert prototypes.vectors == pytest.approx(np.array(list(sums.values())))
+    texts = [prose(500 + n, 1 + n % 9, lang) for n in range(20) for lang in LANGUAGES]
+    vectors = (unit(plain_bundle(text, 2048)) for text in texts)
+    best = (max((float(own @ sums[lang]), lang) for lang in sums) for own in vectors)
+    found = identify_language(documents(spark, enumerate(texts)), prototypes)
+    assert_rows(found.select("doc_id", "score", "lang_pred"), [(n, *b) for n, b in enumerate(best)])
+
+
+def test_too_many_languages_are_an_error(spark):
+    with pytest.raises(ValueError, match="more than 3 languages"):
+        fit_prototypes(documents(spark, TRAINING), max_languages=3)
 
 
 def test_unseen_texts_get_their_language(spark, prototypes):

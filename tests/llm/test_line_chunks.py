@@ -1,14 +1,15 @@
 """Repeated chunks of lines go, wherever they stand, and nothing else does."""
 
 import random
-import re
-from bisect import bisect_left
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from halfstar.llm import frames
+from halfstar.llm import bloom, line_chunks
 from halfstar.llm.line_chunks import Chunking, drop_repeated_chunks, remove_repeated_chunks
 from tests.compare import assert_rows, rows_of
+from tests.llm import plain
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
@@ -30,16 +31,15 @@ def cleaned(spark, rows, **options) -> list[tuple]:
     return rows_of(shortened.select("doc_id", "text"))
 
 
-def one_by_one(texts: list[str | None], chunking: Chunking) -> list[tuple]:
+def one_by_one(texts: list[str | None]) -> list[tuple]:
     seen, results = set(), []
     for number, text in enumerate(texts):
-        content, gone = (text or "").encode(), set()
-        breaks = [found.start() for found in re.finditer(b"\n", content)]
-        for start, end, _ in chunking.chunks([content])[0]:
-            if content[start:end] in seen:
-                gone.update(range(bisect_left(breaks, start), bisect_left(breaks, end) + 1))
-            seen.add(content[start:end])
-        kept = [line for i, line in enumerate((text or "").split("\n")) if i not in gone]
+        own, gone = (text or "").split("\n"), set()
+        for first, last in pairwise(i for i, line in enumerate(own) if plain.words(line)):
+            if (pair := tuple(own[first : last + 1])) in seen:
+                gone.update(range(first, last + 1))
+            seen.add(pair)
+        kept = [line for i, line in enumerate(own) if i not in gone]
         results.append((number, text and "\n".join(kept)))
     return results
 
@@ -61,7 +61,7 @@ def test_the_first_copy_of_each_chunk_stays(spark, hash_bits):
         own[rng.randint(0, len(own)) : 0] = PASSAGE[start : start + rng.randrange(20)]
         texts.append(rng.choice(["\n", "\n", "\n\n", "\r\n"]).join(own * rng.choice([1, 1, 3])))
     chunking = Chunking(hash_bits=hash_bits)
-    expected = one_by_one(texts, chunking)
+    expected = one_by_one(texts)
     assert sorted(cleaned(spark, enumerate(texts), chunking=chunking)) == expected
     assert 20 < sum(text != after for text, (_, after) in zip(texts, expected)) < 60
 
@@ -98,10 +98,23 @@ def test_single_repeated_lines_are_left_alone(spark):
     assert sorted(cleaned(spark, rows)) == rows
 
 
-def test_a_hot_text_and_a_very_long_one_without_any_broadcast(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
-    texts = ["\n".join(PASSAGE[:2])] * 5000 + ["the same line\n" * 200_000]
-    assert sorted(cleaned(spark, enumerate(texts))) == one_by_one(texts, Chunking())
+def test_a_hot_text_and_a_very_long_one_with_a_full_filter(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 8)
+    texts = ["\n".join(PASSAGE[:2])] * 5000 + ["the same line\n" * 200_000, *ODD_TEXTS]
+    assert sorted(cleaned(spark, enumerate(texts))) == one_by_one(texts)
+
+
+def test_clean_texts_stay_out_of_the_join_however_many_are_suspect(spark):
+    rows = spark.range(3_000_000).select(F.struct("id").alias("key"))
+    suspects, clean = bloom.split_by_keys(rows, F.col("key"), rows.where("key.id < 2500000"))
+    assert 2_500_000 <= suspects.count() < 2_501_000 and clean.where("key.id < 2500000").isEmpty()
+
+
+def test_only_a_text_that_lost_lines_has_an_earlier_one(spark):
+    before = [(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb"), (3, "x\ny"), (None, "a\nb"), (4, "\na")]
+    after = [(1, "a\nc"), (2, "a\nb"), (3, "another"), (None, "a"), (4, ""), (5, "a"), (6, None)]
+    found = line_chunks.texts_before_removal(*(documents(spark, rows) for rows in (after, before)))
+    assert_rows(found.select("key.id", "text"), [(1, "a\nb\nc")])
 
 
 def test_all_copies_can_go(spark):

@@ -8,8 +8,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from halfstar.llm.queries import WORD_VOCABULARY, vocabulary_file
 from halfstar.sources.scratch import materialize
-from tests.compare import rows_of
-from tests.llm.corpora import documents, edited, prose, with_clashing_columns
+from tests.compare import assert_rows, rows_of
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.test_lost_work import losing_shuffle_output
 
 
@@ -18,7 +18,7 @@ def paragraphs(first: int, count: int) -> str:
 
 
 CLEAN = {n: paragraphs(100 * n, 4) for n in range(40)} | {40: prose(-1, 300), 41: prose(-2, 4000)}
-CLEAN[42] = paragraphs(9000, 30)
+CLEAN |= {42: paragraphs(9000, 30), 43: paragraphs(7000, 24)}
 FAULTY = {
     50: None,
     51: prose(-3).upper(),
@@ -26,6 +26,7 @@ FAULTY = {
     53: f"{paragraphs(8000, 10)}\n{CLEAN[42]}",
     54: edited(CLEAN[40], 3, seed=1),
     55: f"{prose(-4)} password=made-up-123 {prose(-5)}",
+    56: edited(CLEAN[43], 9, seed=2),
 }
 
 
@@ -38,7 +39,7 @@ def write_documents(spark, folder, texts: dict) -> str:
 def test_each_stage_does_its_part_and_leaves_clean_documents_alone(spark, tmp_path):
     folder = write_documents(spark, tmp_path, CLEAN | FAULTY)
     docs = source = spark.read.parquet(f"{folder}/documents.parquet")
-    left = [{52, 53, 54, 55}, {53, 54, 55}, {53, 55}, {53, 55}]
+    left = [{52, 53, 54, 55, 56}, {53, 54, 55, 56}, {53, 55}, {53, 55}]
     for (_, stage), faulty in zip(corpus_pipeline.STAGES, left):
         docs = materialize(stage(spark, docs, folder))
         assert docs.dtypes == source.dtypes and docs.where("n_chars != length(text)").isEmpty()
@@ -55,6 +56,20 @@ def test_each_stage_does_its_part_and_leaves_clean_documents_alone(spark, tmp_pa
         assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
 
 
+def test_every_stage_takes_odd_repeated_unnamed_and_very_long_rows(spark, tmp_path):
+    long, unnamed = "\n".join(prose(seed, 1000) for seed in range(500, 620)), paragraphs(600, 4)
+    rows = [(1, CLEAN[1]), (1, CLEAN[1]), (None, unnamed), (2, long), *enumerate(ODD_TEXTS, 10)]
+    with_clashing_columns(documents(spark, rows)).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    *filters, (_, pack) = corpus_pipeline.STAGES
+    for (_, stage), kept in zip(filters, [rows[:4], rows, rows[1:], rows], strict=True):
+        result = stage(spark, docs, str(tmp_path))
+        assert result.dtypes == docs.dtypes
+        assert_rows(result.select("doc_id", "text"), kept)
+    first_pieces = pack(spark, docs, str(tmp_path)).where("piece = 0")
+    assert_rows(first_pieces.select("doc_id"), [row[:1] for row in rows])
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None, None: ""}], ids=["no rows", "no texts"])
 def test_nothing_comes_of_nothing(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, write_documents(spark, tmp_path, texts)).collect() == []

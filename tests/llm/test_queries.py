@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from halfstar.llm import byte_bpe, queries, queries_sql
 from halfstar.llm.word_split import SPLIT_PATTERN
+from halfstar.session import small_frame
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.llm import plain
 from tests.tables import read_rows
@@ -100,9 +101,15 @@ def test_held_out_documents_get_their_language(spark, medium):
     assert np.mean([row.lang_pred == langs[row.doc_id] for row in rows if row.held_out]) >= 0.97
 
 
-def test_every_embedding_has_the_links_of_brute_force(spark, medium):
-    numbers, vectors, _ = zip(*read_rows(medium, "embeddings"))
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def test_every_embedding_has_the_links_of_brute_force(spark, medium, tmp_path):
+    # The sample has no near copies, so some are made up for the test.
+    vectors = np.array([row[1] for row in read_rows(medium, "embeddings")])
+    noise = np.random.default_rng(1).normal(size=(150, vectors.shape[1])) * vectors.std() * 0.45
+    vectors = np.vstack([vectors, vectors[np.arange(150) % 50] + noise]).astype(np.float32)
+    rows = small_frame(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<float>")
+    rows.write.parquet(f"{tmp_path}/embeddings.parquet")
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     links = ((units @ units.T >= 0.9).sum(1) - 1).tolist()
-    found = queries.deduplicate_embeddings(spark, medium)
-    assert_rows(found.select("vec_id", "n_links"), zip(numbers, links))
+    found = queries.deduplicate_embeddings(spark, str(tmp_path))
+    assert_rows(found.select("vec_id", "n_links"), enumerate(links))
+    assert sum(links) > 100 and found.first().recall >= 0.98

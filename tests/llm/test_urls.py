@@ -78,6 +78,34 @@ def test_patterns_respect_token_edges_and_yield_to_sites(spark):
     assert_rows(found.select("url", "rule", "verdict"), expected)
 
 
+def by_every_pattern(url: str, rows: list[tuple]) -> tuple:
+    address = re.search("://([^#]*)", url)[1]
+    meanings = {"*": ".*", "^": "(?:(?<![a-z0-9])|(?![a-z0-9]))"}
+
+    def fits(pattern: str) -> bool:
+        body = "".join(meanings.get(sign, re.escape(sign)) for sign in pattern.removeprefix("||"))
+        start = r"^(?:[^/?]*\.)?" if pattern.startswith("||") else ""
+        return bool(re.search(start + body, address, re.IGNORECASE))
+
+    fitting = [(len(pattern), action, pattern) for action, pattern in rows if fits(pattern)]
+    return url, *max(fitting, default=(0, "allow", None))[1:]
+
+
+def test_the_index_finds_what_trying_every_pattern_finds(spark):
+    rng, words = random.Random(2), ["ad", "ads", "bad", "X1", "shop", "net", "a"]
+
+    def joined(signs: str, count: int) -> str:
+        return "".join(rng.choice(words) + rng.choice(signs) for _ in range(count))
+
+    starts = rng.choices(["", "||", "^", "/", "."], k=150)
+    rows = [(rng.choice(["allow", "block"]), start + joined("./*^?-", 2)) for start in starts]
+    addresses = {f"http://{joined('.-', 2)}net{rng.choice('/?')}{joined('/.?-#', 4)}" for _ in range(800)}
+    found = urls.filter_urls(pages(spark, addresses), patterns(spark, rows))
+    expected = [by_every_pattern(url, rows) for url in addresses]
+    assert_rows(found.select("url", "verdict", "rule"), expected)
+    assert len({row[2] for row in expected}) > 50
+
+
 def test_a_url_meets_only_the_rules_filed_under_its_rare_tokens(spark, as_if_large):
     rng = random.Random(1)
     rules = sites(spark, [("block", f"site{n}.example.com", "/www/") for n in range(0, 6000, 2)])
