@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, what its predecessor kept, and the folder of the input tables. All but
-the last return the columns of the documents that they were given. What a stage does with null,
-empty or repeated rows is stated by the operator that it calls.
+the last return the columns of the documents that they were given, whatever their names. Every stage
+reads texts of any length whole, and returns no rows for none.
 """
 
 from __future__ import annotations
@@ -25,29 +25,46 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive, or far from every language's reference."""
+    """Drop the documents that are too short, repetitive, or far from every language's reference.
+
+    A null or empty text is too short. Ids play no part, and repeated rows get the same verdict.
+    """
     use_small_batches(spark)
     return quality.drop_poor_documents(docs, quality.fit_references(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out chunks of lines that occur earlier, and drop the documents left blank."""
+    """Take out chunks of lines that occur earlier, and drop the documents left blank.
+
+    Null ids come last. Null and empty texts stay, and repeated rows are shortened alike.
+    """
     return _recounted(line_chunks.drop_repeated_chunks(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked by similar five-word shingles."""
-    return jaccard.drop_near_duplicates(docs, similarity=Similarity(width=5, percent=80))
+    """Keep the first document of each group that is linked by similar five-word shingles.
+
+    The stage before cuts the lines that a near copy shares with its original, after which the two
+    are no longer alike. So a shortened document also links by its text in the folder's `documents`.
+
+    Null ids come last, texts without a word all stay, and of repeated rows one does.
+    """
+    earlier = line_chunks.texts_before_removal(docs, read_table(spark, sf_dir, "documents"))
+    similarity = Similarity(width=5, percent=80)
+    return jaccard.drop_near_duplicates(docs, similarity=similarity, earlier=earlier)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a mask; no document is dropped."""
+    """Replace every secret with a mask. No row is dropped, and a null text stays null."""
     model = secret_scan.fit_randomness_model(secret_scan.labelled_samples(docs))
     return _recounted(secret_scan.redact_secrets(docs, model))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return every piece of every document with its token `ids` and its place in a sequence."""
+    """Return every piece of every document with its token `ids` and its place in a sequence.
+
+    A null or empty text is the end token alone. Null ids and repeated rows are packed like others.
+    """
     return packing.pack(token_pieces(docs), SEQUENCE_TOKENS)
 
 
