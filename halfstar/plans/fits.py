@@ -98,7 +98,7 @@ def given_model(data: Dataset, model_dir: str | None, stages: Sequence[Stage] =
 
 
 def known_ratings(data: Dataset, model: Model, model_dir: str | None) -> DataFrame:
-    """The ratings that `given_model` was fitted on, whose movies are not to be recommended again."""
+    """The ratings that `given_model` was fitted on, whose movies are not to be recommended."""
     if model_dir is None:
         return data.valid()
     current = Store(data.spark, model_dir).table("current_ratings")

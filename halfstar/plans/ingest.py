@@ -140,7 +140,7 @@ def load_movie_files(
 
 
 def load_catalogue(spark: SparkSession, file_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load a folder of catalogue files as one row per movie, where later lines correct earlier ones.
+    """Load a folder of catalogue files as one row per movie; later lines correct earlier ones.
 
     A movie has the title and genres of its last line in the last file by name, and that line's
     `file_name` and `line_no`. Writes what `load_movie_files` writes.

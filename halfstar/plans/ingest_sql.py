@@ -10,7 +10,7 @@ FROM rating_lines
 LATEST_ENTRIES = f"""
 WITH {MOVIE_ENTRIES},
 origins AS (
-    SELECT line_id, file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS line_no
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS line_no
     FROM movie_lines)
 SELECT movie_id, title, genres, file_name, line_no
 FROM movie_entries JOIN origins USING (line_id) WHERE movie_id IS NOT NULL

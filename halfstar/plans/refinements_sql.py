@@ -20,7 +20,8 @@ scored AS (
            coalesce(n, 0) AS n_neighbours, lam,
            p.prediction + coalesce(evidence / (closeness + lam), 0) AS prediction
     FROM {predicted("asked")} p LEFT JOIN sums USING (user_id, movie_id), penalties),
-errors AS (SELECT lam, {rmse("rating - prediction")} AS rmse FROM scored WHERE is_tuning GROUP BY lam)
+errors AS (
+    SELECT lam, {rmse("rating - prediction")} AS rmse FROM scored WHERE is_tuning GROUP BY lam)
 SELECT * EXCLUDE is_tuning FROM scored
 WHERE NOT is_tuning AND lam = (
     SELECT lam FROM penalties LEFT JOIN errors USING (lam) ORDER BY round(rmse, 12), lam LIMIT 1)
@@ -34,7 +35,8 @@ likings AS (
     FROM after_user JOIN segments USING (user_id) GROUP BY ALL),
 asked AS (SELECT *, true AS is_tuning FROM tune UNION ALL SELECT *, false FROM validation),
 scored AS (
-    SELECT is_tuning, user_id, rating - prediction AS error, if(n_genre IS NULL, liking, NULL) AS lent
+    SELECT is_tuning, user_id, rating - prediction AS error,
+           if(n_genre IS NULL, liking, NULL) AS lent
     FROM {predicted("asked")} p LEFT JOIN segments s USING (user_id)
     LEFT JOIN likings l ON l.cluster_id = s.cluster_id AND l.genres IS NOT DISTINCT FROM p.genres),
 chosen AS (

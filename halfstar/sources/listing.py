@@ -120,6 +120,6 @@ def deal_out(parts: DataFrame) -> DataFrame:
     """Spread rows that each stand for `length` bytes of a `path` over tasks that will read them."""
     count, size, path = parts.agg(F.count("*"), or_zero(F.sum("length")), F.max("path")).first()
     if count and not ranged.is_reachable(path):
-        raise ranged.StorageError(f"Reading {path} by byte range needs an Arrow file system for it.")
+        raise ranged.StorageError(f"Reading {path} by byte range needs an Arrow file system.")
     cores = parts.sparkSession.sparkContext.defaultParallelism
     return parts.repartition(max(1, min(count, max(cores, math.ceil(size / BYTES_PER_TASK)))))

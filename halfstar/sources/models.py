@@ -126,7 +126,7 @@ def _corrections(store: Store, entry: Row) -> Table:
 
 
 def model_state(store: Store) -> list[int | None]:
-    """Numbers that change whenever another model becomes current or the current one is corrected."""
+    """Numbers that change whenever the current model is replaced or corrected."""
     corrections = (_corrections(store, entry).newest() for entry in _manifest(store))
     return [model_version(store), *(newest and newest.number for newest in corrections)]
 
@@ -218,7 +218,7 @@ class Refinement:
     """
 
     def __init__(self, model_store: Store, name: str):
-        self.store = Store(model_store.spark, model_store.path(_of_current_model(model_store, name)))
+        self.store = model_store.within(_of_current_model(model_store, name))
         self._choice = self.store.table("choice", "name string, location string, setting double")
 
     def commit(self, setting: float, tables: Iterable[str], tag: str) -> None:

@@ -67,7 +67,8 @@ def test_every_line_is_loaded_or_set_aside_and_later_corrections_win(
         [("archives/1.zip", 2, "bad", "field_count"), ("ratings/a b+.dat", 1, "", "blank")],
     )
     assert_rows(store.read("rejected_movie_lines"), [("archives/2.zip", 2, "x::Bad::A")])
-    assert_rows(store.read("line_counts"), [("archives/1.zip", 3, 2, 1), ("ratings/a b+.dat", 4, 3, 1)])
+    counts = [("archives/1.zip", 3, 2, 1), ("ratings/a b+.dat", 4, 3, 1)]
+    assert_rows(store.read("line_counts"), counts)
     assert profile.top_titles(spark, output).first().title == "Known"
 
 
