@@ -89,4 +89,5 @@ def split_by_keys(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFr
 
     Only the first need enter a join with that table, however many keys it has.
     """
-    return BloomFilter(keys.select(F.xxhash64("key")), MAX_FILTER_BYTES).split(rows, F.xxhash64(key))
+    wanted = BloomFilter(keys.select(F.xxhash64("key")), MAX_FILTER_BYTES)
+    return wanted.split(rows, F.xxhash64(key))

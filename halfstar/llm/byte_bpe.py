@@ -120,7 +120,7 @@ class Merges:
             return _let(best, lambda at: merge_at(parts, at))
 
         def roles_in_turn(parts: Column, merged: Column) -> Column:
-            """'L' and 'R' for the pairs that make `merged`, up to one that leads to a lower rank."""
+            """'L' and 'R' for the pairs that make `merged`, up to one that opens a lower rank."""
 
             def in_turn(roles: Column) -> Column:
                 def interrupts(role: Column, i: Column) -> Column:
@@ -137,7 +137,8 @@ class Merges:
 
         def merge_all(parts: Column, best: Column) -> Column:
             def after(own: Column, role: Column) -> Column:
-                return F.when(role == "L", result(best)).when(role == "R", None).otherwise(own % IDS)
+                changed = F.when(role == "L", result(best)).when(role == "R", None)
+                return changed.otherwise(own % IDS)
 
             ids = F.array_compact(F.zip_with(parts, roles_in_turn(parts, result(best)), after))
             # A negative first part says that the word is done, which makes further steps free.

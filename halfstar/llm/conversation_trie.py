@@ -4,9 +4,9 @@ A turn's id is the first 128 bits of the SHA-256 of its role and text, in big-en
 conversation's key is its ids one after another. So texts are read once and never shuffled.
 
 Spark merges equal keys and sorts the rest, which spreads even the most common opening over all
-tasks. A task puts bounded runs of keys into adaptive radix trees. These branch at any byte, and only
-the depths at which a turn ends are nodes of the trie. A node whose keys reach into another run is
-emitted in part, with figures that add up, and Spark adds them.
+tasks. A task puts bounded runs of keys into adaptive radix trees. These branch at any byte, and
+only the depths at which a turn ends are nodes of the trie. A node whose keys reach into another run
+is emitted in part, with figures that add up, and Spark adds them.
 
 No conversation has to fit into a task either. It is cut into *segments*, one per *layer* of the
 trie. A segment's key begins with an *anchor*, an id for all the turns before it, which is the top
@@ -213,7 +213,7 @@ def _nodes(segments: DataFrame, size: int, turns_per_tree: int) -> DataFrame:
 
 
 def _with_deeper_totals(segments: DataFrame, size: int, turns_per_tree: int) -> DataFrame:
-    """Credit each deeper trie's totals to its first member, in all that member's earlier segments."""
+    """Credit each deeper trie's totals to its first member, in each of its earlier segments."""
     tops = _nodes(segments.where("layer > 0"), size, turns_per_tree).where(f"depth % {size} = 0")
     credits = tops.selectExpr("conv_id", f"depth div {size} - 1 AS layer", *_SUBTREE)
     is_full = F.size("tokens") > size
@@ -243,9 +243,9 @@ def build_trie(
     sizes change how the work is divided, never the result.
 
     A null role or text is empty, a null turn comes first, and rows without a `conv_id` are ignored.
-    Rows with the same turn number are all turns, repeated ones too, in the order of their ids. Texts
-    and conversations may have any length. Other columns are ignored, and without a conversation
-    there is no node.
+    Rows with the same turn number are all turns, repeated ones too, in the order of their ids.
+    Texts and conversations may have any length. Other columns are ignored, and without a
+    conversation there is no node.
     """
     size, tokens = segment_turns, F.length("text") if tokens is None else tokens
     paths, found = materialize_with(

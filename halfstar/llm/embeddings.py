@@ -1,9 +1,9 @@
 """Grouping near-duplicate embeddings with one small-world graph per shard.
 
 Equal vectors become one node, and nodes are dealt into shards by hash, so no shard is hot. Each
-shard's graph is built once, and stored with its clumps and the beam that the hardest queries need. A
-task then takes two shards and queries each graph with all vectors of the other, and widens that beam
-until an audit against brute force passes.
+shard's graph is built once, and stored with its clumps and the beam that the hardest queries need.
+A task then takes two shards and queries each graph with all vectors of the other, and widens that
+beam until an audit against brute force passes.
 
 A beam holds few nodes, but a vector can have any number of partners. So a hit stands for its whole
 clump, the nodes that the graph's own links connect above the threshold. Clumps that meet are
@@ -38,7 +38,7 @@ from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize, release
 
 # `vector` and `links` are packed in the narrowest type that holds them exactly. The first node of a
-# clump has the `borders`, the clumps next to it. `beam` and `recall` are those of the shard's probes.
+# clump has the `borders`, the clumps next to it. `beam` and `recall` are those of the probes.
 INDEX = """
     dimensions int, shard int, shards int, node_id long, copies long, audited boolean, place int,
     vector binary, links binary, clump int, borders array<int>, beam int, recall double
@@ -129,7 +129,8 @@ class _Shard:
         offsets = offsets_of(sizes_of(rows["links"]) // links[0].nbytes)
         levels = np.arange(len(links)) - offsets[rows_of(offsets)]
         layers = [links[levels == level].astype(np.int32) for level in range(levels.max() + 1)]
-        shard.graph, shard.probed = Graph(shard.units, layers[::-1]), (first["beam"], first["recall"])
+        shard.graph = Graph(shard.units, layers[::-1])
+        shard.beam, shard.recall = first["beam"], first["recall"]
         shard._set_clumps(rows["clump"].to_numpy(), rows["borders"].combine_chunks())
         return shard
 
@@ -192,8 +193,8 @@ class _Shard:
 
     def audit(self, queries: np.ndarray) -> tuple[int, float]:
         """The stored beam, widened if the queries need it, and the lower of the two recalls."""
-        beam, recall = self._widen(queries, self.probed[0])
-        return beam, min(recall, self.probed[1])
+        beam, recall = self._widen(queries, self.beam)
+        return beam, min(recall, self.recall)
 
 
 class _Tile:
@@ -246,10 +247,10 @@ class _Tile:
         return {"a": nodes[links > 0], "b": nodes[roots][links > 0], "links": links[links > 0]}
 
 
-def _apply_to_groups(rows: DataFrame, keys: list[str], function: Callable, schema: str) -> DataFrame:
+def _apply_to_groups(rows: DataFrame, keys: list[str], task: Callable, schema: str) -> DataFrame:
     """Stating the number of partitions stops Spark from merging small but slow groups by size."""
     dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    return materialize(dealt.groupBy(*keys).applyInArrow(function, schema))
+    return materialize(dealt.groupBy(*keys).applyInArrow(task, schema))
 
 
 def _build_index(nodes: DataFrame, search: Search) -> DataFrame:

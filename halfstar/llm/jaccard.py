@@ -282,7 +282,8 @@ def _classes(
     earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Per row: its `key`, `size` and `links`, and its component's `first` key and `rows`."""
-    texts, is_present = texts if earlier is None else texts.union(earlier), F.isnull("key.version")
+    texts = texts if earlier is None else texts.unionByName(earlier)
+    is_present = F.isnull("key.version")
     sets = materialize(_sign_sets(texts, similarity))
     merged = sets.where("size > 0").groupBy("digest").agg(
         F.min("key").alias("key"),
@@ -341,8 +342,8 @@ def jaccard_components(
     """Per row: its id, `n_shingles`, and as `component_id` the lowest id that links lead to.
 
     A text that is null or has no word has no shingle and links with nothing. Rows link by their
-    texts alone, so repeated rows link with each other, and a null id counts as the highest. Texts of
-    any length are compared whole. Other columns are ignored, and an empty table gives no rows.
+    texts alone, so repeated rows link with each other, and a null id counts as the highest. Texts
+    of any length are compared whole. Other columns are ignored, and an empty table gives no rows.
 
     `count_links` adds `n_links`, the number of other rows linked directly. That compares all
     distinct texts of a group of near copies with each other, which components alone do not need.
@@ -373,10 +374,11 @@ def drop_near_duplicates(
     link by either text.
     """
     if earlier is not None:
-        earlier = materialize(earlier.select(_versioned(earlier.key, earlier.text).alias("key"), "text"))
+        earlier = materialize(earlier.withColumn("key", _versioned(earlier.key, earlier.text)))
     classes = _classes(_keyed_texts(documents, id_column, text), similarity, earlier=earlier)
     own, is_first = F.col("key").dropFields("version"), F.col("key") == F.col("first")
-    grouped = materialize(classes.where("rows > 1").select(own, is_first).toDF("key", "stays").distinct())
+    grouped = classes.where("rows > 1").select(own.alias("key"), is_first.alias("stays"))
+    grouped = materialize(grouped.distinct())
     key = row_key(column(id_column), column(text))
     affected, alone = split_by_keys(documents, key, grouped)
     keys, stays = spare_name(documents, "key"), spare_name(documents, "stays")

@@ -196,7 +196,7 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank each language's phrases of 2 to 5 words that occur 100 times by how they hold together."""
+    """Rank each language's frequent phrases of 2 to 5 words by how firmly they hold together."""
     documents = read_table(spark, folder, "documents")
     frequent = phrases.frequent_phrases(documents, phrases.Mining(min_count=100, max_words=5))
     scored = phrases.score_collocations(frequent).drop("cut")

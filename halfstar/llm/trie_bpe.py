@@ -5,8 +5,8 @@ enough to know the last token of every prefix. That is the one token which ends
 with the last token of the prefix before it, encodes to just those two. A depth-first walk over a
 trie finds it once for all words that share the prefix, in time linear in the length of a word.
 
-A task builds a trie from the distinct words of each few megabytes of its texts. Nothing is shuffled,
-memory is bounded, and a lost task starts anew.
+A task builds a trie from the distinct words of each few megabytes of its texts. Nothing is
+shuffled, memory is bounded, and a lost task starts anew.
 """
 
 from __future__ import annotations
@@ -102,7 +102,7 @@ class WordTrie:
         self._forks = depth[new[np.searchsorted(new, starts)]].tolist()
 
     def branches(self) -> Iterator[tuple[int, bytes]]:
-        """For each word, the depth of the node that its branch hangs from, and the branch's bytes."""
+        """For each word, the depth of the node that its branch hangs from, and its bytes."""
         return ((fork, word[fork:]) for fork, word in zip(self._forks, self._words))
 
 
@@ -199,8 +199,8 @@ def encode(text: Column | str, vocabulary: Vocabulary, match_special: bool = Tru
     """The ids of the whole text, however long, as an array; a null or empty text has none.
 
     No token is added. The string of a special token becomes its id, unless `match_special` is off,
-    which makes it ordinary text. Every row is encoded on its own, so repeated rows get the same ids,
-    other columns are not touched, and an empty table stays empty.
+    which makes it ordinary text. Every row is encoded on its own, so repeated rows get the same
+    ids, other columns are not touched, and an empty table stays empty.
     """
     split = splitter()
     special = {vocabulary.pieces[n]: n for n in vocabulary.special if match_special}

@@ -5,7 +5,7 @@ damage: what is no record becomes a range of its own, so every byte is hashed ex
 
 Files are read in splits, a block at a time, and a split yields the records that start in it. Its
 task has to guess where the first of them is, and may take an archive inside a record for the real
-thing. So each guess is held against where the splits before it ended, and a wrong one is read again.
+thing. So each guess is held against where the splits before it ended, and read again if wrong.
 """
 
 from __future__ import annotations

@@ -101,7 +101,7 @@ def collocations(counts: Counter, min_count: int, percent: int = 100) -> list[tu
 
 
 def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
-    """Every beginning of the lists of role and text, with its figures and the digest of its ends."""
+    """Every beginning of the lists of role and text, with its figures and its digest."""
     members = defaultdict(list)
     for number, turns in sorted(conversations.items()):
         for depth in range(len(turns) + 1):

@@ -15,7 +15,8 @@ MEMBERS, ROWS = 20_000, 200_000
 def test_all_members_pass_and_mistakes_follow_the_size(spark, max_bytes, mistakes):
     rows = spark.range(ROWS).withColumn("hash", F.xxhash64("id"))
     bloom = BloomFilter(rows.where(F.col("id") < MEMBERS).select("hash"), max_bytes)
-    admitted, refused = (set(np.array(part.toArrow()["id"])) for part in bloom.split(rows, rows.hash))
+    parts = bloom.split(rows, rows.hash)
+    admitted, refused = (set(part.toArrow()["id"].to_pylist()) for part in parts)
     assert admitted >= set(range(MEMBERS)) and admitted ^ refused == set(range(ROWS))
     assert len(admitted) - MEMBERS <= mistakes * (ROWS - MEMBERS)
     bits, hashes = bloom.bits(), rows.toArrow().sort_by("id")["hash"].to_numpy().view(np.uint64)

@@ -42,8 +42,8 @@ def test_any_division_of_the_work_gives_the_same_trie(
     spark, as_if_large, segment_turns, turns_per_tree
 ):
     conversations = chats(300, 13)
-    found = nodes_of(spark, conversations, segment_turns=segment_turns, turns_per_tree=turns_per_tree)
-    assert_rows(found, plain.trie_nodes(conversations))
+    sizes = {"segment_turns": segment_turns, "turns_per_tree": turns_per_tree}
+    assert_rows(nodes_of(spark, conversations, **sizes), plain.trie_nodes(conversations))
 
 
 def test_a_common_opening_many_copies_and_a_very_long_conversation(spark, as_if_large):

@@ -154,9 +154,10 @@ def test_one_lost_record_in_twenty_thousand_gives_two_rows(spark, tmp_path, monk
     monkeypatch.setattr(fixity, "MERGE_BYTES", 100_000)
     records, size = [record(10_000 + number) for number in range(20_000)], SIZE + 2
     x, y = b"".join(records), b"".join(records[:5] + records[6:])
-    report = audit_archives(spark, replicas_in(tmp_path, x={"a": x}, y={"a": y})).where("NOT intact")
+    report = audit_archives(spark, replicas_in(tmp_path, x={"a": x}, y={"a": y}))
+    columns = "problem", "record_id", "offset", "last_offset", "expected_offset", "n_records"
     assert_rows(
-        report.select("problem", "record_id", "offset", "last_offset", "expected_offset", "n_records"),
+        report.where("NOT intact").select(*columns),
         [
             ("missing", "<10005>", 5 * size, 5 * size, None, 1),
             ("moved", "<10006>", 5 * size, 19_998 * size, 6 * size, 19_994),
@@ -165,7 +166,7 @@ def test_one_lost_record_in_twenty_thousand_gives_two_rows(spark, tmp_path, monk
 
 
 def test_hidden_and_empty_files_are_audited(spark, tmp_path):
-    x = {"_x.warc": record(1), ".y/z": record(1), "emptied": record(1), "lost": b"", "_SUCCESS": b""}
+    x = dict.fromkeys(["_x.warc", ".y/z", "emptied"], record(1)) | {"lost": b"", "_SUCCESS": b""}
     y = {"_x.warc": flipped(record(1), 100), ".y/z": record(1), "emptied": b""}
     report = audit_archives(spark, replicas_in(tmp_path, x=x, y=y)).where("replica = 'y'")
     expected = [("_x.warc", "altered"), (".y/z", None), ("emptied", "altered"), ("lost", "missing")]
@@ -174,7 +175,7 @@ def test_hidden_and_empty_files_are_audited(spark, tmp_path):
 
 def compared_plainly(due: list[bytes], found: list[bytes]) -> list[tuple]:
     """Each problem with its offset, expected offset and number of records, record by record."""
-    due_at, found_at = (dict(zip(own, accumulate(map(len, own), initial=0))) for own in (due, found))
+    due_at, found_at = (dict(zip(own, [0, *accumulate(map(len, own))])) for own in (due, found))
     lacking = {offset for content, offset in due_at.items() if content not in found_at}
     strange = {offset for content, offset in found_at.items() if content not in due_at}
     rows = [("altered" if at in lacking else "unexpected", at, None, 1) for at in strange]
@@ -197,7 +198,7 @@ def test_the_audit_equals_a_comparison_record_by_record(spark, tmp_path):
             own[at : at + 2] = rng.choice([*changes, [own[at], flipped(own[at + 1], 60)]])
     x, y = ({name: b"".join(own) for name, own in files.items()} for files in (due, found))
     report = audit_archives(spark, replicas_in(tmp_path, x=x, y=y)).where("NOT intact")
-    expected = [("y", name, *row) for name in due for row in compared_plainly(due[name], found[name])]
+    expected = [("y", key, *row) for key in due for row in compared_plainly(due[key], found[key])]
     columns = "replica", "archive", "problem", "offset", "expected_offset", "n_records"
     assert_rows(report.select(*columns), expected)
 

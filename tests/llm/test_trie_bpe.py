@@ -60,8 +60,8 @@ def test_the_string_of_a_special_token(spark, match_special):
 
 def test_very_long_texts_and_words(spark):
     letters = "".join(random.Random(2).choices(string.ascii_lowercase, k=200_000))
-    texts = [prose(1, 50_000) * 14, "a" * 50_001, " " * 7001 + "x", "=-" * 4000, "-" * 9999, letters]
-    assert_like_library(spark, [*texts, letters[:-1], "漢字" * 900, "0" * 3000])
+    texts = [prose(1, 50_000) * 14, "a" * 50_001, " " * 7001 + "x", "=-" * 4000, "-" * 9999]
+    assert_like_library(spark, [*texts, letters, letters[:-1], "漢字" * 900, "0" * 3000])
 
 
 def test_texts_without_a_word(spark):
@@ -93,7 +93,8 @@ def test_any_merges_in_any_order_give_the_tokens_of_plain_merging(rng, texts):
 
 def test_a_shared_prefix_is_one_path():
     trie = WordTrie(pa.array(["team", "a", "ten", "te", "tea", "to"]))
-    assert list(trie.branches()) == [(0, b"a"), (0, b"te"), (2, b"a"), (3, b"m"), (2, b"n"), (1, b"o")]
+    expected = [(0, b"a"), (0, b"te"), (2, b"a"), (3, b"m"), (2, b"n"), (1, b"o")]
+    assert list(trie.branches()) == expected
 
 
 def test_other_columns_pass_through_without_a_shuffle(spark):

@@ -99,7 +99,8 @@ def test_the_index_finds_what_trying_every_pattern_finds(spark):
 
     starts = rng.choices(["", "||", "^", "/", "."], k=150)
     rows = [(rng.choice(["allow", "block"]), start + joined("./*^?-", 2)) for start in starts]
-    addresses = {f"http://{joined('.-', 2)}net{rng.choice('/?')}{joined('/.?-#', 4)}" for _ in range(800)}
+    paths = [rng.choice("/?") + joined("/.?-#", 4) for _ in range(800)]
+    addresses = [f"http://{joined('.-', 2)}net{path}" for path in paths]
     found = urls.filter_urls(pages(spark, addresses), patterns(spark, rows))
     expected = [by_every_pattern(url, rows) for url in addresses]
     assert_rows(found.select("url", "verdict", "rule"), expected)
