@@ -8,14 +8,15 @@ Counting every run of up to five words would shuffle the corpus many times over.
 3. A frequent phrase on the border is a *failure*: longer ones that contain it may have been missed.
    Further passes count around the failures alone, until the border holds nothing frequent.
 
-The border is never listed, since it has a phrase for every two frequent words. Tasks recognise it in
-the text with Bloom filters, whose mistakes only add candidates. Phrases are counted by their
-spelling, so all counts are exact and none depends on the sample.
+The border is never listed, since it has a phrase for every two frequent words. Tasks recognise it
+in the text with Bloom filters, whose mistakes only add candidates. Phrases are counted by their
+words, in a shorthand that loses nothing, so all counts are exact and none depends on the sample.
 """
 
 from __future__ import annotations
 
 import math
+import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,15 +31,17 @@ from halfstar.functions.hashing import mix
 from halfstar.llm.arrays import (
     Words,
     as_bytes,
+    as_strings,
     hash_each,
     pack_columns,
     return_memory,
     rows_of,
     run_offsets,
     slices,
+    spell_out,
 )
 from halfstar.llm.bloom import MAX_FILTER_BYTES, Bits, BloomFilter
-from halfstar.llm.frames import column, text_function
+from halfstar.llm.frames import column, text_function, with_fields
 from halfstar.operators.joins import lookup, stack
 from halfstar.operators.ordering import number_rows
 from halfstar.sources.scratch import materialize, release
@@ -55,6 +58,9 @@ PHRASE = ["lang", "phrase"]
 # The bytes of text whose phrases are added up before they are handed to Spark.
 TALLY_BYTES = 4 << 20
 
+# So many words have a sign of their own in the shorthand.
+MAX_SIGNS = 250_000
+
 
 @dataclass(frozen=True)
 class Mining:
@@ -66,7 +72,7 @@ class Mining:
         sample_fraction: the share of the documents that propose phrases.
         lowering: the share of its expected count in the sample that a proposal needs.
         reach: by how many words one further pass extends the failures.
-        filter_bytes: the largest size of a filter that is sent to the tasks; a pass has two at most.
+        filter_bytes: the largest size of a filter that tasks get; a pass has two at most.
     """
 
     min_count: int = 100
@@ -81,17 +87,43 @@ class Mining:
             raise ValueError("min_count, max_words and reach must be at least 1.")
 
 
+class _Shorthand:
+    """Writes each of some common words as one character, and any other between two blanks.
+
+    The more common a word, the fewer bytes its sign has. That shrinks phrases to a third.
+    """
+
+    def __init__(self, words: pa.Array = pa.array([])):
+        points = np.r_[ord("!") : 0xD800, 0xE000 : 0xE000 + len(words)][: len(words)]
+        self._words = words.cast(pa.large_string())
+        self._signs = pa.array(map(chr, points), pa.large_string())
+
+    def write(self, words: pa.Array) -> pa.Array:
+        blank, nothing = (pa.scalar(text, words.type) for text in (" ", ""))
+        in_full = pc.binary_join_element_wise(blank, words, blank, nothing)
+        return pc.coalesce(self._signs.take(pc.index_in(words, self._words)), in_full)
+
+    def read(self, phrases: pa.Array) -> pa.Array:
+        parts = [re.findall(" [^ ]+ |.", phrase) for phrase in as_strings(phrases)]
+        parts = pa.array(parts, pa.list_(self._signs.type))
+        named = self._words.take(pc.index_in(parts.values, self._signs))
+        words = pc.coalesce(named, pc.ascii_trim(parts.values, " ")).cast(pa.string())
+        return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, words), " ")
+
+
 class _Stream:
     """The words of some texts, with a stop at every break and after every text."""
 
-    def __init__(self, texts: pa.Array, langs: pa.Array):
+    def __init__(self, texts: pa.Array, langs: pa.Array, shorthand: _Shorthand):
         stop, spaced = STOP.encode(), f" {STOP} ".encode()
-        marked = [text.translate(_FOLDED).replace(stop, spaced) + spaced for text in as_bytes(texts)]
+        folded = (text.translate(_FOLDED) for text in as_bytes(texts))
+        marked = [text.replace(stop, spaced) + spaced for text in folded]
         self.words = Words.of(pa.array(marked, pa.large_binary()).view(pa.large_string()))
         named = langs.dictionary_encode()
         self._names, self._langs = named.dictionary, named.indices.to_numpy()
         self._langs = self._langs[rows_of(self.words.offsets)]
         self._hashes = hash_each(as_bytes(self.words.vocabulary))
+        self._written = shorthand.write(self.words.vocabulary).cast(pa.binary())
 
     def word_positions(self) -> np.ndarray:
         return np.flatnonzero(self.words.codes != pc.index(self.words.vocabulary, STOP).as_py())
@@ -110,15 +142,13 @@ class _Stream:
         packed = pack_columns([self._langs[starts], *codes])
         order = np.argsort(packed)
         runs = run_offsets(packed[order])
-        first, text = order[runs[:-1]], self.words.vocabulary.type
-        words = [self.words.vocabulary.take(own[first]) for own in codes]
-        spelled = pc.binary_join_element_wise(
-            *words or [pa.repeat(pa.scalar("", text), len(first))], pa.scalar(" ", text)
-        )
+        first = order[runs[:-1]]
+        words = self.words.codes[starts[first, None] + np.arange(length)].ravel()
+        spelled = spell_out(self._written, words, np.arange(len(runs)) * length)
         return pa.record_batch(
             {
                 "lang": self._names.take(self._langs[starts[first]]),
-                "phrase": spelled.cast(pa.string()),
+                "written": spelled,
                 "on_border": on_border[first],
                 "count": np.diff(runs),
             }
@@ -149,43 +179,63 @@ class _Pass:
         for length in range(1, self.max_words + 1):
             keys, counted = stream.extend(keys, starts + length - 1), credit > 0
             credit = credit - counted
+            usable = self.known.admits(keys) if self.known else np.zeros(len(keys), bool)
             if self.seeds:
-                credit[self.seeds.admits(keys)] = self.reach
+                asked = np.flatnonzero(usable if self.known else counted)
+                credit[asked[self.seeds.admits(keys[asked])]] = self.reach
             yield stream.tally(starts[counted], length, credit[counted] == 0)
-            usable = (credit > 0) | self.known.admits(keys) if self.known else credit > 0
+            usable |= credit > 0
             both = np.flatnonzero(usable[:-1] & usable[1:] & (np.diff(starts) == 1))
             starts, keys = starts[both], keys[both]
             credit = np.maximum(credit[both], credit[both + 1])
 
 
-def _describe(phrases: pa.Array, langs: pa.Array) -> dict:
-    stream = _Stream(phrases, langs)
+def _describe(written: pa.Array, langs: pa.Array, shorthand: _Shorthand) -> dict:
+    phrases = shorthand.read(written)
+    stream = _Stream(phrases, langs, shorthand)
     starts, lengths = stream.words.offsets[:-1], stream.words.counts - 1
     keys = stream.empty_keys(starts)
     for i in range(lengths.max(initial=0)):
         keys[lengths > i] = stream.extend(keys[lengths > i], starts[lengths > i] + i)
-    return {"n_words": lengths, "key": keys.view(np.int64)}
+    return {"phrase": phrases, "n_words": lengths, "key": keys.view(np.int64)}
 
 
-def _run(texts: DataFrame, plan: _Pass, min_count: int) -> DataFrame:
+def _run(
+    texts: DataFrame, plan: _Pass, min_count: int, shorthand: _Shorthand = _Shorthand()
+) -> DataFrame:
     """A written table of the counted phrases that reach `min_count`, each with its hash `key`."""
-    shared = texts.sparkSession.sparkContext.broadcast(plan)
+    shared_plan, shared = map(texts.sparkSession.sparkContext.broadcast, (plan, shorthand))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], TALLY_BYTES):
-                yield from shared.value.count(_Stream(*batch[rows].columns))
+                yield from shared_plan.value.count(_Stream(*batch[rows].columns, shared.value))
             return_memory()
 
-    tallies = texts.mapInArrow(count, "lang string, phrase string, on_border boolean, count long")
-    totals = tallies.groupBy(*PHRASE, "on_border").agg(F.sum("count").alias("count"))
-    described = text_function(_describe, "n_words int, key long")("phrase", "lang")
-    frequent = totals.where(F.col("count") >= min_count).select("*", F.inline(F.array(described)))
-    found = materialize(frequent)
+    def describe(written: pa.Array, langs: pa.Array) -> dict:
+        return _describe(written, langs, shared.value)
+
+    tallies = texts.mapInArrow(count, "lang string, written binary, on_border boolean, count long")
+    totals = tallies.groupBy("lang", "on_border", "written").agg(F.sum("count").alias("count"))
+    described = text_function(describe, "phrase string, n_words int, key long")("written", "lang")
+    found = materialize(with_fields(totals.where(F.col("count") >= min_count), described))
+    shared_plan.destroy()
     shared.destroy()
     return found
 
 
+def _propose(texts: DataFrame, mining: Mining) -> tuple[DataFrame, _Shorthand]:
+    """The phrases that are frequent enough in a sample, and a shorthand for its commonest words."""
+    lowered = math.ceil(mining.min_count * mining.sample_fraction * mining.lowering)
+    sample, longest = materialize(texts.sample(mining.sample_fraction, seed=0)), mining.max_words
+    words = _run(sample, _Pass(1, word_credit=1), lowered)
+    common = words.where("n_words = 1").orderBy(F.desc("count"), "phrase").limit(MAX_SIGNS)
+    shorthand = _Shorthand(common.select("phrase").toArrow()["phrase"].unique())
+    proposed = _run(sample, _Pass(longest - 1, word_credit=longest), lowered, shorthand)
+    release(sample, words)
+    return proposed, shorthand
+
+
 def frequent_phrases(
     documents: DataFrame, mining: Mining = Mining(), text: str = "text", lang: str = "lang"
 ) -> DataFrame:
@@ -198,17 +248,16 @@ def frequent_phrases(
     whole, and repeated rows count again. Other columns are ignored; an empty table gives no rows.
     """
     named = F.coalesce(column(lang).cast("string"), F.lit(UNKNOWN_LANGUAGE))
-    texts = documents.select(column(text).alias("text"), named.alias("lang"))
+    texts = documents.select(F.make_valid_utf8(column(text)).alias("text"), named.alias("lang"))
     longest, min_count = mining.max_words, mining.min_count
 
     def filter_of(phrases: DataFrame) -> Bits:
         shorter = phrases.where(F.col("n_words") < longest)
         return BloomFilter(shorter.select("key"), mining.filter_bytes).bits()
 
-    lowered = math.ceil(min_count * mining.sample_fraction * mining.lowering)
-    everything = _Pass(longest - 1, word_credit=longest)
-    proposed = _run(texts.sample(mining.sample_fraction, seed=0), everything, lowered)
-    fresh = _run(texts, _Pass(longest, word_credit=1, seeds=filter_of(proposed)), min_count)
+    proposed, shorthand = _propose(texts, mining)
+    with_border = _Pass(longest, word_credit=1, seeds=filter_of(proposed))
+    fresh = _run(texts, with_border, min_count, shorthand)
     release(proposed)
     found = fresh
     while not (failures := fresh.where(f"on_border AND n_words < {longest}")).isEmpty():
@@ -256,8 +305,8 @@ def score_collocations(phrases: DataFrame, absorb_percent: int = 100) -> DataFra
     a, n, left, right = (F.col(name).cast("decimal(19, 0)") for name in "anlr")
     score = F.call_function("div", a * n * 1000, left * right).alias("score")
     weakest = F.min(F.struct(score, cut, "l", "r")).alias("weakest")
-    scored = cuts.groupBy(*PHRASE, "a", "n").agg(weakest)
-    return scored.select(*PHRASE, "a", "weakest.l", "weakest.r", "n", "weakest.score", "weakest.cut")
+    scored = cuts.groupBy(*PHRASE, "a", "n").agg(weakest).select("*", "weakest.*")
+    return scored.select(*PHRASE, "a", "l", "r", "n", "score", "cut")
 
 
 def best_collocations(scored: DataFrame, k: int) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 
 from halfstar.llm import phrases
@@ -32,7 +33,7 @@ def frequent_rows(counts, min_count: int) -> list[tuple]:
 
 @pytest.fixture
 def passes(monkeypatch) -> list:
-    """What each pass over the texts or their sample found frequent."""
+    """What the two passes over the sample, and then each pass over all texts, found frequent."""
     found, run = [], phrases._run
 
     def recording(*arguments):
@@ -60,14 +61,24 @@ def test_counts_equal_those_of_all_runs_of_words(spark, passes, mining, full_pas
     rows = corpus()
     found = frequent_phrases(with_clashing_columns(documents(spark, rows)), mining)
     assert_rows(found, frequent_rows(plain.phrase_counts(rows, mining.max_words), mining.min_count))
-    assert len(passes) - 1 == full_passes
+    assert len(passes) - 2 == full_passes
 
 
 def test_a_further_pass_counts_only_around_the_failures(spark, passes):
     common = [(n, "one two three", "aa") for n in range(300)]
     rare = [(300, "one two seldom. " * 6, "aa")]
     frequent_phrases(documents(spark, common + rare), replace(FEW, lowering=10))
-    assert {row.phrase for row in passes[2]} == {"two seldom", "one two seldom"}
+    assert {row.phrase for row in passes[3]} == {"two seldom", "one two seldom"}
+
+
+def test_the_shorthand_loses_nothing_whatever_the_words_look_like():
+    common = [str(number) for number in range(70_000)]
+    words = ["0", "!", "69999", "\x85", "55263", "é", "55262", "\x00", "100"]
+    shorthand = phrases._Shorthand(pa.array(common))
+    written = shorthand.write(pa.array(words, pa.large_string())).to_pylist()
+    assert list(map(len, written)) == [1, 3] * 4 + [1]
+    read = shorthand.read(pa.array(["".join(written), ""])).to_pylist()
+    assert read == [" ".join(words), ""]
 
 
 def test_a_very_long_text_is_counted_whole_with_overlaps(spark):
