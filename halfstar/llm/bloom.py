@@ -53,26 +53,28 @@ class BloomFilter:
         size = min(hashes.count() * BYTES_PER_MEMBER, max_bytes)
         self.n_words = max(size, min(max_bytes, 8 * WORDS_PER_PAGE), 8) // 8
         hashed = F.col("hash")
-        grouped = hashes.toDF("hash").groupBy(self._word(hashed).alias("word"))
-        self._set_words = grouped.agg(F.bit_or(_mask(hashed)).alias("bits"))
+        members = hashes.toDF("hash").select(self._word(hashed), _mask(hashed))
+        self._members = members.toDF("word", "bits")
 
     def _word(self, hashed: Column) -> Column:
         return (F.shiftrightunsigned(hashed, 32) % self.n_words).cast("int")
 
     def bits(self) -> Bits:
         """The filter in memory; it has at most `max_bytes`."""
-        found, words = self._set_words.toArrow(), np.zeros(self.n_words, np.int64)
+        found = self._members.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+        words = np.zeros(self.n_words, np.int64)
         words[found["word"].to_numpy()] = found["bits"].to_numpy()
         return Bits(words.view(np.uint64))
 
     @cached_property
     def _pages(self) -> DataFrame:
         """All words in rows of `WORDS_PER_PAGE`, which take far less memory than a row for each."""
-        blank = self._set_words.sparkSession.range(self.n_words).select("id", F.lit(0))
-        words = self._set_words.union(blank).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+        blank = self._members.sparkSession.range(self.n_words).select("id", F.lit(0))
+        page = F.floor(F.col("word") / WORDS_PER_PAGE)
+        dealt = self._members.union(blank).withColumn("page", page).repartition("page")
+        words = dealt.groupBy("page", "word").agg(F.bit_or("bits").alias("bits"))
         in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("words")
-        page = F.floor(F.col("word") / WORDS_PER_PAGE).alias("page")
-        return materialize(words.groupBy(page).agg(in_order))
+        return materialize(words.groupBy("page").agg(in_order))
 
     def split(self, rows: DataFrame, hashed: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose hash may be a member, and the others, without a shuffle or Python."""
