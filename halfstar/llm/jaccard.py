@@ -44,6 +44,9 @@ ENTRIES = """
 """
 EDGES = "a long, b long, links long"
 
+# More size bands than any set can reach.
+BANDS = 128
+
 # A tile holds two blocks. Each node counts for more than its text, which limits their number too.
 BLOCK_BYTES = 4 << 20
 NODE_BYTES = 4 << 10
@@ -73,16 +76,31 @@ def _sign_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.select("key", F.inline(F.array(text_function(sign, SETS)("text"))))
 
 
-def _unsettled(nodes: DataFrame) -> DataFrame:
+def _unique_counts(signed: DataFrame, twins: DataFrame | None) -> DataFrame:
+    """Per `owner`, the `count` of its signatures that no other node has, except perhaps its twin.
+
+    Twins are in one component anyway, so their likeness is no reason to search around them.
+    """
+    holders = signed.groupBy("signature").agg(
+        F.count("*").alias("n"), F.min("owner").alias("owner"), F.max("owner").alias("other")
+    )
+    if twins is None:
+        return holders.where("n = 1").groupBy("owner").count()
+    rare = holders.where("n <= 2").groupBy("owner", "other").count()
+    rare = materialize(rare.selectExpr("*", f"owner div {BANDS} AS a", f"other div {BANDS} AS b"))
+    pairs = twins.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
+    harmless = rare.where("a = b").unionByName(rare.join(pairs, ["a", "b"], "left_semi"))
+    each = harmless.withColumn("owner", F.explode(F.array_distinct(F.array("owner", "other"))))
+    return each.groupBy("owner").agg(F.sum("count").alias("count"))
+
+
+def _unsettled(nodes: DataFrame, twins: DataFrame | None = None) -> DataFrame:
     """The nodes with the `bands` in which their unique segments do not cover their budget."""
     placed = nodes.select("node_id", "key", "copies", F.inline("placements"))
     # One long for node and band keeps the largest shuffle of the join narrow.
-    placed = placed.withColumn("owner", F.col("node_id") * 128 + F.col("band"))
+    placed = placed.withColumn("owner", F.col("node_id") * BANDS + F.col("band"))
     signed = placed.select("owner", F.explode("signatures").alias("signature"))
-    holders = signed.groupBy("signature").agg(
-        F.count("*").alias("n"), F.min("owner").alias("owner")
-    )
-    unique = holders.where("n = 1").groupBy("owner").count()
+    unique = _unique_counts(signed, twins)
     counted = placed.drop("signatures").join(unique, "owner", "left")
     short = counted.where(F.coalesce("count", F.lit(0)) < F.col("budget"))
     return short.groupBy("node_id", "key", "copies").agg(F.collect_list("band").alias("bands"))
@@ -262,8 +280,8 @@ def _without_signatures(table: DataFrame) -> DataFrame:
     return rest
 
 
-def _version_edges(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Edges from the node of each earlier text of a document to that of its present text."""
+def _twins(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Edges from the node of a document's earlier text to that of its present one, if another."""
     earlier = sets.where(F.isnotnull("key.version"))
     earlier = earlier.select(_versioned(F.col("key")), "digest").toDF("key", "a")
     edges = earlier.join(sets.select("key", F.col("digest").alias("b")), "key").select("a", "b")
@@ -271,7 +289,7 @@ def _version_edges(sets: DataFrame, nodes: DataFrame) -> DataFrame:
         named = nodes.select(F.col("digest").alias(end), "node_id")
         edges = lookup(materialize(edges), [end], named, how="inner")
         edges = edges.drop(end).withColumnRenamed("node_id", end)
-    return edges.select("a", "b")
+    return edges.select("a", "b").where("a != b")
 
 
 def _classes(
@@ -293,7 +311,8 @@ def _classes(
     # The numbers are only labels. They are unique in whichever attempt of a task is committed.
     nodes = materialize(merged.withColumn("node_id", F.monotonically_increasing_id()))
     sets = _without_signatures(sets)
-    unsettled = materialize(_unsettled(nodes))
+    twins = None if earlier is None else materialize(_twins(sets, nodes))
+    unsettled = materialize(_unsettled(nodes, twins))
     nodes = _without_signatures(nodes)
 
     wanted, _ = split_by_keys(texts, F.col("key"), unsettled)
@@ -305,7 +324,7 @@ def _classes(
     grouped = materialize(grouped.withColumn("weight", F.octet_length("text") + NODE_BYTES))
     edges = _verified_edges(grouped, similarity, count_links, block_bytes)
 
-    ends = edges if earlier is None else edges.select("a", "b").union(_version_edges(sets, nodes))
+    ends = edges if twins is None else edges.select("a", "b").union(twins)
     labelled = with_component(nodes, connected_components(ends))
     links = edges.groupBy(F.col("a").alias("node_id")).agg(F.sum("links").alias("links"))
     labelled = materialize(labelled.join(links, "node_id", "left").fillna({"links": 0}))

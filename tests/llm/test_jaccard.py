@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import mix
 from halfstar.llm import bloom, jaccard
+from halfstar.llm.frames import row_key
 from halfstar.llm.jaccard import drop_near_duplicates, jaccard_components
 from halfstar.llm.segments import Partition, Similarity
 from tests.compare import assert_rows, rows_of
@@ -139,3 +140,19 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(drop_near_duplicates(documents(spark, []))) == []
+
+
+def test_documents_link_by_their_present_and_by_their_earlier_texts(spark, as_if_large):
+    rng, originals = random.Random(5), [prose(seed, 200) for seed in range(60)]
+
+    def version() -> str:
+        return edited(rng.choice(originals), rng.randrange(6), rng.random())
+
+    present = {n: version() for n in range(70)}
+    earlier = {n: rng.choice([version(), edited(present[n], 1, n)]) for n in range(0, 70, 2)}
+    both = {(n, old): text for old, own in enumerate([present, earlier]) for n, text in own.items()}
+    links = [(a, b) for (a, _), (b, _) in plain.similar_pairs(both, 5, 80)]
+    firsts = set(plain.lowest_reachable(present, links).values())
+    rows = documents(spark, [(n, text, earlier.get(n)) for n, text in present.items()])
+    before = rows.dropna().select(row_key(rows.doc_id, rows.text), "lang").toDF("key", "text")
+    assert_rows(jaccard.drop_near_duplicates(rows, earlier=before).select("doc_id"), zip(firsts))
