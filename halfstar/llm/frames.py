@@ -104,12 +104,20 @@ def in_large_tasks(frame: DataFrame) -> DataFrame:
     return frame.coalesce(min(waves * cores, 2**31 - 1))
 
 
+def tidily(batches: Iterator[T]) -> Iterator[T]:
+    """A task's batches, after each of which the memory that it has freed is given back."""
+    for batch in batches:
+        yield batch
+        return_memory()
+
+
 def keep_reading(batches: Iterator[T], patience: float = 3.0) -> Iterator[T]:
     """The batches of a large task, of which one more is read whenever the task seems stuck.
 
     Spark fills a worker's socket with input. While that side is full, some Linux kernels also stop
     delivering the worker's output, so that both wait for ever; taking in a batch frees them. The
-    wait doubles with each batch in hand, so a task that is only slow holds few.
+    wait doubles with each batch in hand, so a task that is only slow holds few. The reading thread
+    leaves memory behind in the worker, so this is only for tasks that have been seen to hang.
     """
     in_hand, hungry = SimpleQueue(), Event()
 

@@ -23,16 +23,10 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import lists, lowest_connected, offsets_of, rows_of, slices
 from halfstar.llm.bloom import split_by_keys
 from halfstar.llm.components import connected_components, with_component
-from halfstar.llm.frames import (
-    arrow_schema,
-    column,
-    keep_reading,
-    row_key,
-    spare_name,
-    text_function,
-)
+from halfstar.llm.frames import arrow_schema, column, row_key, spare_name, text_function, tidily
 from halfstar.llm.segments import Partition, Similarity
 from halfstar.operators.joins import lookup
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize, release
 
 SETS = """
@@ -81,16 +75,18 @@ def _unique_counts(signed: DataFrame, twins: DataFrame | None) -> DataFrame:
 
     Twins are in one component anyway, so their likeness is no reason to search around them.
     """
-    holders = signed.groupBy("signature").agg(
-        F.count("*").alias("n"), F.min("owner").alias("owner"), F.max("owner").alias("other")
-    )
+    n, owner, is_earlier = F.count("*").alias("n"), F.col("owner"), F.col("copies") == 0
+    present = F.min(F.when(~is_earlier, owner)).alias("owner")
     if twins is None:
-        return holders.where("n = 1").groupBy("owner").count()
-    rare = holders.where("n <= 2").groupBy("owner", "other").count()
-    rare = materialize(rare.selectExpr("*", f"owner div {BANDS} AS a", f"other div {BANDS} AS b"))
-    pairs = twins.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-    harmless = rare.where("a = b").unionByName(rare.join(pairs, ["a", "b"], "left_semi"))
-    each = harmless.withColumn("owner", F.explode(F.array_distinct(F.array("owner", "other"))))
+        return signed.groupBy("signature").agg(n, present).where("n = 1").groupBy("owner").count()
+    holders = signed.groupBy("signature").agg(n, present, F.min(F.when(is_earlier, owner)))
+    holders = holders.toDF("signature", "n", "owner", "earlier")
+    owners = F.array_compact(F.array("owner", "earlier"))
+    rare = holders.where("n = int(owner IS NOT NULL) + int(earlier IS NOT NULL)")
+    rare = rare.groupBy("owner", "earlier").count()
+    rare = materialize(rare.selectExpr("*", f"earlier div {BANDS} AS a", f"owner div {BANDS} AS b"))
+    harmless = rare.where(F.size(owners) == 1).unionByName(rare.join(twins, ["a", "b"], "semi"))
+    each = harmless.withColumn("owner", F.explode(owners))
     return each.groupBy("owner").agg(F.sum("count").alias("count"))
 
 
@@ -99,7 +95,7 @@ def _unsettled(nodes: DataFrame, twins: DataFrame | None = None) -> DataFrame:
     placed = nodes.select("node_id", "key", "copies", F.inline("placements"))
     # One long for node and band keeps the largest shuffle of the join narrow.
     placed = placed.withColumn("owner", F.col("node_id") * BANDS + F.col("band"))
-    signed = placed.select("owner", F.explode("signatures").alias("signature"))
+    signed = placed.select("owner", "copies", F.explode("signatures").alias("signature"))
     unique = _unique_counts(signed, twins)
     counted = placed.drop("signatures").join(unique, "owner", "left")
     short = counted.where(F.coalesce("count", F.lit(0)) < F.col("budget"))
@@ -133,10 +129,12 @@ def _index_entries(members: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.record_batch(columns, schema).filter(wanted[placement])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in keep_reading(batches):
+        for batch in tidily(batches):
             yield from (index_slice(batch[rows]) for rows in slices(batch["text"]))
 
-    return members.select("node_id", "bands", "text").mapInArrow(index, ENTRIES)
+    # The entries are many times as large as the texts, by whose size Spark would merge the tasks.
+    dealt = members.repartition(shuffle_partitions(members.sparkSession), "node_id")
+    return dealt.select("node_id", "bands", "text").mapInArrow(index, ENTRIES)
 
 
 def _allocate(matched: DataFrame) -> DataFrame:

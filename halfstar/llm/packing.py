@@ -15,10 +15,12 @@ from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,10 +32,11 @@ from halfstar.llm.arrays import (
     ascii_letters,
     offsets_of,
     return_memory,
+    sizes_of,
     slices,
     spell_out,
 )
-from halfstar.llm.frames import column, in_large_tasks, keep_reading, spare_name, with_fields
+from halfstar.llm.frames import column, in_large_tasks, spare_name, tidily, with_fields
 from halfstar.session import small_frame
 from halfstar.sources.scratch import materialize
 
@@ -183,22 +186,40 @@ def _simplified(texts: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(texts), [None, *map(pa.py_buffer, parts)])
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, cache: dict) -> list[bytes]:
-    words = Words.of(_simplified(texts))
-    vocabulary = as_bytes(words.vocabulary)
-    ids = list(map(cache.get, vocabulary))
-    unknown = [code for code, known in enumerate(ids) if known is None]
-    for first in range(0, len(unknown), WORDS_PER_CALL):
-        codes = unknown[first : first + WORDS_PER_CALL]
-        some = [vocabulary[code].decode(errors="replace") for code in codes]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        content = np.array(encoding.ids, TOKEN).tobytes()
-        edges = (np.searchsorted(encoding.word_ids, range(len(some) + 1)) * TOKEN.itemsize).tolist()
-        for code, start, end in zip(codes, edges, edges[1:]):
-            ids[code] = content[start:end]
-    room = MAX_CACHED_WORDS - len(cache)
-    cache.update((vocabulary[code], ids[code]) for code in unknown[:room] if len(ids[code]) < 100)
-    return as_bytes(spell_out(pa.array(ids, pa.binary()), words.codes, words.offsets))
+class _WordEncoder:
+    """Encodes each distinct word once, and remembers a bounded number of them.
+
+    They are kept in two Arrow arrays. As Python objects they would take four times the memory, and
+    a worker could not give it back.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
+
+    def _encode_each(self, words: pa.Array) -> Iterator[bytes]:
+        for first in range(0, len(words), WORDS_PER_CALL):
+            some = words[first : first + WORDS_PER_CALL].view(pa.large_binary()).to_numpy(False)
+            some = [word.decode(errors="replace") for word in some]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            content = np.array(encoding.ids, TOKEN).tobytes()
+            edges = np.searchsorted(encoding.word_ids, range(len(some) + 1)) * TOKEN.itemsize
+            yield from (content[start:end] for start, end in pairwise(edges.tolist()))
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        words = Words.of(_simplified(texts))
+        # Looking the many known words up among the few present ones keeps the hash table small.
+        codes = pc.index_in(self._words, words.vocabulary)
+        places = np.full(len(words.vocabulary), -1)
+        places[codes.drop_null()] = pc.indices_nonzero(codes.is_valid())
+        unknown = words.vocabulary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unknown))
+        fresh = pa.array(self._encode_each(unknown), pa.binary())
+        ids = pa.concat_arrays([self._ids, fresh]).take(places)
+        kept = np.flatnonzero(sizes_of(fresh) < 100)[: MAX_CACHED_WORDS - len(self._words)]
+        self._words = pa.concat_arrays([self._words, unknown.take(kept)])
+        self._ids = pa.concat_arrays([self._ids, fresh.take(kept)])
+        return as_bytes(spell_out(ids, words.codes, words.offsets))
 
 
 def cut_pieces(
@@ -228,10 +249,10 @@ def cut_pieces(
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = partial(_encode_by_word, cache={}) if by_word else _encode_whole
-        for batch in keep_reading(batches):
+        encode = _WordEncoder(tokenizer) if by_word else partial(_encode_whole, tokenizer)
+        for batch in tidily(batches):
             for rows in slices(batch["text"], 2 << 20):
-                encoded = [ids + ending for ids in encode(tokenizer, batch["text"][rows])]
+                encoded = [ids + ending for ids in encode(batch["text"][rows])]
                 cuts = (range(0, len(ids), step) for ids in encoded)
                 places = [(i, at) for i, own in enumerate(cuts) for at in own]
                 ids = [encoded[i][at : at + step] for i, at in places]

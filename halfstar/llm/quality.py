@@ -26,7 +26,7 @@ from halfstar.llm.arrays import (
     slices,
     translate,
 )
-from halfstar.llm.frames import arrow_schema, column, keep_reading, text_function, with_fields
+from halfstar.llm.frames import arrow_schema, column, text_function, tidily, with_fields
 
 CLASSES = ("letter", "capital", "digit", "space", "punctuation", "emphasis", "markup", "other")
 MARKUP = "#*$%&|<>"
@@ -205,7 +205,7 @@ def _usual_words(corpus: DataFrame, rules: Rules, classes: dict, common_words: i
         return pa.record_batch(columns, schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in keep_reading(batches):
+        for batch in tidily(batches):
             for lang in pc.unique(batch["lang"]).to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
                 yield from (count_slice(texts[rows], lang) for rows in slices(texts, 2 << 20))
