@@ -17,6 +17,9 @@ from halfstar.llm.arrays import rows_of, run_offsets
 LAYER_RATIO = 16
 BLOCK = 512
 
+# The key of a free place in a beam: an infinite distance.
+_FREE = np.int64(0x7F800000 << 32)
+
 
 def _best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """An index that picks the `count` highest scores of each row, in descending order."""
@@ -27,32 +30,39 @@ def _cosines(vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.
     return (vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
 
 
+def _keys(nodes: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """One integer each, which sorts by falling cosine: the distance, the node, and 'not yet left'.
+
+    The bits of a positive float sort as its value does.
+    """
+    return (2 - cosines).view(np.int32).astype(np.int64) << 32 | (nodes << 1 | 1)
+
+
 def _explore(
     vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Search one layer from an entry per query: the best nodes and their cosines, or -inf."""
-    nodes = np.repeat(entries[:, None], beam, axis=1)
-    cosines = np.full(nodes.shape, -np.inf, np.float32)
-    cosines[:, :1] = _cosines(vectors, nodes[:, :1], queries)
-    waiting = np.isfinite(cosines)
-    active = np.arange(len(queries))
+    found = np.empty((len(queries), beam), np.int64)
+    keys = np.full((len(queries), beam + links.shape[1]), _FREE)
+    keys[:, :1] = _keys(entries[:, None], _cosines(vectors, entries[:, None], queries))
+    active, place = np.arange(len(queries)), np.zeros(len(queries), int)
     seen = np.zeros((len(queries), len(links)), bool)
     seen[active, entries] = True
     while len(active):
-        place = waiting[active].argmax(1)
-        waiting[active, place] = False
-        reached = links[nodes[active, place]]
+        rows = np.arange(len(active))
+        keys[rows, place] -= 1
+        reached = links[keys[rows, place].astype(np.int32) >> 1]
         cells = active[:, None] * len(links) + reached
-        fresh = ~seen.take(cells)
+        offered = _keys(reached, _cosines(vectors, reached, queries))
+        keys[:, beam:] = np.where(seen.take(cells), _FREE, offered)
         seen.put(cells, True)
-        scores = np.where(fresh, _cosines(vectors, reached, queries[active]), -np.inf)
-        scores = np.hstack([cosines[active], scores])
-        best = _best(scores, beam)
-        cosines[active] = scores[best]
-        nodes[active] = np.hstack([nodes[active], reached])[best]
-        waiting[active] = np.hstack([waiting[active], fresh])[best]
-        active = active[waiting[active].any(1)]
-    return nodes, cosines
+        keys.sort(axis=1)
+        waiting = (keys[:, :beam].astype(np.uint8) & 1).view(bool)
+        place = waiting.argmax(1)
+        if not (going := waiting[rows, place]).all():
+            found[active[~going]] = keys[~going, :beam]
+            active, keys, queries, place = (own[going] for own in (active, keys, queries, place))
+    return found.astype(np.int32) >> 1, 2 - (found >> 32).astype(np.int32).view(np.float32)
 
 
 def _choose_links(
