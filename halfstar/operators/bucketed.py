@@ -13,17 +13,20 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import join_on
+from halfstar.operators.joins import fits_broadcast, join_on
 from halfstar.operators.skew import SPREAD, HotKeys
 from halfstar.sources import filesystem
 
 _FOUND, _HOT = "_found", "_found_hot"
 
+# Up to so many values of a table's first key are handed to its scan as a filter.
+MAX_PUSHED_KEYS = 2000
+
 
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
@@ -85,6 +88,23 @@ class Bucketed:
         """The rows as they were given."""
         return self.stored.drop(*(f"{key}_key" for key in self.layout.nullable))
 
+    def pruned(self, rows: DataFrame) -> Bucketed:
+        """The table with a scan that skips what a small batch of rows cannot match.
+
+        The batch's values of the first key become a filter. If that is the only key, Spark opens
+        just their buckets; in any case the files are sorted by it, so Parquet reads just their
+        pages. The table is left whole if it is small, or if the batch is not.
+        """
+        key = self.layout.keys[0]
+        if rows.isStreaming or key not in rows.columns or key in self.layout.nullable:
+            return self
+        if fits_broadcast(self.stored) or not fits_broadcast(rows.select(key)):
+            return self
+        found = rows.select(key).dropna().distinct().take(MAX_PUSHED_KEYS + 1)
+        if len(found) > MAX_PUSHED_KEYS:
+            return self
+        return replace(self, stored=self.stored.where(F.col(key).isin([row[0] for row in found])))
+
     def attach(self, rows: DataFrame, name: str, hot: HotKeys | None = None) -> DataFrame:
         """Add the table's other columns to the rows as one struct, which is null without a match.
 

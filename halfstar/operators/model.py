@@ -208,8 +208,8 @@ class BucketedEffect(Effect):
         return replace(self, table=table, corrections=corrections)
 
     def narrowed(self, rows: DataFrame) -> Effect:
-        fitted = replace(self.fitted, stored=self._narrow(self.fitted.stored, rows))
-        return replace(self, fitted=fitted)
+        stored = self._narrow(self.fitted.pruned(rows).stored, rows)
+        return replace(self, fitted=replace(self.fitted, stored=stored))
 
 
 @dataclass(frozen=True)
