@@ -28,13 +28,18 @@ AREAS = {
         exports.prepare_rating_sets,
         consolidation.consolidate_rating_files,
         ingest.inventory_files,
+        ingest.find_copied_files,
         ingest.check_archives,
+        ingest.check_archive_files,
+        ingest.list_archive_members,
         ingest.list_archive_lines,
         ingest.list_file_lines,
         ingest.load_rating_files,
         ingest.reject_rating_lines,
+        ingest.quarantine_rating_files,
         ingest.load_movie_files,
         ingest.load_catalogue,
+        ingest.trace_catalogue_changes,
         ingest.enrich_ratings,
     ],
     "Data quality": [

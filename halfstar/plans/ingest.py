@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.fields import is_rating_line
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, side_by_side, stack
+from halfstar.operators.ordering import previous_row
 from halfstar.session import run_together
 from halfstar.sources import archives, delimited
+from halfstar.sources.copies import mark_copies
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.landing import delivered_files, skipped_files
 from halfstar.sources.scratch import materialize, released_afterwards
@@ -87,6 +89,62 @@ def check_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(checked, ["digest"], originals).withColumn("copy_of", earlier).drop("digest")
 
 
+def find_copied_files(
+    spark: SparkSession, file_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Find the delivered files that repeat another byte for byte, and would be loaded twice.
+
+    `copy_of` is the first file by name with the same bytes. Only files that loaders read count, and
+    of those only the ones that share their length are opened. Replaces `copied_files`.
+    """
+    with released_afterwards():
+        copies = mark_copies(delivered_files(spark, file_dir)).dropna(subset="copy_of")
+        return Store(spark, output_dir).write("copied_files", copies.drop("path", "status"))
+
+
+def check_archive_files(
+    spark: SparkSession,
+    archive_dir: str,
+    members: archives.Members = archives.EXPORT,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Tell for each zip file of any size in a folder whether it can be loaded, and if it is a copy.
+
+    The columns are those of `check_archives`, with file names for ids and the further status
+    'hidden'. A copy is not inflated, but gets the findings of its original. Replaces
+    `checked_archives`.
+    """
+    with released_afterwards():
+        files = materialize(mark_copies(archives.archive_files(spark, archive_dir)))
+        ready, unread = files.where("status = 'ready'"), files.where("status != 'ready'")
+        findings = archives.inspect_files(ready.where(F.isnull("copy_of")), members)
+        findings = materialize(findings.withColumnRenamed("file_name", "original"))
+        ready = ready.drop("status").withColumn("original", F.coalesce("copy_of", "file_name"))
+        checked = stack(lookup(ready, ["original"], findings), unread)
+        size, found = F.col("length").alias("n_bytes"), findings.drop("original").columns
+        checked = checked.select("file_name", size, *found, "copy_of")
+        return Store(spark, output_dir).write("checked_archives", checked)
+
+
+def list_archive_members(
+    spark: SparkSession,
+    archive_dir: str,
+    members: archives.Members = archives.EXPORT,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """List what the zip files in a folder hold and how large it is unpacked, without unpacking.
+
+    This sizes a load, and shows ratings that it would miss because they have another name. `status`
+    is described by `archives.list_members`; a 'hidden' or 'empty' file has one row without a
+    member. Replaces `archive_members`.
+    """
+    with released_afterwards():
+        files = archives.archive_files(spark, archive_dir)
+        listed = archives.list_members(files.where("status = 'ready'"), members)
+        unread = files.where("status != 'ready'").select("file_name", "status")
+        return Store(spark, output_dir).write("archive_members", stack(listed, unread))
+
+
 def load_rating_files(
     spark: SparkSession, file_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -118,6 +176,25 @@ def reject_rating_lines(
     return rejected
 
 
+def quarantine_rating_files(
+    spark: SparkSession, file_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Find the lines of a folder of rating files that cannot be loaded, by file, number and reason.
+
+    These are the lines that `load_rating_files` skips. The files are read once, and no good line is
+    shuffled or written. Replaces `rejected_lines`, `line_counts` with the good and rejected lines
+    of each file, and `skipped_files`.
+    """
+    store = Store(spark, output_dir)
+    find = partial(delimited.find_lines, spark, file_dir, ~is_rating_line(F.col("line")))
+    with released_afterwards():
+        bad, files = _noting_skipped_files(store, file_dir, find)
+        per_file = bad.groupBy("file_name").agg(F.count("*").alias("n_rejected"))
+        both = side_by_side(files, per_file, keys=["file_name"]).fillna(0)
+        counts = both.selectExpr("file_name", "n_lines - n_rejected AS n_good", "n_rejected")
+        return store.write_all(rejected_lines=delimited.reject_ratings(bad), line_counts=counts)[0]
+
+
 def _load_catalogue_files(store: Store, folder: str) -> list[DataFrame]:
     origin, read = ["file_name", "line_no"], delimited.read_numbered_lines
     with released_afterwards():
@@ -148,6 +225,33 @@ def load_catalogue(spark: SparkSession, file_dir: str, output_dir: str | None =
     return _load_catalogue_files(Store(spark, output_dir), file_dir)[1]
 
 
+def trace_catalogue_changes(
+    spark: SparkSession, file_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List the lines of a folder of catalogue files that add a movie or change its entry.
+
+    Lines count in the order of `load_catalogue`. `change` is 'new', 'title', 'genres' or 'both',
+    against the `old_title` and `old_genres` of the movie's line before. A change of genres moves
+    ratings to another user-genre effect. Replaces `catalogue_history` and `skipped_files`.
+    """
+    store, origin = Store(spark, output_dir), ["file_name", "line_no"]
+    read = partial(delimited.read_numbered_lines, spark, file_dir)
+    old = {f"old_{name}": F.col("previous")[name] for name in ("title", "genres")}
+    retitled, regrouped = F.expr("title != old_title"), F.expr("genres != old_genres")
+    change = (
+        F.when(F.isnull("old_title"), "new")
+        .when(retitled & regrouped, "both")
+        .when(retitled, "title")
+        .when(regrouped, "genres")
+    )
+    with released_afterwards():
+        lines = _noting_skipped_files(store, file_dir, read)
+        entries = materialize(delimited.parse_movies(lines, origin).dropna(subset="movie_id"))
+        steps = previous_row(entries, [*origin, "title", "genres"], ["movie_id"]).withColumns(old)
+        history = steps.select("movie_id", *origin, "title", "genres", *old, change.alias("change"))
+        return store.write("catalogue_history", history.dropna(subset="change"))
+
+
 def enrich_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every rating its movie's title and genres, which are null if the movie is not listed.
 

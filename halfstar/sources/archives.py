@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 from halfstar.operators.joins import fits_broadcast, lookup
 from halfstar.sources import filesystem
 from halfstar.sources.landing import delivered_files, not_ready
-from halfstar.sources.listing import deal_out
+from halfstar.sources.listing import deal_out, read_parts
 from halfstar.sources.ranged import RangedFile
 from halfstar.sources.scratch import materialize
 
@@ -39,6 +39,11 @@ from halfstar.sources.scratch import materialize
 BLOCK_CHARACTERS = 1 << 15
 BATCH_CHARACTERS = 1 << 22
 
+# A directory lies in the last bytes of an archive, and is fetched in blocks of this size.
+DIRECTORY_BLOCK_BYTES = 1 << 16
+
+_FINDINGS = "status string, n_rating_lines long, n_movie_lines long"
+
 # The statuses of archives whose ratings can be loaded.
 LOADABLE = ("ok", "no_movies")
 
@@ -100,6 +105,12 @@ class _Archive:
             complete = "ok" if movies in present else "no_movies"
             self.status = complete if ratings in present else "no_ratings"
 
+    def findings(self) -> tuple[str, int | None, int | None]:
+        """Read both members to their ends, and return the status and their numbers of lines."""
+        deque(self.blocks(), maxlen=0)
+        counts = {} if self.status == "unreadable" else self.line_counts
+        return self.status, counts.get(self._members.ratings), counts.get(self._members.movies)
+
 
 def inspect_archives(archives: DataFrame, members: Members = EXPORT) -> DataFrame:
     """Replace each archive's bytes by its `status`, `n_rating_lines` and `n_movie_lines`.
@@ -108,26 +119,63 @@ def inspect_archives(archives: DataFrame, members: Members = EXPORT) -> DataFram
     `ok`. A count is null if its member is missing or the archive is unreadable.
     """
     carried = archives.drop("content").columns
-    found = [("status", pa.string()), ("n_rating_lines", pa.int64()), ("n_movie_lines", pa.int64())]
+    found = to_arrow_schema(StructType.fromDDL(_FINDINGS))
 
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
+            rows = batch.to_pylist()
+            for row in rows:
                 archive = _Archive(io.BytesIO(row["content"]), members)
-                deque(archive.blocks(), maxlen=0)
-                counts = {} if archive.status == "unreadable" else archive.line_counts
-                row["status"] = archive.status
-                row["n_rating_lines"] = counts.get(members.ratings)
-                row["n_movie_lines"] = counts.get(members.movies)
-                rows.append(row)
+                row.update(zip(found.names, archive.findings()))
             fields = [*batch.select(carried).schema, *found]
             yield pa.RecordBatch.from_pylist(rows, pa.schema(fields))
 
-    schema = archives.select(*carried).schema.toDDL()
-    return archives.mapInArrow(
-        inspect, f"{schema}, status string, n_rating_lines long, n_movie_lines long"
-    )
+    return archives.mapInArrow(inspect, f"{archives.select(*carried).schema.toDDL()}, {_FINDINGS}")
+
+
+def inspect_files(files: DataFrame, members: Members = EXPORT) -> DataFrame:
+    """What `inspect_archives` finds, by `file_name`, for `delivered_files` of any size."""
+
+    def inspect(path: str, file_name: str, length: int) -> Iterator[tuple]:
+        with RangedFile(path) as file:
+            yield file_name, *_Archive(file, members).findings()
+
+    parts = files.select("path", "file_name", "length")
+    return read_parts(parts, inspect, f"file_name string, {_FINDINGS}")
+
+
+def _directory(file: BinaryIO, members: Members) -> list[tuple]:
+    nothing = (None,) * 5
+    try:
+        entries = zipfile.ZipFile(file).infolist()
+    except _DAMAGE:
+        return [(*nothing, "unreadable")]
+    roles = {members.movies: "movies", members.ratings: "ratings"}
+    last, rows = {entry.filename: entry for entry in entries}, []
+    for number, entry in enumerate(entries, 1):
+        name = entry.filename
+        status = roles.get(name, "ignored") if last[name] is entry else "replaced"
+        sizes = (size if size < 2**63 else None for size in (entry.file_size, entry.compress_size))
+        rows.append((number, name, *sizes, entry.CRC, status))
+    return rows or [(*nothing, "no_members")]
+
+
+def list_members(files: DataFrame, members: Members = EXPORT) -> DataFrame:
+    """A row for each entry in the directories of some `delivered_files`; no member is read.
+
+    So `n_bytes`, `n_packed_bytes` and `crc32` are what an archive claims. `status` is 'replaced' if
+    a later member has the same name, and otherwise 'ratings', 'movies' or 'ignored'. An archive
+    without entries has a single row, with the status 'unreadable' or 'no_members'.
+    """
+    columns = """file_name string, member_no long, member_name string, n_bytes long,
+        n_packed_bytes long, crc32 long, status string"""
+
+    def entries(path: str, file_name: str, length: int) -> list[tuple]:
+        with RangedFile(path, DIRECTORY_BLOCK_BYTES) as file:
+            return [(file_name, *entry) for entry in _directory(file, members)]
+
+    fetched = F.least("length", F.lit(DIRECTORY_BLOCK_BYTES)).alias("length")
+    return read_parts(files.select("path", "file_name", fetched), entries, columns)
 
 
 def _spread(blocks: DataFrame) -> DataFrame:
@@ -196,8 +244,13 @@ def unpack_archives(files: DataFrame, members: Members = EXPORT) -> Unpacked:
     return Unpacked(blocks, faulty, not_ready(files))
 
 
-def unpack_folder(spark: SparkSession, folder: str, members: Members = EXPORT) -> Unpacked:
-    """`unpack_archives` for all files in and below a folder, which must exist."""
+def archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `delivered_files` of a folder that must exist."""
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"There are no archives at {folder}.")
-    return unpack_archives(delivered_files(spark, folder), members)
+    return delivered_files(spark, folder)
+
+
+def unpack_folder(spark: SparkSession, folder: str, members: Members = EXPORT) -> Unpacked:
+    """`unpack_archives` for all files in and below a folder, which must exist."""
+    return unpack_archives(archive_files(spark, folder), members)

@@ -7,6 +7,7 @@ surplus fields of a catalogue line, skip empty lines, and accept signs and expon
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from halfstar.sources import filesystem
 from halfstar.sources.landing import file_stream, name_below
 from halfstar.sources.scratch import materialize
 
+_SPLIT = ["file_path", "file_block_start"]
+
 
 def _text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     return reader.schema("line string").text(str(folder), lineSep="\n", recursiveFileLookup=True)
@@ -42,6 +45,27 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _lines(spark.read, folder)
 
 
+def _placed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `line` with its split, and a `place` that rises by one from line to line within that."""
+    place = F.monotonically_increasing_id().alias("place")
+    origin = (f"_metadata.{name}" for name in _SPLIT)
+    return _text(spark.read, folder).select(*origin, place, "line")
+
+
+def _splits(lines: DataFrame, count: Column, folder: str) -> DataFrame:
+    """Per split, its `file_name`, its `n` lines, and the `shift` from a place to a line number."""
+    splits = lines.groupBy(*_SPLIT).agg(count.alias("n"), F.max("place").alias("last"))
+    so_far = F.sum("n").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    name = name_below(filesystem.qualified(lines.sparkSession, folder), _unescaped("file_path"))
+    shift = (so_far - F.col("last")).alias("shift")
+    return materialize(splits.select(*_SPLIT, name.alias("file_name"), "n", shift))
+
+
+def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    line_no = (F.col("place") + F.col("shift")).alias("line_no")
+    return lookup(lines, _SPLIT, splits).select("file_name", line_no, "line")
+
+
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """As `read_lines`, with `line_no` from 1, and the path from the folder as `file_name`.
 
@@ -50,16 +74,29 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     the result does not depend on where files are divided. The lines are written down in between,
     because a second scan might divide them differently.
     """
-    split = ["file_path", "file_block_start"]
-    place = F.monotonically_increasing_id().alias("place")
-    origin = (f"_metadata.{name}" for name in split)
-    lines = materialize(_text(spark.read, folder).select(*origin, place, "line"))
-    splits = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("place").alias("last"))
-    so_far = F.sum("n").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    name = name_below(filesystem.qualified(spark, folder), _unescaped("file_path"))
-    shifts = splits.select(*split, name.alias("file_name"), (so_far - F.col("last")).alias("shift"))
-    line_no = (F.col("place") + F.col("shift")).alias("line_no")
-    return lookup(lines, split, materialize(shifts)).select("file_name", line_no, "line")
+    lines = materialize(_placed_lines(spark, folder))
+    return _numbered(lines, _splits(lines, F.count("*"), folder))
+
+
+class FoundLines(NamedTuple):
+    """Some numbered `lines`, and in `files` each `file_name` with all of its `n_lines`."""
+
+    lines: DataFrame
+    files: DataFrame
+
+
+def find_lines(spark: SparkSession, folder: str, wanted: Column) -> FoundLines:
+    """Those `read_numbered_lines` for which a condition on `line` holds, from a single scan.
+
+    The other lines are only counted. They leave their task as one row per split, so what is
+    shuffled and written grows with the lines found and not with the files.
+    """
+    found = F.when(wanted, F.struct("place", "line")).alias("found")
+    groups = _placed_lines(spark, folder).groupBy(*_SPLIT, found)
+    tallies = materialize(groups.agg(F.count("*").alias("n"), F.max("place").alias("place")))
+    splits = _splits(tallies, F.sum("n"), folder)
+    lines = _numbered(tallies.where(F.isnotnull("found")).select(*_SPLIT, "found.*"), splits)
+    return FoundLines(lines, splits.groupBy("file_name").agg(F.sum("n").alias("n_lines")))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

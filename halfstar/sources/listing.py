@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from halfstar.functions.metrics import or_zero
 from halfstar.operators.joins import stack
@@ -123,3 +125,15 @@ def deal_out(parts: DataFrame) -> DataFrame:
         raise ranged.StorageError(f"Reading {path} by byte range needs an Arrow file system.")
     cores = parts.sparkSession.sparkContext.defaultParallelism
     return parts.repartition(max(1, min(count, max(cores, math.ceil(size / BYTES_PER_TASK)))))
+
+
+def read_parts(parts: DataFrame, read: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
+    """`deal_out` the parts, and gather the rows that `read` yields for the values of each."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for part in batch.to_pylist() for row in read(**part))
+        for some in batched(rows, ROWS_PER_BATCH):
+            yield pa.record_batch(dict(zip(schema.names, zip(*some))), schema)
+
+    return deal_out(parts).mapInArrow(read_all, columns)

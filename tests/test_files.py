@@ -112,6 +112,42 @@ def test_lines_have_the_same_numbers_wherever_files_are_split(
     (folder / "c.gz").write_bytes(gzip.compress((folder / "c.gz").read_bytes()))
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     assert_rows(delimited.read_numbered_lines(spark, folder), expected)
+    found = delimited.find_lines(spark, folder, F.expr("line = '' OR contains(line, '7')"))
+    assert_rows(found.lines, [row for row in expected if not row[2] or "7" in row[2]])
+    assert_rows(found.files, [(name, len(lines)) for name, lines in files.items()])
+
+
+def test_bad_lines_are_numbered_without_writing_the_good_ones(spark, tmp_path, output, configure):
+    configure("spark.sql.files.maxPartitionBytes", 100_000)
+    bad = {1: ("x", "field_count"), 9091: ("", "blank"), 50_000: ("1::2::7::4", "rating_range")}
+    lines = [bad[number][0] if number in bad else "1::2::3::4" for number in range(1, 50_001)]
+    write_lines(tmp_path / "in" / "a.dat", lines)
+    write_lines(tmp_path / "in" / "clean.dat", lines[1:9])
+    rejected = ingest.quarantine_rating_files(spark, tmp_path / "in", output)
+    assert_rows(rejected, [("a.dat", number, *fault) for number, fault in bad.items()])
+    counts = Store(spark, output).read("line_counts")
+    assert_rows(counts, [("a.dat", 49_997, 3), ("clean.dat", 8, 0)])
+    written = delimited.find_lines(spark, tmp_path / "in", F.col("line") == "x").lines.inputFiles()
+    assert spark.read.schema("n long").parquet(*written).count() < 20
+
+
+def test_the_history_of_a_hot_movie_follows_its_lines_across_splits(
+    spark, tmp_path, configure, as_if_large
+):
+    configure("spark.sql.files.maxPartitionBytes", 50_000)
+    write_lines(tmp_path / "a.dat", [f"1::T{number // 9000 % 2}::G" for number in range(27_000)])
+    write_lines(tmp_path / "b.dat", ["1::T0::G", "1::T0", "x::T::G", "2", "2::::", "1::T1::G"])
+    assert_rows(
+        ingest.trace_catalogue_changes(spark, tmp_path),
+        [
+            (1, "a.dat", 1, "T0", "G", None, None, "new"),
+            (1, "a.dat", 9001, "T1", "G", "T0", "G", "title"),
+            (1, "a.dat", 18_001, "T0", "G", "T1", "G", "title"),
+            (1, "b.dat", 2, "T0", "", "T0", "G", "genres"),
+            (2, "b.dat", 4, "", "", None, None, "new"),
+            (1, "b.dat", 6, "T1", "G", "T0", "", "both"),
+        ],
+    )
 
 
 def test_the_stored_catalogue_keeps_a_movies_last_line_in_a_split_file(
@@ -132,8 +168,10 @@ def test_the_stored_catalogue_keeps_a_movies_last_line_in_a_split_file(
     [
         (ingest.list_file_lines, "rating_lines", ingest_sql.NUMBERED_LINES),
         (ingest.load_catalogue, "movie_lines", ingest_sql.LATEST_ENTRIES),
+        (ingest.quarantine_rating_files, "rating_lines", ingest_sql.NUMBERED_REJECTED_LINES),
+        (ingest.trace_catalogue_changes, "movie_lines", ingest_sql.CATALOGUE_HISTORY),
     ],
-    ids=["lines", "catalogue"],
+    ids=["lines", "catalogue", "quarantine", "history"],
 )
 def test_numbered_files_match_sql(spark, request, tmp_path, job, table, sql, tables):
     folder = request.getfixturevalue(tables)
