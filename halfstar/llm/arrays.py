@@ -5,6 +5,7 @@ A ragged array is a flat array of values with `offsets`: row i is `offsets[i]:of
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -104,6 +105,26 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES, row_cost: int = 64) -> Iter
         start = stop
 
 
+def cut_long(texts: pa.Array, size: int, seam: re.Pattern[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The texts in parts, as a ragged array. A part ends before the first seam after `size` bytes.
+
+    The parts share the texts' memory. Every text has at least one, and null is empty.
+    """
+    texts = (texts.fill_null("") if texts.null_count else texts).cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    rows, cuts = [], []
+    for row in np.flatnonzero(np.diff(edges) > size):
+        start, stop = edges[row : row + 2].tolist()
+        while found := seam.search(data, start + size, stop):
+            rows.append(row)
+            cuts.append(start := found.start())
+    rows, numbers = np.array(rows, np.int64), np.arange(len(edges))
+    edges = np.insert(edges, rows + 1, cuts)
+    parts = pa.Array.from_buffers(texts.type, len(edges) - 1, [None, pa.py_buffer(edges), data])
+    return parts, numbers + np.searchsorted(rows, numbers)
+
+
 def translate(text: str, function: Callable[[str], int], dtype) -> np.ndarray:
     """The function's value for every character of the text; it is called once per distinct one."""
     points = np.frombuffer(text.encode("utf-32-le"), np.int32)

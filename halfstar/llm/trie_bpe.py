@@ -5,8 +5,8 @@ enough to know the last token of every prefix. That is the one token which ends
 with the last token of the prefix before it, encodes to just those two. A depth-first walk over a
 trie finds it once for all words that share the prefix, in time linear in the length of a word.
 
-A task builds a trie from the distinct words of each few megabytes of its texts. Nothing is
-shuffled, memory is bounded, and a lost task starts anew.
+A task builds a trie from the distinct words of each few megabytes of its texts, and cuts a longer
+text between two words. Nothing is shuffled, memory is bounded, and a lost task starts anew.
 """
 
 from __future__ import annotations
@@ -24,9 +24,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from halfstar.llm.arrays import as_bytes, as_strings, lists, offsets_of, sizes_of, spell_out
+from halfstar.llm.arrays import (
+    as_bytes,
+    as_strings,
+    cut_long,
+    lists,
+    offsets_of,
+    sizes_of,
+    slices,
+    spell_out,
+)
 from halfstar.llm.frames import text_function
-from halfstar.llm.word_split import cut_stretches, is_one_word, splitter
+from halfstar.llm.word_split import cut_stretches, is_one_word, seam, splitter
 
 # The bytes of text whose words share one trie.
 TRIE_BYTES = 4 << 20
@@ -204,6 +213,7 @@ def encode(text: Column | str, vocabulary: Vocabulary, match_special: bool = Tru
     """
     split = splitter()
     special = {vocabulary.pieces[n]: n for n in vocabulary.special if match_special}
+    between_words = seam(special)
 
     def encode_stretches(stretches: pa.Array) -> pa.ListArray:
         is_word = is_one_word(stretches)
@@ -219,10 +229,14 @@ def encode(text: Column | str, vocabulary: Vocabulary, match_special: bool = Tru
         chosen = pc.coalesce(named.cast(pa.int64()), places + len(special))
         return pa.concat_arrays([own_ids, encoded]).take(chosen)
 
+    def encode_parts(parts: pa.Array) -> pa.ListArray:
+        stretches, offsets = cut_stretches(parts, special)
+        return _concatenated(encode_stretches(stretches.dictionary), stretches.indices, offsets)
+
     def encode_texts(texts: pa.Array) -> dict:
-        stretches, offsets = cut_stretches(texts, special)
-        ids = encode_stretches(stretches.dictionary)
-        return {"ids": _concatenated(ids, stretches.indices, offsets)}
+        parts, offsets = cut_long(texts, TRIE_BYTES, between_words)
+        ids = pa.concat_arrays([encode_parts(parts[rows]) for rows in slices(parts, TRIE_BYTES)])
+        return {"ids": lists(ids.flatten(), offsets_of(sizes_of(ids))[offsets])}
 
     return text_function(encode_texts, "ids array<int>", TRIE_BYTES)(text)["ids"]
 

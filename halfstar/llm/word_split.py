@@ -39,6 +39,18 @@ def splitter() -> Callable[[str], list[str]]:
     return lambda text: (plain if text.isascii() else exact).findall(text)
 
 
+def seam(whole: Collection[bytes] = ()) -> re.Pattern[bytes]:
+    """A pattern for places where a text can be cut without changing its words.
+
+    These are the blanks and line feeds after an ASCII character that is no white space, or after a
+    Chinese or Japanese comma or full stop, unless one of the strings in `whole` has such a pair.
+    """
+    endings = [*(bytes([byte]) for byte in range(0x21, 0x7F)), *map(str.encode, "、。，")]
+    pairs = (ending + blank for ending in endings for blank in (b" ", b"\n"))
+    free = (re.escape(pair) for pair in pairs if not any(pair in string for string in whole))
+    return re.compile(b"[ \n](?:%b)" % (b"|".join(b"(?<=%b)" % pair for pair in free) or b"(?!)"))
+
+
 def cut_stretches(
     texts: pa.Array, whole: Collection[bytes] = ()
 ) -> tuple[pa.DictionaryArray, np.ndarray]:
