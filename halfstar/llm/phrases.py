@@ -20,6 +20,7 @@ import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from halfstar.llm.arrays import (
     Words,
     as_bytes,
     as_strings,
+    cut_long,
     hash_each,
     pack_columns,
     return_memory,
@@ -51,6 +53,7 @@ BREAKS, STOP = b".,;:!?\n\x0b\x0c\r", "."
 _FOLDED = bytes.maketrans(
     string.ascii_uppercase.encode() + BREAKS, (string.ascii_lowercase + STOP * len(BREAKS)).encode()
 )
+_BREAK = re.compile(b"[%b]" % re.escape(BREAKS))
 
 UNKNOWN_LANGUAGE = "und"
 PHRASE = ["lang", "phrase"]
@@ -155,6 +158,13 @@ class _Stream:
         )
 
 
+def _streams(texts: pa.Array, langs: pa.Array, shorthand: _Shorthand) -> Iterator[_Stream]:
+    """A stream for each `TALLY_BYTES`. A longer text is cut at breaks, which no phrase spans."""
+    parts, offsets = cut_long(texts, TALLY_BYTES, _BREAK)
+    langs = langs.take(rows_of(offsets))
+    return (_Stream(parts[rows], langs[rows], shorthand) for rows in slices(parts, TALLY_BYTES))
+
+
 @dataclass(frozen=True)
 class _Pass:
     """Which phrases one pass over the texts counts.
@@ -208,8 +218,8 @@ def _run(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["text"], TALLY_BYTES):
-                yield from shared_plan.value.count(_Stream(*batch[rows].columns, shared.value))
+            streams = _streams(*batch.columns, shared.value)
+            yield from chain.from_iterable(map(shared_plan.value.count, streams))
             return_memory()
 
     def describe(written: pa.Array, langs: pa.Array) -> dict:
