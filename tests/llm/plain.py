@@ -64,11 +64,11 @@ def text_measures(text: str | None) -> tuple[int, int, int, int, int]:
 def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """The kind, start and end of what the fixed patterns find."""
     text = text or ""
-    found = [("assign", *m.span(2)) for m in re.finditer(ASSIGNMENT, text, re.I | re.A)]
-    found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text)]
-    found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text)]
-    least = {"assign": 8, "access": 16, "hex": 32}
-    return sorted((s for s in found if s[2] - s[1] >= least[s[0]]), key=lambda span: span[1])
+    assignments = re.finditer(ASSIGNMENT, text, re.I | re.A)
+    found = [("assign", *m.span()) for m in assignments if len(m[2]) >= 8]
+    found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+    found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+    return sorted(found, key=lambda span: span[1])
 
 
 def phrase_counts(rows: Iterable[tuple], max_words: int = 5) -> Counter:
