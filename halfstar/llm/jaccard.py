@@ -162,7 +162,10 @@ def _allocate(matched: DataFrame) -> DataFrame:
 
 
 def _candidate_edges(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges that tie all who probe a list, and all who are in it, to one of them: its hub `b`."""
+    """Edges that tie all who probe a list, and all who are in it, to the lowest: its hub `b`.
+
+    Near copies are in many lists together, most of which thus have the same hub.
+    """
     entries = materialize(_index_entries(members, similarity))
     lengths = entries.groupBy("signature").agg(
         F.count_if("whole").alias("wholes"), F.count_if(~F.col("whole")).alias("deletions")
@@ -171,14 +174,25 @@ def _candidate_edges(members: DataFrame, similarity: Similarity) -> DataFrame:
     matched = materialize(lookup(entries, ["signature"], shared, how="inner"))
     release(entries)
     probes = materialize(_allocate(matched))
-    hubs = materialize(probes.groupBy("signature", "whole").agg(F.min("node_id").alias("hub")))
-    involved = probes.union(matched.select(*probes.columns))
+    listed = matched.select(*probes.columns)
+    both = probes.withColumn("probed", F.lit(True)).union(listed.withColumn("probed", F.lit(False)))
+    lowest = both.groupBy("signature", "whole").agg(
+        F.min("node_id").alias("hub"), F.bool_or("probed").alias("probed")
+    )
+    hubs, involved = materialize(lowest.where("probed").drop("probed")), both.drop("probed")
     tied = lookup(involved, ["signature", "whole"], hubs, how="inner")
     edges = materialize(tied.select("node_id", "hub").toDF("a", "b").distinct())
     release(shared, matched, probes, hubs)
     return edges
 
 
+def _thinned(ties: DataFrame) -> DataFrame:
+    """Edges that connect what the ties do: one for each node, and the others between hubs."""
+    anchored = ties.withColumn("anchor", F.min("b").over(Window.partitionBy("a")))
+    end = F.when(F.col("b") == F.col("anchor"), F.col("a")).otherwise(F.col("b"))
+    return anchored.select(end, "anchor").toDF("a", "b").distinct()
+
+
 def _neighbourhoods(ties: DataFrame, max_nodes: int | None) -> DataFrame:
     """Each `node_id` with a `neighbourhood`, such that every two candidates share one.
 
@@ -187,7 +201,7 @@ def _neighbourhoods(ties: DataFrame, max_nodes: int | None) -> DataFrame:
     `max_nodes` such a chain gives way to the overlapping stars around its hubs, if those hold fewer
     pairs.
     """
-    connected = connected_components(ties).toDF("node_id", "neighbourhood")
+    connected = connected_components(_thinned(ties)).toDF("node_id", "neighbourhood")
     if max_nodes is None:
         return connected
     size = F.col("count").cast("double")

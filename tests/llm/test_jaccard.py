@@ -98,6 +98,19 @@ def test_a_mass_of_near_copies_is_verified_in_few_tiles(spark, monkeypatch, as_i
     assert len(edges) == 2 and sum(edges) < 4 * 600
 
 
+def test_near_copies_are_connected_by_few_edges_each(spark, monkeypatch):
+    words, connect, counts = prose(1, 150).split(), jaccard.connected_components, []
+    texts = [" ".join([*words[: n % 150], f"w{n}", *words[n % 150 + 1 :]]) for n in range(450)]
+
+    def counting(edges):
+        counts.append(edges.count())
+        return connect(edges)
+
+    monkeypatch.setattr(jaccard, "connected_components", counting)
+    assert_rows(drop_near_duplicates(documents(spark, enumerate(texts))).select("doc_id"), [(0,)])
+    assert max(counts) < 4 * len(texts)
+
+
 def test_a_long_chain_is_not_compared_from_end_to_end(spark, monkeypatch):
     texts = [" ".join(map(str, range(4 * n, 4 * n + 100))) for n in range(2000)]
     verify, shipped = jaccard._verify, []
