@@ -15,7 +15,7 @@ from halfstar.session import run_together
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.delimited import parse_ratings, reject_ratings
 from halfstar.sources.models import load_model, model_version, save_model
-from halfstar.sources.scratch import released_afterwards
+from halfstar.sources.scratch import materialize, released_afterwards
 from halfstar.sources.store import Store
 
 # Each delivered table, with what divides it into deliveries.
@@ -29,7 +29,9 @@ def _refit(data: Dataset, store: Store, tag: str) -> None:
     stages = [stage.fixed(lams.get(stage.name)) for stage in STAGES]
     genres = upkeep.catalogue_table(data, store).read().select("movie_id", "genres")
     with released_afterwards():
-        model = fit_model(upkeep.rating_table(data, store).read(), stages, catalogue=genres)
+        # Each reading of the table merges its changes in, and a fit reads its ratings repeatedly.
+        ratings = upkeep.rating_table(data, store).read().select("user_id", "movie_id", "rating")
+        model = fit_model(materialize(ratings), stages, catalogue=genres)
         save_model(model, store, genres, tag)
 
 
