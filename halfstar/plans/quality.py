@@ -13,7 +13,7 @@ from halfstar.functions.metrics import rmse
 from halfstar.functions.ratings import RATING_STEP, has_ids, is_multiple_of, is_valid, on_scale
 from halfstar.operators.joins import lookup, side_by_side
 from halfstar.operators.ordering import previous_row
-from halfstar.operators.skew import HotKeys
+from halfstar.operators.skew import HotKeys, in_bounded_tasks
 from halfstar.session import small_frame
 from halfstar.sources.dataset import RATING_COLUMNS, RATING_TABLES, Dataset
 
@@ -111,15 +111,19 @@ def audit_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     def shift(table: str) -> float | None:
         return mean[table] - mean[_FITTED] if table in mean and _FITTED in mean else None
 
-    cells = lookup(rows, ["movie_id"], data.genres())
+    hot = HotKeys(rows, ["user_id"])
+    by_user, cells = (
+        in_bounded_tasks(each, sum(size.values()), hot)
+        for each in (rows, lookup(rows, ["movie_id"], data.genres()))
+    )
     overall = [(table, size.get(table, 0), shift(table)) for table in _HOLDOUTS]
     counts = ["n_new_user", "n_new_movie", "n_new_cell", "n_shared_pair"]
     figures = side_by_side(
         small_frame(spark, overall, "table_name string, n long, mean_shift double"),
-        _per_holdout(rows, ["user_id"], "n_new_user", unseen),
+        _per_holdout(by_user, ["user_id"], "n_new_user", unseen),
         _per_holdout(rows, ["movie_id"], "n_new_movie", unseen),
         _per_holdout(cells, ["user_id", "genres"], "n_new_cell", unseen),
-        _per_holdout(rows, ["user_id", "movie_id"], "n_shared_pair", shared),
+        _per_holdout(by_user, ["user_id", "movie_id"], "n_shared_pair", shared),
         _per_holdout(rows, ["rating"], "distribution_gap", gap),
         keys=["table_name"],
     ).fillna(0, counts)
