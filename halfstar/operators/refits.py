@@ -7,22 +7,36 @@ same two passes over the ratings, and no rating is repeated per fit.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.hashing import bucket
 from halfstar.functions.metrics import or_zero, shrunk_mean
+from halfstar.operators.dense import as_matrix
 from halfstar.operators.joins import lookup
 from halfstar.operators.model import GENRE, MOVIE, USER
-from halfstar.operators.skew import HotKeys
+from halfstar.operators.skew import SPREAD, HotKeys
 from halfstar.sources.scratch import materialize, materialize_with
 
 # More fits than this would make the aggregations too wide for Spark's code generation.
 MAX_FITS = 32
 
+RATINGS_PER_BLOCK = 2_500_000
+
+# Smaller blocks cost more to schedule than they gain.
+_LEAST_RATINGS = 100_000
+
+_TERMS = "b_movie double, n_user long, total_user double, n_genre long, total_genre double"
+
 
 class Fit(NamedTuple):
     """One fit: a condition for the rows that it learns from, and its movie penalty.
@@ -44,15 +58,41 @@ def _added_up(array: str, size: int) -> Column:
     return F.array(*(F.sum(F.col(array)[i]) for i in range(size)))
 
 
+def _own_terms(means: Sequence[float | None], ratings: pa.Table, movies: pa.Table) -> pa.Table:
+    """From all ratings of some users, those that have a `_fit`, with their `_TERMS` in it.
+
+    `_learners` has a bit for each fit that learns from the row.
+    """
+    movie = pc.index_in(ratings["movie_id"], movies["movie_id"]).to_numpy()
+    genres = pc.index_in(movies["genres"], movies["genres"].unique()).to_numpy()[movie]
+    _, user = np.unique(ratings["user_id"], return_inverse=True)
+    _, cell = np.unique(user * len(movies) + genres, return_inverse=True)
+    effects, values = as_matrix(movies["effects"]), ratings["rating"].to_numpy()
+    fits, learners = ratings["_fit"].fill_null(-1).to_numpy(), ratings["_learners"].to_numpy()
+
+    counts, totals = np.zeros((2, len(ratings)), np.int64), np.zeros((2, len(ratings)))
+    for fit, mean in enumerate(means):
+        learnt, scored = np.flatnonzero(learners >> fit & 1), np.flatnonzero(fits == fit)
+        residuals = values[learnt] - (mean or 0.0) - effects[movie[learnt], fit]
+        for keys, n, total in zip((user, cell), counts, totals):
+            n[scored] = np.bincount(keys[learnt], minlength=len(keys))[keys[scored]]
+            total[scored] = np.bincount(keys[learnt], residuals, len(keys))[keys[scored]]
+    rows = ratings.append_column("b_movie", pa.array(effects[movie, fits], from_pandas=True))
+    for stage, n, total in zip((USER, GENRE), counts, totals):
+        rows = rows.append_column(f"n_{stage.name}", pa.array(n))
+        rows = rows.append_column(f"total_{stage.name}", pa.array(total))
+    return rows.filter(fits >= 0)
+
+
 @dataclass(frozen=True)
 class Refits:
     """The mean of each fit, and per key the arrays that its effects follow from."""
 
     means: tuple[float | None, ...]
     movies: DataFrame
-    users: DataFrame
-    cells: DataFrame
+    ratings: DataFrame
     catalogue: DataFrame
+    fits: Sequence[Fit]
 
     @classmethod
     def of(cls, ratings: DataFrame, catalogue: DataFrame, fits: Sequence[Fit]) -> Refits:
@@ -73,13 +113,60 @@ class Refits:
             for i, fit in enumerate(fits)
         )
         movies = movie_sums.select("movie_id", F.array(*effects).alias("effects"))
-        residuals = [F.col("rating") - mu[i] - F.col("effects")[i] for i in range(size)]
-        rated = lookup(ratings, ["movie_id"], movies, catalogue)
-        cells = materialize(rated.groupBy(*GENRE.keys).agg(*_sums(fits, residuals)))
-        users = cells.groupBy("user_id").agg(
-            _added_up("counts", size).alias("counts"), _added_up("totals", size).alias("totals")
+        return cls(means, movies, ratings, catalogue, fits)
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        """Per user and genres, the `counts` and `totals` of what the movie effects leave."""
+        mu = [F.lit(mean).cast("double") for mean in self.means]
+        residuals = [F.col("rating") - own - F.col("effects")[i] for i, own in enumerate(mu)]
+        rated = lookup(self.ratings, MOVIE.keys, self.movies, self.catalogue)
+        return materialize(rated.groupBy(*GENRE.keys).agg(*_sums(self.fits, residuals)))
+
+    @cached_property
+    def users(self) -> DataFrame:
+        """The sums of `cells` per user."""
+        sums = (_added_up(name, len(self.fits)).alias(name) for name in ("counts", "totals"))
+        return materialize(self.cells.groupBy("user_id").agg(*sums))
+
+    def _mean(self, fit: Column) -> Column:
+        return F.get(F.lit(list(self.means)).cast("array<double>"), fit)
+
+    def attach_own(self, fit: Column) -> DataFrame:
+        """As `attach`, for those of the fitted ratings themselves whose `fit` is not null.
+
+        A block of users has all that it needs but its movies' effects, so the ratings are shuffled
+        once and no sums at all. Only users who are too busy for a block go through `attach`.
+        """
+        hot = HotKeys(self.ratings, USER.keys)
+        marked, is_busy = hot.mark(self.ratings), F.col(SPREAD) > 1
+        attached = self._in_blocks(marked.where(~is_busy).drop(SPREAD), fit)
+        if not hot.found():
+            return attached
+        busy = materialize(marked.where(is_busy).drop(SPREAD))
+        joined = replace(self, ratings=busy).attach(busy.where(fit.isNotNull()), fit)
+        return attached.union(joined.select(*attached.columns))
+
+    def _in_blocks(self, ratings: DataFrame, fit: Column) -> DataFrame:
+        count, cores = ratings.count(), ratings.sparkSession.sparkContext.defaultParallelism
+        blocks = math.ceil(max(1, count / RATINGS_PER_BLOCK, min(count / _LEAST_RATINGS, cores)))
+        bits = (
+            F.when(each.learns_from, 1 << i).otherwise(0).cast("long")
+            for i, each in enumerate(self.fits)
+        )
+        block = bucket(USER.keys, blocks).cast("int")
+        dealt = ratings.withColumns({"_block": block, "_fit": fit, "_learners": sum(bits)})
+        stocked = dealt.groupBy("movie_id").agg(F.collect_set("_block").alias("_block"))
+        stocked = stocked.join(self.movies, "movie_id").join(self.catalogue, "movie_id", "left")
+        stocked = stocked.withColumn("_block", F.explode("_block"))
+        one, other = (
+            side.toDF(*side.columns).repartitionById(blocks, "_block").groupBy("_block")
+            for side in (dealt, stocked)
         )
-        return cls(means, movies, materialize(users), cells, catalogue)
+        schema = f"{dealt.schema.toNullable().toDDL()}, {_TERMS}"
+        attached = one.cogroup(other).applyInArrow(partial(_own_terms, self.means), schema)
+        attached = attached.withColumn("mu", self._mean(F.col("_fit")))
+        return attached.drop("_block", "_fit", "_learners")
 
     def attach(self, rows: DataFrame, fit: Column) -> DataFrame:
         """Add what `depths` needs, from the fit whose position from 0 the `fit` column gives."""
@@ -87,10 +174,9 @@ class Refits:
         def complete(sample: DataFrame) -> DataFrame:
             return lookup(sample, MOVIE.keys, self.catalogue)
 
-        mu = F.get(F.lit(list(self.means)).cast("array<double>"), fit)
         attached = (
             lookup(rows, MOVIE.keys, self.movies, self.catalogue)
-            .withColumns({"mu": mu, "b_movie": F.get("effects", fit)})
+            .withColumns({"mu": self._mean(fit), "b_movie": F.get("effects", fit)})
             .drop("effects")
         )
         n, total = F.get("counts", fit), F.get("totals", fit)

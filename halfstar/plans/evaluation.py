@@ -198,7 +198,7 @@ def cross_validate_model(
 
     def predict(some: tuple[int, ...]) -> DataFrame:
         refits = Refits.of(ratings, data.genres(), [Fit(fold != held) for held in some])
-        scored = refits.attach(ratings.where(fold.isin(*some)), fold - some[0])
+        scored = refits.attach_own(F.when(fold.isin(*some), fold - some[0]))
         return scored.select(*ratings.columns, Refits.depths()["genre"].alias("prediction"))
 
     batches = map(predict, batched(range(1, folds + 1), MAX_FITS))
