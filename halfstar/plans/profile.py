@@ -15,6 +15,7 @@ from halfstar.operators.joins import lookup, side_by_side, stack
 from halfstar.operators.ordering import number_rows
 from halfstar.operators.profile import activity
 from halfstar.operators.quantiles import exact_quantiles
+from halfstar.operators.skew import HotKeys, in_bounded_tasks
 from halfstar.sources.dataset import Dataset
 
 # The values and genres that the standard questions ask about, and the length of their top lists.
@@ -180,7 +181,9 @@ def genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = data.genres().withColumn("labels", genre_labels(data.labels()))
     genre = F.explode("labels")
     listed = labelled.withColumn("genre", genre)
-    rated = lookup(data.valid(), ["movie_id"], labelled.drop("genres")).withColumn("genre", genre)
+    rated = lookup(data.valid(), ["movie_id"], labelled.drop("genres"))
+    hot = HotKeys(data.valid(), ["user_id"])
+    rated = in_bounded_tasks(rated, data.table("ratings").count(), hot).withColumn("genre", genre)
     figures = side_by_side(
         data.table("genre_labels"),
         listed.groupBy("genre").agg(

@@ -6,6 +6,7 @@ import pytest
 
 from halfstar.operators import skew
 from halfstar.plans import (
+    profile_sql,
     quality_sql,
 )
 from tests.brute import valid_rows
@@ -16,6 +17,7 @@ TASKS = 11
 
 JOBS = {
     "audit_holdout": quality_sql.HOLDOUT_FAIRNESS,
+    "genre_profile": profile_sql.GENRE_PROFILE,
 }
 
 
