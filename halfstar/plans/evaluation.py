@@ -212,6 +212,7 @@ def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each year's ratings from a fit on the years before it, as the model would be used."""
     data, year = Dataset(spark, data_dir), F.col("test_year")
     ratings = data.valid().withColumn("test_year", F.year("rated_at")).where(year.isNotNull())
+    ratings = ratings.drop("rated_at")
     sizes = dict(ratings.groupBy(year).count().collect())
 
     def backtest(years: list[int]) -> DataFrame:
@@ -222,7 +223,7 @@ def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
             rmse(F.col("rating") - prediction).alias(f"rmse_{stage}")
             for stage, prediction in Refits.depths().items()
         )
-        scored = refits.attach(ratings.where(year.isin(years)), fit)
+        scored = refits.attach_own(F.when(year.isin(years), fit))
         return scored.groupBy(year).agg(
             F.get(F.lit(n_train), fit).cast("long").alias("n_train"),
             F.count("*").alias("n_test"),

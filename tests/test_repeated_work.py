@@ -1,10 +1,18 @@
 """Large tables are not joined more often than a job needs."""
 
-from halfstar.plans import deliveries, upkeep
+import re
+
+from halfstar.plans import deliveries, evaluation, upkeep
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.store import Store
 from tests.compare import plan_of
 
+JOIN_BY_CELL = re.compile(r"Join \[user_id#\w+, coalesce\(genres")
+
+
+def test_a_backtest_joins_no_sums_per_user_and_genres(spark, odd):
+    assert not JOIN_BY_CELL.search(plan_of(evaluation.backtest_by_year(spark, odd)))
+
 
 def test_a_refit_does_not_merge_the_changes_for_each_of_its_passes(spark, odd, monkeypatch):
     data, store, fit, plans = Dataset(spark, odd), Store(spark), deliveries.fit_model, []
