@@ -18,11 +18,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import or_zero, shrunk_mean
+from halfstar.operators.joins import lookup
 from halfstar.operators.model import STAGES, Effect, Model, Stage, lambda_grid
+from halfstar.operators.skew import HotKeys, fits_one_task, in_bounded_tasks
 from halfstar.sources.models import store_effect
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
@@ -31,6 +33,9 @@ log = logging.getLogger(__name__)
 
 _SUMS = ("n", "total", "tuning_n", "tuning_total", "tuning_squares")
 
+# The `n` and `total` of a stage's whole key, repeated on each of its finer sums.
+_GROUP_SUMS = {"group_n": "n", "group_total": "total"}
+
 
 class CurvePoint(NamedTuple):
     """The tuning error of one penalty. `rmse` is None if no row could be scored."""
@@ -168,22 +173,38 @@ class _Fit:
             return materialize(build())
         return self.store.step(name, build, self.settings)
 
+    def _has_group_sums(self) -> bool:
+        return _GROUP_SUMS.keys() <= set(self.sums.columns)
+
     def _without_newest_effect(self) -> DataFrame:
         newest = self.effects[-1]
+        if self._has_group_sums():
+            effect = shrunk_mean("group_total", "group_n", newest.stage.lam)
+            return _subtract(self.sums, effect).drop(*_GROUP_SUMS)
         return _subtract(newest.attach(self.sums, *self.unjoined), F.col(f"b_{newest.name}"))
 
+    def _coarser_sums(self, stage: Stage, keys: Sequence[str]) -> DataFrame:
+        """The sums per `keys`; if no key is hot, with `_GROUP_SUMS`, which save a later join."""
+        first = self.stages[0]
+        hot = HotKeys(self.sums, stage.keys, lambda rows: lookup(rows, first.keys, *self.unjoined))
+        sums = _sum_by(in_bounded_tasks(self._without_newest_effect(), self.n_ratings, hot), keys)
+        if set(keys) == set(stage.keys) or (not fits_one_task(self.n_ratings) and hot.found()):
+            return sums
+        group = Window.partitionBy(*stage.keys)
+        return sums.withColumns({name: F.sum(of).over(group) for name, of in _GROUP_SUMS.items()})
+
     def _next_stage(self, stage: Stage, *later: Stage) -> None:
         """Subtract the newest effect, sum over the keys that are done with, and fit the stage."""
         keys = tuple(dict.fromkeys(key for pending in (stage, *later) for key in pending.keys))
         coarser = set(keys) != self.summed_by
+        is_written = coarser or self._has_group_sums()
         if coarser:
-            name = f"{stage.name}_sums"
-            self.sums = self._keep(name, lambda: _sum_by(self._without_newest_effect(), keys))
+            self.sums = self._keep(f"{stage.name}_sums", lambda: self._coarser_sums(stage, keys))
         else:
             self.sums = self._without_newest_effect()
         self.summed_by, self.unjoined = set(keys), []
         if set(stage.keys) == self.summed_by:
-            self._estimate(stage, self.sums, is_written=coarser)
+            self._estimate(stage, self.sums, is_written)
         elif stage.grid:
             totals = self._keep(f"{stage.name}_totals", lambda: _sum_by(self.sums, stage.keys))
             self._estimate(stage, totals, is_written=True)

@@ -8,6 +8,7 @@ from halfstar.operators import skew
 from halfstar.plans import (
     profile_sql,
     quality_sql,
+    tuning_sql,
 )
 from tests.brute import valid_rows
 from tests.compare import assert_matches_sql, assert_rows
@@ -18,6 +19,7 @@ TASKS = 11
 JOBS = {
     "audit_holdout": quality_sql.HOLDOUT_FAIRNESS,
     "genre_profile": profile_sql.GENRE_PROFILE,
+    "sweep_genre": tuning_sql.GENRE_CURVE,
 }
 
 
