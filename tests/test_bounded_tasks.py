@@ -8,6 +8,7 @@ from halfstar.operators import skew
 from halfstar.plans import (
     profile_sql,
     quality_sql,
+    serving_sql,
     tuning_sql,
 )
 from tests.brute import valid_rows
@@ -20,6 +21,7 @@ JOBS = {
     "audit_holdout": quality_sql.HOLDOUT_FAIRNESS,
     "genre_profile": profile_sql.GENRE_PROFILE,
     "sweep_genre": tuning_sql.GENRE_CURVE,
+    "publish_model": serving_sql.MODEL_TERMS,
 }
 
 
