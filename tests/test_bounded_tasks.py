@@ -10,6 +10,7 @@ from halfstar.plans import (
     quality_sql,
     serving_sql,
     tuning_sql,
+    upkeep_sql,
 )
 from tests.brute import valid_rows
 from tests.compare import assert_matches_sql, assert_rows
@@ -24,6 +25,7 @@ JOBS = {
     "publish_model": serving_sql.MODEL_TERMS,
     "find_lambda_ranges": tuning_sql.LAMBDA_RANGES,
     "train_tuned_model": tuning_sql.TUNED_MODEL_ERRORS,
+    "refresh_genre_effects": upkeep_sql.REFRESHED_CELLS,
 }
 
 
