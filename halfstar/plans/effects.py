@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from halfstar.functions.catalogue import genre_labels, movie_age, release_year
 from halfstar.functions.metrics import or_zero, rmse, shrunk_mean
 from halfstar.operators.dense import least_squares
-from halfstar.operators.joins import lookup
 from halfstar.operators.joint import fit_jointly
 from halfstar.operators.labels import label_effects
 from halfstar.operators.model import GENRE, MOVIE, Model
@@ -16,7 +15,6 @@ from halfstar.operators.profile import per_entity
 from halfstar.plans.fits import WITHOUT_GENRE, given_model
 from halfstar.session import small_frame
 from halfstar.sources.dataset import Dataset
-from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
 
 
@@ -72,20 +70,24 @@ def effect_movie_age(
     model = given_model(data, model_dir)
     movies = data.table("movies").select("movie_id", "genres", release_year().alias("release_year"))
 
-    def residuals(table: str) -> DataFrame:
-        aged = model.residualize(data.valid(table), movies).withColumn("age", movie_age())
-        return aged.where(F.isnotnull("age")).select("age", "residual")
-
-    residual, n = F.col("residual"), F.count("*")
-    b_age = shrunk_mean(F.sum(residual), n, lam).alias("b_age")
-    ages = materialize(residuals("ratings").groupBy("age").agg(n.alias("n"), b_age))
-    scored = lookup(residuals("validation_ratings"), ["age"], ages)
-    errors = scored.groupBy("age").agg(
-        n.alias("n_scored"),
-        rmse(residual).alias("rmse_before"),
-        rmse(residual - F.col("b_age")).alias("rmse_after"),
+    # Both tables meet the effects in the same joins, with no more of their time than its year.
+    def part(table: str) -> DataFrame:
+        return data.valid(table).withColumns(
+            {"rated_at": F.trunc("rated_at", "year"), "fitted": F.lit(table == "ratings")}
+        )
+
+    rows = model.residualize(part("ratings").union(part("validation_ratings")), movies)
+    aged = rows.withColumn("age", movie_age()).where(F.isnotnull("age"))
+    fitted, scored = (F.when(F.col("fitted") == side, F.col("residual")) for side in (True, False))
+    b_age = shrunk_mean(F.sum(fitted), F.count(fitted), lam)
+    ages = aged.groupBy("age").agg(
+        F.count(fitted).alias("n"),
+        b_age.alias("b_age"),
+        F.count(scored).alias("n_scored"),
+        rmse(scored).alias("rmse_before"),
+        F.sqrt(F.var_pop(scored) + (F.avg(scored) - b_age) ** 2).alias("rmse_after"),
     )
-    return ages.join(errors, "age", "left").fillna({"n_scored": 0})
+    return ages.where("n > 0")
 
 
 def fit_joint_effects(

@@ -2,7 +2,7 @@
 
 import re
 
-from halfstar.plans import deliveries, evaluation, upkeep
+from halfstar.plans import deliveries, effects, evaluation, upkeep
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.store import Store
 from tests.compare import plan_of
@@ -14,6 +14,13 @@ def test_a_backtest_joins_no_sums_per_user_and_genres(spark, odd):
     assert not JOIN_BY_CELL.search(plan_of(evaluation.backtest_by_year(spark, odd)))
 
 
+def test_the_age_effect_joins_the_genre_effect_once_for_both_tables(spark, odd, configure):
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    plan = plan_of(effects.effect_movie_age(spark, odd))
+    assert len(JOIN_BY_CELL.findall(plan)) == 1
+    assert "/ratings.parquet" in plan and "/validation_ratings.parquet" in plan
+
+
 def test_a_refit_does_not_merge_the_changes_for_each_of_its_passes(spark, odd, monkeypatch):
     data, store, fit, plans = Dataset(spark, odd), Store(spark), deliveries.fit_model, []
     table = upkeep.rating_table(data, store)
