@@ -163,7 +163,9 @@ def activity_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_cell_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how thin the evidence for user-genre effects is: how many cells rest on one rating."""
     data = Dataset(spark, data_dir)
-    cells = activity(lookup(data.valid(), ["movie_id"], data.genres()), "user_id", "genres")
+    rated = lookup(data.valid(), ["movie_id"], data.genres())
+    size, hot = data.table("ratings").count(), HotKeys(data.valid(), ["user_id"])
+    cells = activity(in_bounded_tasks(rated, size, hot), "user_id", "genres")
     return cells.agg(
         F.count("*").alias("n_cells"),
         F.count_if(F.col("n") == 1).alias("n_singletons"),
