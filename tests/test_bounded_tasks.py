@@ -27,6 +27,7 @@ JOBS = {
     "train_tuned_model": tuning_sql.TUNED_MODEL_ERRORS,
     "refresh_genre_effects": upkeep_sql.REFRESHED_CELLS,
     "genre_cell_support": profile_sql.CELL_SUPPORT,
+    "cluster_users": None,
 }
 
 
