@@ -6,6 +6,7 @@ import pytest
 
 from halfstar.operators import skew
 from halfstar.plans import (
+    effects_sql,
     profile_sql,
     quality_sql,
     serving_sql,
@@ -28,6 +29,7 @@ JOBS = {
     "refresh_genre_effects": upkeep_sql.REFRESHED_CELLS,
     "genre_cell_support": profile_sql.CELL_SUPPORT,
     "cluster_users": None,
+    "effect_genre": effects_sql.GENRE_EFFECTS,
 }
 
 
