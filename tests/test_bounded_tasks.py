@@ -7,6 +7,7 @@ import pytest
 from halfstar.operators import skew
 from halfstar.plans import (
     effects_sql,
+    evaluation_sql,
     profile_sql,
     quality_sql,
     serving_sql,
@@ -30,6 +31,7 @@ JOBS = {
     "genre_cell_support": profile_sql.CELL_SUPPORT,
     "cluster_users": None,
     "effect_genre": effects_sql.GENRE_EFFECTS,
+    "compare_genre_models": evaluation_sql.GENRE_MODEL_ERRORS,
 }
 
 
