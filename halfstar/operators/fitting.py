@@ -181,7 +181,8 @@ class _Fit:
         if self._has_group_sums():
             effect = shrunk_mean("group_total", "group_n", newest.stage.lam)
             return _subtract(self.sums, effect).drop(*_GROUP_SUMS)
-        return _subtract(newest.attach(self.sums, *self.unjoined), F.col(f"b_{newest.name}"))
+        attached = newest.attach(self.sums, *self.unjoined, n_rows=self.n_ratings)
+        return _subtract(attached, F.col(f"b_{newest.name}"))
 
     def _coarser_sums(self, stage: Stage, keys: Sequence[str]) -> DataFrame:
         """The sums per `keys`; if no key is hot, with `_GROUP_SUMS`, which save a later join."""

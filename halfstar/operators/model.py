@@ -160,10 +160,12 @@ class Effect:
         n = F.col(f"n_{self.name}")
         return F.col(f"b_{self.name}") * ((n + self.stage.lam) / n)
 
-    def attach(self, rows: DataFrame, *also: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, *also: DataFrame, hot: HotKeys | None = None, n_rows: int = 0
+    ) -> DataFrame:
         """Add the columns of `named`, and of further tables with the same keys; null if unseen."""
-        stage = self.stage
-        return lookup(rows, stage.keys, self.named(), *also, nullable=stage.nullable, hot=hot)
+        stage, tables = self.stage, (self.named(), *also)
+        return lookup(rows, stage.keys, *tables, nullable=stage.nullable, hot=hot, n_rows=n_rows)
 
     def corrected(self, corrections: DataFrame) -> Effect:
         """The effect with these rows in place of its own; one whose `n` is 0 deletes its key."""
@@ -188,9 +190,11 @@ class BucketedEffect(Effect):
     fitted: Bucketed
     corrections: DataFrame | None = None
 
-    def attach(self, rows: DataFrame, *also: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, *also: DataFrame, hot: HotKeys | None = None, n_rows: int = 0
+    ) -> DataFrame:
         if fits_broadcast(self.table):
-            return super().attach(rows, *also, hot=hot)
+            return super().attach(rows, *also, hot=hot, n_rows=n_rows)
         stage, found, tables = self.stage, F.col("_fitted"), list(also)
         hot = hot or HotKeys(rows, stage.keys)
         if self.corrections is not None:
