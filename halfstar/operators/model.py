@@ -274,7 +274,7 @@ class Model:
         for position, effect in enumerate(self.effects):
             also = catalogues if position == 0 else []
             hot = HotKeys(like, effect.stage.keys, complete)
-            attached = effect.narrowed(rows).attach(attached, *also, hot=hot)
+            attached = effect.narrowed(rows).attach(attached, *also, hot=hot, n_rows=self.n)
         return attached
 
     def depths(self) -> dict[str, Column]:
