@@ -82,16 +82,24 @@ class TunedModel(NamedTuple):
     curves: dict[str, Curve]
 
 
+def _from_total(rows: DataFrame) -> DataFrame:
+    """The sums of single rows, which all follow from their `total` and any `tuning_n`."""
+    rows = rows.withColumn("n", F.lit(1))
+    if "tuning_n" not in rows.columns:
+        return rows
+    held = F.col("tuning_n") * F.col("total")
+    return rows.withColumns({"tuning_total": held, "tuning_squares": held * held})
+
+
 def _row_sums(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"n": F.lit(1), "total": F.col("rating")})
+    return _from_total(rows.withColumn("total", F.col("rating")))
 
 
 def _tuning_sums(training: DataFrame, tuning: DataFrame) -> DataFrame:
     both = training.withColumn("tuning_n", F.lit(0)).unionByName(
         tuning.withColumn("tuning_n", F.lit(1))
     )
-    held = F.col("tuning_n") * F.col("rating")
-    return _row_sums(both).withColumns({"tuning_total": held, "tuning_squares": held * held})
+    return _row_sums(both)
 
 
 def _sum_by(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -188,7 +196,9 @@ class _Fit:
         """The sums per `keys`; if no key is hot, with `_GROUP_SUMS`, which save a later join."""
         first = self.stages[0]
         hot = HotKeys(self.sums, stage.keys, lambda rows: lookup(rows, first.keys, *self.unjoined))
-        sums = _sum_by(in_bounded_tasks(self._without_newest_effect(), self.n_ratings, hot), keys)
+        dealt = in_bounded_tasks(self._without_newest_effect(), self.n_ratings, hot)
+        # Single rows get their other sums only now, so that no sort or shuffle has to carry those.
+        sums = _sum_by(_from_total(dealt) if self.summed_by is None else dealt, keys)
         if set(keys) == set(stage.keys) or (not fits_one_task(self.n_ratings) and hot.found()):
             return sums
         group = Window.partitionBy(*stage.keys)
