@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import or_zero, shrunk_mean
 from halfstar.functions.ratings import event_fault, is_new_rating
-from halfstar.operators.joins import join_on, lookup, narrow, stack, without_keys
+from halfstar.operators.joins import lookup, narrow, stack, without_keys
 from halfstar.operators.model import GENRE, Model
 from halfstar.operators.standings import PAIR, event_entries, loaded_entries, precedence, standings
 from halfstar.plans.fits import WITHOUT_GENRE, fitted_ratings, stored_model
@@ -155,7 +155,7 @@ def fold_in_users(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def _cell_flows(model: Model, ratings: DataFrame, moves: DataFrame) -> DataFrame:
     """Per cell, the net count and residual sum of the ratings whose movie enters or leaves it."""
-    moved = lookup(ratings, ["movie_id"], moves, how="inner")
+    moved = lookup(ratings, ["movie_id"], moves, how="inner", n_rows=model.n)
     moved = model.up_to("user").residualize(moved, like=ratings)
     ends = (
         F.struct(F.col(side).alias("genres"), F.lit(sign).alias("sign"))
@@ -201,14 +201,15 @@ def refresh_genre_effects(
     moves = _all_changes(applied, data.table("movie_lines"), model.catalogue(data.genres()))
     moves = moves.where(~F.col("genres").eqNullSafe(F.col("old_genres"))).drop("line_id")
     flows = _cell_flows(model, ratings, moves.withColumnRenamed("genres", "new_genres"))
-    cells = join_on(flows, model.effect("genre").totals(), GENRE.keys, "left", GENRE.nullable)
-    n_new = or_zero("n") + F.col("n_moved")
-    b_new = F.when(n_new > 0, shrunk_mean(or_zero("total") + F.col("moved"), n_new, lam))
+    cells = model.effect("genre").attach(materialize(flows))
+    n_new = or_zero("n_genre") + F.col("n_moved")
+    total = or_zero(F.col("b_genre") * (F.col("n_genre") + lam))
+    b_new = F.when(n_new > 0, shrunk_mean(total + F.col("moved"), n_new, lam))
     changes = materialize(
         cells.select(
             *GENRE.keys,
-            or_zero("n").alias("n_old"),
-            F.col("effect").alias("b_old"),
+            or_zero("n_genre").alias("n_old"),
+            F.col("b_genre").alias("b_old"),
             n_new.alias("n_new"),
             b_new.alias("b_new"),
         )
