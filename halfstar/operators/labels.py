@@ -11,21 +11,26 @@ from halfstar.functions.catalogue import genre_labels
 from halfstar.functions.metrics import or_zero, shrunk_mean
 from halfstar.operators.joins import lookup
 from halfstar.operators.model import Effect
-from halfstar.operators.skew import HotKeys
+from halfstar.operators.skew import HotKeys, in_bounded_tasks
 
 
-def label_effects(cells: Effect, labels: Sequence[str]) -> DataFrame:
+def _by_user(cells: Effect, n_ratings: int) -> DataFrame:
+    """The cells' counts and totals, dealt by user into as many tasks as `n_ratings` call for."""
+    return in_bounded_tasks(cells.totals(), n_ratings, HotKeys(cells.table, ["user_id"]))
+
+
+def label_effects(cells: Effect, labels: Sequence[str], n_ratings: int = 0) -> DataFrame:
     """`user_id`, `genre`, `n` and the shrunken mean `b_label` for each label that a user has rated.
 
     A rating counts in full under each of its labels. The sums come from the fitted user-genre
     effect, which has the same residuals and penalty, so the ratings are not read again.
     """
-    labelled = cells.totals().withColumn("genre", F.explode(genre_labels(labels)))
+    labelled = _by_user(cells, n_ratings).withColumn("genre", F.explode(genre_labels(labels)))
     effect = shrunk_mean(F.sum("total"), F.sum("n"), cells.stage.lam)
     return labelled.groupBy("user_id", "genre").agg(F.sum("n").alias("n"), effect.alias("b_label"))
 
 
-def label_vectors(cells: Effect, labels: Sequence[str]) -> DataFrame:
+def label_vectors(cells: Effect, labels: Sequence[str], n_ratings: int = 0) -> DataFrame:
     """Per user, their `n` ratings and `tastes`: the effect of each label in turn, 0 if unrated."""
 
     def taste(label: str) -> Column:
@@ -34,7 +39,7 @@ def label_vectors(cells: Effect, labels: Sequence[str]) -> DataFrame:
         return or_zero(shrunk_mean(total, n, cells.stage.lam))
 
     tastes = F.array(*map(taste, labels)).cast("array<double>")
-    users = cells.totals().withColumn("labels", genre_labels(labels)).groupBy("user_id")
+    users = _by_user(cells, n_ratings).withColumn("labels", genre_labels(labels)).groupBy("user_id")
     return users.agg(F.sum("n").alias("n"), tastes.alias("tastes"))
 
 

@@ -44,7 +44,8 @@ def effect_single_genre(
 ) -> DataFrame:
     """Estimate each user's liking for each single genre, beyond the movie and user effects."""
     data = Dataset(spark, data_dir)
-    return label_effects(given_model(data, model_dir).effect("genre"), data.labels())
+    model = given_model(data, model_dir)
+    return label_effects(model.effect("genre"), data.labels(), model.n)
 
 
 def residualize_ratings(
