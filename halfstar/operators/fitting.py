@@ -192,14 +192,21 @@ class _Fit:
         attached = newest.attach(self.sums, *self.unjoined, n_rows=self.n_ratings)
         return _subtract(attached, F.col(f"b_{newest.name}"))
 
+    def _hot_keys(self, keys: Sequence[str]) -> HotKeys:
+        first = self.stages[0]
+        return HotKeys(self.sums, keys, lambda rows: lookup(rows, first.keys, *self.unjoined))
+
     def _coarser_sums(self, stage: Stage, keys: Sequence[str]) -> DataFrame:
         """The sums per `keys`; if no key is hot, with `_GROUP_SUMS`, which save a later join."""
-        first = self.stages[0]
-        hot = HotKeys(self.sums, stage.keys, lambda rows: lookup(rows, first.keys, *self.unjoined))
+        hot = self._hot_keys(stage.keys)
+        is_hot = not fits_one_task(self.n_ratings) and hot.found()
+        if is_hot and set(keys) != set(stage.keys):
+            # The finer keys mostly need no salt, after which all sums would be shuffled again.
+            hot = self._hot_keys(keys)
         dealt = in_bounded_tasks(self._without_newest_effect(), self.n_ratings, hot)
         # Single rows get their other sums only now, so that no sort or shuffle has to carry those.
         sums = _sum_by(_from_total(dealt) if self.summed_by is None else dealt, keys)
-        if set(keys) == set(stage.keys) or (not fits_one_task(self.n_ratings) and hot.found()):
+        if set(keys) == set(stage.keys) or is_hot:
             return sums
         group = Window.partitionBy(*stage.keys)
         return sums.withColumns({name: F.sum(of).over(group) for name, of in _GROUP_SUMS.items()})
