@@ -44,13 +44,18 @@ def label_vectors(cells: Effect, labels: Sequence[str], n_ratings: int = 0) -> D
 
 
 def attach_label_sum(
-    rows: DataFrame, vectors: DataFrame, labels: Sequence[str], hot: HotKeys | None = None
+    rows: DataFrame,
+    vectors: DataFrame,
+    labels: Sequence[str],
+    hot: HotKeys | None = None,
+    n_ratings: int = 0,
 ) -> DataFrame:
     """Add `b_labels`: the sum of the user's `tastes` over the labels in the row's `genres`."""
     terms = (
         or_zero(F.when(F.array_contains("labels", label), F.col("tastes")[i]))
         for i, label in enumerate(labels)
     )
-    known = lookup(rows, ["user_id"], vectors.select("user_id", "tastes"), hot=hot)
+    tastes = vectors.select("user_id", "tastes")
+    known = lookup(rows, ["user_id"], tastes, hot=hot, n_rows=n_ratings)
     labelled = known.withColumn("labels", genre_labels(labels))
     return labelled.withColumn("b_labels", sum(terms, F.lit(0.0))).drop("labels", "tastes")

@@ -72,10 +72,10 @@ def compare_genre_models(
     """Test whether whole genres strings or summed single genres predict ratings better."""
     data = Dataset(spark, data_dir)
     model, labels = given_model(data, model_dir), data.labels()
-    tastes = materialize(label_vectors(model.effect("genre"), labels))
+    tastes = materialize(label_vectors(model.effect("genre"), labels, model.n))
     validation = data.valid("validation_ratings")
     scored = model.attach(validation, data.genres())
-    scored = attach_label_sum(scored, tastes, labels, HotKeys(validation, ["user_id"]))
+    scored = attach_label_sum(scored, tastes, labels, HotKeys(validation, ["user_id"]), model.n)
     depths = model.depths()
     predictions = {
         "none": depths["user"],
