@@ -16,6 +16,9 @@ from halfstar.llm.queries import SEQUENCE_TOKENS, read_table, token_pieces
 from halfstar.llm.segments import Similarity
 from halfstar.sources.scratch import materialize, release
 
+# No stage works on more text at once, so a larger batch would only swell the Python workers.
+BATCH_BYTES = 2 << 20
+
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """The documents with `n_chars`, if they have it, set to the length of the text."""
@@ -29,7 +32,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A null or empty text is too short. Ids play no part, and repeated rows get the same verdict.
     """
-    use_small_batches(spark)
+    use_small_batches(spark, BATCH_BYTES)
     return quality.drop_poor_documents(docs, quality.fit_references(docs))
 
 
@@ -79,6 +82,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, with each result written and read back."""
+    use_small_batches(spark, BATCH_BYTES)
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         result = materialize(stage(spark, docs, sf_dir))
